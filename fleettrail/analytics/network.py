@@ -1,0 +1,74 @@
+"""The network that the tracks reveal: its stops, and riding times across it."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fleettrail.functions.clock import seconds_between
+from fleettrail.functions.geo import CELL, cell_of_id, grid_cell_id, surrounding_cells
+from fleettrail.functions.motion import is_still
+from fleettrail.operators.components import label_components
+from fleettrail.operators.percentiles import exact_percentiles
+from fleettrail.operators.points import Tracks
+from fleettrail.operators.shortest_paths import least_costs
+from fleettrail.runtime.scratch import materialize, materialize_table
+
+
+def discover_stops(points: DataFrame, cells_per_degree: int = 5000, min_trips: int = 3) -> DataFrame:
+    """Stops and terminals: connected areas of cells in which several trips stood still.
+
+    A stop is named by its least cell.
+    """
+    stands = materialize(
+        points.where(is_still(F.col("speed")))
+        .groupBy(grid_cell_id(cells_per_degree).alias("cell"), "trip_id")
+        .agg(
+            F.count("*").alias("points"),
+            F.sum("latitude").alias("latitude"),
+            F.sum("longitude").alias("longitude"),
+        )
+    )
+    dense = materialize_table(
+        stands.groupBy("cell").count().where(F.col("count") >= min_trips).select("cell")
+    )
+    around = dense.select(F.col("cell").alias("a"), F.explode(surrounding_cells(dense.cell)).alias("b"))
+    touching = around.join(dense.withColumnRenamed("cell", "b"), "b", "left_semi")
+    return (
+        stands.join(label_components(dense, "cell", touching, "stop"), "cell")
+        .groupBy("stop")
+        .agg(
+            F.min("cell").alias("least_cell"),
+            F.count_distinct("cell").alias("cells"),
+            F.sum("points").alias("points"),
+            F.count_distinct("trip_id").alias("trips"),
+            (F.sum("latitude") / F.sum("points")).alias("latitude"),
+            (F.sum("longitude") / F.sum("points")).alias("longitude"),
+        )
+        .withColumns(cell_of_id(F.col("least_cell")))
+        .select(*CELL, "cells", "points", "trips", "latitude", "longitude")
+    )
+
+
+def riding_times(tracks: Tracks, cells_per_degree: int = 200) -> DataFrame:
+    """The shortest riding time from the cell with most points to each cell that buses reach.
+
+    A link between touching cells costs the median time from entering the one to entering the other.
+    """
+    cell, previous = F.col("cell"), F.col("previous_cell")
+    placed = tracks.points.select("trip_id", "tstamp", grid_cell_id(cells_per_degree).alias("cell"))
+    entries = tracks.trips.with_previous(placed, "cell").where(~cell.eqNullSafe(previous))
+    moves = (
+        tracks.trips.with_previous(entries, "cell", "tstamp")
+        .where(F.array_contains(surrounding_cells(previous), cell))
+        .select(
+            previous.alias("cell"),
+            cell.alias("next_cell"),
+            seconds_between(F.col("previous_tstamp"), F.col("tstamp")).alias("seconds"),
+        )
+    )
+    links = exact_percentiles(moves, ["cell", "next_cell"], "seconds", {"cost": 0.5})
+    busiest = placed.groupBy("cell").count().orderBy(F.desc("count"), "cell").limit(1)
+    return (
+        least_costs(links, busiest)
+        .withColumns(cell_of_id(cell))
+        .select(*CELL, F.col("cost").alias("travel_s"))
+    )
