@@ -69,9 +69,10 @@ def rank_units(signals: DataFrame, norms: DataFrame, suspect_from: float = 5) ->
     """All vehicles from the most to the least unusual, each with the signal that stands out most.
 
     ``deviation`` is that signal's distance from the usual in standard deviations, and ``score``
-    combines those of all signals. A vehicle with few readings has to deviate more to stand out.
+    combines those of all signals. Few readings, or a few odd ones, make no vehicle stand out.
     """
-    uncertainty = F.hypot("spread", F.col("noise") / F.sqrt("samples"))
+    noise = F.greatest("noise", F.sqrt("variance"))
+    uncertainty = F.hypot("spread", noise / F.sqrt("samples"))
     deviation = (F.col("mean") - F.col("usual")) / F.greatest(uncertainty, F.lit(1e-3))
     finding = F.struct(
         F.abs(deviation), "signal", F.col("mean").alias("value"), "usual", deviation.alias("deviation")

@@ -36,8 +36,8 @@ def least_costs(links: DataFrame, sources: DataFrame, tile_cells: int = 160) ->
                 settled[cell] = cost
                 for next_cell, step in onward[cell]:
                     heapq.heappush(queue, (cost + step, next_cell))
-        searched = pa.repeat(key[0], len(settled))
-        return pa.table({"cell": list(settled), "cost": list(settled.values()), "tile": searched})
+        cells, costs = pa.array(settled.keys(), pa.int64()), pa.array(settled.values(), pa.float64())
+        return pa.table({"cell": cells, "cost": costs, "tile": pa.repeat(key[0], len(settled))})
 
     tiles = materialize(links.withColumn("tile", tile("cell"))).groupBy("tile")
     best = LoopState(sources.select("cell", F.lit(0.0).alias("cost"), F.lit(True).alias("open")))

@@ -73,7 +73,7 @@ def read_archive(spark: SparkSession, path: str, days: Days = Days()) -> DataFra
         raise FileNotFoundError(f"archive not found: {path}")
     if is_table(path):
         lines = _with_day(spark.read.schema(ARCHIVE_LINES).parquet(str(path)))
-    elif any(name.startswith(("arrival_day=", "_spark_metadata")) for name in folder.names()):
+    elif any(name.startswith("arrival_day=") for name in folder.names()):
         lines = _read_day_folders(spark, folder)
     else:
         lines = _with_day(_read_daily_files(spark, folder, days))
