@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fleettrail.functions.clock import SECOND, to_micros
 from fleettrail.functions.geo import EARTH_RADIUS_M, great_circle_m
 from fleettrail.functions.numbers import floor_div
+from fleettrail.operators.frames import where_pinned
 from fleettrail.operators.ordered_groups import SLICE
 from fleettrail.operators.points import Tracks
 from fleettrail.operators.skew import salted_join
@@ -15,7 +16,7 @@ from fleettrail.runtime.scratch import materialize
 
 _BOX = ["box_time", "box_lat", "box_lon"]
 # A box measures this many tolerances each way.
-_BOX_SIZE = 4
+_BOX_SIZE = 8
 
 
 def bunched_trips(tracks: Tracks, max_metres: float = 50, max_seconds: int = 30) -> DataFrame:
@@ -78,5 +79,4 @@ def _encounters(points: DataFrame, max_metres: float, max_micros: int) -> DataFr
     met = met.where("trip_id != other")
     for axis, margin in reach.items():
         met = met.where(F.col(axis).between(F.col(f"min_{axis}") - margin, F.col(f"max_{axis}") + margin))
-    near = F.when(F.exists("path", is_near), F.array("other"))
-    return met.select("trip_id", time, F.explode(near).alias("other")).distinct()
+    return where_pinned(met, F.exists("path", is_near)).select("trip_id", time, "other").distinct()

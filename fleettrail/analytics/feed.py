@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fleettrail.functions.clock import SERVICE_ZONE, local_time, seconds_between
 from fleettrail.functions.json_text import key_types
 from fleettrail.operators.batches import BATCH, Batching
-from fleettrail.operators.frames import spread, where_parsed
+from fleettrail.operators.frames import spread, where_pinned, with_pinned
 from fleettrail.operators.percentiles import WEIGHT, exact_percentiles
 from fleettrail.operators.readings import decode_records, has_payload, record_lines
 from fleettrail.operators.responses import explode_records
@@ -28,7 +28,7 @@ def preview_archive(lines: DataFrame, records_per_file: int = 2) -> DataFrame:
 
 def schema_drift(lines: DataFrame) -> DataFrame:
     """How often each key comes with each JSON type per file, and whether that pairing ``is_new``."""
-    entries = spread(lines, "seq").select("file_name", key_types(F.col("line")).alias("entries"))
+    entries = with_pinned(spread(lines, "seq"), "entries", key_types(F.col("line")))
     # Nearly all records share a few layouts, so layouts are counted before they are taken apart.
     layouts = entries.groupBy("file_name", "entries").agg(F.count("*").alias("records"))
     keys = F.col("entries.json_key")
@@ -50,7 +50,7 @@ def reconcile(snapshots: DataFrame, lines: DataFrame) -> DataFrame:
     archived = spread(lines, "seq").select("line", F.lit(False))
     records = decode_records(reported.union(archived).toDF("text", "is_reported"), F.col("text"))
     return (
-        where_parsed(records, ~F.col("corrupt"))
+        where_pinned(records, ~F.col("corrupt"))
         .groupBy(*TRIP_KEY, "opd_date", "act_time")
         .agg(
             F.count_if("is_reported").alias("reported"),
@@ -89,10 +89,9 @@ def cut_effects(
     messages: DataFrame, batching: Batching = Batching(), rules: RuleSet = STANDARD_RULES
 ) -> DataFrame:
     """The messages whose verdict or speed in their batch differs from that in the whole stream."""
-    whole = judge(batching.decode(messages), rules).withColumnsRenamed(
-        {"kept": "whole_kept", "speed": "whole_speed"}
-    )
-    both = judge_small_batches(batching.cut(whole), rules, BATCH)
+    decoded = batching.decode(messages)
+    whole = judge(decoded, rules).withColumnsRenamed({"kept": "whole_kept", "speed": "whole_speed"})
+    both = judge_small_batches(batching.cut(whole, decoded), rules, BATCH)
     in_batch, in_whole = F.col("kept"), F.col("whole_kept")
     effect = (
         F.when(in_batch & ~in_whole, "only_batched")
@@ -139,7 +138,7 @@ def arrival_delays(readings: DataFrame, zone: str = SERVICE_ZONE) -> DataFrame:
     )
     counts = {"readings": F.lit(True), "early": delay < 0, "over_hour": delay > 3600}
     return exact_percentiles(
-        where_parsed(delays, delay.isNotNull()),
+        where_pinned(delays, delay.isNotNull()),
         ["arrival_day"],
         "delay",
         {"p50": 0.5, "p95": 0.95, "p99": 0.99, "max_delay": 1.0},

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from fleettrail.functions.clock import SECOND, SERVICE_ZONE, local_date, seconds_between
 from fleettrail.functions.geo import CELL, grid_cell, step_length_m
 from fleettrail.functions.numbers import interpolate, is_finite, parse_number
-from fleettrail.operators.frames import where_parsed
+from fleettrail.operators.frames import where_pinned
 from fleettrail.operators.ordered_groups import Running, Span
 from fleettrail.operators.rules import STANDARD_RULES, Bounds, RuleSet
 from fleettrail.operators.speed import STRAY, mark_strays, trips_of
-from fleettrail.operators.validate import judge, kept_and_timed, mark_duplicates
-from fleettrail.schemas import DUPLICATE_KEY, MEASUREMENTS
+from fleettrail.operators.validate import DUPLICATE_GROUP, judge, kept_and_timed, mark_duplicates
+from fleettrail.schemas import MEASUREMENTS
 
 
 def vehicle_day_scores(readings: DataFrame, rules: RuleSet = STANDARD_RULES) -> DataFrame:
@@ -46,7 +46,7 @@ def duplicate_groups(readings: DataFrame) -> DataFrame:
     variants = (
         mark_duplicates(readings)
         .where("repeated")
-        .groupBy(*DUPLICATE_KEY, *values)
+        .groupBy(*DUPLICATE_GROUP, *values)
         .agg(
             F.min("seq").alias("seq"),
             F.count("*").alias("rows"),
@@ -56,14 +56,15 @@ def duplicate_groups(readings: DataFrame) -> DataFrame:
     )
     trip = F.struct("trip_id")
     kind = F.when(F.count("*") == 1, "repeat").when(F.min(trip) != F.max(trip), "cross_trip")
-    groups = variants.groupBy(*DUPLICATE_KEY).agg(
+    groups = variants.groupBy(*DUPLICATE_GROUP).agg(
         F.min("seq").alias("first_seq"),
         F.sum("rows").alias("copies"),
         F.count("*").alias("variants"),
         kind.otherwise("conflict").alias("kind"),
         ((F.max("latest") - F.min("earliest")) / SECOND).alias("spread_seconds"),
     )
-    return groups.select("first_seq", *DUPLICATE_KEY, "copies", "variants", "kind", "spread_seconds")
+    key = ["first_seq", "vehicle_id", "opd_date", "act_time"]
+    return groups.select(*key, "copies", "variants", "kind", "spread_seconds")
 
 
 def profile_fields(raw: DataFrame, zone: str = SERVICE_ZONE) -> DataFrame:
@@ -102,7 +103,7 @@ def reception_map(
     """Satellite counts and dilution of precision per grid cell, from all readings in the area."""
     satellites, hdop = F.col("satellites"), F.col("hdop")
     return (
-        where_parsed(readings, _in_area(bounds))
+        where_pinned(readings, _in_area(bounds))
         .withColumns(grid_cell(cells_per_degree))
         .groupBy(*CELL)
         .agg(
@@ -147,7 +148,7 @@ def fill_positions(
     readings: DataFrame, bounds: Bounds = Bounds(), max_gap_seconds: float = 60
 ) -> DataFrame:
     """Estimate each lost position from the good ones before and after it on the trip."""
-    on_trip = where_parsed(mark_strays(readings), F.isnull(STRAY) & F.isnotnull("tstamp"))
+    on_trip = where_pinned(mark_strays(readings), F.isnull(STRAY) & F.isnotnull("tstamp"))
     fix = F.when(_in_area(bounds), F.struct("tstamp", "seq", "latitude", "longitude"))
     lost = (
         trips_of(readings)

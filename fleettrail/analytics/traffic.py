@@ -85,39 +85,16 @@ def trips_under_way(history: DataFrame) -> DataFrame:
     Only starts and ends are counted, and a running sum fills in the rest. Trips are split at
     midnight, so that each day is summed on its own.
     """
-    minute = floor_div(to_micros(F.col("tstamp")), MINUTE)
-    first, last, midnight = F.col("first"), F.col("last"), F.col("day") * _MINUTES_PER_DAY
-    opens, closes = F.greatest(first, midnight), F.least(last, midnight + _MINUTES_PER_DAY - 1)
-    days = F.sequence(floor_div(first, _MINUTES_PER_DAY), floor_div(last, _MINUTES_PER_DAY))
-    no = F.lit(False)
-    events = F.stack(
-        F.lit(2),
-        *(opens, F.lit(1), F.lit(0), opens == first, no),
-        *(closes, F.lit(0), F.lit(1), no, closes == last),
-    )
-    changes = (
-        history.where("tstamp IS NOT NULL")
-        .groupBy("trip_id")
-        .agg(F.min(minute).alias("first"), F.max(minute).alias("last"))
-        .withColumn("day", F.explode(days))
-        .select("day", events.alias("at", "joins", "leaves", "starts", "ends"))
-        .groupBy("day", "at")
-        .agg(
-            F.sum("joins").alias("joins"),
-            F.sum("leaves").alias("leaves"),
-            F.count_if("starts").alias("started"),
-            F.count_if("ends").alias("ended"),
-        )
-    )
     at, active = F.col("at"), F.col("active")
     in_time = Window.partitionBy("day").orderBy(at)
 
-    def at_change(name: str):
+    def at_change(name: str) -> Column:
         return F.when(F.col("minute") == at, F.col(name)).otherwise(0)
 
     busiest_first = Window.partitionBy("day").orderBy(active.desc(), "minute")
     return (
-        changes.withColumn("staying", F.sum(F.col("joins") - F.col("leaves")).over(in_time))
+        _starts_and_ends(history)
+        .withColumn("staying", F.sum(F.col("joins") - F.col("leaves")).over(in_time))
         .withColumn("until", F.when(F.col("staying") > 0, F.lead(at).over(in_time) - 1).otherwise(at))
         .withColumn("minute", F.explode(F.sequence(at, "until")))
         .withColumn("active", F.col("staying") + at_change("leaves"))
@@ -214,3 +191,31 @@ def estimate_trips(sketches: DataFrame) -> DataFrame:
     return sketches.unionByName(overall, allowMissingColumns=True).select(
         *CELL, "event_day", "readings", F.hll_sketch_estimate("sketch").alias("trips")
     )
+
+
+def _starts_and_ends(history: DataFrame) -> DataFrame:
+    """Per ``day`` and minute ``at``: the trips that join or leave that day, and that start or end."""
+    minute = floor_div(to_micros(F.col("tstamp")), MINUTE)
+    first, last, midnight = F.col("first"), F.col("last"), F.col("day") * _MINUTES_PER_DAY
+    opens, closes = F.greatest(first, midnight), F.least(last, midnight + _MINUTES_PER_DAY - 1)
+    days = F.sequence(floor_div(first, _MINUTES_PER_DAY), floor_div(last, _MINUTES_PER_DAY))
+    no = F.lit(False)
+    events = F.stack(
+        F.lit(2),
+        *(opens, F.lit(1), F.lit(0), opens == first, no),
+        *(closes, F.lit(0), F.lit(1), no, closes == last),
+    )
+    return (
+        history.where("tstamp IS NOT NULL")
+        .groupBy("trip_id")
+        .agg(F.min(minute).alias("first"), F.max(minute).alias("last"))
+        .withColumn("day", F.explode(days))
+        .select("day", events.alias("at", "joins", "leaves", "starts", "ends"))
+        .groupBy("day", "at")
+        .agg(
+            F.sum("joins").alias("joins"),
+            F.sum("leaves").alias("leaves"),
+            F.count_if("starts").alias("started"),
+            F.count_if("ends").alias("ended"),
+        )
+    )

@@ -27,7 +27,7 @@ def summarise_trips(readings: DataFrame, rules: RuleSet = STANDARD_RULES) -> Dat
     step = F.when(is_plausible(F.col("raw_speed")), F.col("delta_meters")).otherwise(0.0)
     return (
         kept_and_timed(judge(readings, rules))
-        .groupBy(*TRIP_GROUP)
+        .groupBy(*TRIP_KEY, STRAY)
         .agg(
             F.count("*").alias("readings"),
             F.min("tstamp").alias("start_time"),

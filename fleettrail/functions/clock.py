@@ -5,6 +5,9 @@ Nothing here depends on the session's time zone. Several Spark functions (``date
 daylight-saving gaps, so wall-clock arithmetic is done in whole microseconds instead.
 """
 
+from datetime import date, datetime, time, timedelta
+from zoneinfo import ZoneInfo
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,8 +19,9 @@ SECOND = 1_000_000
 MINUTE = 60 * SECOND
 DAY = 24 * 60 * MINUTE
 
-# A service date is written like 01MAY2025:00:00:00.
-_SERVICE_DATE = r"\A\d{1,2}[A-Za-z]{3}\d{4}:\d{1,2}:\d{1,2}:\d{1,2}\z"
+# A service date is usually written just like 01MAY2025:00:00:00, which is quicker to take apart.
+_USUAL_SERVICE_DATE = r"\A\d\d[A-Z]{3}20\d\d:00:00:00\z"
+_SERVICE_DATE = r"\A\d\d?[A-Za-z]{3}\d{4}:\d\d?:\d\d?:[0-5]?\d\z"
 _MONTHS = "JAN,FEB,MAR,APR,MAY,JUN,JUL,AUG,SEP,OCT,NOV,DEC"
 # Years and offsets that nanosecond timestamps, as used by downstream tools, can hold.
 _YEARS = ("1678", "2261")
@@ -29,13 +33,12 @@ _MICROSECOND = "INTERVAL '0.000001' SECOND"
 
 def parse_service_date(text: Column) -> Column:
     """Service date text as ``timestamp_ntz``; null for other text and impossible dates."""
-    day_month_year = F.lpad(F.substring_index(text, ":", 1), 9, "0")
-    day = F.substring(day_month_year, 1, 2)
-    month = F.find_in_set(F.upper(F.substring(day_month_year, 3, 3)), F.lit(_MONTHS))
-    year = F.substring(day_month_year, 6, 4)
-    date = F.concat_ws("-", year, month.cast("string"), day)
-    iso = F.concat_ws(" ", date, F.substring_index(text, ":", -3))
-    return F.when(text.rlike(_SERVICE_DATE) & year.between(*_YEARS), iso.try_cast("timestamp_ntz"))
+    padded = F.lpad(F.substring_index(text, ":", 1), 9, "0")
+    clock = [F.split_part(text, F.lit(":"), F.lit(part)).cast("int") for part in (2, 3, 4)]
+    readable = text.rlike(_SERVICE_DATE) & F.substring(padded, 6, 4).between(*_YEARS)
+    return F.when(text.rlike(_USUAL_SERVICE_DATE), _timestamp(text, [F.lit(0)] * 3)).when(
+        readable, _timestamp(padded, clock)
+    )
 
 
 def add_seconds(wall_time: Column, seconds: Column) -> Column:
@@ -67,7 +70,7 @@ def from_micros(micros: Column) -> Column:
 
 def local_time(instant: Column, zone: str = SERVICE_ZONE) -> Column:
     """What the clocks of ``zone`` showed at an instant."""
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), from_micros(F.unix_micros(instant)))
+    return from_micros(F.unix_micros(F.from_utc_timestamp(instant, zone)))
 
 
 def local_date(instant: Column, zone: str = SERVICE_ZONE) -> Column:
@@ -75,6 +78,11 @@ def local_date(instant: Column, zone: str = SERVICE_ZONE) -> Column:
     return local_time(instant, zone).cast("date")
 
 
+def end_of_day(day: date, zone: str = SERVICE_ZONE) -> Column:
+    """The first instant after a local day, as a constant that filters can push into a scan."""
+    return F.lit(datetime.combine(day + timedelta(days=1), time.min, ZoneInfo(zone)))
+
+
 def day_key(instant: Column, zone: str = SERVICE_ZONE) -> Column:
     """The local date as ``YYYYMMDD``, which names archive and snapshot days."""
     return F.replace(local_date(instant, zone).cast("string"), F.lit("-"))
@@ -88,3 +96,10 @@ def second_key(instant: Column, zone: str = SERVICE_ZONE) -> Column:
 def floor_instant(instant: Column, minutes: int) -> Column:
     """An instant rounded down to a multiple of ``minutes`` in UTC."""
     return F.timestamp_micros(floor_to(F.unix_micros(instant), minutes * MINUTE))
+
+
+def _timestamp(text: Column, clock: list[Column]) -> Column:
+    """From text that starts like ``01MAY2025``, and hour, minute and second."""
+    day, year = F.substring(text, 1, 2).cast("int"), F.substring(text, 6, 4).cast("int")
+    month = F.find_in_set(F.upper(F.substring(text, 3, 3)), F.lit(_MONTHS))
+    return F.try_make_timestamp_ntz(year, month, day, *clock)

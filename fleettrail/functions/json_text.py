@@ -8,7 +8,7 @@
   bare ``NaN``. Where that matters, every string is tagged with a leading ``s`` before parsing.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -88,10 +88,13 @@ def array_length(text: Column) -> Column:
 
 def array_elements(text: Column) -> Column:
     """Each element as one-line JSON of the same value; null unless the text is one JSON array."""
-    return F.transform(_elements(_tag_strings(text)), _tagged_to_json)
+    tagged = F.transform(_elements(_tag_strings(text)), _tagged_to_json)
+    return _bind(_elements(text), lambda plain: F.when(_faithful(plain, text), plain).otherwise(tagged))
 
 
-def _sole_value(text: Column, value_type: str, seal_template: str, read_seal) -> Column:
+def _sole_value(
+    text: Column, value_type: str, seal_template: str, read_seal: Callable[[Column], Column]
+) -> Column:
     """A struct holding ``value`` if the text is one value of that type and nothing else."""
     checksum = F.xxhash64(text).cast("string")
     before, after = seal_template.split("%s")
@@ -101,15 +104,35 @@ def _sole_value(text: Column, value_type: str, seal_template: str, read_seal) ->
         intact = (F.array_size(parsed) == 2) & (read_seal(F.get(parsed, 1)) == checksum)
         return F.when(intact, F.struct(F.get(parsed, 0).alias("value")))
 
-    # Binding the parsed array to a lambda variable makes Spark parse the text only once.
-    parsed_once = F.array(F.from_json(sealed, f"array<{value_type}>", _OPTIONS))
-    return F.get(F.transform(parsed_once, unseal), 0)
+    return _bind(F.from_json(sealed, f"array<{value_type}>", _OPTIONS), unseal)
+
+
+def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is mentioned."""
+    return F.get(F.transform(F.array(value), use), 0)
 
 
 def _elements(text: Column) -> Column:
     return _sole_value(text, "array<string>", '["%s"]', lambda last: F.get(last, 0))["value"]
 
 
+def _faithful(elements: Column, text: Column) -> Column:
+    """Whether elements read without tags, at a fraction of the cost, are sure to be exact.
+
+    They are if all are objects, no string could pose as one, and no number has gained quotes.
+    """
+
+    def quoted_non_finite(json: Column) -> Column:
+        without = F.replace(F.replace(json, F.lit('NaN"')), F.lit('Infinity"'))
+        return F.octet_length(json) - F.octet_length(without)
+
+    return (
+        F.forall(elements, lambda element: element.startswith("{"))
+        & ~(text.contains('"{') | text.contains(r'"\u007'))
+        & (quoted_non_finite(F.array_join(elements, "")) == quoted_non_finite(text))
+    )
+
+
 def _tag_strings(text: Column) -> Column:
     return F.regexp_replace(text, f'"({_STRING_BODY})', '"s$1')
 

@@ -12,7 +12,11 @@ _INTEGER = r"\A[+-]?+\d++\z"
 
 def parse_number(text: Column) -> Column:
     """An ASCII decimal with optional exponent, or infinity, as a double. Never NaN."""
-    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
+    # The cast is right for unpadded text that ends in a digit and is not hexadecimal. That is nearly
+    # all text, and far cheaper to recognise than by the pattern.
+    last_byte = F.substring(text.cast("binary"), -1, 1).cast("string")
+    plain = (text >= "+") & last_byte.between("0", "9") & ~text.contains("x") & ~text.contains("X")
+    return F.when(plain | text.rlike(_NUMBER), text.try_cast("double"))
 
 
 def parse_id(text: Column) -> Column:
@@ -31,7 +35,7 @@ def is_finite(value: Column) -> Column:
 
 
 def floor_div(value: Column, step: int) -> Column:
-    """Exact integer division that rounds down, also below zero."""
+    """The floor of an integer division, exact also below zero."""
     return F.call_function("div", floor_to(value, step), F.lit(step))
 
 

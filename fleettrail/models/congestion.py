@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleettrail.functions.geo import CELL, grid_cell
@@ -16,7 +16,7 @@ PERIODS = {"morning": (6, 9), "midday": (10, 14), "evening": (15, 18)}
 def speed_profiles(points: DataFrame, cells_per_degree: int = 500, min_points: int = 5) -> DataFrame:
     """The mean speed in motion per period, for each cell with enough points in all periods."""
 
-    def mean_speed(hours: tuple[int, int]):
+    def mean_speed(hours: tuple[int, int]) -> Column:
         speed = F.when(F.hour("tstamp").between(*hours), F.col("speed"))
         return F.when(F.count(speed) >= min_points, F.avg(speed))
 

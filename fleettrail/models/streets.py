@@ -5,6 +5,7 @@ cell lies on it. Those means become the nodes, and the steps that trips make bet
 the segments. Everything is local: the grid bounds how many nodes and segments lie near any place.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, WindowSpec
@@ -24,6 +25,10 @@ from fleettrail.functions.numbers import interpolate
 from fleettrail.operators.points import Tracks
 from fleettrail.runtime.scratch import materialize, materialize_table
 
+# How much a reading's heading, and a segment's traffic, count beside the distance between the two.
+_HEADING_WEIGHT = 4.0
+_USAGE_WEIGHT = 0.25
+
 
 @dataclass(frozen=True)
 class StreetMapper:
@@ -38,7 +43,7 @@ class StreetMapper:
 
     def infer(self, tracks: Tracks) -> DataFrame:
         """The two-way segments: ``segment_id``, both nodes and their positions, length and trips."""
-        placed = tracks.points.withColumn("at", _position()).withColumn("cell", self._cell("at"))
+        placed = tracks.points.withColumns({"at": _position(), "cell": self._cell(_position())})
         steps = materialize(
             tracks.trips.with_previous(placed, "cell", "tstamp").select(
                 "trip_id",
@@ -68,39 +73,20 @@ class StreetMapper:
         A segment is likely if it is near, runs along the reading's ``heading`` and is much used.
         Far from any street the new columns are null.
         """
-        start, end = F.col("start"), F.col("end")
-        lines = segments.select(
-            "segment_id",
-            "trips",
-            plane_point(F.col("from_latitude"), F.col("from_longitude")).alias("start"),
-            plane_point(F.col("to_latitude"), F.col("to_longitude")).alias("end"),
-        )
-
-        def cells_in_reach(axis: str) -> Column:
-            low = F.floor((F.least(start[axis], end[axis]) - self.max_snap) / self.node_spacing)
-            high = F.floor((F.greatest(start[axis], end[axis]) + self.max_snap) / self.node_spacing)
-            return F.explode(F.sequence(low, high))
-
-        nearby = (
-            lines.withColumn("row", cells_in_reach("y"))
-            .withColumn("column", cells_in_reach("x"))
-            .groupBy(cell_id(F.col("row"), F.col("column")).alias("cell"))
-            .agg(F.collect_list(F.struct(*lines.columns)).alias("candidates"))
-        )
-        at, best = F.col("at"), F.col("best")
-        share = share_along_segment(at, best["start"], best["end"])
-        snapped = [interpolate(best["start"][axis], best["end"][axis], share).alias(axis) for axis in "xy"]
+        at, start, end = _position(), F.col("best.start"), F.col("best.end")
+        course = {"east": F.zeroifnull(F.cos("heading")), "north": F.zeroifnull(F.sin("heading"))}
+        cheapest = F.array_position("costs", F.array_min("costs")).cast("int") - 1
+        share = share_along_segment(at, start, end)
+        foot = F.struct(*[interpolate(start[axis], end[axis], share).alias(axis) for axis in "xy"])
+        offset = distance_to_segment(at, start, end)
+        match = F.struct("best.segment_id", *_in_degrees(foot, "snapped"), offset.alias("offset_m"))
         return (
-            readings.withColumn("at", _position())
-            .withColumn("cell", self._cell("at"))
-            .join(materialize_table(nearby), "cell", "left")
-            .withColumn("best", self._most_likely(at, F.col("heading"), F.col("candidates")))
-            .select(
-                *readings.columns,
-                "best.segment_id",
-                *_in_degrees(F.struct(*snapped), "snapped"),
-                "best.offset_m",
-            )
+            readings.withColumns({"cell": self._cell(at), "x": at["x"], "y": at["y"], **course})
+            .join(materialize_table(self._lines_by_cell(segments)), "cell", "left")
+            .withColumn("costs", F.transform("lines", self._cost))
+            .withColumn("best", F.get("lines", cheapest))
+            .withColumn("match", F.when(offset <= self.max_snap, match))
+            .select(*readings.columns, "match.*")
         )
 
     def _nodes(self, steps: DataFrame) -> DataFrame:
@@ -147,22 +133,51 @@ class StreetMapper:
             .where((F.col("trips") >= self.min_trips) & (F.col("length_m") <= self.max_step))
         )
 
-    def _most_likely(self, at: Column, heading: Column, candidates: Column) -> Column:
-        def with_offset(line: Column) -> Column:
-            return line.withField("offset_m", distance_to_segment(at, line["start"], line["end"]))
+    def _lines_by_cell(self, segments: DataFrame) -> DataFrame:
+        """For each cell, the ``lines`` within reach of a reading in it, prepared for :meth:`_cost`."""
+        start, end, spacing = F.col("start"), F.col("end"), self.node_spacing
+        east, north = F.cos(_direction(start, end)), F.sin(_direction(start, end))
+        middle_x, middle_y = ((start[axis] + end[axis]) / 2 for axis in "xy")
+        line = F.struct(
+            "segment_id",
+            start,
+            end,
+            east.alias("east"),
+            north.alias("north"),
+            (middle_x * east + middle_y * north).alias("along"),
+            (middle_y * east - middle_x * north).alias("across"),
+            (F.col("length_m") / 2).alias("half_length"),
+            (F.log("trips") * _USAGE_WEIGHT).alias("usage"),
+        )
 
-        def with_cost(line: Column) -> Column:
-            across = F.zeroifnull(F.sin(heading - _direction(line["start"], line["end"])))
-            misfit = F.pow(line["offset_m"] / self.gps_error, 2) / 2 + 4 * F.pow(across, 2)
-            return F.struct((misfit - F.log(line["trips"]) / 4).alias("cost"), line.alias("line"))
+        def centres_in_reach(axis: str) -> Column:
+            low = F.floor((F.least(start[axis], end[axis]) - self.max_snap) / spacing)
+            high = F.floor((F.greatest(start[axis], end[axis]) + self.max_snap) / spacing)
+            return F.explode(F.transform(F.sequence(low, high), lambda n: (n + 0.5) * spacing))
 
-        measured = F.transform(candidates, with_offset)
-        in_reach = F.filter(measured, lambda line: line["offset_m"] <= self.max_snap)
-        return F.array_min(F.transform(in_reach, with_cost))["line"]
+        centre = F.struct("x", "y")
+        return (
+            segments.withColumn("start", plane_point(F.col("from_latitude"), F.col("from_longitude")))
+            .withColumn("end", plane_point(F.col("to_latitude"), F.col("to_longitude")))
+            .withColumn("x", centres_in_reach("x"))
+            .withColumn("y", centres_in_reach("y"))
+            .where(distance_to_segment(centre, start, end) <= self.max_snap + spacing / math.sqrt(2))
+            .groupBy(self._cell(centre).alias("cell"))
+            .agg(F.sort_array(F.collect_list(line)).alias("lines"))
+        )
 
-    def _cell(self, point: str) -> Column:
-        row, column = (F.floor(F.col(point)[axis] / self.node_spacing) for axis in "yx")
-        return cell_id(row, column)
+    def _cost(self, line: Column) -> Column:
+        """The negative log-likelihood, up to a constant, that the reading was made on a line."""
+        x, y, east, north = F.col("x"), F.col("y"), line["east"], line["north"]
+        along = x * east + y * north - line["along"]
+        across = y * east - x * north - line["across"]
+        overshoot = F.greatest(F.abs(along) - line["half_length"], F.lit(0.0))
+        turned = F.col("east") * north - F.col("north") * east
+        misplaced = (F.pow(across, 2) + F.pow(overshoot, 2)) / (2 * self.gps_error**2)
+        return misplaced + F.pow(turned, 2) * _HEADING_WEIGHT - line["usage"]
+
+    def _cell(self, point: Column) -> Column:
+        return cell_id(*(F.floor(point[axis] / self.node_spacing) for axis in "yx"))
 
 
 def map_and_snap(

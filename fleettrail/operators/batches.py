@@ -40,12 +40,13 @@ class Batching:
         decoded = decode_messages(spread(messages, "seq"))
         return materialize(decoded.select("seq", self.flush_window(), "corrupt", *TYPED_FIELDS))
 
-    def cut(self, messages: DataFrame) -> DataFrame:
+    def cut(self, messages: DataFrame, source: DataFrame | None = None) -> DataFrame:
         """Add ``place`` in the window, from 1, and ``batch_no``, from 0; partition by batch.
 
         The backlog after an outage lands in a single window, which is then numbered in slices.
+        Such windows are looked for in ``source``, if that holds the messages in a cheaper form.
         """
-        windows = OrderedGroups(["flush_window"], ["seq"]).fitted_to(messages)
+        windows = OrderedGroups(["flush_window"], ["seq"]).fitted_to(source or messages)
         batch_no = floor_div(F.col("place") - 1, self.size).cast("int")
         numbered = windows.with_running(messages, place=Running.sum(F.lit(1)))
         batches = numbered.withColumn("batch_no", batch_no)

@@ -25,13 +25,18 @@ def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how
     return left.join(right.withColumnsRenamed(theirs), same, how).drop(*theirs.values())
 
 
-def where_parsed(frame: DataFrame, condition: Column) -> DataFrame:
-    """Filter on columns that are costly to compute, without computing them again.
+def with_pinned(frame: DataFrame, name: str, value: Column) -> DataFrame:
+    """``withColumn`` for a costly value that is filtered on afterwards.
 
-    Spark moves a plain filter below the projection and repeats the parsing for each mention of a
-    column. A generator that yields one row or none stays where it is.
+    Spark moves filters below projections, and then repeats the work for each mention of a column.
+    It does not move them below a generator, even one that yields exactly one row.
     """
-    return frame.withColumn("_keep", F.explode(F.when(condition, F.array(F.lit(1))))).drop("_keep")
+    return frame.withColumn(name, F.explode(F.array(value)))
+
+
+def where_pinned(frame: DataFrame, condition: Column) -> DataFrame:
+    """A filter on costly values that stays where it is written; see :func:`with_pinned`."""
+    return with_pinned(frame, "_keep", condition).where("_keep").drop("_keep")
 
 
 def spread(scan: DataFrame, unique_key: str) -> DataFrame:

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from fleettrail.operators.ordered_groups import OrderedGroups, Running, Span
 from fleettrail.operators.rules import RuleSet
 from fleettrail.operators.speed import TRIP_GROUP, add_speed, trips_of
-from fleettrail.operators.validate import check_rows, give_verdict
-from fleettrail.schemas import DUPLICATE_KEY
+from fleettrail.operators.validate import DUPLICATE_GROUP, check_rows, give_verdict
 
 # The steps at which a trip changes are the bits of one bigint.
 MAX_STEPS = 62
@@ -31,7 +30,7 @@ def revise(readings: DataFrame, steps: int, rules: RuleSet) -> DataFrame:
         not_first = F.col("was_repeated") | F.lag("seq").over(copies).isNotNull()
         return {"repeated_from": F.when(not_first, step).otherwise(F.lead(step).over(copies))}
 
-    copies = OrderedGroups(DUPLICATE_KEY, ("step", "seq")).fitted_to(readings)
+    copies = OrderedGroups(DUPLICATE_GROUP, ("step", "seq")).fitted_to(readings)
     trips = trips_of(readings)
     events = F.expr("shiftleft(1L, step) | shiftleft(1L, coalesce(repeated_from, 0))")
     touched = trips.with_running(

@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 from fleettrail.functions.clock import seconds_between
 from fleettrail.functions.numbers import nan_to_null
 from fleettrail.operators.ordered_groups import OrderedGroups, Running
-from fleettrail.schemas import TRIP_KEY
 
 # Set to ``seq`` on a reading without vehicle or trip, which makes it a group of its own. Such
 # rows have no neighbours, and however many there are, they never pile up in one task.
 STRAY = "stray"
-TRIP_GROUP = (*TRIP_KEY, STRAY)
+TRIP_GROUP = ("trip_id", "vehicle_id", STRAY)
 
 
 def mark_strays(readings: DataFrame) -> DataFrame:
@@ -27,7 +26,7 @@ def mark_strays(readings: DataFrame) -> DataFrame:
 
 def small_trips(batch: Sequence[str] = ()) -> OrderedGroups:
     """Trip order within each batch: by time, unknown times last, ties in order of arrival."""
-    return OrderedGroups((*batch, *TRIP_GROUP), ("tstamp", "seq"), nulls_last=True)
+    return OrderedGroups((*TRIP_GROUP, *batch), ("tstamp", "seq"), nulls_last=True)
 
 
 def trips_of(readings: DataFrame, batch: Sequence[str] = ()) -> OrderedGroups:

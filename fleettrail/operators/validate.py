@@ -9,12 +9,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from fleettrail.operators.frames import where_parsed
+from fleettrail.operators.frames import where_pinned, with_pinned
 from fleettrail.operators.ordered_groups import OrderedGroups
 from fleettrail.operators.rules import FAULTS, STANDARD_RULES, RuleSet, Scope
 from fleettrail.operators.skew import HotGroups, mark_repeats
 from fleettrail.operators.speed import add_speed, small_trips, trips_of
-from fleettrail.schemas import DUPLICATE_KEY
+
+# Readings are duplicates if they agree on these, the date as unparsed text. The most varied column
+# comes first because Spark sorts fastest when the first column decides.
+DUPLICATE_GROUP = ("act_time", "vehicle_id", "opd_date")
 
 
 def judge(
@@ -36,7 +39,7 @@ def judge(
 
 def judge_small_batches(readings: DataFrame, rules: RuleSet, batch: Sequence[str]) -> DataFrame:
     """:func:`judge` for batches known to fit a task; no shuffle if partitioned by batch."""
-    marked = mark_repeats(check_rows(readings, rules), [*batch, *DUPLICATE_KEY], hot=None)
+    marked = mark_repeats(check_rows(readings, rules), [*DUPLICATE_GROUP, *batch], hot=None)
     return give_verdict(add_speed(marked, small_trips(batch)), rules)
 
 
@@ -60,21 +63,21 @@ def check_rows(readings: DataFrame, rules: RuleSet) -> DataFrame:
 
 def mark_duplicates(readings: DataFrame, batch: Sequence[str] = ()) -> DataFrame:
     """Add ``repeated``, true for every copy of a vehicle, date text and time, the first too."""
-    keys = [*batch, *DUPLICATE_KEY]
+    keys = [*DUPLICATE_GROUP, *batch]
     return mark_repeats(readings, keys, HotGroups.find(readings, keys))
 
 
 def give_verdict(readings: DataFrame, rules: RuleSet) -> DataFrame:
     """Complete ``faults`` with the rules that compare rows, and add ``kept``."""
     faults = F.col(FAULTS).bitwiseOR(rules.check(Scope.BATCH, Scope.TRIP))
-    return readings.withColumn(FAULTS, faults).withColumn("kept", F.col(FAULTS) == 0)
+    return with_pinned(readings, FAULTS, faults).withColumn("kept", F.col(FAULTS) == 0)
 
 
 def breaking(readings: DataFrame, name: str, rules: RuleSet = STANDARD_RULES) -> DataFrame:
     """The readings that break one rule. Only what that rule needs is computed."""
     rule = rules[name]
     if rule.scope is Scope.ROW:
-        return where_parsed(readings, F.expr(rule.broken_when))
+        return where_pinned(readings, F.expr(rule.broken_when))
     if rule.scope is Scope.BATCH:
         return mark_duplicates(readings).where(rule.broken_when)
     return judge(readings, rules.only(name)).where("NOT kept")
@@ -87,7 +90,7 @@ def kept_and_timed(judged: DataFrame) -> DataFrame:
 
 def sound_and_timed(readings: DataFrame, rules: RuleSet = STANDARD_RULES) -> DataFrame:
     """Readings that have a time and pass the single-row rules. Works on a stream."""
-    return where_parsed(readings, F.col("tstamp").isNotNull() & (rules.check(Scope.ROW) == 0))
+    return where_pinned(readings, F.col("tstamp").isNotNull() & (rules.check(Scope.ROW) == 0))
 
 
 def verdict_counts() -> list[Column]:

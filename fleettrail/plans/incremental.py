@@ -12,12 +12,13 @@ from itertools import batched
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleettrail.functions.clock import SERVICE_ZONE, local_date
+from fleettrail.functions.clock import SERVICE_ZONE, end_of_day, local_date
 from fleettrail.operators.revisions import action, revise
 from fleettrail.operators.rules import STANDARD_RULES, RuleSet
 from fleettrail.operators.speed import STRAY, mark_strays
-from fleettrail.runtime.scratch import materialize
-from fleettrail.schemas import CLEAN_READINGS, DUPLICATE_KEY, TYPED_FIELDS, TYPED_READINGS
+from fleettrail.operators.validate import DUPLICATE_GROUP
+from fleettrail.runtime.scratch import materialize, scratch_scope
+from fleettrail.schemas import CLEAN_READINGS, TYPED_FIELDS, TYPED_READINGS
 from fleettrail.sinks.tables import AppendTable, KeyedTable
 
 log = logging.getLogger(__name__)
@@ -102,7 +103,7 @@ class CleanedTable:
     def _touched_by(self, new: DataFrame) -> DataFrame:
         """All stored readings of the trips that gain a reading or whose reading gains a twin."""
         trip = ["trip_id", "vehicle_id", STRAY]
-        twins = self._judged.lookup(new.select("service_day", *DUPLICATE_KEY))
+        twins = self._judged.lookup(new.select("service_day", *DUPLICATE_GROUP))
         return self._judged.lookup(new.select(*trip).unionByName(twins.select(*trip)))
 
 
@@ -119,28 +120,31 @@ def refresh_by_day(
     A day is applied once, so pass only days that are over. The log is kept per day in any case;
     a greater ``days_per_commit`` catches up faster and loses more work to an interruption.
     """
-    arrivals = readings.withColumn("arrival_day", local_date(F.col("arrived_at"), zone))
-    finished = max(map(date.fromisoformat, table.labels()), default=date.min)
-    logged = max(map(date.fromisoformat, changes.labels()), default=date.min)
-    calendar = arrivals.select("arrival_day").distinct().collect()
-    days = sorted(day for (day,) in calendar if finished < day <= through)
+    arrived_at = F.col("arrived_at")
+    if table.labels():
+        readings = readings.where(arrived_at >= end_of_day(date.fromisoformat(table.labels()[-1]), zone))
+    calendar = readings.select(local_date(arrived_at, zone)).distinct().collect()
+    days = sorted(day for (day,) in calendar if day <= through)
 
     # Days that are logged but not finished must be redone as the same commit.
+    logged = max(map(date.fromisoformat, changes.labels()), default=date.min)
     interrupted = [day for day in days if day <= logged]
     commits = [interrupted, *batched(days[len(interrupted) :], days_per_commit)]
     for commit in filter(None, commits):
-        _apply_days(arrivals, commit, table, changes)
+        is_due = arrived_at < end_of_day(commit[-1], zone)
+        with scratch_scope():
+            _apply_days(readings.where(is_due), commit, table, changes, zone)
+        readings = readings.where(~is_due)
     return days
 
 
 def _apply_days(
-    arrivals: DataFrame, days: Sequence[date], table: CleanedTable, changes: AppendTable
+    readings: DataFrame, days: Sequence[date], table: CleanedTable, changes: AppendTable, zone: str
 ) -> None:
     label = days[-1].isoformat()
     calendar = F.array(*map(F.lit, days))
-    step = F.array_position(calendar, F.col("arrival_day")).cast("int")
-    new = arrivals.where(F.col("arrival_day").between(days[0], days[-1])).withColumn("step", step)
-    revisions = table.revisions(new, len(days))
+    step = F.array_position(calendar, local_date(F.col("arrived_at"), zone)).cast("int")
+    revisions = table.revisions(readings.withColumn("step", step), len(days))
     entries = revisions.where("action IS NOT NULL")
     changes.append(entries.withColumn("arrival_day", F.element_at(calendar, F.col("as_of"))), label)
     table.apply(revisions, label)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleettrail.functions.clock import day_key, second_key
-from fleettrail.functions.json_text import array_length, key_count, object_entries
+from fleettrail.functions.json_text import array_length, object_entries
 from fleettrail.operators.frames import spread
 from fleettrail.operators.readings import decode_messages, decode_records
 from fleettrail.operators.responses import classify_responses, explode_records
@@ -101,7 +101,7 @@ def message_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each raw reading as a JSON message, and read the messages back."""
     topic = FolderTopic(spark, scratch_folder(spark, "republish") / "topic")
     republish_readings(inputs.raw_readings(spark, data_dir), topic)
-    nulls = F.array_size(F.filter(object_entries(F.col("payload"))["value"], F.isnull))
+    nulls = F.array_size(F.filter("entries.value", F.isnull))
     return _read_back(topic.read()).select(
         "seq", "payload", "key_count", nulls.alias("null_count"), "vehicle_id", "trip_id", "tstamp"
     )
@@ -145,5 +145,8 @@ def _publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _read_back(messages: DataFrame) -> DataFrame:
     payload = F.col("payload")
-    texts = messages.withColumn("payload", payload.cast("string"))
-    return decode_records(texts, payload).withColumn("key_count", key_count(payload))
+    return (
+        decode_records(spread(messages, "seq").withColumn("payload", payload.cast("string")), payload)
+        .withColumn("entries", object_entries(payload))
+        .withColumn("key_count", F.array_size(F.array_distinct("entries.key")))
+    )

@@ -7,7 +7,7 @@ from fleettrail.operators.rules import STANDARD_RULES
 from fleettrail.operators.speed import enrich
 from fleettrail.operators.validate import breaking, clean, judge
 from fleettrail.queries import inputs
-from fleettrail.schemas import DUPLICATE_KEY, FACT_COLUMNS, MEASUREMENTS, TRIP_KEY, TYPED_FIELDS
+from fleettrail.schemas import FACT_COLUMNS, MEASUREMENTS, TRIP_KEY, TYPED_FIELDS
 
 
 def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +93,7 @@ def rule_hdop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings that share vehicle, date text and time with another."""
-    return _breaking(spark, data_dir, "unique", *DUPLICATE_KEY)
+    return _breaking(spark, data_dir, "unique", "vehicle_id", "opd_date", "act_time")
 
 
 def rule_monotonic(spark: SparkSession, data_dir: str) -> DataFrame:

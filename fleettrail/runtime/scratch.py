@@ -6,6 +6,9 @@ re-read and does not repeat side effects or a long chain of iterations.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +16,8 @@ from fleettrail.runtime.files import ScratchFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[list[ScratchFolder]] = ContextVar("scratch_scope")
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder that the session names. Only a local session may go without one."""
@@ -28,8 +33,23 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> ScratchFolder:
-    """A new shared folder that lasts until the application ends."""
-    return ScratchFolder(spark, f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}")
+    """A new shared folder that lasts until its :func:`scratch_scope` or the application ends."""
+    folder = ScratchFolder(spark, f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}")
+    _scope.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch folders made inside the block, for steps that a long job repeats."""
+    made: list[ScratchFolder] = []
+    token = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in made:
+            folder.remove()
 
 
 def materialize(frame: DataFrame) -> DataFrame:

@@ -26,8 +26,6 @@ MEASUREMENTS = {
 TYPED_FIELDS = ("vehicle_id", "trip_id", "opd_date", *MEASUREMENTS.values(), "tstamp")
 
 TRIP_KEY = ("vehicle_id", "trip_id")
-# Two readings are duplicates if they agree on these. The date is compared as unparsed text.
-DUPLICATE_KEY = ("vehicle_id", "opd_date", "act_time")
 
 FACT_COLUMNS = ("tstamp", "latitude", "longitude", "speed", "trip_id")
 CLEAN_COLUMNS = ("seq", "vehicle_id", *FACT_COLUMNS)

@@ -4,7 +4,8 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from fleettrail.runtime.scratch import materialize_table
@@ -73,7 +74,7 @@ class DatabaseTable:
             note.executeUpdate()
 
     @contextmanager
-    def _transaction(self) -> Iterator:
+    def _transaction(self) -> Iterator[JavaObject]:
         jvm = self.spark._jvm
         settings = jvm.PythonUtils.toScalaMap({**self._options, "dbtable": self.table})
         options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(settings)
@@ -86,11 +87,11 @@ class DatabaseTable:
                 raise
             connection.commit()
 
-    def _dialect(self):
+    def _dialect(self) -> JavaObject:
         return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self._options["url"])
 
     def _read(self, table: str) -> DataFrame:
         return self.spark.read.format("jdbc").options(**self._options, dbtable=table).load()
 
-    def _writer(self, rows: DataFrame, table: str):
+    def _writer(self, rows: DataFrame, table: str) -> DataFrameWriter:
         return rows.write.format("jdbc").options(**self._options, dbtable=table)

@@ -4,6 +4,8 @@ Their state has one row per time window or vehicle, so it is kept for good and n
 too late. Partial aggregation keeps a busy window or vehicle from crowding one task.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -73,7 +75,7 @@ def track_latest_positions(
     return state.for_each_portion(positions, _upsert_into(target), mode="update")
 
 
-def _upsert_into(target: KeyedTable):
+def _upsert_into(target: KeyedTable) -> Callable[[DataFrame, str], None]:
     # Without a label: the rows are totals, so writing them again is harmless, whereas skipping a
     # repeated portion would leave Spark's aggregation state uncommitted.
     return lambda changed, label: target.upsert(changed)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fleettrail.runtime.files import Folder
+from fleettrail.runtime.scratch import scratch_scope
 
 
 class StreamState:
@@ -41,7 +42,8 @@ class StreamState:
         identity = self._identity()
 
         def run_step(portion: DataFrame, number: int) -> None:
-            step(portion, f"{identity}-{number}")
+            with scratch_scope():
+                step(portion, f"{identity}-{number}")
 
         return self.start(stream.writeStream.outputMode(mode).foreachBatch(run_step))
 

@@ -15,7 +15,6 @@ from fleettrail.operators.readings import has_payload
 from fleettrail.operators.rules import STANDARD_RULES, RuleSet
 from fleettrail.operators.validate import judge_small_batches
 from fleettrail.plans.load import append_kept
-from fleettrail.runtime.scratch import materialize
 from fleettrail.schemas import FACTS, TYPED_READINGS
 from fleettrail.sinks.tables import AppendTable, Target
 from fleettrail.sources.topic import Topic

@@ -96,7 +96,7 @@ def test_lost_positions_are_interpolated_over_short_gaps_only(spark):
 
 
 def test_of_a_repeated_key_only_the_last_counts(spark):
-    lines = [(1, "a", '{"K": 1, "K": "1", "METERS": {"K": 2}}'), (2, "b", r'{"K": "x", "k": []}')]
+    lines = [(1, "a", '{"K": 1, "K": "1", "METERS": {"K": 2}}'), (2, "b", r'{"\u004b": "x", "k": []}')]
     assert tuples(feed.schema_drift(frame(spark, ARCHIVE_LINES, [*lines, (3, "b", "[]")]))) == [
         ("a", "K", "string", 1, False, True),
         ("a", "METERS", "object", 1, True, True),

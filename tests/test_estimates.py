@@ -8,7 +8,6 @@ from datetime import date
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from fleettrail.analytics import traffic
 from fleettrail.models import congestion, faulty_units, forecasts, streets

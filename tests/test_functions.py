@@ -36,7 +36,8 @@ def test_numbers_in_every_accepted_spelling(spark, any_ansi_mode):
 
 def test_anything_else_is_no_number(spark, any_ansi_mode):
     junk = ["", " ", "NaN", "nan", "1d", "12f", "0x1F", "0x1p3", "0X1P3", "1_0", "4,5", "--", "1e"]
-    junk += [".", "１２", "45.5°", "5 ", "5 ", "\x005", "5\x00", "1 2", "infinit", None]
+    junk += [".", "１２", "45.5°", "5\N{NBSP}", "5\N{LINE SEPARATOR}", "\x005", "5\x00"]
+    junk += ["1 2", "infinit", None]
     check(spark, numbers.parse_number, dict.fromkeys([*junk, "7F3A" * 5000]))
 
 
@@ -98,7 +99,7 @@ def test_local_keys_follow_the_service_zone(spark, setting, zone):
 def test_only_one_whole_value_is_json(spark, any_ansi_mode):
     good = ["{}", ' \n{"a": NaN}\t', "[]", "null", "5", '""', '{"seal": "1"}']
     bad = ["", " ", "{", "{}{}", "{},{}", "{}]", "{} x", "{'a': 1}", '{"a": 01}', "[1,]", '"\t"']
-    bad += ['{},"1"]', "﻿{}", "// note\n{}", None]
+    bad += ['{},"1"]', "\N{BOM}{}", "// note\n{}", None]
     check(spark, json_text.is_json, dict.fromkeys(good, True) | dict.fromkeys(bad, False))
 
 
@@ -122,7 +123,7 @@ def test_damaged_records_are_judged_like_pythons_parser_does(spark):
 
 
 def test_keys_are_distinct_and_case_matters(spark):
-    expected = {'{"a":1,"A":2,"a":3,"n":{"x":1}}': 3, r'{"é":1,"é":2}': 1, "{}": 0}
+    expected = {'{"a":1,"A":2,"a":3,"n":{"x":1}}': 3, r'{"é":1,"\u00e9":2}': 1, "{}": 0}
     check(spark, json_text.key_count, expected | dict.fromkeys(["[]", "null", '"{}"', '[{"a":1}]']))
 
 
@@ -151,6 +152,13 @@ def test_array_elements_keep_their_values(spark, elements, escaped):
     assert json.dumps([json.loads(payload) for payload in payloads]) == json.dumps(elements)
 
 
+def test_one_odd_element_among_records_keeps_its_value(spark):
+    odd = ['"{}"', r'"\u007b}"', '{"a": NaN}', '{"a": "NaN"}', r'{"a": "\u004eaN"}', '{"a": -1e999}']
+    documents = [f'[{{"b": "-Infinity"}}, {element}]' for element in [*odd, "null", "[]", '""']]
+    for document, payloads in zip(documents, evaluate(spark, json_text.array_elements, documents)):
+        assert json.dumps([*map(json.loads, payloads)]) == json.dumps(json.loads(document))
+
+
 def test_a_string_full_of_escapes_is_processed_whole(spark):
     record = {"DUMP": '\\"' * 300_000}
     ((payload,),) = evaluate(spark, json_text.array_elements, [json.dumps([record])])

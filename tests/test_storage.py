@@ -13,7 +13,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from fleettrail.plans.load import LoadReport, load_readings
-from fleettrail.runtime.scratch import CHECKPOINT_SETTING, LoopState, checkpoint_root, scratch_folder
+from fleettrail.runtime.scratch import (
+    CHECKPOINT_SETTING,
+    LoopState,
+    checkpoint_root,
+    scratch_folder,
+    scratch_scope,
+)
 from fleettrail.schemas import FACT_COLUMNS
 from fleettrail.sinks.database import DatabaseTable
 from fleettrail.sinks.exports import read_bulk_files, write_bulk_files
@@ -116,11 +122,13 @@ def test_scratch_space_lies_in_the_configured_folder(spark, tmp_path, setting):
     setting("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
     setting(CHECKPOINT_SETTING, tmp_path)
     assert Path(urlsplit(str(scratch_folder(spark, "work"))).path).parent == tmp_path
-    state = LoopState(spark.range(3))
-    for _ in range(3):
-        state.advance(state.frame.withColumn("id", F.col("id") + 1))
-    assert tuples(state.frame) == [(3,), (4,), (5,)]
-    assert len(list(tmp_path.glob("loop-*"))) == 1
+    with scratch_scope():
+        state = LoopState(spark.range(3))
+        for _ in range(3):
+            state.advance(state.frame.withColumn("id", F.col("id") + 1))
+        assert tuples(state.frame) == [(3,), (4,), (5,)]
+        assert len(list(tmp_path.glob("loop-*"))) == 1
+    assert [path.name.partition("-")[0] for path in tmp_path.iterdir()] == ["work"]
 
 
 def test_a_cluster_must_name_its_shared_folder():

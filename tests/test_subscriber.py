@@ -53,6 +53,13 @@ def test_empty_messages_take_no_place_but_corrupt_ones_do(spark, tmp_path):
     assert values(read_archive(spark, rig.archive), "seq") == [2, 3, 4]
 
 
+def test_a_portion_without_any_valid_reading_is_still_counted(spark, tmp_path):
+    rig = Rig(spark, tmp_path, batch_size=2)
+    rig.deliver((1, 1, NOON_UTC, b""))
+    rig.deliver(reading(2, None))
+    assert rig.subscriber.drain() == IngestReport(received=2, empty=1, rejected=1)
+
+
 def test_the_portions_of_delivery_do_not_matter(spark, tmp_path, any_split):
     rows = [
         row | {"arrived_at": NOON_UTC + timedelta(seconds=25 * row["seq"])}

@@ -222,4 +222,4 @@ def test_a_single_row_rule_reads_only_its_columns(spark, data_dir):
     plan = physical_plan(steps.rule_latitude(spark, data_dir))
     assert "struct<seq:bigint,gps_latitude:string>" in plan
     assert "Exchange" not in plan
-    assert plan.count("RLIKE") == 1
+    assert sum("RLIKE" in step for step in plan.splitlines()) == 1
