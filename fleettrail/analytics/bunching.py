@@ -26,25 +26,27 @@ def bunched_trips(tracks: Tracks, max_metres: float = 50, max_seconds: int = 30)
             "trip_id", SLICE, to_micros(F.col("tstamp")).alias("time"), "latitude", "longitude"
         )
     )
-    encounters = materialize(_encounters(points, max_metres, max_seconds * SECOND))
-    closest = F.min(F.struct(-F.col("count"), "other", "count"))
+    encounters = _encounters(points, max_metres, max_seconds * SECOND)
+    if tracks.trips.cuts is not None:
+        encounters = encounters.distinct()
+    by_other, by_point = ["trip_id", "other"], ["trip_id", "time"]
+    closest = F.min(F.when(F.isnotnull("other"), F.struct(-F.col("count"), "other", "count")))
     company = (
-        encounters.groupBy("trip_id", "other")
+        encounters.groupingSets([by_other, by_point], *encounters.columns)
         .count()
         .groupBy("trip_id")
         .agg(
-            F.count("*").alias("other_trips"),
+            F.count("time").alias("near_points"),
+            F.count("other").alias("other_trips"),
             closest["other"].alias("companion"),
             closest["count"].alias("companion_points"),
         )
     )
-    sizes = points.groupBy("trip_id").agg(F.count("*").alias("points"))
-    near = encounters.groupBy("trip_id").agg(F.count_distinct("time").alias("near_points"))
-    return sizes.join(near, "trip_id").join(company, "trip_id")
+    return points.groupBy("trip_id").agg(F.count("*").alias("points")).join(company, "trip_id")
 
 
 def _encounters(points: DataFrame, max_metres: float, max_micros: int) -> DataFrame:
-    """One row per point and ``other`` trip that it is near.
+    """One row per point and ``other`` trip that it is near; for a hot trip, one per slice.
 
     Space and time are cut into boxes. A point is compared once with each other trip's *pass*
     through its box, that is with that trip's points in and around the box, and never with single

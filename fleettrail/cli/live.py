@@ -37,7 +37,7 @@ def subscribe(spark: SparkSession, args: Namespace) -> dict:
     stop = threading.Event()
     for number in (signal.SIGINT, signal.SIGTERM):
         signal.signal(number, lambda *_: stop.set())
-    return asdict(subscriber.run(stop, args.every))
+    return asdict(subscriber.run(stop, args.every, args.keep_archiving))
 
 
 def archive(spark: SparkSession, args: Namespace) -> None:
@@ -107,15 +107,16 @@ def _readings(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 _RUN = (o.STATE, Option("--every", "keep running, looking for news every so many seconds", type=int))
-_BATCHING = (
+_SUBSCRIBE = (
     Option("--batch-size", "most messages per batch (%(default)s)", type=int, default=Batching.size),
     Option("--batch-minutes", "longest batch (%(default)s)", type=int, default=Batching.minutes),
+    Option("--keep-archiving", "after a failed load, archive until stopped", action="store_true"),
 )
 _FROM_TOPIC = (*o.TOPIC, o.TABLE, *_RUN, o.RULES)
 _FROM_READINGS = (o.READINGS, o.TABLE, *_RUN, o.RULES)
 
 COMMANDS = (
-    Command(subscribe, (*o.TOPIC, o.ARCHIVE, *o.TARGET, *_RUN, *_BATCHING, o.RULES, o.ZONE)),
+    Command(subscribe, (*o.TOPIC, o.ARCHIVE, *o.TARGET, *_RUN, *_SUBSCRIBE, o.RULES, o.ZONE)),
     Command(archive, (*o.TOPIC, o.ARCHIVE, *_RUN, o.ZONE)),
     Command(clean_stream, _FROM_TOPIC),
     Command(drop_redeliveries, (*o.TOPIC, o.TABLE, *_RUN)),

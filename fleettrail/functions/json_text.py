@@ -13,7 +13,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
+_NO_LIMIT = str(2**31 - 1)
+_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "true",
+    "maxNumLen": _NO_LIMIT,
+    "maxStringLen": _NO_LIMIT,
+}
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+"'
 _SEAL = "seal"
 

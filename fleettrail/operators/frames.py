@@ -50,16 +50,9 @@ def spread(scan: DataFrame, unique_key: str) -> DataFrame:
     return scan.repartition(cores, unique_key)
 
 
-def full_width(frame: DataFrame) -> int:
-    """A partition count for few bytes that hold much work, which Spark would merge otherwise."""
-    spark = frame.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, spark.sparkContext.defaultParallelism)
-
-
-def sort_widely(frame: DataFrame, order: Sequence[str]) -> DataFrame:
-    """A total sort over :func:`full_width` partitions."""
-    return frame.repartitionByRange(full_width(frame), *order).sortWithinPartitions(*order)
+def full_width(stored: DataFrame) -> int:
+    """How many tasks to give heavy work on a stored frame, however few bytes it shuffles."""
+    return max(stored.rdd.getNumPartitions(), stored.sparkSession.sparkContext.defaultParallelism)
 
 
 def with_position(ordered: DataFrame, name: str = "position") -> DataFrame:

@@ -60,7 +60,7 @@ class SetIndex:
         asking = probes.join(blocks, "member").withColumn(
             "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
         )
-        width, keys = full_width(probes), ["member", "block"]
+        width, keys = full_width(self.entries), ["member", "block"]
         most_shared = F.least("rest", "target.rest")
         fewest_in_either = F.col("size") + F.col("target.size") - most_shared
         candidates = (

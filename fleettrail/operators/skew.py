@@ -13,11 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleettrail.operators.frames import full_width, join_nulls_equal
-from fleettrail.runtime.scratch import materialize
 
 GROUP_ROWS_SETTING = "spark.fleettrail.maxGroupRows"
 DEFAULT_GROUP_ROWS = 200_000
-# Bounds what is broadcast. A group left off the list holds less than this share of the rows.
+# Bounds what is collected and broadcast. A group left off the list holds under 1/50,000 of all rows.
 MAX_HOT_GROUPS = 50_000
 SAMPLE_SEED = 7
 
@@ -42,20 +41,17 @@ class HotGroups:
         limit = max_group_rows(frame.sparkSession)
         rate = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
         sizes = frame.select(*keys).sample(rate, SAMPLE_SEED).groupBy(*keys).count()
-        large = materialize(sizes.where(F.col("count") > limit * rate))
-        if large.isEmpty():
+        large = sizes.where(F.col("count") > limit * rate)
+        largest = large.orderBy(F.desc("count")).limit(MAX_HOT_GROUPS).toArrow()
+        if not largest.num_rows:
             return None
-        largest = materialize(large.orderBy(F.desc("count")).limit(MAX_HOT_GROUPS))
-        return cls(largest.drop("count"), largest.agg(F.sum("count")).first()[0] / rate)
+        hot_keys = frame.sparkSession.createDataFrame(largest, large.schema).drop("count")
+        return cls(hot_keys, sum(largest["count"].to_pylist()) / rate)
 
     def inside(self, frame: DataFrame) -> DataFrame:
         """The rows of the hot groups."""
         return join_nulls_equal(frame, F.broadcast(self.keys), self.keys.columns, "left_semi")
 
-    def outside(self, frame: DataFrame) -> DataFrame:
-        """The rows of all other groups."""
-        return join_nulls_equal(frame, F.broadcast(self.keys), self.keys.columns, "left_anti")
-
     def mark(self, frame: DataFrame, name: str) -> DataFrame:
         """Add a boolean column that is true in the hot groups."""
         marks = F.broadcast(self.keys.withColumn(name, F.lit(True)))

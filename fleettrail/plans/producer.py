@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fleettrail.functions.clock import SERVICE_ZONE, day_key
 from fleettrail.functions.json_text import is_json
-from fleettrail.operators.frames import sort_widely, spread, with_position
+from fleettrail.operators.frames import full_width, spread, with_position
 from fleettrail.operators.readings import encode_readings
 from fleettrail.operators.responses import (
     FAILURES,
@@ -59,7 +59,8 @@ class Fetch:
             F.col("fetched_at").alias("arrived_at"), "response_id", "requested_id", "content"
         )
         documents = answers.join(self.roster, "requested_id")
-        return _publish_records(documents, ["arrived_at", "response_id", "line_no"], topic)
+        order = ["arrived_at", "response_id", "line_no"]
+        return _publish_records(documents, order, full_width(self.outcomes), topic)
 
     def save_snapshots(self, path: str, zone: str = SERVICE_ZONE) -> None:
         """Save each readable answer. Of those that share a path, the last one fetched wins."""
@@ -89,7 +90,8 @@ def replay_snapshots(snapshots: DataFrame, topic: Topic) -> ReplayReport:
     malformed = files.where("NOT intact").select("path")
     if skipped := malformed.count():
         log.warning("skipping %d malformed snapshots", skipped)
-    return ReplayReport(_publish_records(files.where("intact"), ["path"], topic), malformed)
+    published = _publish_records(files.where("intact"), ["path"], full_width(files), topic)
+    return ReplayReport(published, malformed)
 
 
 def republish_readings(raw: DataFrame, topic: Topic) -> None:
@@ -97,9 +99,10 @@ def republish_readings(raw: DataFrame, topic: Topic) -> None:
     topic.publish(encode_readings(raw).select(F.col("seq").alias("position"), "payload"))
 
 
-def _publish_records(documents: DataFrame, order: list[str], topic: Topic) -> int:
+def _publish_records(documents: DataFrame, order: list[str], tasks: int, topic: Topic) -> int:
     # Sorting the documents is enough: their records come out in order, right where they are.
-    messages = with_position(explode_records(sort_widely(documents, order)))
+    in_order = documents.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    messages = with_position(explode_records(in_order))
     topic.publish(messages)
     published = messages.count()
     log.info("published %d messages", published)

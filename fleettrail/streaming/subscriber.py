@@ -122,6 +122,7 @@ class BatchLoader:
 class Subscriber:
     """Consumes a topic with two queries, one for the archive and one for the target.
 
+    No message is validated before it is archived, and the archive does not depend on the load.
     Each batch is cleaned alone, so neighbours and duplicates in other batches go unseen. A message
     for a window that is already closed starts a further batch of that window.
     """
@@ -141,29 +142,42 @@ class Subscriber:
         stopped.set()
         return self.run(stopped)
 
-    def run(self, stop: threading.Event, poll_seconds: float = 60) -> IngestReport:
+    def run(
+        self, stop: threading.Event, poll_seconds: float = 60, keep_archiving: bool = False
+    ) -> IngestReport:
         """Keep up with the topic until ``stop`` is set, then load what is still buffered.
 
-        A failed load raises, once the archive has caught up, and is redone by the next run.
+        A failed load raises and is redone by the next run. The archive catches up first, and with
+        ``keep_archiving`` it goes on until the stop.
         """
+        try:
+            report = self._load_until(stop, poll_seconds)
+        except Exception:
+            log.exception("loading has stopped and will be redone by the next run")
+            self._archive()
+            while keep_archiving and not stop.wait(poll_seconds):
+                self._archive()
+            raise
+        log.info("%s", report)
+        return report
+
+    def _load_until(self, stop: threading.Event, poll_seconds: float) -> IngestReport:
         state = StreamState(self.spark, f"{self.state_path}/load")
         loader = BatchLoader(self.target, state, self.batching, self.rules)
+
+        def archive_then_load(portion: DataFrame, label: str) -> None:
+            self._archive()
+            loader.add(portion, label)
+
+        loader.finish_interrupted_flush()
         while True:
-            began = time.time()
-            self._catch_up(loader, state)
-            if stop.is_set():
-                break
-            loader.flush(ended_before=began)
+            began, is_last = time.time(), stop.is_set()
+            state.for_each_portion(self.topic.stream(), archive_then_load).awaitTermination()
+            loader.flush(ended_before=None if is_last else began)
+            if is_last:
+                return loader.report
             stop.wait(poll_seconds)
-        loader.flush()
-        log.info("%s", loader.report)
-        return loader.report
 
-    def _catch_up(self, loader: BatchLoader, state: StreamState) -> None:
-        archive_state = StreamState(self.spark, f"{self.state_path}/archive")
-        archiver = archive_messages(self.topic.stream(), self.archive_path, archive_state, self.zone)
-        try:
-            loader.finish_interrupted_flush()
-            state.for_each_portion(self.topic.stream(), loader.add).awaitTermination()
-        finally:
-            archiver.awaitTermination()
+    def _archive(self) -> None:
+        state = StreamState(self.spark, f"{self.state_path}/archive")
+        archive_messages(self.topic.stream(), self.archive_path, state, self.zone).awaitTermination()

@@ -2,8 +2,11 @@
 
 import threading
 import time
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import timedelta
 from itertools import batched, groupby
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -113,17 +116,39 @@ def test_a_failed_write_stops_the_job_and_is_redone(spark, tmp_path, monkeypatch
     assert values(read_archive(spark, rig.archive), "seq") == [1, 2, 3, 4]
 
 
+@contextmanager
+def running(subscriber, **options):
+    """Runs the subscriber in the background, and yields a function that waits for a condition."""
+    stop = threading.Event()
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(subscriber.run, stop, 0.2, **options)
+
+        def wait_until(condition):
+            deadline = time.monotonic() + 120
+            while not condition():
+                assert not job.done() and time.monotonic() < deadline
+                time.sleep(0.2)
+
+        try:
+            yield wait_until
+        finally:
+            stop.set()
+        job.result()
+
+
 def test_a_quiet_topic_is_flushed_once_the_window_is_over(spark, tmp_path):
-    rig, stop = Rig(spark, tmp_path, batch_size=10), threading.Event()
+    rig = Rig(spark, tmp_path, batch_size=10)
+    rig.deliver(reading(1, 0))
+    with running(rig.subscriber) as wait_until:
+        wait_until(lambda: values(rig.target.read(), "seq") == [1])
+
+
+def test_the_archive_can_outlive_a_failed_load(spark, tmp_path, monkeypatch, caplog):
+    rig = Rig(spark, tmp_path, batch_size=1)
+    monkeypatch.setattr(rig.target, "append", Mock(side_effect=OSError("made-up outage")))
     rig.deliver(reading(1, 0))
-    running = threading.Thread(target=rig.subscriber.run, args=(stop, 0.2))
-    running.start()
-    try:
-        deadline = time.monotonic() + 120
-        while rig.target.read().isEmpty() and running.is_alive() and time.monotonic() < deadline:
-            time.sleep(0.2)
-        assert running.is_alive()
-        assert values(rig.target.read(), "seq") == [1]
-    finally:
-        stop.set()
-        running.join()
+    failure = pytest.raises(StreamingQueryException, match="made-up outage")
+    with failure, running(rig.subscriber, keep_archiving=True) as wait_until:
+        wait_until(lambda: "loading has stopped" in caplog.text)
+        rig.deliver(reading(2, 5))
+        wait_until(lambda: values(read_archive(spark, rig.archive), "seq") == [1, 2])
