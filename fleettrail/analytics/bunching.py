@@ -27,7 +27,7 @@ def bunched_trips(tracks: Tracks, max_metres: float = 50, max_seconds: int = 30)
         )
     )
     encounters = _encounters(points, max_metres, max_seconds * SECOND)
-    if tracks.trips.cuts is not None:
+    if tracks.trips.hot is not None:
         encounters = encounters.distinct()
     by_other, by_point = ["trip_id", "other"], ["trip_id", "time"]
     closest = F.min(F.when(F.isnotnull("other"), F.struct(-F.col("count"), "other", "count")))

@@ -28,8 +28,8 @@ def step_length_m() -> Column:
 
 
 def cell_index(degrees: Column, cells_per_degree: int | Column) -> Column:
-    """The number of the grid line at or below a coordinate."""
-    return F.floor(degrees * cells_per_degree).cast("int")
+    """The number of the grid line at or below a coordinate; null if that is absurdly large."""
+    return F.floor(degrees * cells_per_degree).try_cast("int")
 
 
 def grid_cell(cells_per_degree: int | Column) -> dict[str, Column]:

@@ -36,7 +36,7 @@ def is_blank(text: Column) -> Column:
 
 def is_json(text: Column) -> Column:
     """True if the text is exactly one JSON value of any kind."""
-    return _sole_value(text, "string", '"%s"', lambda seal: seal).isNotNull()
+    return _sole_value(text, "string").isNotNull()
 
 
 def object_fields(text: Column, keys: Sequence[str]) -> Column:
@@ -46,8 +46,7 @@ def object_fields(text: Column, keys: Sequence[str]) -> Column:
     :func:`bare_literal` to tell non-finite numbers from strings.
     """
     fields = ", ".join(f"`{key}`: string" for key in (*keys, _SEAL))
-    seal = f'{{"{_SEAL}": "%s"}}'
-    return _sole_value(text, f"struct<{fields}>", seal, lambda last: last[_SEAL])["value"]
+    return _sole_value(text, f"struct<{fields}>")["value"]
 
 
 def bare_literal(field: Column) -> Column:
@@ -62,9 +61,7 @@ def bare_literal(field: Column) -> Column:
 
 def object_entries(text: Column) -> Column:
     """The top-level ``(key, value)`` pairs in order; null unless the text is one JSON object."""
-    seal = f'{{"{_SEAL}": "%s"}}'
-    parsed = _sole_value(text, "map<string, string>", seal, lambda last: last[_SEAL])
-    return F.map_entries(parsed["value"])
+    return F.map_entries(_sole_value(text, "map<string, string>")["value"])
 
 
 def object_keys(text: Column) -> Column:
@@ -98,16 +95,14 @@ def array_elements(text: Column) -> Column:
     return _bind(_elements(text), lambda plain: F.when(_faithful(plain, text), plain).otherwise(tagged))
 
 
-def _sole_value(
-    text: Column, value_type: str, seal_template: str, read_seal: Callable[[Column], Column]
-) -> Column:
+def _sole_value(text: Column, value_type: str) -> Column:
     """A struct holding ``value`` if the text is one value of that type and nothing else."""
     checksum = F.xxhash64(text).cast("string")
-    before, after = seal_template.split("%s")
-    sealed = F.concat(F.lit("["), text, F.lit("," + before), checksum, F.lit(after + "]"))
+    opening, closing = ("[", "]") if value_type.startswith("array") else (f'{{"{_SEAL}":', "}")
+    sealed = F.concat(F.lit("["), text, F.lit(f",{opening}"), checksum, F.lit(f"{closing}]"))
 
     def unseal(parsed: Column) -> Column:
-        intact = (F.array_size(parsed) == 2) & (read_seal(F.get(parsed, 1)) == checksum)
+        intact = (F.array_size(parsed) == 2) & F.get(parsed, 1).cast("string").contains(checksum)
         return F.when(intact, F.struct(F.get(parsed, 0).alias("value")))
 
     return _bind(F.from_json(sealed, f"array<{value_type}>", _OPTIONS), unseal)
@@ -119,7 +114,7 @@ def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def _elements(text: Column) -> Column:
-    return _sole_value(text, "array<string>", '["%s"]', lambda last: F.get(last, 0))["value"]
+    return _sole_value(text, "array<string>")["value"]
 
 
 def _faithful(elements: Column, text: Column) -> Column:

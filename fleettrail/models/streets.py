@@ -32,10 +32,15 @@ _USAGE_WEIGHT = 0.25
 
 @dataclass(frozen=True)
 class StreetMapper:
-    """Settings of the inference, in metres and seconds."""
+    """Settings of the inference, in metres and seconds.
+
+    A segment needs ``min_trips``, and ``min_share`` of the trips at its busier end. Without the
+    second condition, the GPS jumps of a large fleet would add up to streets of their own.
+    """
 
     node_spacing: float = 40
     min_trips: int = 2
+    min_share: float = 0.01
     max_step: float = 150
     max_step_seconds: float = 30
     max_snap: float = 30
@@ -115,8 +120,8 @@ class StreetMapper:
             .groupBy("cell", "trips", "at")
             .agg(F.max("rival")["id"].alias("id"))
             .groupBy("id")
-            .agg(*centre, F.collect_list("cell").alias("cells"))
-            .select(F.explode("cells").alias("cell"), F.struct("id", "x", "y").alias("node"))
+            .agg(*centre, F.max(weight).alias("trips"), F.collect_list("cell").alias("cells"))
+            .select(F.explode("cells").alias("cell"), F.struct("id", "x", "y", "trips").alias("node"))
         )
 
     def _links(self, steps: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -131,6 +136,7 @@ class StreetMapper:
             .agg(F.count_distinct("trip_id").alias("trips"))
             .withColumn("length_m", _distance(F.col("a"), F.col("b")))
             .where((F.col("trips") >= self.min_trips) & (F.col("length_m") <= self.max_step))
+            .where(F.col("trips") >= self.min_share * F.greatest("a.trips", "b.trips"))
         )
 
     def _lines_by_cell(self, segments: DataFrame) -> DataFrame:

@@ -50,4 +50,4 @@ class Batching:
         batch_no = floor_div(F.col("place") - 1, self.size).cast("int")
         numbered = windows.with_running(messages, place=Running.sum(F.lit(1)))
         batches = numbered.withColumn("batch_no", batch_no)
-        return batches if windows.cuts is None else batches.repartition(*BATCH)
+        return batches if windows.hot is None else batches.repartition(*BATCH)

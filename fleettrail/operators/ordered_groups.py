@@ -70,20 +70,20 @@ class OrderedGroups:
     keys: Sequence[str]
     order: Sequence[str]
     nulls_last: bool = False
+    hot: HotGroups | None = None
     cuts: DataFrame | None = None
 
     def fitted_to(self, frame: DataFrame) -> "OrderedGroups":
         """Choose cuts for the hot groups of ``frame``, which should be cheap to scan."""
         hot = HotGroups.find(frame, self.keys)
         if hot is None:
-            return replace(self, cuts=None)
+            return replace(self, hot=None, cuts=None)
         wanted = _SLICES_PER_LIMIT / max_group_rows(frame.sparkSession)
         rate = min(wanted, MAX_CUTS / 2 / hot.estimated_rows, 0.5)
         sample = frame.select(*self.keys, self._position().alias("_cut")).sample(rate, SAMPLE_SEED)
-        cuts = hot.inside(sample).limit(MAX_CUTS).groupBy(*self.keys)
-        return replace(
-            self, cuts=materialize(cuts.agg(F.sort_array(F.collect_set("_cut")).alias("_cuts")))
-        )
+        per_group = hot.inside(sample).limit(MAX_CUTS).groupBy(*self.keys)
+        cuts = per_group.agg(F.sort_array(F.collect_set("_cut")).alias("_cuts"))
+        return replace(self, hot=hot, cuts=materialize(cuts))
 
     def subdivided(self, *keys: str) -> "OrderedGroups":
         """The same order and cuts for groups that are split further by ``keys``."""
@@ -91,13 +91,13 @@ class OrderedGroups:
 
     def colocate(self, frame: DataFrame) -> DataFrame:
         """Partition by group ahead of a finer aggregation, so later windows need no shuffle."""
-        return frame.repartition(*self.keys) if self.cuts is None else frame
+        return frame.repartition(*self.keys) if self.hot is None else frame
 
     def sliced(self, frame: DataFrame) -> DataFrame:
         """Add ``SLICE``: 0 in a group that is not cut, else a number rising with the order."""
-        if self.cuts is None:
+        if self.hot is None:
             return frame.withColumn(SLICE, F.lit(0))
-        rows = join_nulls_equal(frame, F.broadcast(self.cuts), self.cuts.columns[:-1], "left")
+        rows = join_nulls_equal(frame, F.broadcast(self.cuts), self.hot.keys.columns, "left")
         rows = rows.withColumns({SLICE: F.lit(1), "_position": self._position()})
         most_cuts = self.cuts.agg(F.max(F.array_size("_cuts"))).first()[0] or 0
         # A binary search, one projection per step, which keeps it in generated code.
@@ -116,7 +116,7 @@ class OrderedGroups:
     ) -> DataFrame:
         """Add window expressions that look at most ``reach`` rows back or ahead."""
         whole = Window.partitionBy(*self.keys).orderBy(*self._sort())
-        if self.cuts is None:
+        if self.hot is None:
             return frame.withColumns(columns(whole))
         rows = self.sliced(frame)
         piece = Window.partitionBy(*self.keys, SLICE).orderBy(*self._sort())
@@ -144,7 +144,7 @@ class OrderedGroups:
 
     def with_running(self, frame: DataFrame, **columns: Running) -> DataFrame:
         """Add running aggregates, each under its keyword."""
-        if self.cuts is None:
+        if self.hot is None:
             return frame.withColumns(
                 {name: self._over_rows(running, self.keys) for name, running in columns.items()}
             )

@@ -29,12 +29,11 @@ def simplify_tracks(tracks: Tracks, tolerance_m: float = 10) -> DataFrame:
     beyond the tolerance; the earliest wins a tie.
     """
     points = tracks.points.select("trip_id", F.struct(*_POINT).alias("point"))
-    if tracks.trips.cuts is None:
+    if tracks.trips.hot is None:
         return _thin_in_tasks(points, ["trip_id"], tolerance_m)
-    points = materialize_table(points)
-    hot = F.broadcast(tracks.trips.cuts.select("trip_id"))
-    stretches = _split_until_small(points.join(hot, "trip_id", "left_semi"), tolerance_m)
-    ordinary = _thin_in_tasks(points.join(hot, "trip_id", "left_anti"), ["trip_id"], tolerance_m)
+    points = materialize_table(tracks.trips.hot.mark(points, "is_hot"))
+    stretches = _split_until_small(points.where("is_hot").drop("is_hot"), tolerance_m)
+    ordinary = _thin_in_tasks(points.where("NOT is_hot"), ["trip_id"], tolerance_m)
     return ordinary.unionByName(_thin_in_tasks(stretches, _STRETCH, tolerance_m).distinct())
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fleettrail.operators.frames import full_width, join_nulls_equal
 
 GROUP_ROWS_SETTING = "spark.fleettrail.maxGroupRows"
-DEFAULT_GROUP_ROWS = 200_000
+DEFAULT_GROUP_ROWS = 50_000
 # Bounds what is collected and broadcast. A group left off the list holds under 1/50,000 of all rows.
 MAX_HOT_GROUPS = 50_000
 SAMPLE_SEED = 7

@@ -55,7 +55,7 @@ def clean_to_fixpoint(readings: DataFrame, bounds: Bounds = Bounds()) -> DataFra
     parts = [
         first.where("NOT kept").withColumn("dropped_round", F.lit(1)),
         second.where("NOT unstable").withColumn("dropped_round", never),
-        _walk_trips(unstable, bounds.max_speed, has_cuts=trips.cuts is not None),
+        _walk_trips(unstable, bounds.max_speed, has_cuts=trips.hot is not None),
     ]
     return union_all([part.select("seq", "dropped_round", "speed") for part in parts])
 

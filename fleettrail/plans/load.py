@@ -61,7 +61,8 @@ def backfill(
 ) -> LoadReport:
     """Validate each archive day as its own batch, all days at once, and append the survivors.
 
-    Rejected records go to ``quarantine`` if there is one.
+    Rejected records go to ``quarantine`` if there is one. It can be read as an archive in turn,
+    to give them a second chance under other rules.
     """
     judged = judge_archive(lines, rules, fail_on_corrupt)
     if quarantine is not None:
@@ -70,7 +71,8 @@ def backfill(
         reasons = judged.where("NOT kept").select(
             "file_name", "seq", "corrupt", rules.violations().alias("violations")
         )
-        quarantine.append(lines.join(reasons, ["file_name", "seq"]), label)
+        texts = lines.select("file_name", "seq", "line", "arrival_day").hint("merge")
+        quarantine.append(texts.join(reasons, ["file_name", "seq"]), label)
     return append_kept(judged, target, label)
 
 

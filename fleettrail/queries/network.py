@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleettrail.analytics import network, routes, traffic
+from fleettrail.analytics import reach, routes, stops, traffic
 from fleettrail.plans.maintenance import read_trip_sketches, store_trip_sketches
 from fleettrail.queries import inputs
 from fleettrail.runtime.scratch import scratch_folder
@@ -47,12 +47,17 @@ def approx_distinct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stop_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stops and terminals, found as connected areas where many trips stand still."""
-    return network.discover_stops(inputs.points(spark, data_dir))
+    return stops.discover_stops(inputs.points(spark, data_dir))
+
+
+def stop_headways(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long passengers wait between buses at each discovered stop."""
+    return stops.headways(inputs.points(spark, data_dir))
 
 
 def travel_time_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shortest riding time from the busiest place to every area that buses reach."""
-    return network.riding_times(inputs.tracks(spark, data_dir))
+    return reach.riding_times(inputs.tracks(spark, data_dir))
 
 
 def route_families(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,7 +45,7 @@ SELECT *, (sum(readings) OVER ())::BIGINT AS total_readings
 FROM (SELECT {cells(5000)}, count(*) AS readings FROM breadcrumb_history GROUP BY ALL)
 QUALIFY readings * 1000 >= total_readings"""
 
-STOP_DISCOVERY = f"""
+_STILL_AT_STOPS = f"""
 WITH RECURSIVE still AS MATERIALIZED (
     SELECT *, {cells(5000)}, [cell_lat, cell_lon] AS cell FROM ({POINTS})
     WHERE speed BETWEEN 0 AND 0.5
@@ -59,11 +59,25 @@ WITH RECURSIVE still AS MATERIALIZED (
     UNION
     SELECT other, origin FROM connected JOIN touching USING (cell)
 )
-SELECT least_cell[1] AS cell_lat, least_cell[2] AS cell_lon, count(DISTINCT cell) AS cells,
-       count(*) AS points, count(DISTINCT trip_id) AS trips,
-       avg(latitude) AS latitude, avg(longitude) AS longitude
-FROM still JOIN (SELECT cell, min(origin) AS least_cell FROM connected GROUP BY cell) USING (cell)
-GROUP BY least_cell"""
+SELECT * REPLACE (least_cell[1] AS cell_lat, least_cell[2] AS cell_lon)
+FROM still JOIN (SELECT cell, min(origin) AS least_cell FROM connected GROUP BY cell) USING (cell)"""
+
+STOP_DISCOVERY = f"""
+SELECT cell_lat, cell_lon, count(DISTINCT cell) AS cells, count(*) AS points,
+       count(DISTINCT trip_id) AS trips, avg(latitude) AS latitude, avg(longitude) AS longitude
+FROM ({_STILL_AT_STOPS}) GROUP BY ALL"""
+
+STOP_HEADWAYS = f"""
+WITH arrivals AS (
+    SELECT cell_lat, cell_lon, trip_id, min(tstamp) AS arrival FROM ({_STILL_AT_STOPS}) GROUP BY ALL
+), gaps AS (
+    SELECT *, {seconds("lag(arrival) OVER queue", "arrival")} AS gap
+    FROM arrivals WINDOW queue AS (PARTITION BY cell_lat, cell_lon, arrival::DATE ORDER BY arrival)
+)
+SELECT cell_lat, cell_lon, count(*) AS headways, avg(gap) AS mean_s,
+       sum(gap * gap) / nullif(2 * sum(gap), 0) AS expected_wait_s,
+       median(gap) AS median_s, quantile_cont(gap, 0.9) AS p90_s
+FROM gaps WHERE gap IS NOT NULL GROUP BY ALL"""
 
 TRAVEL_TIME_REACH = f"""
 WITH RECURSIVE placed AS MATERIALIZED (

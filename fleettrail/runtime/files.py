@@ -25,7 +25,11 @@ class Folder:
         """Sorted paths of the entries directly inside. A file lists itself, a missing path none."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().toString() for entry in self._fs.listStatus(self._path))
+        # Joined in the JVM, since a call per entry takes seconds for a folder of many commits.
+        jvm = self._spark._jvm
+        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._fs.listStatus(self._path))
+        joined = jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+        return sorted(filter(None, joined.split("\n")))
 
     def names(self) -> list[str]:
         """The last parts of :meth:`paths`."""

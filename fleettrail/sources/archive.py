@@ -4,8 +4,8 @@ The archiver writes ``arrival_day=YYYYMMDD/`` folders with lines like ``{"seq":7
 because many tasks write one day and the order of arrival has to survive. A message that is no
 JSON object is kept as the JSON string ``"base64:..."``, which loses none of its bytes.
 
-Older archives, with one bare record per line in one ``<name>_YYYYMMDD.json`` file per day, and
-Parquet captures of such files, are read too.
+Older archives, with one bare record per line in one ``<name>_YYYYMMDD.json`` file per day, are
+read too, and so are Parquet captures of such files and quarantine tables.
 """
 
 import re
@@ -71,10 +71,14 @@ def read_archive(spark: SparkSession, path: str, days: Days = Days()) -> DataFra
     folder = Folder(spark, path)
     if not folder.exists():
         raise FileNotFoundError(f"archive not found: {path}")
-    if is_table(path):
-        lines = _with_day(spark.read.schema(ARCHIVE_LINES).parquet(str(path)))
-    elif any(name.startswith("arrival_day=") for name in folder.names()):
+    layout = {name.partition("=")[0] for name in folder.names()}
+    if "arrival_day" in layout:
         lines = _read_day_folders(spark, folder)
+    elif "commit" in layout:
+        quarantined = spark.read.schema(f"{ARCHIVE_LINES}, arrival_day string").parquet(str(path))
+        lines = quarantined.drop("commit")
+    elif is_table(path):
+        lines = _with_day(spark.read.schema(ARCHIVE_LINES).parquet(str(path)))
     else:
         lines = _with_day(_read_daily_files(spark, folder, days))
     return lines.where(days.include(F.col("arrival_day")))

@@ -8,7 +8,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from fleettrail.analytics import feed, network, quality, routes, tracks, traffic, trips
+from fleettrail.analytics import feed, quality, routes, stops, tracks, traffic, trips
 from fleettrail.analytics.bunching import bunched_trips
 from fleettrail.analytics.overlaps import overlapping_trips
 from fleettrail.functions.geo import cell_id, cell_of_id
@@ -199,13 +199,20 @@ def test_a_stop_is_a_chain_of_dense_cells(spark):
 
     diagonal = [p for step in range(6) for p in stand(step, 9 - step, [step, 7, 8])]
     rows = diagonal + stand(0, 11, [1, 2, 3]) + stand(0, 10, [1, 2])
-    stops = network.discover_stops(compact(history(spark, rows)))
-    assert tuples(stops, "cell_lat", "cell_lon", "cells", "points", "trips") == [
+    found = stops.discover_stops(compact(history(spark, rows)))
+    assert tuples(found, "cell_lat", "cell_lon", "cells", "points", "trips") == [
         (227_500, -612_491, 6, 18, 8),
         (227_500, -612_489, 1, 3, 3),
     ]
 
 
+def test_bunched_buses_lengthen_the_wait(spark):
+    arrivals = [0, 0, 600, 86_400]
+    rows = [point(trip, t + stay, speed=0.0) for trip, t in enumerate(arrivals) for stay in (0, 20)]
+    found = stops.headways(compact(history(spark, rows)))
+    assert tuples(found, "headways", "mean_s", "expected_wait_s") == [(2, 300, 300)]
+
+
 @pytest.fixture(scope="module")
 def wandering_trips():
     """Overlapping stretches of one long street, with skipped cells, detours and exact copies."""

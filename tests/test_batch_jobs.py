@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleettrail import schemas
+from fleettrail.operators.rules import Bounds, RuleSet
 from fleettrail.plans import maintenance, merge
 from fleettrail.plans.chain import ChainReport, run_chain
 from fleettrail.plans.incremental import CleanedTable, change_log, refresh_by_day
@@ -80,6 +81,15 @@ def test_backfill_cleans_each_day_alone_and_quarantines_the_rest(spark, tmp_path
     assert len(list(tmp_path.glob("quarantine/*/arrival_day=*"))) == 2
 
 
+def test_quarantined_records_can_be_replayed_under_other_rules(spark, tmp_path, facts):
+    after_midnight = [reading(0, 90_000), reading(0, 90_005, 50), "null"]
+    first, second = (quarantine_table(spark, tmp_path / name) for name in ("first", "second"))
+    backfill(write_archive(spark, tmp_path / "archive", after_midnight), facts, quarantine=first)
+    relaxed = RuleSet.standard(Bounds(max_act_time=108_000))
+    assert backfill(read_archive(spark, tmp_path / "first"), facts, relaxed, second) == LoadReport(3, 1, 2)
+    assert tuples(second.read(), "arrival_day", "seq", "line") == [("20250501", 3, "null")]
+
+
 def test_backfill_can_refuse_corrupt_lines(spark, tmp_path, facts):
     lines = write_archive(spark, tmp_path / "archive", [reading(0, 0), "", "{"])
     with pytest.raises(CorruptRecordError, match="raw_20250501.json: line 3"):
