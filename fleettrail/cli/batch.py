@@ -25,25 +25,28 @@ from fleettrail.sources.topic import FolderTopic
 
 def publish(spark: SparkSession, args: Namespace) -> dict:
     """Fetch every roster vehicle and publish each of its records as a message."""
+    reports = o.Reports(spark, args)
     fetch = producer.Fetch(read_roster(spark, args.roster), o.service(spark, args))
     published = fetch.publish(o.topic(spark, args))
-    o.deliver(args, failures=fetch.failures(), vehicles=fetch.vehicle_counts())
+    reports.deliver(failures=fetch.failures(), vehicles=fetch.vehicle_counts())
     return {"responses": fetch.totals, "published": published}
 
 
 def snapshot(spark: SparkSession, args: Namespace) -> dict:
     """Fetch every roster vehicle and save its answer as a snapshot."""
+    reports = o.Reports(spark, args)
     fetch = producer.Fetch(read_roster(spark, args.roster), o.service(spark, args))
     fetch.save_snapshots(args.snapshots, args.zone)
-    o.deliver(args, failures=fetch.failures())
+    reports.deliver(failures=fetch.failures())
     return {"responses": fetch.totals}
 
 
 def replay(spark: SparkSession, args: Namespace) -> dict:
     """Publish the records of saved snapshots."""
+    reports = o.Reports(spark, args)
     snapshots = read_snapshots(spark, args.snapshots, o.days(args))
     report = producer.replay_snapshots(snapshots, o.topic(spark, args))
-    o.deliver(args, malformed=report.malformed)
+    reports.deliver(malformed=report.malformed)
     return {"published": report.published}
 
 

@@ -1,9 +1,10 @@
 """Options that several subcommands share, and the objects that they stand for."""
 
 import json
-from argparse import Namespace
+from argparse import ArgumentTypeError, Namespace
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import date
 from pathlib import Path
 from urllib.parse import urlsplit
 
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleettrail.functions.clock import SERVICE_ZONE
 from fleettrail.operators.rules import STANDARD_RULES, RuleSet
+from fleettrail.runtime.files import Folder
 from fleettrail.schemas import FACTS, RESPONSES
 from fleettrail.sinks.database import DatabaseTable
 from fleettrail.sinks.tables import AppendTable, Target
@@ -43,19 +45,37 @@ class Command:
         parser.set_defaults(run=self.run)
 
 
-def required(flag: str, description: str) -> Option:
+def required(flag: str, description: str, **settings) -> Option:
     """An option that must be given."""
-    return Option(flag, description, required=True)
+    return Option(flag, description, required=True, **settings)
 
 
 def json_file(path: str) -> dict:
     """The settings in a local JSON file."""
-    return json.loads(Path(path).read_text(encoding="utf-8"))
+    try:
+        return json.loads(Path(path).read_text(encoding="utf-8"))
+    except (OSError, ValueError) as problem:
+        raise ArgumentTypeError(str(problem)) from problem
 
 
 def rules_file(path: str) -> RuleSet:
     """The rules that a local JSON file configures."""
-    return RuleSet.from_config(json_file(path))
+    try:
+        return RuleSet.from_config(json_file(path))
+    except (TypeError, ValueError) as problem:
+        raise ArgumentTypeError(str(problem)) from problem
+
+
+def day(text: str) -> str:
+    """A date, with or without hyphens, as ``YYYYMMDD``."""
+    return f"{date.fromisoformat(text):%Y%m%d}"
+
+
+def service_address(text: str) -> str:
+    """A URL template, or the path of recorded responses."""
+    if urlsplit(text).scheme in ("http", "https") and "{}" not in text:
+        raise ArgumentTypeError("the URL needs {} where the vehicle ID goes")
+    return text
 
 
 ARCHIVE = required("--archive", "folder of the raw archive")
@@ -71,10 +91,10 @@ RULES = Option(
     "--rules", "JSON file with other bounds or added rules", type=rules_file, default=STANDARD_RULES
 )
 ZONE = Option("--zone", "time zone of the local days (%(default)s)", default=SERVICE_ZONE)
-DAYS = (Option("--first-day", "as YYYYMMDD"), Option("--last-day", "as YYYYMMDD"))
+DAYS = (Option("--first-day", "as YYYYMMDD", type=day), Option("--last-day", "as YYYYMMDD", type=day))
 DAYS_PER_COMMIT = Option("--days-per-commit", "days stored at a time (1)", type=int, default=1)
 SERVICE = (
-    required("--service", "URL with {} for the vehicle ID, or Parquet table of recorded responses"),
+    required("--service", "URL with {} for the vehicle ID, or table of responses", type=service_address),
     Option("--pause", "seconds after each request (0.5)", type=float, default=0.5),
     Option("--connections", "requests made at once (4)", type=int, default=4),
 )
@@ -122,11 +142,22 @@ def parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(path)
 
 
-def deliver(args: Namespace, **reports: DataFrame) -> None:
-    """Write each report whole under ``REPORTS``, or print its first rows."""
-    for name, report in reports.items():
-        if args.reports:
-            report.write.csv(f"{args.reports}/{name}", header=True)
-        else:
-            print(name)
-            report.show(truncate=False)
+class Reports:
+    """Where detailed ``REPORTS`` go.
+
+    Make it before the job: a folder that is taken must not fail a run that has already published.
+    """
+
+    def __init__(self, spark: SparkSession, args: Namespace):
+        self._folder = args.reports
+        if self._folder and Folder(spark, self._folder).names():
+            raise FileExistsError(f"the reports folder is not empty: {self._folder}")
+
+    def deliver(self, **reports: DataFrame) -> None:
+        """Write each report whole as CSV or, without a folder, print its first rows."""
+        for name, report in reports.items():
+            if self._folder:
+                report.write.csv(f"{self._folder}/{name}", header=True)
+            else:
+                print(name)
+                report.show(truncate=False)

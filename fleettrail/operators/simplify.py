@@ -50,7 +50,8 @@ def _split_until_small(points: DataFrame, tolerance_m: float) -> DataFrame:
         return F.struct(F.col(first).alias("first"), F.col(last).alias("last"))
 
     ends = points.groupBy("trip_id").agg(F.min("point").alias("first"), F.max("point").alias("last"))
-    pending = LoopState(points.join(ends, "trip_id"))
+    # One row per hot trip, and their number is bounded.
+    pending = LoopState(points.join(F.broadcast(ends), "trip_id"))
     distance = distance_to_segment(on_plane("point"), on_plane("first"), on_plane("last"))
     farthest = F.min(F.struct((-distance).alias("closeness"), "point"))
     time, split_time, bends = F.col("point.tstamp"), F.col("split.tstamp"), F.col("bends")

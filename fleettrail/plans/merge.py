@@ -70,12 +70,15 @@ def merge_facts(
         "speed_origin", F.when(F.col("speed").isNotNull(), origin)
     )
     for new in _by_files(candidates, days_per_commit):
-        versions = new.unionByName(target.lookup(new.select(*_FACT_KEY)))
+        # There are far fewer trips than keys, so whole trips are looked up.
+        stored = target.lookup(new.select("trip_id")).withColumn("is_new", F.lit(False))
+        versions = new.withColumn("is_new", F.lit(True)).unionByName(stored)
         merged = versions.groupBy(*_FACT_KEY).agg(
             F.max(F.struct("file_name", "seq", "latitude", "longitude")).alias("position"),
             F.max(F.struct("speed_origin", "speed")).alias("motion"),
+            F.some("is_new").alias("touched"),
         )
-        target.upsert(merged.select(*_FACT_KEY, "position.*", "motion.*"))
+        target.upsert(merged.where("touched").select(*_FACT_KEY, "position.*", "motion.*"))
     report = MergeReport(*kept.agg(F.count("tstamp"), F.count_if(F.isnull("tstamp"))).first())
     log.info("%s", report)
     return report

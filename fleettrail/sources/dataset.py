@@ -1,8 +1,13 @@
 """A data folder: the fleet's captures and fact table, each stored as ``<name>.parquet``."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fleettrail import schemas
+from fleettrail.runtime.files import Folder
+
+log = logging.getLogger(__name__)
 
 TABLES = {
     "api_responses": schemas.RESPONSES,
@@ -39,6 +44,8 @@ def stream_parquet(
     spark: SparkSession, path: str, schema: str, files_per_portion: int | None = None
 ) -> DataFrame:
     """A Parquet file, or a growing folder of them, as a stream with the oldest files first."""
+    if not Folder(spark, path).exists():
+        log.warning("there is nothing to read at %s yet", path)
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if files_per_portion:
         reader = reader.option("maxFilesPerTrigger", files_per_portion)

@@ -55,6 +55,31 @@ def test_publish_subscribe_and_backfill(spark, run, fleet, tmp_path):
     assert report == {"read": 3, "rejected": 1, "loaded": 2}
 
 
+def test_a_taken_reports_folder_stops_the_job_before_it_publishes(run, fleet, tmp_path):
+    with pytest.raises(FileExistsError):
+        run("publish", **fleet, topic=tmp_path / "topic", reports=tmp_path)
+    assert not (tmp_path / "topic").exists()
+
+
+def test_a_missing_topic_is_pointed_out(run, tmp_path, caplog):
+    run("archive", **{name: tmp_path / name for name in ("topic", "archive", "state")})
+    assert "nothing to read" in caplog.text
+
+
+@pytest.mark.parametrize(
+    ("arguments", "complaint"),
+    [
+        ("backfill --rules=absent.json", "No such file"),
+        ("backfill --first-day=20251301", "invalid day"),
+        ("publish --service=https://vehicles.example/readings", "needs {}"),
+    ],
+)
+def test_mistakes_get_a_usage_message(capsys, arguments, complaint):
+    with pytest.raises(SystemExit):
+        main(arguments.split())
+    assert complaint in capsys.readouterr().err
+
+
 def test_snapshot_and_replay(run, fleet, tmp_path):
     store, topic = tmp_path / "snapshots", tmp_path / "topic"
     run("snapshot", **fleet, snapshots=store)
