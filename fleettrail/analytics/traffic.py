@@ -10,6 +10,7 @@ from fleettrail.functions.geo import CELL, cell_index, grid_cell
 from fleettrail.functions.motion import is_moving, is_plausible, is_still
 from fleettrail.functions.numbers import floor_div
 from fleettrail.operators.percentiles import WEIGHT, exact_percentiles
+from fleettrail.operators.points import preference
 from fleettrail.runtime.scratch import materialize
 from fleettrail.schemas import TRIP_KEY
 
@@ -60,18 +61,28 @@ def speed_map(points: DataFrame, zoom_levels: Sequence[int] = (10, 100, 1000)) -
     return figures.join(exact_percentiles(placed, keys, "speed", {"median_speed": 0.5}), keys)
 
 
-def journey_times(points: DataFrame, cells_per_degree: int = 100) -> DataFrame:
-    """Travel times between the cells in which trips start and end."""
-    point = F.struct("tstamp", "latitude", "longitude")
-    trips = points.groupBy("trip_id").agg(F.min(point).alias("origin"), F.max(point).alias("destination"))
+def journey_times(history: DataFrame, cells_per_degree: int = 100) -> DataFrame:
+    """Travel times between the cells in which trips start and end.
+
+    Only each trip's two end points matter, so the table is not compacted first.
+    """
+    time, row = to_micros(F.col("tstamp")), preference().alias("row")
+    trips = (
+        history.where("tstamp IS NOT NULL")
+        .groupBy("trip_id")
+        .agg(
+            F.min(F.struct(time, row))["row"].alias("origin"),
+            F.min(F.struct(-time, row))["row"].alias("destination"),
+            seconds_between(F.min("tstamp"), F.max("tstamp")).alias("seconds"),
+        )
+    )
     cells = {
-        f"{end}_{axis[:3]}": cell_index(F.col(end)[axis], cells_per_degree)
+        f"{end}_{short}": cell_index(F.col(end)[axis], cells_per_degree)
         for end in ("origin", "destination")
-        for axis in ("latitude", "longitude")
+        for short, axis in (("lat", "latitude"), ("lon", "longitude"))
     }
-    seconds = seconds_between(F.col("origin.tstamp"), F.col("destination.tstamp"))
     return exact_percentiles(
-        trips.withColumns({**cells, "seconds": seconds}).where("seconds > 0"),
+        trips.withColumns(cells).where("seconds > 0"),
         list(cells),
         "seconds",
         {"min_s": 0.0, "median_s": 0.5, "p90_s": 0.9, "max_s": 1.0},

@@ -26,7 +26,7 @@ from fleettrail.sources.topic import FolderTopic
 def publish(spark: SparkSession, args: Namespace) -> dict:
     """Fetch every roster vehicle and publish each of its records as a message."""
     reports = o.Reports(spark, args)
-    fetch = producer.Fetch(read_roster(spark, args.roster), o.service(spark, args))
+    fetch = producer.Fetch.run(read_roster(spark, args.roster), o.service(spark, args))
     published = fetch.publish(o.topic(spark, args))
     reports.deliver(failures=fetch.failures(), vehicles=fetch.vehicle_counts())
     return {"responses": fetch.totals, "published": published}
@@ -35,7 +35,7 @@ def publish(spark: SparkSession, args: Namespace) -> dict:
 def snapshot(spark: SparkSession, args: Namespace) -> dict:
     """Fetch every roster vehicle and save its answer as a snapshot."""
     reports = o.Reports(spark, args)
-    fetch = producer.Fetch(read_roster(spark, args.roster), o.service(spark, args))
+    fetch = producer.Fetch.run(read_roster(spark, args.roster), o.service(spark, args))
     fetch.save_snapshots(args.snapshots, args.zone)
     reports.deliver(failures=fetch.failures())
     return {"responses": fetch.totals}

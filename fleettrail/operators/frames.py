@@ -45,7 +45,7 @@ def spread(scan: DataFrame, unique_key: str) -> DataFrame:
     A large input already has more splits than the cluster has cores and is left alone.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or 2 * scan.rdd.getNumPartitions() > cores:
+    if 2 * scan.rdd.getNumPartitions() > cores:
         return scan
     return scan.repartition(cores, unique_key)
 

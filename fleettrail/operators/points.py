@@ -2,25 +2,29 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleettrail.functions.numbers import nan_to_null
 from fleettrail.operators.ordered_groups import OrderedGroups
 
 
-def compact(history: DataFrame) -> DataFrame:
-    """One row per ``trip_id`` and known ``tstamp``, with the number of ``copies`` it stands for.
+def preference() -> Column:
+    """A struct of a row's position and speed that is least for the best of several copies.
 
     Repeated loads disagree mostly on speed, since a batch cut can leave it unknown. The greatest
     speed wins, then the least latitude and longitude.
     """
     speed = nan_to_null(F.col("speed"))
-    preference = F.struct(speed.isNull(), -speed, "latitude", "longitude", speed.alias("speed"))
+    return F.struct(speed.isNull(), -speed, "latitude", "longitude", speed.alias("speed"))
+
+
+def compact(history: DataFrame) -> DataFrame:
+    """The best row per ``trip_id`` and known ``tstamp``, with the number of its ``copies``."""
     return (
         history.where("tstamp IS NOT NULL")
         .groupBy("trip_id", "tstamp")
-        .agg(F.min(preference).alias("best"), F.count("*").alias("copies"))
+        .agg(F.min(preference()).alias("best"), F.count("*").alias("copies"))
         .select("trip_id", "tstamp", "best.latitude", "best.longitude", "best.speed", "copies")
     )
 

@@ -47,7 +47,7 @@ def run_chain(
     Every message is loaded once: the next run picks up whatever an interrupted run published.
     """
     spark = roster.sparkSession
-    fetch = Fetch(roster, service)
+    fetch = Fetch.run(roster, service)
     published = fetch.publish(topic)
     archive_state = StreamState(spark, f"{state_path}/archive")
     archive_messages(topic.stream(), archive_path, archive_state, zone).awaitTermination()

@@ -29,15 +29,21 @@ FETCH_ORIGIN = "line_no bigint, response_id bigint, element_no int, requested_id
 SNAPSHOT_ORIGIN = "path string, element_no int, fetch_day string"
 
 
+@dataclass(frozen=True)
 class Fetch:
-    """One pass over the roster. Each vehicle is asked once, and a failure affects no other."""
-
-    def __init__(self, roster: DataFrame, service: VehicleService):
-        self.roster = roster
-        self.outcomes = materialize(classify_responses(service.fetch(roster)))
-        self.totals = dict(self.outcomes.groupBy("outcome").count().collect())
-        level = logging.WARNING if self.failed else logging.INFO
-        log.log(level, "responses by outcome: %s", self.totals)
+    """The stored ``outcomes`` of one pass over the roster, and their ``totals`` by kind."""
+
+    roster: DataFrame
+    outcomes: DataFrame
+    totals: dict[str, int]
+
+    @classmethod
+    def run(cls, roster: DataFrame, service: VehicleService) -> "Fetch":
+        """Ask for each vehicle once. A failure is recorded and affects no other vehicle."""
+        outcomes = materialize(classify_responses(service.fetch(roster)))
+        fetch = cls(roster, outcomes, dict(outcomes.groupBy("outcome").count().collect()))
+        log.log(logging.WARNING if fetch.failed else logging.INFO, "responses: %s", fetch.totals)
+        return fetch
 
     @property
     def failed(self) -> int:

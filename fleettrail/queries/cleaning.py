@@ -28,7 +28,8 @@ def typed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading with its place in the trip, its differences and its speed."""
     motion = ["meters", "delta_meters", "delta_seconds", "raw_speed", "speed"]
-    return enrich(inputs.readings(spark, data_dir)).select("seq", *TRIP_KEY, "row_no", "tstamp", *motion)
+    odometer = inputs.readings(spark, data_dir).select("seq", *TRIP_KEY, "tstamp", "meters")
+    return enrich(odometer).select("seq", *TRIP_KEY, "row_no", "tstamp", *motion)
 
 
 def reading_violations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -134,7 +134,7 @@ def roster_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fetch(spark: SparkSession, data_dir: str) -> Fetch:
-    return Fetch(inputs.roster(spark, data_dir), inputs.service(spark, data_dir))
+    return Fetch.run(inputs.roster(spark, data_dir), inputs.service(spark, data_dir))
 
 
 def _publish(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ def active_trips_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def origin_destination_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Travel times and their spread between the areas where trips start and end."""
-    return traffic.journey_times(inputs.points(spark, data_dir))
+    return traffic.journey_times(inputs.history(spark, data_dir))
 
 
 def approx_speed_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

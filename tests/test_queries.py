@@ -2,13 +2,18 @@
 
 import importlib
 import importlib.util
+import json
+from collections import Counter
+from itertools import count, groupby
 
 import pytest
 
 from fleettrail.operators.skew import GROUP_ROWS_SETTING
+from fleettrail.queries import inputs, network_sql, shared_sql
 from fleettrail.queries.catalog import QUERIES
 from fleettrail.sources.dataset import TABLES, table_path
-from tests.support import assert_matches_sql, database, physical_plan
+from tests import brute_force
+from tests.support import assert_matches_sql, assert_same_rows, database, physical_plan, records, tuples
 
 # A third of the rows in one trip, a sixth as copies of one reading, and extra nulls throughout.
 LOPSIDED = {
@@ -90,3 +95,52 @@ def test_hot_groups_change_no_result(spark, lopsided_dir, setting, name):
 def test_empty_tables_give_no_rows(spark, empty_dir, name):
     fixed_rows = {"validation_report": 11}
     assert len(QUERIES[name](spark, empty_dir).collect()) == fixed_rows.get(name, 0)
+
+
+def test_stable_cleaning_equals_running_the_statement_repeatedly(spark, data_dir):
+    expected = []
+    with database(data_dir) as connection:
+        connection.execute(f"CREATE TABLE verdicts AS {shared_sql.JUDGED_READINGS}")
+        again = shared_sql.judged(f"SELECT seq, {shared_sql.TYPED} FROM verdicts WHERE kept")
+        for number in count(1):
+            dropped = connection.sql(f"SELECT seq, {number}, speed FROM verdicts WHERE NOT kept").fetchall()
+            if not dropped:
+                break
+            expected += dropped
+            connection.execute(f"CREATE OR REPLACE TABLE verdicts AS {again}")
+        expected += connection.sql("SELECT seq, NULL, speed FROM verdicts").fetchall()
+    assert_same_rows(tuples(QUERIES["clean_until_stable"](spark, data_dir)), expected)
+
+
+def test_simplified_fact_table_equals_the_recursive_algorithm(spark, lopsided_dir, setting):
+    setting(GROUP_ROWS_SETTING, 2000)
+    points = records(inputs.points(spark, lopsided_dir).orderBy("trip_id", "tstamp"))
+    expected = [
+        (trip, kept["tstamp"], kept["latitude"], kept["longitude"])
+        for trip, track in groupby(points, lambda point: point["trip_id"])
+        for kept in brute_force.douglas_peucker(list(track))
+    ]
+    assert tuples(QUERIES["track_simplify"](spark, lopsided_dir)) == expected
+
+
+def test_similar_trips_of_the_fact_table_miss_nothing(spark, data_dir):
+    with database(data_dir) as connection:
+        pairs = connection.sql(network_sql.TRIP_SIMILARITIES).fetchall()
+    matches = {(trip, other, value) for trip, other, _, value in pairs if trip != other and value >= 0.6}
+    found = tuples(QUERIES["approx_similar_trips"](spark, data_dir))
+    assert set(found) <= matches
+    assert len(set(found)) == len(found) == sum(min(5, n) for n in Counter(m[0] for m in matches).values())
+
+
+def test_replayed_payloads_have_the_values_of_their_records(spark, data_dir):
+    contents = dict(tuples(inputs.snapshots(spark, data_dir), "path", "content"))
+    replayed = tuples(QUERIES["snapshot_replay"](spark, data_dir), "path", "element_no", "payload")
+    for path, messages in groupby(replayed, lambda message: message[0]):
+        assert [json.loads(payload) for *_, payload in messages] == json.loads(contents[path])
+
+
+def test_archived_lines_have_the_values_of_their_messages(spark, data_dir):
+    payloads = dict(tuples(inputs.messages(spark, data_dir), "seq", "payload"))
+    archived = QUERIES["stream_archive"](spark, data_dir).where("NOT corrupt")
+    for seq, line in tuples(archived, "seq", "line"):
+        assert json.loads(line, parse_constant=str) == json.loads(payloads[seq], parse_constant=str)

@@ -105,7 +105,7 @@ def test_live_fetch_asks_once_and_survives_failures(spark, tmp_path):
         return urlopen(url, timeout=timeout)
 
     service = HttpService(tmp_path.as_uri() + "/{}", 0.1, connections=1, open_url=open_url)
-    fetch = Fetch(roster(spark, "1", "refused", "absent", "cut off", "1", "latin"), service)
+    fetch = Fetch.run(roster(spark, "1", "refused", "absent", "cut off", "1", "latin"), service)
     topic = FolderTopic(spark, tmp_path / "topic", FETCH_ORIGIN)
     assert fetch.publish(topic) == 5
     assert tuples(topic.read(), "line_no", "element_no", "payload") == [
@@ -139,7 +139,7 @@ def test_snapshots_are_saved_by_local_day_and_replayed(spark, tmp_path):
     )
     store = tmp_path / "snapshots"
     for _ in range(2):
-        Fetch(roster(spark, "7", "7"), service).save_snapshots(store)
+        Fetch.run(roster(spark, "7", "7"), service).save_snapshots(store)
     assert tuples(read_snapshot_store(spark, store), "path", "response_id") == [
         ("breadcrumb_data_20250501/vehicle_7_20250501_235959.json", 3),
         ("breadcrumb_data_20250502/vehicle_7_20250502_000000.json", 4),

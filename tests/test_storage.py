@@ -9,9 +9,11 @@ from urllib.parse import urlsplit
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from fleettrail.operators.frames import with_position
 from fleettrail.plans.load import LoadReport, load_readings
 from fleettrail.runtime.scratch import (
     CHECKPOINT_SETTING,
@@ -51,6 +53,19 @@ def test_a_failed_write_shows_no_rows(spark, tmp_path):
     assert table.read().count() == 100
 
 
+def test_tasks_that_die_half_way_lose_and_repeat_no_rows(spark, tmp_path):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of an executor")
+
+    flaky = spark.range(0, 1000, numPartitions=4).mapInArrow(die_on_first_attempt, "id bigint")
+    table = AppendTable(spark, tmp_path / "table", "id bigint")
+    table.append(flaky)
+    assert tuples(table.read()) == [(number,) for number in range(1000)]
+    assert tuples(with_position(flaky)) == [(number, number) for number in range(1000)]
+
+
 def test_appending_to_a_plain_parquet_folder_keeps_its_rows(spark, tmp_path):
     spark.range(3).write.parquet(str(tmp_path / "table"))
     table = AppendTable(spark, tmp_path / "table", "id bigint")
