@@ -5,7 +5,7 @@ import json
 import logging
 from collections.abc import Sequence
 
-from fleettrail.cli import batch, live
+from fleettrail.cli import analysis, batch, live
 from fleettrail.runtime.session import get_session
 
 
@@ -15,7 +15,7 @@ def build_parser() -> argparse.ArgumentParser:
         prog="fleettrail", description="Spark jobs for the GPS readings of a bus fleet."
     )
     subcommands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for command in (*batch.COMMANDS, *live.COMMANDS):
+    for command in (*batch.COMMANDS, *live.COMMANDS, *analysis.COMMANDS):
         command.add_to(subcommands)
     return parser
 

@@ -1,4 +1,4 @@
-"""Subcommands that do their work once and end."""
+"""Subcommands that collect, load or rewrite data once and end."""
 
 from argparse import Namespace
 from dataclasses import asdict
@@ -10,12 +10,10 @@ from pyspark.sql import Observation, SparkSession
 from fleettrail.cli import options as o
 from fleettrail.cli.options import Command, Option, required
 from fleettrail.operators import validate
-from fleettrail.operators.readings import type_readings
 from fleettrail.plans import incremental, maintenance, merge, producer
 from fleettrail.plans import load as loading
 from fleettrail.plans.chain import run_chain
-from fleettrail.queries.catalog import QUERIES
-from fleettrail.schemas import CLEAN_COLUMNS, FACTS, RAW_READINGS
+from fleettrail.schemas import CLEAN_COLUMNS, RAW_READINGS
 from fleettrail.sinks.exports import write_bulk_files
 from fleettrail.sources.archive import read_archive
 from fleettrail.sources.roster import read_roster
@@ -58,14 +56,14 @@ def republish(spark: SparkSession, args: Namespace) -> None:
 
 def clean(spark: SparkSession, args: Namespace) -> dict:
     """Validate a table of raw readings as one batch and write the valid ones with their speeds."""
-    readings, counts = type_readings(o.parquet(spark, args.readings, RAW_READINGS)), Observation()
+    readings, counts = o.readings(spark, args), Observation()
     validate.clean(readings, args.rules, counts).select(*CLEAN_COLUMNS).write.parquet(args.output)
     return asdict(loading.LoadReport(**counts.get))
 
 
 def load(spark: SparkSession, args: Namespace) -> dict:
     """Validate a table of raw readings as one batch and append the valid ones to the fact table."""
-    readings = type_readings(o.parquet(spark, args.readings, RAW_READINGS))
+    readings = o.readings(spark, args)
     return asdict(loading.load_readings(readings, o.target(spark, args), args.rules, args.label))
 
 
@@ -118,7 +116,7 @@ def merge_trips(spark: SparkSession, args: Namespace) -> None:
 def refresh(spark: SparkSession, args: Namespace) -> dict:
     """Correct a cleaned table for each new arrival day, and log the changes."""
     applied = incremental.refresh_by_day(
-        type_readings(o.parquet(spark, args.readings, RAW_READINGS)),
+        o.readings(spark, args),
         incremental.CleanedTable(spark, args.target, args.state, args.rules),
         incremental.change_log(spark, args.changes),
         args.through or datetime.now(ZoneInfo(args.zone)).date() - timedelta(days=1),
@@ -135,26 +133,17 @@ def convert_archive(spark: SparkSession, args: Namespace) -> None:
 
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Write the fact table by day, without the duplicates of repeated loads."""
-    maintenance.compact_history(o.parquet(spark, args.history, FACTS), args.output, args.untimed)
+    maintenance.compact_history(o.history(spark, args), args.output, args.untimed)
 
 
 def export_csv(spark: SparkSession, args: Namespace) -> None:
     """Write the fact table as headerless CSV for a database's bulk load."""
-    write_bulk_files(o.parquet(spark, args.history, FACTS), args.output)
+    write_bulk_files(o.history(spark, args), args.output)
 
 
 def export_tracks(spark: SparkSession, args: Namespace) -> None:
     """Write each trip of the fact table as a line of GeoJSON."""
-    maintenance.export_tracks(o.parquet(spark, args.history, FACTS), args.output)
-
-
-def query(spark: SparkSession, args: Namespace) -> None:
-    """Run a ready-made query over a data folder."""
-    result = QUERIES[args.name](spark, args.data)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=60)
+    maintenance.export_tracks(o.history(spark, args), args.output)
 
 
 _UNTIMED = required("--untimed", "folder for the rows that have no timestamp")
@@ -167,11 +156,6 @@ _REFRESH = (
     required("--changes", "folder of the change log"),
     Option("--through", "last day to apply, as YYYYMMDD (yesterday)", type=date.fromisoformat),
 )
-_QUERY = (
-    Option("name", "one of: %(choices)s", choices=sorted(QUERIES), metavar="NAME"),
-    required("--data", "folder that holds the tables as <name>.parquet"),
-    Option("--output", "new folder for the whole result, which is previewed otherwise"),
-)
 
 COMMANDS = (
     Command(publish, (o.ROSTER, *o.SERVICE, *o.TOPIC, o.REPORTS)),
@@ -189,5 +173,4 @@ COMMANDS = (
     Command(compact, (o.HISTORY, o.OUTPUT, _UNTIMED)),
     Command(export_csv, (o.HISTORY, o.OUTPUT)),
     Command(export_tracks, (o.HISTORY, o.OUTPUT)),
-    Command(query, _QUERY),
 )

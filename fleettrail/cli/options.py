@@ -1,7 +1,7 @@
 """Options that several subcommands share, and the objects that they stand for."""
 
 import json
-from argparse import ArgumentTypeError, Namespace
+from argparse import ArgumentTypeError, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
@@ -11,9 +11,10 @@ from urllib.parse import urlsplit
 from pyspark.sql import DataFrame, SparkSession
 
 from fleettrail.functions.clock import SERVICE_ZONE
+from fleettrail.operators.readings import type_readings
 from fleettrail.operators.rules import STANDARD_RULES, RuleSet
 from fleettrail.runtime.files import Folder
-from fleettrail.schemas import FACTS, RESPONSES
+from fleettrail.schemas import FACTS, RAW_READINGS, RESPONSES
 from fleettrail.sinks.database import DatabaseTable
 from fleettrail.sinks.tables import AppendTable, Target
 from fleettrail.sources.archive import Days
@@ -35,11 +36,13 @@ class Command:
 
     run: Callable[[SparkSession, Namespace], dict | None]
     options: tuple[Option, ...]
+    epilog: str | None = None
 
     def add_to(self, subcommands) -> None:
         """Register with the result of ``add_subparsers``."""
         name, summary = self.run.__name__.replace("_", "-"), self.run.__doc__
-        parser = subcommands.add_parser(name, help=summary, description=summary)
+        parser = subcommands.add_parser(name, help=summary, description=summary, epilog=self.epilog)
+        parser.formatter_class = RawDescriptionHelpFormatter
         for option in self.options:
             parser.add_argument(option.flag, **option.settings)
         parser.set_defaults(run=self.run)
@@ -137,6 +140,16 @@ def target(spark: SparkSession, args: Namespace) -> Target:
     return AppendTable(spark, args.target, FACTS)
 
 
+def readings(spark: SparkSession, args: Namespace) -> DataFrame:
+    """The ``READINGS``, typed."""
+    return type_readings(parquet(spark, args.readings, RAW_READINGS))
+
+
+def history(spark: SparkSession, args: Namespace) -> DataFrame:
+    """The rows of the ``HISTORY``."""
+    return parquet(spark, args.history, FACTS)
+
+
 def parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A Parquet file, or all Parquet files in and below a folder."""
     return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(path)

@@ -106,7 +106,7 @@ class OrderedGroups:
             passed = F.get("_cuts", further - 2) <= F.col("_position")
             rows = rows.withColumn(SLICE, F.when(passed, further).otherwise(F.col(SLICE)))
         number = F.when(F.col("_cuts").isNull(), 0).otherwise(F.col(SLICE))
-        return materialize(rows.select(*frame.columns, number.alias(SLICE)))
+        return rows.select(*frame.columns, number.alias(SLICE))
 
     def with_neighbours(
         self,
@@ -114,27 +114,21 @@ class OrderedGroups:
         columns: Callable[[WindowSpec], dict[str, Column]],
         reach: int = 1,
     ) -> DataFrame:
-        """Add window expressions that look at most ``reach`` rows back or ahead."""
+        """Add new columns from window expressions that look at most ``reach`` rows back or ahead."""
         whole = Window.partitionBy(*self.keys).orderBy(*self._sort())
         if self.hot is None:
             return frame.withColumns(columns(whole))
-        rows = self.sliced(frame)
         piece = Window.partitionBy(*self.keys, SLICE).orderBy(*self._sort())
-        is_cut = F.col(SLICE) > 0
 
         def near_cut(distance: int) -> Column:
             behind, ahead = F.lag(SLICE, distance).over(piece), F.lead(SLICE, distance).over(piece)
-            return is_cut & (behind.isNull() | ahead.isNull())
-
-        inner = rows.withColumns({**columns(piece), "_seam": near_cut(reach)}).where("NOT _seam")
-        seams = (
-            rows.where(is_cut)
-            .withColumns({"_seam": near_cut(reach), "_needed": near_cut(2 * reach)})
-            .where("_needed")
-            .withColumns(columns(whole))
-            .where("_seam")
-        )
-        return inner.unionByName(seams.drop("_needed")).drop(SLICE, "_seam")
+            return (F.col(SLICE) > 0) & (behind.isNull() | ahead.isNull())
+
+        # Rows at a seam miss some neighbours. All of those lie within twice the reach of a cut.
+        marks = {"_at_seam": near_cut(reach), "_context": near_cut(2 * reach)}
+        rows = materialize(self.sliced(frame).withColumns({**columns(piece), **marks}))
+        repaired = rows.where("_context").withColumns(columns(whole)).where("_at_seam")
+        return rows.where("NOT _at_seam").unionByName(repaired).drop(SLICE, *marks)
 
     def with_previous(self, frame: DataFrame, *columns: str) -> DataFrame:
         """Add ``previous_<column>`` from the row before; null on a group's first row."""
@@ -148,7 +142,7 @@ class OrderedGroups:
             return frame.withColumns(
                 {name: self._over_rows(running, self.keys) for name, running in columns.items()}
             )
-        rows = self.sliced(frame)
+        rows = materialize(self.sliced(frame))
         piece = [*self.keys, SLICE]
         totals = (
             rows.where(F.col(SLICE) > 0)

@@ -69,6 +69,7 @@ def _walk_trips(rows: DataFrame, max_speed: float, has_cuts: bool) -> DataFrame:
 
     if not has_cuts:
         return walk(rows)
+    rows = materialize_table(rows)
     following = F.lead(SLICE).over(Window.partitionBy(*TRIP_KEY).orderBy(SLICE))
     pieces = rows.select(*_PIECE).distinct().withColumn("heir", following)
     heirs = materialize_table(pieces.where("heir IS NOT NULL"))

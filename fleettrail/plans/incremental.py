@@ -41,6 +41,11 @@ def change_log(spark: SparkSession, path: str) -> AppendTable:
     return AppendTable(spark, path, CHANGES)
 
 
+def valid_reading_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The target of a :class:`CleanedTable`, which is all that its readers need."""
+    return KeyedTable(spark, path, CLEAN_READINGS, ["seq"])
+
+
 class CleanedTable:
     """The result of cleaning all readings delivered so far as one batch.
 
@@ -57,7 +62,7 @@ class CleanedTable:
         rules: RuleSet = STANDARD_RULES,
     ):
         self.rules = rules
-        self._target = KeyedTable(spark, target_path, CLEAN_READINGS, ["seq"])
+        self._target = valid_reading_table(spark, target_path)
         self._judged = KeyedTable(spark, state_path, _JUDGED, ["seq"])
 
     def read(self) -> DataFrame:

@@ -113,6 +113,12 @@ def test_chain(run, fleet, tmp_path):
         ("track-sessions", "readings", "target state"),
         ("flag-stragglers", "readings", "target state"),
         ("count-activity", "readings", "target state"),
+        ("forecast-speed --test-from=2025-10-22", "history", "output model"),
+        ("forecast-remaining --test-from=2025-10-22", "history", "output model"),
+        ("cluster-congestion", "history", "output model"),
+        ("rank-units", "readings", "output model"),
+        ("map-streets", "history", "output model"),
+        ("sketch-trips", "history", "output model"),
     ],
 )
 def test_job_writes_rows(spark, run, table, tmp_path, command, source, outputs):
@@ -124,6 +130,14 @@ def test_job_writes_rows(spark, run, table, tmp_path, command, source, outputs):
     assert reader.load(files).count() > 0
 
 
+def test_a_keyed_table_is_read_without_its_old_versions(spark, run, table, tmp_path):
+    for _ in range(2):
+        run("merge-trips", archive=table("archive_lines"), target=tmp_path / "trips", days_per_commit=9)
+    run("read-table", "merge-trips", target=tmp_path / "trips", output=tmp_path / "current")
+    current, stored = (spark.read.parquet(str(tmp_path / name)).count() for name in ("current", "trips"))
+    assert stored == 2 * current > 0
+
+
 def test_query(spark, run, data_root, tmp_path):
     run("query", "validation_report", data=data_root / "sf0.001", output=tmp_path / "report")
     assert spark.read.parquet(str(tmp_path / "report")).count() == 11
