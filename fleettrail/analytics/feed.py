@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fleettrail.functions.clock import SERVICE_ZONE, local_time, seconds_between
 from fleettrail.functions.json_text import key_types
 from fleettrail.operators.batches import BATCH, Batching
-from fleettrail.operators.frames import spread, where_pinned, with_pinned
+from fleettrail.operators.frames import first_rows, spread, where_pinned, with_pinned
 from fleettrail.operators.percentiles import WEIGHT, exact_percentiles
 from fleettrail.operators.readings import decode_records, has_payload, record_lines
 from fleettrail.operators.responses import explode_records
@@ -19,11 +19,9 @@ from fleettrail.schemas import RECORD_KEYS, TRIP_KEY
 def preview_archive(lines: DataFrame, records_per_file: int = 2) -> DataFrame:
     """The first records of each archive file, and the number of ``records`` in the whole file."""
     records = record_lines(lines)
-    # Spark keeps only each task's first rows per file, so no file is shuffled whole.
-    record_no = F.row_number().over(Window.partitionBy("file_name").orderBy("seq"))
-    firsts = records.select("file_name", record_no.alias("record_no"), "seq", "line")
+    firsts = first_rows(records, ["file_name"], ["seq"], records_per_file)
     totals = records.groupBy("file_name").agg(F.count("*").alias("records"))
-    return firsts.where(F.col("record_no") <= records_per_file).join(totals, "file_name")
+    return firsts.selectExpr("file_name", "place AS record_no", "seq", "line").join(totals, "file_name")
 
 
 def schema_drift(lines: DataFrame) -> DataFrame:

@@ -6,11 +6,12 @@ same footprint share one *shape*, and only shapes are compared.
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleettrail.functions.geo import grid_cell_id
 from fleettrail.operators.components import label_components
+from fleettrail.operators.frames import first_rows
 from fleettrail.operators.similarity import SetIndex
 from fleettrail.runtime.scratch import materialize_table
 
@@ -70,14 +71,14 @@ def similar_trips(
     searched = index.search(index.entries.join(short, "id", "left_semi"), index.entries)
 
     # One more than needed, since a trip is no match for itself.
-    examples = _first(trips, ["trip_id"], per_trip + 1).select(
+    examples = first_rows(trips, ["id"], ["trip_id"], per_trip + 1).select(
         F.col("id").alias("other"), F.col("trip_id").alias("other_trip_id")
     )
     matches = quick.unionByName(searched).distinct().join(examples, "other")
     ranked = matches.withColumn("distance", 1 - F.col("similarity"))
     match = F.struct("distance", "other_trip_id", "similarity")
     offers = (
-        _first(ranked, ["distance", "other_trip_id"], per_trip + 1)
+        first_rows(ranked, ["id"], ["distance", "other_trip_id"], per_trip + 1)
         .groupBy("id")
         .agg(F.sort_array(F.collect_list(match)).alias("offers"))
     )
@@ -95,9 +96,3 @@ def _shapes(history: DataFrame, cells_per_degree: int) -> tuple[DataFrame, DataF
     )
     cells = F.array_size("members").cast("bigint").alias("cells")
     return footprints.join(shapes, "members").select("trip_id", "id", cells), shapes
-
-
-def _first(frame: DataFrame, order: list[str], count: int) -> DataFrame:
-    """The first rows of each shape. Spark trims a crowded shape before the shuffle."""
-    place = F.row_number().over(Window.partitionBy("id").orderBy(*order))
-    return frame.withColumn("place", place).where(F.col("place") <= count).drop("place")

@@ -7,6 +7,7 @@ from fleettrail.functions.clock import SECOND, from_micros, seconds_between, to_
 from fleettrail.functions.geo import step_length_m
 from fleettrail.functions.motion import is_plausible, is_still
 from fleettrail.functions.numbers import ceil_to, interpolate
+from fleettrail.operators.frames import first_rows
 from fleettrail.operators.ordered_groups import SLICE, Running
 from fleettrail.operators.points import Tracks
 
@@ -85,17 +86,15 @@ def rank_by_sustained_speed(
 
     speed, start = F.col("sustained_speed"), F.col("tstamp")
     best = F.min(F.struct(-speed, start.alias("stretch_start"), speed))
-    ranking = Window.partitionBy("event_day").orderBy(F.desc("best.sustained_speed"), "trip_id")
-    return (
+    per_day = (
         tracks.trips.with_neighbours(tracks.points, stretch_ahead, reach)
         .where(F.col("plausible") == stretch_points)
         .where(seconds_between(start, F.col("stretch_end")) <= max_stretch_seconds)
         .groupBy("trip_id", start.cast("date").alias("event_day"))
         .agg(best.alias("best"))
-        .withColumn("place", F.row_number().over(ranking))
-        .where(F.col("place") <= places)
-        .select("event_day", "place", "trip_id", "best.sustained_speed", "best.stretch_start")
     )
+    ranked = first_rows(per_day, ["event_day"], [F.desc("best.sustained_speed"), "trip_id"], places)
+    return ranked.select("event_day", "place", "trip_id", "best.sustained_speed", "best.stretch_start")
 
 
 def geojson_lines(tracks: Tracks) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import reduce
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleettrail.runtime.scratch import materialize
@@ -25,6 +25,17 @@ def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how
     return left.join(right.withColumnsRenamed(theirs), same, how).drop(*theirs.values())
 
 
+def first_rows(
+    frame: DataFrame, keys: Sequence[str], order: Sequence[str | Column], count: int = 1
+) -> DataFrame:
+    """The first ``count`` rows of each group, with their ``place`` from 1.
+
+    Spark trims every task's rows before the shuffle, so a hot group needs no further care.
+    """
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return frame.withColumn("place", place).where(F.col("place") <= count)
+
+
 def with_pinned(frame: DataFrame, name: str, value: Column) -> DataFrame:
     """``withColumn`` for a costly value that is filtered on afterwards.
 

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleettrail.functions.clock import SERVICE_ZONE, end_of_day, local_date
-from fleettrail.operators.revisions import action, revise
+from fleettrail.operators.frames import first_rows
+from fleettrail.operators.revisions import MAX_STEPS, action, revise
 from fleettrail.operators.rules import STANDARD_RULES, RuleSet
 from fleettrail.operators.speed import STRAY, mark_strays
 from fleettrail.operators.validate import DUPLICATE_GROUP
@@ -103,13 +104,18 @@ class CleanedTable:
 
         is_news = changed | (F.col("step") > 0) | (F.col("repeated") != F.col("was_repeated"))
         verdict = dict(zip(_VERDICT, map(F.col, ("repeated", "kept", "new_speed"))))
-        self._judged.upsert(latest.where(is_news).withColumns(verdict), label)
+        # Sorted, the few readings without a readable day don't stop lookups from skipping pages.
+        news = latest.where(is_news).withColumns(verdict).sortWithinPartitions("service_day")
+        self._judged.upsert(news, label)
 
     def _touched_by(self, new: DataFrame) -> DataFrame:
         """All stored readings of the trips that gain a reading or whose reading gains a twin."""
-        trip = ["trip_id", "vehicle_id", STRAY]
         twins = self._judged.lookup(new.select("service_day", *DUPLICATE_GROUP))
-        return self._judged.lookup(new.select(*trip).unionByName(twins.select(*trip)))
+        # One stored copy marks the new ones. If there are more, they are duplicates already.
+        first_copies = materialize(first_rows(twins, DUPLICATE_GROUP, ["seq"]).drop("place"))
+        on_trip = new.drop("step").unionByName(first_copies).where(F.isnull(STRAY))
+        trips = self._judged.lookup(on_trip.select("trip_id", "vehicle_id"))
+        return trips.unionByName(first_copies.where(F.isnotnull(STRAY)))
 
 
 def refresh_by_day(
@@ -134,7 +140,7 @@ def refresh_by_day(
     # Days that are logged but not finished must be redone as the same commit.
     logged = max(map(date.fromisoformat, changes.labels()), default=date.min)
     interrupted = [day for day in days if day <= logged]
-    commits = [interrupted, *batched(days[len(interrupted) :], days_per_commit)]
+    commits = [interrupted, *batched(days[len(interrupted) :], min(days_per_commit, MAX_STEPS))]
     for commit in filter(None, commits):
         is_due = arrived_at < end_of_day(commit[-1], zone)
         with scratch_scope():

@@ -3,12 +3,12 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleettrail.functions.clock import SERVICE_ZONE, day_key
 from fleettrail.functions.json_text import is_json
-from fleettrail.operators.frames import full_width, spread, with_position
+from fleettrail.operators.frames import first_rows, full_width, spread, with_position
 from fleettrail.operators.readings import encode_readings
 from fleettrail.operators.responses import (
     FAILURES,
@@ -71,15 +71,12 @@ class Fetch:
     def save_snapshots(self, path: str, zone: str = SERVICE_ZONE) -> None:
         """Save each readable answer. Of those that share a path, the last one fetched wins."""
         fetched_at = F.col("fetched_at")
-        latest_first = Window.partitionBy("path").orderBy(fetched_at.desc(), F.desc("response_id"))
-        snapshots = (
+        answers = (
             self.outcomes.where(~F.col("outcome").isin(*FAILURES))
             .withColumn("path", snapshot_path(F.col("requested_id"), fetched_at, zone))
             .withColumn("fetch_day", day_key(fetched_at, zone))
-            .withColumn("place", F.row_number().over(latest_first))
-            .where("place = 1")
         )
-        write_snapshots(snapshots, path)
+        write_snapshots(first_rows(answers, ["path"], [fetched_at.desc(), F.desc("response_id")]), path)
 
 
 @dataclass(frozen=True)

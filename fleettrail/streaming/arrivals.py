@@ -4,12 +4,12 @@ None of them may ever forget, so their memory lies in tables instead of the exec
 stores, and each portion looks up only the keys that it holds.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleettrail.functions.clock import seconds_between
-from fleettrail.operators.frames import spread
+from fleettrail.operators.frames import first_rows, spread
 from fleettrail.operators.ordered_groups import OrderedGroups, Running, Span
 from fleettrail.operators.readings import decode_messages
 from fleettrail.operators.rules import STANDARD_RULES, RuleSet
@@ -38,9 +38,7 @@ def drop_redeliveries(messages: DataFrame, target: AppendTable, state: StreamSta
     """Pass on the first delivery of each ``message_id``, however late the others come."""
 
     def step(portion: DataFrame, label: str) -> None:
-        # Spark trims each task to one row per ID before the shuffle, so a flood of copies is cheap.
-        place = F.row_number().over(Window.partitionBy("message_id").orderBy("seq"))
-        firsts = portion.withColumn("place", place).where("place = 1")
+        firsts = first_rows(portion, ["message_id"], ["seq"])
         passed = target.lookup(portion.select("message_id"), before=label)
         target.append(firsts.join(passed, "message_id", "left_anti"), label)
 

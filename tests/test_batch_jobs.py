@@ -174,6 +174,17 @@ def test_a_late_twin_on_another_trip_withdraws_a_reading_for_good(spark, refresh
     assert_refreshed(*refreshed, rows)
 
 
+def test_a_delivery_revisits_only_the_trips_that_it_can_change(spark, refreshed):
+    table, _ = refreshed
+    no_trip = {"event_no_trip": None}
+    stored = [reading(1, 0), reading(2, 5, event_no_trip=2), reading(3, 7, event_no_trip=3)]
+    stored += [reading(4, 9, **no_trip), reading(5, 9, **no_trip), reading(6, 11, **no_trip)]
+    table.add(typed(spark, stored), "first")
+    new = [reading(7, 9), reading(8, 11), reading(9, 5, **no_trip)]
+    revisions = table.revisions(typed(spark, new).withColumn("step", F.lit(1)), steps=1)
+    assert dict(tuples(revisions, "seq", "kept")) == {1: True} | dict.fromkeys([2, 6, 7, 8, 9], False)
+
+
 @pytest.mark.parametrize("failing_write", [1, 2], ids=["target", "state"])
 def test_refresh_resumes_after_an_interruption(spark, refreshed, monkeypatch, failing_write):
     rows = unruly_readings(6, 120, days=4)

@@ -6,11 +6,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fleettrail.operators.frames import with_position
+from fleettrail.operators.frames import first_rows, with_position
 from fleettrail.operators.ordered_groups import SLICE, OrderedGroups, Running, Span
 from fleettrail.operators.percentiles import WEIGHT, exact_percentiles
 from fleettrail.operators.skew import GROUP_ROWS_SETTING, HotGroups, mark_repeats, salted_join
-from tests.support import assert_same_rows, frame, tuples, values
+from tests.support import assert_same_rows, frame, physical_plan, tuples, values
 
 
 @pytest.fixture
@@ -95,6 +95,12 @@ def test_percentiles_equal_numpys(rows, any_split):
     )
 
 
+def test_first_rows_are_trimmed_before_the_shuffle(rows):
+    firsts = first_rows(rows, ["key"], ["seq"], 2)
+    assert values(firsts.where("key = 1"), "seq") == values(rows.where("key = 1"), "seq")[:2]
+    assert "2, Partial" in physical_plan(firsts).partition("Exchange")[2]
+
+
 def test_positions_run_across_partitions(spark):
     with_gaps = spark.range(0, 1000, numPartitions=10).where("id NOT BETWEEN 200 AND 499")
     assert values(with_position(with_gaps), "position", by="id") == list(range(700))
