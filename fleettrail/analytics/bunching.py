@@ -81,4 +81,4 @@ def _encounters(points: DataFrame, max_metres: float, max_micros: int) -> DataFr
     met = met.where("trip_id != other")
     for axis, margin in reach.items():
         met = met.where(F.col(axis).between(F.col(f"min_{axis}") - margin, F.col(f"max_{axis}") + margin))
-    return where_pinned(met, F.exists("path", is_near)).select("trip_id", time, "other").distinct()
+    return where_pinned(met, F.exists("path", is_near)).select("trip_id", time, "other")

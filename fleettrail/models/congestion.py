@@ -11,6 +11,7 @@ from fleettrail.runtime.scratch import materialize
 
 # Hours of each part of the day, ends included.
 PERIODS = {"morning": (6, 9), "midday": (10, 14), "evening": (15, 18)}
+CENTRES = "cluster_no int, morning double, midday double, evening double"
 
 
 def speed_profiles(points: DataFrame, cells_per_degree: int = 500, min_points: int = 5) -> DataFrame:
@@ -29,23 +30,26 @@ def speed_profiles(points: DataFrame, cells_per_degree: int = 500, min_points: i
     )
 
 
-def cluster_profiles(
-    profiles: DataFrame, centres_path: str, clusters: int = 4, seed: int = 1
-) -> DataFrame:
+def cluster_profiles(profiles: DataFrame, centres_path: str, clusters: int = 4) -> DataFrame:
     """Add ``cluster_no`` by k-means, with 0 for the slowest group, and save the group centres."""
     profiles = materialize(profiles)
-    centres = []
-    if not profiles.isEmpty():
-        vectors = profiles.select(array_to_vector(F.array(*PERIODS)).alias("features"))
-        model = KMeans(k=clusters, seed=seed, tol=0.01).fit(vectors)
-        centres = sorted((centre.tolist() for centre in model.clusterCenters()), key=sum)
-    distances = F.array(
-        *[sum(F.pow(F.col(name) - at, 2) for name, at in zip(PERIODS, centre)) for centre in centres]
-    ).cast("array<double>")
-    nearest = F.array_position(distances, F.array_min(distances)) - 1
-    table = profiles.sparkSession.range(1).select(
-        F.posexplode(F.lit(centres).cast("array<array<double>>")).alias("cluster_no", "centre")
-    )
-    speeds = [F.col("centre")[index].alias(name) for index, name in enumerate(PERIODS)]
-    table.select("cluster_no", *speeds).write.parquet(str(centres_path))
-    return profiles.withColumn("cluster_no", nearest.cast("int"))
+    centres = fit_centres(profiles, clusters)
+    rows = [(number, *centre) for number, centre in enumerate(centres)]
+    profiles.sparkSession.createDataFrame(rows, CENTRES).write.parquet(str(centres_path))
+    return profiles.withColumn("cluster_no", nearest_centre(centres))
+
+
+def fit_centres(profiles: DataFrame, clusters: int, seed: int = 1) -> list[list[float]]:
+    """Up to ``clusters`` typical profiles, the slowest first."""
+    if profiles.isEmpty():
+        return []
+    vectors = profiles.select(array_to_vector(F.array(*PERIODS)).alias("features"))
+    model = KMeans(k=clusters, seed=seed, tol=0.01).fit(vectors)
+    return sorted((centre.tolist() for centre in model.clusterCenters()), key=sum)
+
+
+def nearest_centre(centres: list[list[float]]) -> Column:
+    """The number of the centre that is closest to a row's profile."""
+    squares = [sum(F.pow(F.col(name) - at, 2) for name, at in zip(PERIODS, each)) for each in centres]
+    distances = F.array(*squares).cast("array<double>")
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")

@@ -52,23 +52,27 @@ def clean_to_fixpoint(readings: DataFrame, bounds: Bounds = Bounds()) -> DataFra
         never.alias("leads_from"),
         F.lit(False).alias("open"),
     )
+    walk = _walk if trips.hot is None else _walk_slices
     parts = [
         first.where("NOT kept").withColumn("dropped_round", F.lit(1)),
         second.where("NOT unstable").withColumn("dropped_round", never),
-        _walk_trips(unstable, bounds.max_speed, has_cuts=trips.hot is not None),
+        walk(unstable, bounds.max_speed),
     ]
     return union_all([part.select("seq", "dropped_round", "speed") for part in parts])
 
 
-def _walk_trips(rows: DataFrame, max_speed: float, has_cuts: bool) -> DataFrame:
-    """Walk all slices at once, and again wherever a slice inherits other open rows than assumed."""
-    walker = _walker(max_speed, to_arrow_schema(rows.schema.toNullable()))
+def _walk(pieces: DataFrame, max_speed: float) -> DataFrame:
+    schema = pieces.schema.toNullable()
+    return pieces.groupBy(*_PIECE).applyInArrow(_walker(max_speed, to_arrow_schema(schema)), schema)
 
-    def walk(pieces: DataFrame) -> DataFrame:
-        return pieces.groupBy(*_PIECE).applyInArrow(walker, rows.schema.toNullable())
 
-    if not has_cuts:
-        return walk(rows)
+def _walk_slices(rows: DataFrame, max_speed: float) -> DataFrame:
+    """Walk trips that are cut. Each slice leaves its open rows to the next one, its heir.
+
+    At first every slice assumes that it inherits nothing. A slice whose inheritance then turns out
+    differently is stale and is walked again. Changes die out within a few readings of a cut, so
+    this takes two sweeps unless a leap eats through whole slices.
+    """
     rows = materialize_table(rows)
     following = F.lead(SLICE).over(Window.partitionBy(*TRIP_KEY).orderBy(SLICE))
     pieces = rows.select(*_PIECE).distinct().withColumn("heir", following)
@@ -76,14 +80,14 @@ def _walk_trips(rows: DataFrame, max_speed: float, has_cuts: bool) -> DataFrame:
     inherited, stale = rows.limit(0), heirs.select(*_PIECE)
     while not stale.isEmpty():
         redone = heirs.join(stale, _PIECE, "left_semi")
-        left_open = walk(rows.unionByName(inherited).join(redone, _PIECE, "left_semi")).where("open")
-        passed_on = left_open.join(heirs, _PIECE).withColumn(SLICE, F.col("heir")).drop("heir")
+        walked = _walk(rows.unionByName(inherited).join(redone, _PIECE, "left_semi"), max_speed)
+        passed_on = walked.where("open").join(heirs, _PIECE).withColumn(SLICE, F.col("heir"))
         untouched = inherited.join(redone.withColumn(SLICE, F.col("heir")), _PIECE, "left_anti")
-        revised = materialize_table(untouched.unionByName(passed_on).select(*rows.columns))
+        revised = materialize_table(passed_on.select(*rows.columns).unionByName(untouched))
         changes = revised.subtract(inherited).unionByName(inherited.subtract(revised))
         inherited, stale = revised, materialize_table(changes.select(*_PIECE))
-    walked = walk(rows.unionByName(inherited)).join(heirs, _PIECE, "left")
-    return walked.where("heir IS NULL OR NOT open")
+    walked = _walk(rows.unionByName(inherited), max_speed)
+    return walked.join(heirs, _PIECE, "left").where("heir IS NULL OR NOT open")
 
 
 def _walker(max_speed: float, schema: pa.Schema) -> Callable[[pa.Table], pa.Table]:

@@ -22,6 +22,8 @@ from fleettrail.runtime.scratch import materialize_table
 
 _COMMIT = re.compile(r"commit=(?P<number>\d{10})-(?P<label>[\w.-]+)")
 _SNAPSHOT = "snapshot-"
+# Readings compress so well that a row group of default size is minutes of work for one reader.
+_WRITE_OPTIONS = {"parquet.block.row.count.limit": "200000"}
 
 
 class Target(Protocol):
@@ -65,7 +67,7 @@ class AppendTable:
         if self.split_by:
             stored = stored.hint("rebalance", *self.split_by)
         staging = self.folder / f"_staging-{uuid.uuid4().hex}"
-        stored.write.partitionBy(*self.split_by).parquet(str(staging))
+        stored.write.options(**_WRITE_OPTIONS).partitionBy(*self.split_by).parquet(str(staging))
         staging.rename(self.folder / name)
 
     def read(self) -> DataFrame:
