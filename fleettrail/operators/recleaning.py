@@ -17,7 +17,8 @@ def clean_without_copies(raw: DataFrame, rules: RuleSet = STANDARD_RULES) -> Dat
     A re-sent reading then no longer destroys its original. ``copies`` says how many there were.
     """
     firsts = raw.groupBy(*RAW_FIELDS).agg(F.min("seq").alias("seq"), F.count("*").alias("copies"))
-    return clean(materialize(type_readings(firsts)), rules)
+    # Typed right after the aggregation, they would share a method too large for the JVM to compile.
+    return clean(type_readings(materialize(firsts)), rules)
 
 
 def clean_faults_first(readings: DataFrame, rules: RuleSet = STANDARD_RULES) -> DataFrame:
