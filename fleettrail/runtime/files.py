@@ -39,6 +39,14 @@ class Folder:
         """Make the folder and its parents."""
         self._fs.mkdirs(self._path)
 
+    def write(self, content: bytes) -> None:
+        """Store a small new file at this path. Never replaces an existing one."""
+        stream = self._fs.create(self._path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def rename(self, target: "Folder") -> None:
         """Move the folder in one step. Never replaces or enters an existing target."""
         if target.exists() or not self._fs.rename(self._path, target._path):
