@@ -22,6 +22,16 @@ from fleettrail.llm.word_codes import ENCODING_BLOCK_BYTES, Ids, Vocabulary, Wor
 # The split pattern of the GPT-2 family of vocabularies. No token reaches over two of its matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Code points that became letters or numbers after Unicode 16. The regex module knows them, tiktoken
+# does not, and ids must not depend on which of the two splits a text.
+_NEWER_CHARACTERS = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF
+    10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686
+    16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191
+    191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE
+    1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479
+    3D000-3FC3F
+"""
 _SPLIT_BLOCK_BYTES = 1 << 20
 
 
@@ -67,7 +77,7 @@ class ByteBpe:
 
     def __init__(self, merges: Merges):
         self._merges = merges
-        self._split = regex.compile(SPLIT_PATTERN).findall
+        self._split = _splitter().findall
         self._memory = WordMemory(self._encode_words)
 
     @classmethod
@@ -105,3 +115,10 @@ class ByteBpe:
             matches.append(pa.array(encoded, pa.large_binary()))
             counts.extend(map(len, split))
         return pa.concat_arrays(matches), counts
+
+
+def _splitter() -> regex.Pattern:
+    newer = regex.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), _NEWER_CHARACTERS)
+    # The plain range in front spares most characters the long list.
+    without_newer = rf"[\g<0>--[[{newer[0]}-{newer[-1]}]&&[{newer}]]]"
+    return regex.compile(regex.sub(r"\\p\{[LN]\}", without_newer, SPLIT_PATTERN), regex.VERSION1)
