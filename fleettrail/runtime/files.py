@@ -1,6 +1,6 @@
 """Folder operations on whatever file system a path names (HDFS, object store or local)."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -54,7 +54,7 @@ class Folder:
 
 
 class ScratchFolder(Folder):
-    """A folder made under a new name. It is the only kind that this library ever removes."""
+    """A folder made under a new name. Only these and its own checkpoints does this library ever remove."""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
@@ -67,3 +67,16 @@ class ScratchFolder(Folder):
         """Give the space back before the application ends."""
         self._fs.cancelDeleteOnExit(self._path)
         self._fs.delete(self._path, True)
+
+
+class Checkpoint:
+    """A ``frame`` read from the new folder into which it has just been checkpointed."""
+
+    def __init__(self, frame: DataFrame):
+        self.frame = frame.checkpoint()
+
+    def remove(self) -> None:
+        """Give the space back. The frame must not be read again."""
+        written = self.frame._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+        folder = Folder(self.frame.sparkSession, written)
+        folder._fs.delete(folder._path, True)

@@ -12,11 +12,11 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleettrail.runtime.files import ScratchFolder
+from fleettrail.runtime.files import Checkpoint, ScratchFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_scope: ContextVar[list[ScratchFolder]] = ContextVar("scratch_scope")
+_scope: ContextVar[list[ScratchFolder | Checkpoint]] = ContextVar("scratch_scope")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -26,7 +26,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="fleettrail-")
+        root = str(ScratchFolder(spark, f"file:{tempfile.gettempdir()}/fleettrail-{uuid.uuid4().hex}"))
     if not context.getCheckpointDir():
         context.setCheckpointDir(root)
     return root
@@ -41,8 +41,8 @@ def scratch_folder(spark: SparkSession, purpose: str) -> ScratchFolder:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Free the scratch folders made inside the block, for steps that a long job repeats."""
-    made: list[ScratchFolder] = []
+    """Free the scratch folders and checkpoints made inside the block, for steps that a long job repeats."""
+    made: list[ScratchFolder | Checkpoint] = []
     token = _scope.set(made)
     try:
         yield
@@ -55,12 +55,17 @@ def scratch_scope() -> Iterator[None]:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once and cut its lineage, for results that are read several times."""
     checkpoint_root(frame.sparkSession)
-    return frame.checkpoint()
+    checkpoint = Checkpoint(frame)
+    _scope.get([]).append(checkpoint)
+    return checkpoint.frame
 
 
-def materialize_table(frame: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, but as Parquet: readers prune columns and see its true size."""
-    return _write_and_read(frame, scratch_folder(frame.sparkSession, "table"))
+def materialize_table(frame: DataFrame, *split_by: str) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet: readers prune columns and see its true size.
+
+    A filter on a column of ``split_by`` reads only the files of its values.
+    """
+    return _write_and_read(frame, scratch_folder(frame.sparkSession, "table"), *split_by)
 
 
 class LoopState:
@@ -81,7 +86,7 @@ class LoopState:
         spent.remove()
 
 
-def _write_and_read(frame: DataFrame, folder: ScratchFolder) -> DataFrame:
+def _write_and_read(frame: DataFrame, folder: ScratchFolder, *split_by: str) -> DataFrame:
     path = f"{folder}/rows"
-    frame.write.parquet(path)
+    frame.write.partitionBy(*split_by).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
