@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleettrail.llm import files
-from fleettrail.llm.tasks import rows_of, supply_library
+from fleettrail.llm.tasks import rows_of
 from fleettrail.runtime.files import Folder
+from fleettrail.runtime.library import supply_library
 
 BLOCK_ENTRIES = 1000
 

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleettrail.llm.tables import store
-from fleettrail.llm.tasks import supply_library
 from fleettrail.operators.frames import with_position
+from fleettrail.runtime.library import supply_library
 
 BLOCK_SIZE = 8192
 

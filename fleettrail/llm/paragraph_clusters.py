@@ -13,8 +13,8 @@ from xxhash import xxh3_64_intdigest
 
 from fleettrail.llm.minhash import jaccard, shingle_set
 from fleettrail.llm.tables import store
-from fleettrail.llm.tasks import supply_library
 from fleettrail.operators.components import label_components
+from fleettrail.runtime.library import supply_library
 
 # Keeps rounding from making a filter stricter than the exact comparison.
 _SLACK = 1e-6

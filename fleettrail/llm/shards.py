@@ -16,9 +16,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fleettrail.llm.arrays import in_longer_run, merge_owned_spans, run_heads, run_offsets, scramble
-from fleettrail.llm.tables import shuffle_width
-from fleettrail.llm.tasks import supply_library, utf8
+from fleettrail.llm.tasks import utf8
 from fleettrail.llm.text import Texts
+from fleettrail.operators.frames import shuffle_width
+from fleettrail.runtime.library import supply_library
 
 SHARD_BYTES = 8 << 20
 

@@ -53,7 +53,7 @@ def near_duplicate_groups(docs: DataFrame, simhash: SimHash = SimHash()) -> Data
     distinct = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id"))
     links = hamming_links(rows, simhash.max_distance, simhash.block_size)
     labelled = store(label_components(distinct, "fingerprint", links, "label"))
-    names = labelled.groupBy("label").agg(F.min("least_id").alias("component_id"))
+    names = store(labelled.groupBy("label").agg(F.min("least_id").alias("component_id")))
     named = labelled.join(names, "label")
     return rows.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 

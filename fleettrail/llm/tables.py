@@ -18,7 +18,8 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 def store(frame: DataFrame) -> DataFrame:
     """End a phase of a job: write its result to the shared folder and let Spark free its shuffles.
 
-    Shuffle files the size of the corpus would otherwise stay until a garbage collection.
+    Shuffle files the size of the corpus would otherwise stay until a garbage collection. Summaries of
+    groups are stored before they are joined back too, since only then can Spark split a hot key's join.
     """
     spark = frame.sparkSession
     path = f"{scratch_folder(spark, 'phase')}/rows"
@@ -44,8 +45,3 @@ def with_row_key(rows: DataFrame, id_column: str, content_column: str) -> tuple[
     as_given = materialize(rows.withColumn(key, F.monotonically_increasing_id()))
     ordered = as_given.orderBy(F.asc_nulls_last(id_column), F.md5(utf8(content_column)), key)
     return materialize(ordered.withColumn(key, F.monotonically_increasing_id())), key
-
-
-def shuffle_width(spark: SparkSession) -> int:
-    """The number of shuffle partitions that the session asks for."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))

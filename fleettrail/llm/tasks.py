@@ -1,10 +1,6 @@
 """Running this package's NumPy code inside Spark tasks."""
 
-import io
-import uuid
-import zipfile
 from collections.abc import Callable, Iterator, Mapping
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -13,10 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-import fleettrail
 from fleettrail.llm.text import Texts
-from fleettrail.runtime.files import ScratchFolder
-from fleettrail.runtime.scratch import checkpoint_root
+from fleettrail.runtime.library import supply_library
 
 type Columns = Mapping[str, np.ndarray | pa.Array]
 
@@ -25,24 +19,6 @@ BLOCK_BYTES = 1 << 20
 
 _ROWS_AT_ONCE = 256
 
-_supplied_applications: set[str] = set()
-
-
-def supply_library(spark: SparkSession) -> None:
-    """Let the executors import this library. One that came as ``--py-files`` is there already."""
-    context, package = spark.sparkContext, Path(fleettrail.__file__).parent
-    if context.applicationId in _supplied_applications or not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-        for module in package.rglob("*.py"):
-            archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-    name = f"library-{uuid.uuid4().hex}"
-    target = ScratchFolder(spark, f"{checkpoint_root(spark)}/{name}") / f"{name}.zip"
-    target.write(content.getvalue())
-    context.addPyFile(str(target))
-    _supplied_applications.add(context.applicationId)
-
 
 def with_text_columns(
     docs: DataFrame, compute: Callable[[Texts], Columns], schema: str, block_bytes: int = BLOCK_BYTES

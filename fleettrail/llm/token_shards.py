@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 from fleettrail.llm import files
 from fleettrail.llm.arrays import owner_of
 from fleettrail.llm.tables import store, with_row_key
-from fleettrail.llm.tasks import BLOCK_BYTES, Columns, supply_library
+from fleettrail.llm.tasks import BLOCK_BYTES, Columns
 from fleettrail.llm.text import Texts
 from fleettrail.llm.token_file import TokenShard
 from fleettrail.llm.tokenizer import LibraryEncoder
 from fleettrail.llm.word_codes import ENCODING_BLOCK_BYTES, Vocabulary
 from fleettrail.runtime.files import Folder
+from fleettrail.runtime.library import supply_library
 
 SHARD_TOKENS = 2 << 20
 

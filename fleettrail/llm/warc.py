@@ -17,11 +17,13 @@ from pyspark.sql.types import StructType
 from fleettrail.llm import files
 from fleettrail.llm.arrays import portions
 from fleettrail.llm.capture_index import BLOCK_ENTRIES, find_places, write_index
-from fleettrail.llm.tables import shuffle_width, store, with_row_key
-from fleettrail.llm.tasks import BLOCK_BYTES, rows_of, supply_library, utf8
+from fleettrail.llm.tables import store, with_row_key
+from fleettrail.llm.tasks import BLOCK_BYTES, rows_of, utf8
 from fleettrail.llm.urls import host_labels, url_key, without_white_space
 from fleettrail.llm.warc_records import NO_ADDRESS, capture_record, info_record, parse_capture, record_id
+from fleettrail.operators.frames import shuffle_width
 from fleettrail.runtime.files import Folder
+from fleettrail.runtime.library import supply_library
 
 MIN_REVISIT_BYTES = 1000
 FILE_BYTES = 1 << 30

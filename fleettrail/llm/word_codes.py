@@ -14,8 +14,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
-from fleettrail.llm.tasks import supply_library
 from fleettrail.llm.text import Texts, is_continuation, is_space
+from fleettrail.runtime.library import supply_library
 
 # Flat int32 token ids, and the offsets of each text's ids among them.
 type Ids = tuple[np.ndarray, np.ndarray]
