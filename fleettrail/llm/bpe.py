@@ -110,7 +110,9 @@ class ByteBpe:
         """All matches of the split pattern, and how many each word has. Invalid UTF-8 keeps its bytes."""
         matches, counts = [pa.array([], pa.large_binary())], []
         for _, block in words.blocks(_SPLIT_BLOCK_BYTES):
-            split = [self._split(word.decode(errors="surrogateescape")) for word in block.to_arrow().to_pylist()]
+            split = [
+                self._split(word.decode(errors="surrogateescape")) for word in block.to_arrow().to_pylist()
+            ]
             encoded = [match.encode(errors="surrogateescape") for match in chain.from_iterable(split)]
             matches.append(pa.array(encoded, pa.large_binary()))
             counts.extend(map(len, split))

@@ -42,7 +42,8 @@ def write_index(entries: DataFrame, folder: str, block_entries: int = BLOCK_ENTR
         if not (first_block := next(blocks, None)):
             return
         name, offset = files.new_file_name("index", ""), 0
-        with files.create(f"{folder}/{name}.cdx.gz") as data, files.create(f"{folder}/{name}.idx") as directory:
+        address = f"{folder}/{name}"
+        with files.create(f"{address}.cdx.gz") as data, files.create(f"{address}.idx") as directory:
             for block in chain([first_block], blocks):
                 length = data.write(gzip.compress(b"\n".join([*block, b""]), 6, mtime=0))
                 directory.write(b"%s %d %d\n" % (_key(block[0]), offset, length))
@@ -50,7 +51,9 @@ def write_index(entries: DataFrame, folder: str, block_entries: int = BLOCK_ENTR
         first_key, last_key = _key(first_block[0]), _key(block[-1])
         if len(last_key) > _PART_KEY_BYTES:
             last_key = last_key[:_PART_KEY_BYTES] + b"\xff"
-        yield pa.record_batch({"name": [name], "first_key": [first_key[:_PART_KEY_BYTES]], "last_key": [last_key]})
+        yield pa.record_batch(
+            {"name": [name], "first_key": [first_key[:_PART_KEY_BYTES]], "last_key": [last_key]}
+        )
 
     supply_library(entries.sparkSession)
     ordered = entries.select("key", "file", "offset", "length").orderBy("key", "file", "offset")

@@ -57,7 +57,9 @@ def find_contamination(
             "item_ids": F.array_union("item_ids", f"{earlier}.item_ids"),
         }
         found = _search(found, _Windows(items, window_words)).withColumns(joined).drop(earlier)
-    n_hit = F.aggregate("hit_spans", F.lit(0).cast("bigint"), lambda total, span: total + span.end - span.start)
+    n_hit = F.aggregate(
+        "hit_spans", F.lit(0).cast("bigint"), lambda total, span: total + span.end - span.start
+    )
     return found.withColumns(
         {"item_ids": F.sort_array("item_ids"), "n_hit": n_hit, "contaminated": F.size("hit_spans") > 0}
     )
@@ -143,6 +145,8 @@ def _merged(spans: Column) -> Column:
     @F.arrow_udf(_SPANS)
     def merged(lists: pa.Array) -> pa.Array:
         starts, ends = (field.to_numpy() for field in lists.flatten().flatten())
-        return span_lists(len(lists), *merge_owned_spans(lists.value_parent_indices().to_numpy(), starts, ends))
+        return span_lists(
+            len(lists), *merge_owned_spans(lists.value_parent_indices().to_numpy(), starts, ends)
+        )
 
     return merged(spans)

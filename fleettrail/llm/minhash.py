@@ -28,11 +28,13 @@ class Banding:
         """How likely two sets of a Jaccard similarity are to share a band key."""
         return 1 - (1 - similarity**self.rows) ** self.bands
 
-    def keys(self, word_hashes: np.ndarray, first: np.ndarray, end: np.ndarray, shingle_words: int) -> np.ndarray:
+    def keys(
+        self, word_hashes: np.ndarray, first: np.ndarray, end: np.ndarray, shingle_words: int
+    ) -> np.ndarray:
         """A row of band keys for each stretch of words. None may be shorter than a shingle."""
         counts = end - first - shingle_words + 1
-        shingles = scramble(rolling_hashes(word_hashes, shingle_words)[ranges(first, counts)]).astype(np.uint32)
-        starts = offsets_of(counts)[:-1]
+        hashes = rolling_hashes(word_hashes, shingle_words)[ranges(first, counts)]
+        shingles, starts = scramble(hashes).astype(np.uint32), offsets_of(counts)[:-1]
         seeds = scramble(np.arange(1, self.bands * self.rows + 1, dtype=np.uint64))
         keys = np.empty((len(first), self.bands), np.uint64)
         for band, band_seeds in enumerate(seeds.reshape(self.bands, self.rows)):

@@ -72,15 +72,22 @@ def _prefix_postings(paragraphs: DataFrame, similarity: float, shingle_words: in
     shingles = hashed.select("node", "cluster", F.explode("shingles").alias("shingle"))
     per_cluster = shingles.groupBy("shingle", "cluster").count()
     census = per_cluster.groupBy("shingle").agg(
-        F.sum("count").alias("frequency"), F.max(F.struct("count", "cluster"))["cluster"].alias("main_cluster")
+        F.sum("count").alias("frequency"),
+        F.max(F.struct("count", "cluster"))["cluster"].alias("main_cluster"),
     )
     # Shingles of one paragraph alone are the rarest and match nothing, so they only count in ``size``.
-    shared = hashed.select("node", "cluster", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    shared = hashed.select(
+        "node", "cluster", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
+    )
     shared = shared.join(census.where("frequency > 1"), "shingle")
     entry = F.struct("frequency", "shingle", (F.col("cluster") == F.col("main_cluster")).alias("main"))
-    ranked = shared.groupBy("node", "cluster", "size").agg(F.sort_array(F.collect_list(entry), False).alias("all"))
+    ranked = shared.groupBy("node", "cluster", "size").agg(
+        F.sort_array(F.collect_list(entry), False).alias("all")
+    )
     listed = ranked.select("node", "cluster", "size", F.posexplode("all").alias("commoner", "entry"))
-    postings = listed.selectExpr("node", "cluster", "entry.shingle", "size", "commoner + 1 AS rest", "entry.main")
+    postings = listed.selectExpr(
+        "node", "cluster", "entry.shingle", "size", "commoner + 1 AS rest", "entry.main"
+    )
     return postings.where(F.col("rest") >= similarity * F.col("size") - _SLACK)
 
 
@@ -93,7 +100,9 @@ def _possible_pairs(postings: DataFrame, similarity: float) -> DataFrame:
     kind = ["size", "rest", "main"]
 
     def renamed(frame: DataFrame, side: str) -> DataFrame:
-        return frame.withColumnsRenamed({"node": side} | {name: f"{side}_{name}" for name in [*kind, "cluster"]})
+        return frame.withColumnsRenamed(
+            {"node": side} | {name: f"{side}_{name}" for name in [*kind, "cluster"]}
+        )
 
     kinds = postings.select("shingle", *kind).distinct()
     needed = similarity / (1 + similarity) * (F.col("a_size") + F.col("b_size")) - _SLACK

@@ -62,6 +62,9 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     exceeded = F.array(*(F.when(F.col(name) > limit, name) for name, limit in rules.limits.items()))
     judged = measured.withColumns(
-        {"base_failed": too_short | too_repetitive, "exceeded": F.array_compact(exceeded.cast("array<string>"))}
+        {
+            "base_failed": too_short | too_repetitive,
+            "exceeded": F.array_compact(exceeded.cast("array<string>")),
+        }
     )
     return judged.withColumn("kept", ~F.col("base_failed") & (F.size("exceeded") == 0))

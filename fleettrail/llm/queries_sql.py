@@ -17,7 +17,8 @@ windows AS (
     FROM docs, (SELECT DISTINCT size FROM windows)
 ), hits AS (
     SELECT doc_id, count(DISTINCT word) AS n_hit, list_sort(list_distinct(list(item_id))) AS item_ids
-    FROM (SELECT doc_id, item_id, unnest(range(place, place + size)) AS word FROM runs JOIN windows USING (run))
+    FROM (SELECT doc_id, item_id, unnest(range(place, place + size)) AS word
+          FROM runs JOIN windows USING (run))
     GROUP BY doc_id
 )
 SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(item_ids), 0) AS n_items,
@@ -28,7 +29,8 @@ FROM docs LEFT JOIN hits USING (doc_id)
 QUALITY_BASE_MEASURES = r"""
 WITH docs AS (
     SELECT doc_id, coalesce(text, '') AS whole, regexp_extract_all(whole, '[^\x20\x09-\x0D]+') AS words,
-           [line FOR line IN string_split(whole, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+           [line FOR line IN string_split(whole, chr(10))
+            IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
     FROM documents
 ), triples AS (
     SELECT * FROM (
@@ -50,9 +52,11 @@ FROM docs LEFT JOIN repeats USING (doc_id)
 WARC_ROUND_TRIP = """
 WITH payloads AS (
     SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha1(coalesce(html, '')) AS payload_digest,
-           if(payload_bytes >= 1000, nullif(max(page_id) OVER (PARTITION BY html), page_id), NULL) AS refers_to
+           max(page_id) OVER (PARTITION BY html) AS original,
+           if(payload_bytes >= 1000, nullif(original, page_id), NULL) AS refers_to
     FROM pages
 )
-SELECT page_id, payload_bytes, payload_digest, if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
+SELECT page_id, payload_bytes, payload_digest,
+       if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
 FROM payloads
 """

@@ -2,7 +2,15 @@
 
 import numpy as np
 
-from fleettrail.llm.arrays import GOLDEN, in_longer_run, offsets_of, owner_of, run_heads, run_offsets, scramble
+from fleettrail.llm.arrays import (
+    GOLDEN,
+    in_longer_run,
+    offsets_of,
+    owner_of,
+    run_heads,
+    run_offsets,
+    scramble,
+)
 from fleettrail.llm.text import NEWLINE, Texts, Words, is_continuation
 
 SYMBOLS = b"#*$%&|<>"

@@ -44,7 +44,9 @@ class Shards:
         count = max(_SHARDS_PER_TASK * width, total_bytes // SHARD_BYTES)
         tasks = count // _SHARDS_PER_TASK
         supply_library(docs.sparkSession)
-        return cls(rows.withColumn("shard", _shard_of("row", count)).repartition(tasks, "shard"), count, tasks)
+        return cls(
+            rows.withColumn("shard", _shard_of("row", count)).repartition(tasks, "shard"), count, tasks
+        )
 
     def address(self, about_rows: DataFrame) -> DataFrame:
         """Add the ``shard`` that holds each ``row``."""

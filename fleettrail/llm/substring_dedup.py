@@ -75,7 +75,9 @@ def remove_repeated_passages(docs: DataFrame, settings: SubstringDedup = Substri
     results = {
         "text": F.when(touched, F.col(cut)["text"].cast("string")).otherwise(F.col("text")),
         "removed_spans": removed,
-        "n_removed_words": F.aggregate(removed, F.lit(0).cast("bigint"), lambda n, span: n + span.end - span.start),
+        "n_removed_words": F.aggregate(
+            removed, F.lit(0).cast("bigint"), lambda n, span: n + span.end - span.start
+        ),
     }
     with_cut = joined.withColumn(cut, _cut_out(F.when(touched, utf8("text")), F.col(spans)))
     return with_cut.withColumns(results).drop(key, spans, cut)
@@ -90,7 +92,10 @@ def _repeats(shards: Shards, settings: SubstringDedup) -> DataFrame:
     in_order = copies.orderBy("row", "start")
     everything = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ranked = colliding.withColumns(
-        {"is_copy": F.isnull("digest") | (F.row_number().over(in_order) > 1), "copies": F.count("*").over(everything)}
+        {
+            "is_copy": F.isnull("digest") | (F.row_number().over(in_order) > 1),
+            "copies": F.count("*").over(everything),
+        }
     )
     needed = ranked.where("is_copy OR words IS NOT NULL").select(
         *_PLACE,
@@ -142,9 +147,13 @@ def _describe_keys(settings: SubstringDedup, texts: Texts) -> np.ndarray:
     return keys[arrays.run_heads(keys)].view(_KEY)
 
 
-def _colliding_stretches(settings: SubstringDedup, shard: pa.Table, mail: pa.Table) -> Iterator[pa.RecordBatch]:
+def _colliding_stretches(
+    settings: SubstringDedup, shard: pa.Table, mail: pa.Table
+) -> Iterator[pa.RecordBatch]:
     """The stretches that share a key with another. Those that the shard had before are only spans."""
-    blocks = [(rows, _Stretches(settings, block)) for rows, block in Texts.of(shard["text"]).blocks(BLOCK_BYTES)]
+    blocks = [
+        (rows, _Stretches(settings, block)) for rows, block in Texts.of(shard["text"]).blocks(BLOCK_BYTES)
+    ]
     keys = [stretches.keys() for _, stretches in blocks]
     repeated = arrays.is_repeated(np.concatenate([*keys, unpack(mail, _KEY)["key"]]))
     collides = np.split(repeated, np.cumsum([len(own) for own in keys]))
@@ -181,7 +190,9 @@ def _chosen_stretches(
             "end": end - words.offsets[text],
             "digest": pa.array([xxh3_128_digest(content[a:b], kind) for a, b, kind in bounds], pa.binary()),
             "words": pa.array([bytes(content[a:b]) if kind else None for a, b, kind in bounds], pa.binary()),
-            "bands": arrays.list_array(stretches.bands[in_band].view(np.int64), arrays.offsets_of(band_counts)),
+            "bands": arrays.list_array(
+                stretches.bands[in_band].view(np.int64), arrays.offsets_of(band_counts)
+            ),
         }
     )
 
@@ -196,7 +207,9 @@ def _cut_out(text: Column, spans: Column) -> Column:
         groups = arrays.run_offsets(arrays.run_heads(owner))
         shortened = [None] * len(texts)
         for low, high in zip(groups, groups[1:]):
-            shortened[owner[low]] = _without_words(texts[owner[low]].as_py(), starts[low:high], ends[low:high])
+            shortened[owner[low]] = _without_words(
+                texts[owner[low]].as_py(), starts[low:high], ends[low:high]
+            )
         fields = [pa.array(shortened, pa.binary()), arrays.span_lists(len(texts), owner, starts, ends)]
         return pa.StructArray.from_arrays(fields, ["text", "spans"])
 

@@ -120,7 +120,9 @@ def _candidate_segments(settings: SuffixDedup, shard: pa.Table, mail: pa.Table)
         }
         firsts, copies = _fold_copies(pa.record_batch(candidates))
         yield firsts
-        yield copies.append_column("key", pa.nulls(len(copies))).append_column("content", pa.nulls(len(copies)))
+        yield copies.append_column("key", pa.nulls(len(copies))).append_column(
+            "content", pa.nulls(len(copies))
+        )
 
 
 def _repeated_spans(settings: SuffixDedup, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -48,12 +48,16 @@ class TokenShard:
         sections, position = [], len(SIGNATURE)
         while position < len(content):
             (length,), position = _LENGTH.unpack_from(content, position), position + _LENGTH.size
-            sections.append(np.frombuffer(zstandard.decompress(content[position : position + length]), np.uint8))
+            sections.append(
+                np.frombuffer(zstandard.decompress(content[position : position + length]), np.uint8)
+            )
             position += length
         doc_ids, missing, lengths, alphabet, *planes = sections
         offsets = offsets_of(lengths.view("<i8"))
         matrix = WaveletMatrix([BitPlane(packed, int(offsets[-1])) for packed in planes])
-        return cls(pa.array(doc_ids.view("<i8"), mask=missing.view(bool)), offsets, alphabet.view("<u4"), matrix)
+        return cls(
+            pa.array(doc_ids.view("<i8"), mask=missing.view(bool)), offsets, alphabet.view("<u4"), matrix
+        )
 
     def serialize(self) -> bytes:
         """The content of the file."""

@@ -10,7 +10,7 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleettrail.llm import files
@@ -53,11 +53,15 @@ def write_token_shards(
             with files.create(f"{folder}/{name}") as stream:
                 stream.write(shard.serialize())
             entry = [name, TaskContext.get().partitionId(), before, len(shard.matrix), len(shard.doc_ids)]
-            yield pa.record_batch([[value] for value in entry], ["file", "part", "before", "n_tokens", "n_documents"])
+            yield pa.record_batch(
+                [[value] for value in entry], ["file", "part", "before", "n_tokens", "n_documents"]
+            )
             before += len(shard.matrix)
 
     keyed, key = with_row_key(docs.select("doc_id", "text"), "doc_id", "text")
-    ordered = keyed.orderBy(key).select(F.col("doc_id").cast("bigint"), F.make_valid_utf8("text").alias("text"))
+    ordered = keyed.orderBy(key).select(
+        F.col("doc_id").cast("bigint"), F.make_valid_utf8("text").alias("text")
+    )
     schema = "file string, part bigint, before bigint, n_tokens bigint, n_documents bigint"
     written = store(ordered.mapInArrow(write_partition, schema))
 
@@ -70,7 +74,7 @@ def write_token_shards(
 
 
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:
-    """Each shard's ``file``, the position of its first token as ``start``, ``n_tokens`` and ``n_documents``."""
+    """Each shard's ``file``, ``start`` (its first position), ``n_tokens`` and ``n_documents``."""
     return spark.read.schema(_MANIFEST).parquet(f"{path}/manifest")
 
 
@@ -98,7 +102,9 @@ def count_tokens(spark: SparkSession, path: str, start: int = 0, end: int = 2**6
         yield {"token_id": shard.alphabet[found > 0].astype(np.int32), "count": found[found > 0]}
 
     overlaps = (F.col("start") < end) & (F.col("start") + F.col("n_tokens") > start)
-    per_shard = _from_shards(read_manifest(spark, path).where(overlaps), path, counts, "token_id int, count bigint")
+    per_shard = _from_shards(
+        read_manifest(spark, path).where(overlaps), path, counts, "token_id int, count bigint"
+    )
     return per_shard.groupBy("token_id").agg(F.sum("count").alias("count"))
 
 
@@ -145,7 +151,9 @@ def _fill_shards(
             lengths.append(np.diff(offsets) + 1)
             tokens.append(np.insert(ids, offsets[1:], end_id))
             if sum(map(len, tokens)) >= shard_tokens:
-                yield TokenShard.build(pa.concat_arrays(doc_ids), np.concatenate(lengths), np.concatenate(tokens))
+                yield TokenShard.build(
+                    pa.concat_arrays(doc_ids), np.concatenate(lengths), np.concatenate(tokens)
+                )
                 doc_ids, lengths, tokens = [], [], []
     if tokens:
         yield TokenShard.build(pa.concat_arrays(doc_ids), np.concatenate(lengths), np.concatenate(tokens))

@@ -37,7 +37,9 @@ class LibraryEncoder:
 
     def _encode_words(self, words: Texts) -> Ids:
         calls = (
-            self._tokenizer.encode_batch_fast([_strings(block)], is_pretokenized=True, add_special_tokens=False)
+            self._tokenizer.encode_batch_fast(
+                [_strings(block)], is_pretokenized=True, add_special_tokens=False
+            )
             for _, block in words.blocks(_CALL_BYTES)
         )
         ids = np.fromiter(chain.from_iterable(encoding.ids for (encoding,) in calls), np.int32)
@@ -67,5 +69,7 @@ def _encodes_words_apart(tokenizer: Tokenizer) -> bool:
 def _token_sizes(tokenizer: Tokenizer) -> np.ndarray:
     """The bytes of text that each id stands for. The model's tokens have one letter per byte."""
     by_id = {number: len(token) for token, number in tokenizer.get_vocab().items()}
-    by_id |= {number: len(token.content.encode()) for number, token in tokenizer.get_added_tokens_decoder().items()}
+    by_id |= {
+        number: len(token.content.encode()) for number, token in tokenizer.get_added_tokens_decoder().items()
+    }
     return np.bincount(list(by_id), list(by_id.values())).astype(np.int64)

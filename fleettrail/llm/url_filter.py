@@ -51,7 +51,9 @@ def filter_urls(
     ranking = F.struct("labels", "depth", "blocks", "list_name", "pattern", "valid_from")
     verdicts = in_force.groupBy("url", "at").agg(F.max(ranking).alias("entry"))
     verdicts = verdicts.toDF(f"{verdict}_url", f"{verdict}_at", verdict)
-    same_capture = [F.col("url") == F.col(f"{verdict}_url"), _instant("fetched_at", _NEVER - 1) == F.col(f"{verdict}_at")]
+    same_capture = [
+        F.col("url") == F.col(f"{verdict}_url"), _instant("fetched_at", _NEVER - 1) == F.col(f"{verdict}_at")
+    ]
     entry = F.col(verdict)
     results = {
         "blocked": F.coalesce(entry["blocks"], F.lit(False)),

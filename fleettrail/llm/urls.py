@@ -3,8 +3,14 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Groups: scheme, host, port, path and query. Any part may be missing.
-_URL = r"^(?:([A-Za-z][A-Za-z0-9+.-]*+)://|//)?(?:[^/?#]*@)?(\[[^\]/?#]*+\]|[^/?#:]*+)(?::([^/?#]*+))?([^?#]*+)\??([^#]*+)"
+# Any part may be missing.
+_URL = (
+    r"^(?:([A-Za-z][A-Za-z0-9+.-]*+)://|//)?"  # 1: scheme
+    r"(?:[^/?#]*@)?(\[[^\]/?#]*+\]|[^/?#:]*+)"  # 2: host
+    r"(?::([^/?#]*+))?"  # 3: port
+    r"([^?#]*+)"  # 4: path
+    r"\??([^#]*+)"  # 5: query
+)
 _DEFAULT_PORTS = ("http:80", "https:443")
 
 

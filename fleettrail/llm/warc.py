@@ -6,7 +6,7 @@ Every read goes through that index and fetches only the byte ranges of the recor
 
 from collections.abc import Iterator
 from datetime import UTC, datetime
-from itertools import chain, groupby
+from itertools import batched, chain, groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +34,7 @@ CAPTURES = (
     " refers_to bigint, refers_to_url string, refers_to_record string"
 )
 
+_ENTRIES_PER_BATCH = 10_000
 _READ_STRETCH_BYTES = 4 << 20
 
 
@@ -61,7 +62,8 @@ def write_archive(
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = rows_of(batches)
         for opening in records:
-            yield from _write_file(folder, opening, records, file_bytes)
+            for entries in batched(_write_file(folder, opening, records, file_bytes), _ENTRIES_PER_BATCH):
+                yield pa.RecordBatch.from_pylist(list(entries))
 
     planned = _plan_records(pages, min_revisit_bytes)
     written = planned.mapInArrow(write_files, "key string, file string, offset bigint, length bigint")
@@ -78,7 +80,9 @@ def fetch_domain(spark: SparkSession, path: str, domain: str) -> DataFrame:
     """Every capture of a host and its subdomains, on any port."""
     host = F.array_join(host_labels(F.lit(domain)), ",")
     ranges = [
-        F.struct(F.concat(host, F.lit(end)).alias("low"), F.concat(host, F.lit(chr(ord(end) + 1))).alias("high"))
+        F.struct(
+            F.concat(host, F.lit(end)).alias("low"), F.concat(host, F.lit(chr(ord(end) + 1))).alias("high")
+        )
         for end in "),:"
     ]
     return _read(spark.range(1).select(F.inline(F.array(*ranges))), path)
@@ -92,7 +96,9 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 def with_revisited_payloads(captures: DataFrame, path: str) -> DataFrame:
     """Give each revisit the ``payload`` of its response, which need not be among the captures."""
     wanted = captures.where("record_type = 'revisit'").select(F.col("refers_to_url").alias("url"))
-    responses = fetch_captures(wanted, path).selectExpr("record_id AS refers_to_record", "payload AS original")
+    responses = fetch_captures(wanted, path).selectExpr(
+        "record_id AS refers_to_record", "payload AS original"
+    )
     revisits = captures.where("record_type = 'revisit'").join(responses, "refers_to_record")
     filled = revisits.withColumn("payload", F.col("original")).drop("original")
     return captures.where("record_type != 'revisit'").unionByName(filled)
@@ -102,11 +108,19 @@ def _plan_records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """What each record says. Revisits have an ``original`` and no ``payload``."""
     dated = dict(pages.dtypes).get("fetched_at") == "timestamp"
     fetched_at = F.coalesce(F.col("fetched_at") if dated else F.lit(None), F.lit(datetime.now(UTC)))
-    keyed, row = with_row_key(pages.select("page_id", "url", "html", fetched_at.alias("date")), "page_id", "html")
+    keyed, row = with_row_key(
+        pages.select("page_id", "url", "html", fetched_at.alias("date")), "page_id", "html"
+    )
     address = F.coalesce(F.nullif(without_white_space(F.col("url")), F.lit("")), F.lit(NO_ADDRESS))
-    identity = F.struct(F.col(row).alias("row"), "page_id", address.alias("url"), F.unix_seconds("date").alias("date"))
-    described = keyed.select(identity.alias("page"), url_key(F.col("url")).alias("key"), utf8("html").alias("payload"))
-    described = described.withColumns({"payload_bytes": F.length("payload"), "content": F.sha2("payload", 256)})
+    identity = F.struct(
+        F.col(row).alias("row"), "page_id", address.alias("url"), F.unix_seconds("date").alias("date")
+    )
+    described = keyed.select(
+        identity.alias("page"), url_key(F.col("url")).alias("key"), utf8("html").alias("payload")
+    )
+    described = described.withColumns(
+        {"payload_bytes": F.length("payload"), "content": F.sha2("payload", 256)}
+    )
 
     large = described.where(F.col("payload_bytes") >= min_revisit_bytes)
     groups = large.groupBy("content").agg(F.max("page").alias("original"), F.count("*").alias("copies"))
@@ -123,19 +137,20 @@ def _plan_records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     )
 
 
-def _write_file(folder: str, opening: dict, records: Iterator[dict], file_bytes: int) -> Iterator[pa.RecordBatch]:
+def _write_file(folder: str, opening: dict, records: Iterator[dict], file_bytes: int) -> Iterator[dict]:
     """Write records until the file is full, and yield their index entries."""
-    name, entries = files.new_file_name("records", ".warc.gz"), []
+    name = files.new_file_name("records", ".warc.gz")
     with files.create(f"{folder}/{name}") as stream:
-        offset = stream.write(info_record(record_id(folder, name), _date(opening["page"]), name.partition("/")[2]))
+        offset = stream.write(
+            info_record(record_id(folder, name), _date(opening["page"]), name.partition("/")[2])
+        )
         for record in chain([opening], records):
             content = (record[field] for field in ("payload_bytes", "sha1", "payload"))
             length = stream.write(capture_record(_header_fields(folder, record), *content))
-            entries.append({"key": record["key"], "file": name, "offset": offset, "length": length})
+            yield {"key": record["key"], "file": name, "offset": offset, "length": length}
             offset += length
             if offset >= file_bytes:
                 break
-    yield pa.RecordBatch.from_pylist(entries)
 
 
 def _header_fields(folder: str, record: dict) -> dict[str, object]:
@@ -171,7 +186,9 @@ def _read(key_ranges: DataFrame, path: str) -> DataFrame:
 
     # Neighbouring records go to one task, and a large file to several.
     stretch = F.expr(f"offset div {_READ_STRETCH_BYTES}")
-    places = find_places(key_ranges, path).repartition(shuffle_width(key_ranges.sparkSession), "file", stretch)
+    places = find_places(key_ranges, path).repartition(
+        shuffle_width(key_ranges.sparkSession), "file", stretch
+    )
     return places.sortWithinPartitions("file", "offset").mapInArrow(read_ranges, CAPTURES)
 
 

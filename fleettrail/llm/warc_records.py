@@ -21,12 +21,16 @@ def record_id(archive: str, name: object) -> str:
 
 def info_record(identifier: str, date: str, file_name: str) -> bytes:
     """The record that opens a file."""
-    fields = {"WARC-Type": "warcinfo", "WARC-Record-ID": identifier, "WARC-Date": date, "WARC-Filename": file_name}
+    fields = {
+        "WARC-Type": "warcinfo", "WARC-Record-ID": identifier, "WARC-Date": date, "WARC-Filename": file_name
+    }
     block = b"software: fleettrail\r\nformat: WARC File Format 1.1\r\n"
     return _record(fields | {"Content-Type": "application/warc-fields"}, block)
 
 
-def capture_record(fields: Mapping[str, object], payload_bytes: int, sha1: str, payload: bytes | None) -> bytes:
+def capture_record(
+    fields: Mapping[str, object], payload_bytes: int, sha1: str, payload: bytes | None
+) -> bytes:
     """A response, or without a ``payload`` a revisit. Fields whose value is None are left out."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {payload_bytes}"
     kind = {"WARC-Type": "response"}

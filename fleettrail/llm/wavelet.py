@@ -51,9 +51,12 @@ class BitPlane:
         for start in range(0, len(numbers), _SELECTS_AT_ONCE):
             part = slice(start, start + _SELECTS_AT_ONCE)
             blocks, which = np.unique(owner_of(before, numbers[part]), return_inverse=True)
-            found = np.flatnonzero(np.unpackbits(self._blocks[blocks].view(np.uint8), bitorder="little") == bit)
+            found = np.flatnonzero(
+                np.unpackbits(self._blocks[blocks].view(np.uint8), bitorder="little") == bit
+            )
             skipped = offsets_of(before[blocks + 1] - before[blocks])[:-1] - before[blocks]
-            positions[part] = blocks[which] * _BLOCK_BITS + found[numbers[part] + skipped[which]] % _BLOCK_BITS
+            inside = found[numbers[part] + skipped[which]] % _BLOCK_BITS
+            positions[part] = blocks[which] * _BLOCK_BITS + inside
         return positions
 
     @cached_property

@@ -94,7 +94,9 @@ def repetition(text: str | None) -> dict:
         if length <= 4:
             measures[f"top_{length}gram_char_share"] = char_share(covered(length, lambda gram: gram == top))
         else:
-            measures[f"dup_{length}gram_char_share"] = char_share(covered(length, lambda gram: counts[gram] > 1))
+            measures[f"dup_{length}gram_char_share"] = char_share(
+                covered(length, lambda gram: counts[gram] > 1)
+            )
         if length == 3:
             measures["n_repeat_words"] = len(covered(length, lambda gram: counts[gram] > 1))
     return measures

@@ -29,7 +29,8 @@ ODD_TEXTS = [
 
 def docs(spark: SparkSession, rows: list) -> DataFrame:
     """Documents from pairs of id and text, or from texts that are numbered from 0."""
-    return frame(spark, DOCS, [row if isinstance(row, tuple) else (number, row) for number, row in enumerate(rows)])
+    pairs = [row if isinstance(row, tuple) else (number, row) for number, row in enumerate(rows)]
+    return frame(spark, DOCS, pairs)
 
 
 def prose(seed: int, words: int, vocabulary: int = 100_000) -> str:
@@ -55,12 +56,14 @@ def folded(text: str | None) -> str:
 
 def in_corpus_order(rows: list[tuple]) -> list[tuple]:
     """By id with nulls last, then by the MD5 of the text."""
-    return sorted(rows, key=lambda row: (row[0] is None, row[0] or 0, hashlib.md5((row[-1] or "").encode()).digest()))
+    by_text = sorted(rows, key=lambda row: hashlib.md5((row[-1] or "").encode()).digest())
+    return sorted(by_text, key=lambda row: (row[0] is None, row[0] or 0))
 
 
 def with_clashes(rows: DataFrame, *names: str) -> DataFrame:
     """Add columns named like results and working columns, each holding its own name."""
-    return rows.withColumns({name: F.lit(name) for name in (*names, "_fields", "_row_key", "row", "count", "a.b")})
+    names = (*names, "_fields", "_row_key", "row", "count", "a.b")
+    return rows.withColumns({name: F.lit(name) for name in names})
 
 
 def assert_matches_corpus_sql(result: DataFrame, data_dir: str, sql: str) -> None:

@@ -10,7 +10,9 @@ DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars big
 
 def write_tables(spark, folder, texts: list[tuple], items: list[str]):
     rows = [(doc_id, text, None, "made up", text and len(text) or None) for doc_id, text in texts]
-    documents = with_clashes(frame(spark, DOCUMENTS, rows), "kept", "document", "n_words", "contaminated", "ids")
+    documents = with_clashes(
+        frame(spark, DOCUMENTS, rows), "kept", "document", "n_words", "contaminated", "ids"
+    )
     documents.write.parquet(f"{folder}/documents.parquet")
     frame(spark, "item_id bigint, text string", enumerate(items)).write.parquet(f"{folder}/benchmark.parquet")
     return documents

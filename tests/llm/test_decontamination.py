@@ -26,7 +26,9 @@ def test_search_finds_every_occurrence(letters):
     patterns += [text[:70], text[-70:], text[-70:] + b"\0", text[100:190] + b"?"]
     packed = Texts.of(pa.array(patterns))
     found = PatternSet(packed.data, packed.offsets[:-1], packed.lengths).find(np.frombuffer(text, np.uint8))
-    expected = [(at, n) for at in range(3000) for n, pattern in enumerate(patterns) if text.startswith(pattern, at)]
+    expected = [
+        (at, n) for at in range(3000) for n, pattern in enumerate(patterns) if text.startswith(pattern, at)
+    ]
     assert sorted(zip(*found)) == expected
 
 
@@ -58,10 +60,14 @@ def test_odd_tables(spark):
     benchmark = with_clashes(frame(spark, ITEMS, [(1, prose(1, 10))] * 2), "size", "doc_id")
     long = f"{prose(2, 400_000)} {prose(1, 10)}"
     rows = with_clashes(docs(spark, [(None, long), (None, long)]), "n_hit", "item_id", "item_ids")
-    assert tuples(find_contamination(rows, benchmark), "n_hit", "item_ids", "item_id") == [(10, ["1"], "item_id")] * 2
-    assert tuples(find_contamination(docs(spark, ["a b"]), benchmark.limit(0)), "n_words", "n_hit") == [(2, 0)]
+    found = find_contamination(rows, benchmark)
+    assert tuples(found, "n_hit", "item_ids", "item_id") == [(10, ["1"], "item_id")] * 2
+    unchallenged = find_contamination(docs(spark, ["a b"]), benchmark.limit(0))
+    assert tuples(unchallenged, "n_words", "n_hit") == [(2, 0)]
     assert find_contamination(docs(spark, []), benchmark).collect() == []
 
 
 def test_query_matches_sql(spark, data_dir):
-    assert_matches_corpus_sql(queries.benchmark_decontamination(spark, data_dir), data_dir, BENCHMARK_DECONTAMINATION)
+    assert_matches_corpus_sql(
+        queries.benchmark_decontamination(spark, data_dir), data_dir, BENCHMARK_DECONTAMINATION
+    )

@@ -27,10 +27,11 @@ from tests.support import frame, records, tuples, values
 
 LABELS = "doc_id bigint, quality int"
 PIECES = ["a ", "b ", "é ", "A", "\n", "a b\n", " ", "#", "\r\n", "z" * 40 + " ", "twelve-bytes "]
+TEXT = st.sampled_from(ODD_TEXTS) | st.lists(st.sampled_from(PIECES), max_size=80).map("".join)
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from(ODD_TEXTS) | st.lists(st.sampled_from(PIECES), max_size=80).map("".join), min_size=1))
+@given(st.lists(TEXT, min_size=1))
 def test_measures_equal_brute_force(texts):
     measured = measure_repetition(Words(Texts.of(pa.array(texts, pa.string()))))
     for row, text in enumerate(texts):
@@ -62,7 +63,8 @@ def test_rules_take_odd_rows(spark):
     long = prose(1, 300_000)
     rows = with_clashes(docs(spark, [(None, None), (1, ""), (2, long), (2, long)]), "KEPT", "n_words")
     judged = judge_quality(rows)
-    assert tuples(judged, "n_words", "kept", "_fields") == 2 * [(0, False, "_fields")] + 2 * [(300_000, True, "_fields")]
+    expected = 2 * [(0, False, "_fields")] + 2 * [(300_000, True, "_fields")]
+    assert tuples(judged, "n_words", "kept", "_fields") == expected
     assert judge_quality(docs(spark, [])).collect() == []
 
 
@@ -85,19 +87,27 @@ def test_forest_learns_an_interaction_and_its_arrays_equal_a_walk_of_the_trees()
     def walk(row: np.ndarray, tree: int, node: int = 0) -> float:
         if node >= 15:
             return forest.leaf[tree, node - 15]
-        return walk(row, tree, 2 * node + (2 if row[forest.feature[tree, node]] > forest.threshold[tree, node] else 1))
+        return walk(
+            row, tree, 2 * node + (2 if row[forest.feature[tree, node]] > forest.threshold[tree, node] else 1)
+        )
 
-    margins = np.array([forest.base + sum(walk(row, tree) for tree in range(30)) for row in features[2000:2020]])
+    margins = np.array(
+        [forest.base + sum(walk(row, tree) for tree in range(30)) for row in features[2000:2020]]
+    )
     assert scores[:20] == pytest.approx(1 / (1 + np.exp(-margins)))
 
 
 def test_classifier_takes_odd_rows_and_survives_saving(spark, tmp_path):
     draw = random.Random(1)
     texts = [prose(number, draw.randrange(40, 90), 100_000 if number % 2 else 3) for number in range(120)]
-    corpus = docs(spark, [*texts, (0, texts[0]), (None, texts[1]), (500, None), (501, ""), (502, prose(1, 200_000))])
+    corpus = docs(
+        spark, [*texts, (0, texts[0]), (None, texts[1]), (500, None), (501, ""), (502, prose(1, 200_000))]
+    )
     odd_labels = [(None, 1), (3, None), (5, 7), (1, 1), (500, 0), (999, 1)]
     labels = frame(spark, LABELS, [(number, number % 2) for number in range(80)] + odd_labels)
-    model = fit_quality_model(with_clashes(corpus, "quality", "target"), with_clashes(labels, "text"), max_rows=60)
+    model = fit_quality_model(
+        with_clashes(corpus, "quality", "target"), with_clashes(labels, "text"), max_rows=60
+    )
     save_quality_model(spark, model, str(tmp_path / "model"))
 
     scored = score_quality(with_clashes(corpus, "score"), load_quality_model(spark, str(tmp_path / "model")))
@@ -115,7 +125,9 @@ def test_classifier_without_labels_is_undecided(spark):
 
 
 def test_classifier_query_is_accurate_on_held_out_documents(spark, data_dir):
-    labelled = queries.quality_classifier(spark, data_dir).join(read_corpus_table(spark, data_dir, "labels"), "doc_id")
+    labelled = queries.quality_classifier(spark, data_dir).join(
+        read_corpus_table(spark, data_dir, "labels"), "doc_id"
+    )
     rows = records(labelled.where("held_out"))
     errors = sum(row["predicted"] != row["quality"] for row in rows)
     assert len(rows) > 100

@@ -56,7 +56,16 @@ def test_several_levels_of_blocks_lose_no_link(spark):
 
 def test_groups_of_odd_rows(spark):
     long = prose(1, 200_000)
-    rows = [(5, None), (4, " "), (9, long), (-3, edited(long, 7)), (None, long), (None, "alone"), (7, "x"), (7, "x")]
+    rows = [
+        (5, None),
+        (4, " "),
+        (9, long),
+        (-3, edited(long, 7)),
+        (None, long),
+        (None, "alone"),
+        (7, "x"),
+        (7, "x"),
+    ]
     groups = near_duplicate_groups(with_clashes(docs(spark, rows), "fingerprint", "component_id"))
     expected = [(5, 4), (4, 4), (9, -3), (-3, -3), (None, -3), (None, None), (7, 7), (7, 7)]
     assert sorted(tuples(groups, "doc_id", "component_id"), key=str) == sorted(expected, key=str)
@@ -64,7 +73,15 @@ def test_groups_of_odd_rows(spark):
 
 
 def test_one_row_of_each_group_stays(spark):
-    rows = [(3, "a b c d"), (2, "A  b c d"), (None, "a b c d"), (7, "e f g"), (7, "e f g"), (7, "other"), (8, None)]
+    rows = [
+        (3, "a b c d"),
+        (2, "A  b c d"),
+        (None, "a b c d"),
+        (7, "e f g"),
+        (7, "e f g"),
+        (7, "other"),
+        (8, None),
+    ]
     given = with_clashes(docs(spark, rows), "component_id")
     kept = drop_near_duplicates(given)
     assert kept.columns == given.columns

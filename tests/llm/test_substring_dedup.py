@@ -85,7 +85,9 @@ def test_later_paragraphs_and_passages_go(spark):
 
 def test_odd_rows_keep_their_columns(spark):
     text = prose(1, 30)
-    given = with_clashes(docs(spark, [(None, text), (4, text), (4, text), (4, None)]), "n_removed_words", "_spans")
+    given = with_clashes(
+        docs(spark, [(None, text), (4, text), (4, text), (4, None)]), "n_removed_words", "_spans"
+    )
     found = tuples(remove_repeated_passages(given), "doc_id", "text", "n_removed_words", "_spans")
     expected = [(None, "", 30), (4, text, 0), (4, "", 30), (4, None, 0)]
     assert sorted(found, key=str) == sorted(((*row, "_spans") for row in expected), key=str)

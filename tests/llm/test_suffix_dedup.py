@@ -26,7 +26,13 @@ def test_cover_has_every_difference():
 @pytest.mark.parametrize("bucket_suffixes", [50, 100_000])
 @pytest.mark.parametrize(
     "text",
-    [b"x", b"\0" * 640, b"ab" * 333, (prose(1, 40) * 5 + prose(1, 30)).encode(), random.Random(1).randbytes(900)],
+    [
+        b"x",
+        b"\0" * 640,
+        b"ab" * 333,
+        (prose(1, 40) * 5 + prose(1, 30)).encode(),
+        random.Random(1).randbytes(900),
+    ],
     ids=["single", "zeros", "periodic", "copies", "random"],
 )
 def test_buckets_form_the_suffix_array(text, bucket_suffixes):
@@ -58,7 +64,7 @@ def test_removal_equals_brute_force(spark, setting, settings):
         *(f"{prose(seed, 25)} {passage} {prose(-seed - 100, 25)}" for seed in range(10, 40)),
         *(edited(passage, place) for place in range(0, 60, 7)),
         *(f"{mark}{part}{mark}" for mark, part in zip("<>[]", [hundred, hundred, hundred[:99], hundred[1:]])),
-        *(f"{prose(50 + period, 30)}{(prose(70 + period, 30)[:period] * 110)[: 101 + period]}" for period in range(1, 80, 6)),
+        *(prose(50 + n, 30) + (prose(70 + n, 30)[:n] * 110)[: 101 + n] for n in range(1, 80, 6)),
         "é" * 49 + "ü" + prose(3, 30),
         "ñ" * 50 + "ż" + prose(3, 30),
         f"{prose(4, 12_000)} {prose(4, 7000)}",
@@ -73,7 +79,9 @@ def test_null_and_repeated_ids_have_a_fixed_order(spark):
     a, b = prose(1, 30), prose(2, 30)
     rows = [(None, a), (7, a), (7, a), (7, f"{b} {a}"), (None, b), (None, None), (3, None)]
     found = records(remove_repeated_bytes(with_clashes(docs(spark, rows), "shard", "kept")))
-    assert sorted(found, key=str) == sorted(brute_force.without_repeated_bytes(in_corpus_order(rows), 100), key=str)
+    assert sorted(found, key=str) == sorted(
+        brute_force.without_repeated_bytes(in_corpus_order(rows), 100), key=str
+    )
     assert remove_repeated_bytes(docs(spark, [])).collect() == []
 
 

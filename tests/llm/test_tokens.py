@@ -32,7 +32,9 @@ from tests.support import frame, records, tuples, values
 
 SPACES = [chr(code) for code in range(0x3100) if chr(code).isspace()]
 PIECES = [*SPACES, "  ", "a", "the", "'s", "'ll", "12", "=", "é", "漢", "🙂", "’", "<|endoftext|>"]
-TEXTS = st.lists(st.sampled_from(ODD_TEXTS) | st.lists(st.sampled_from(PIECES), max_size=40).map("".join), min_size=1)
+TEXTS = st.lists(
+    st.sampled_from(ODD_TEXTS) | st.lists(st.sampled_from(PIECES), max_size=40).map("".join), min_size=1
+)
 
 
 def encoded(encoder, texts: list) -> list[list[int]]:
@@ -90,7 +92,7 @@ def test_replay_is_exact_when_ranks_are_in_no_trained_order(seed):
     tokens = [*(bytes([byte]) for byte in range(256)), *draw.sample(longer, 40)]
     ranks = {token: rank for rank, token in enumerate(tokens)}
     texts = ["".join(draw.choices("aab", k=draw.randint(1, 30))) for _ in range(300)]
-    assert encoded(ByteBpe(Merges(ranks)), texts) == standard(ranks).encode_ordinary_batch(texts, num_threads=1)
+    assert encoded(ByteBpe(Merges(ranks)), texts) == list(map(standard(ranks).encode_ordinary, texts))
 
 
 def test_a_full_word_memory_starts_again(monkeypatch, codec, expected_ids):
@@ -145,7 +147,9 @@ def test_wavelet_matrix_answers_like_the_sequence(length, alphabet):
     assert matrix.symbols().tolist() == matrix.access(np.arange(length)).tolist() == symbols.tolist()
     asked = symbols[:20].astype(int)
     for start, end in [(0, length), (length // 3, length // 2), (length, length)]:
-        assert matrix.count(asked, start, end).tolist() == [np.sum(symbols[start:end] == one) for one in asked]
+        assert matrix.count(asked, start, end).tolist() == [
+            np.sum(symbols[start:end] == one) for one in asked
+        ]
     for symbol in asked.tolist():
         assert matrix.occurrences(symbol).tolist() == np.flatnonzero(symbols == symbol).tolist()
 
@@ -162,7 +166,9 @@ def test_a_shard_is_small_and_notices_damage():
 def test_shards_of_odd_rows_can_be_read_counted_and_searched(spark, tmp_path, library_ids):
     rows = [*enumerate(ODD_TEXTS), (None, "last"), (3, "one"), (3, "other"), (-5, prose(1, 30_000, 500))]
     path, tokenizer = str(tmp_path / "a folder"), vocabulary_path(queries.SHARD_TOKENIZER)
-    token_shards.write_token_shards(with_clashes(docs(spark, rows), "start"), path, tokenizer, 2, shard_tokens=50)
+    token_shards.write_token_shards(
+        with_clashes(docs(spark, rows), "start"), path, tokenizer, 2, shard_tokens=50
+    )
     assert token_shards.read_manifest(spark, path).count() > 3
 
     documents = [(doc_id, [*library_ids(text), 2]) for doc_id, text in in_corpus_order(rows)]
@@ -171,7 +177,8 @@ def test_shards_of_odd_rows_can_be_read_counted_and_searched(spark, tmp_path, li
     assert tuples(token_shards.read_token_documents(spark, path), "start", "doc_id", "ids") == [
         (start, doc_id, np.array(ids, "<u4").tobytes()) for start, (doc_id, ids) in zip(starts, documents)
     ]
-    assert dict(tuples(token_shards.count_tokens(spark, path, 7, starts[-1] - 9))) == Counter(everything[7:-9])
+    counts = token_shards.count_tokens(spark, path, 7, starts[-1] - 9)
+    assert dict(tuples(counts)) == Counter(everything[7:-9])
     assert tuples(token_shards.locate_token(spark, path, 2)) == [
         (start + offset, doc_id, offset)
         for start, (doc_id, ids) in zip(starts, documents)
@@ -179,13 +186,17 @@ def test_shards_of_odd_rows_can_be_read_counted_and_searched(spark, tmp_path, li
         if token == 2
     ]
     asked = frame(spark, "position bigint", zip([None, -1, 0, *starts]))
-    assert tuples(token_shards.tokens_at(asked, path)) == [(start, everything[start]) for start in starts[:-1]]
+    assert tuples(token_shards.tokens_at(asked, path)) == [
+        (start, everything[start]) for start in starts[:-1]
+    ]
     with pytest.raises(FileExistsError):
         token_shards.write_token_shards(docs(spark, []), path, tokenizer, 2)
 
 
 def test_an_empty_corpus_has_no_shards(spark, tmp_path):
-    token_shards.write_token_shards(docs(spark, []), str(tmp_path), vocabulary_path(queries.SHARD_TOKENIZER), 2)
+    token_shards.write_token_shards(
+        docs(spark, []), str(tmp_path), vocabulary_path(queries.SHARD_TOKENIZER), 2
+    )
     assert token_shards.read_token_documents(spark, str(tmp_path)).collect() == []
 
 

@@ -21,7 +21,9 @@ def day(number: float | None) -> datetime | None:
 def judged(spark, captures: list[tuple], entries: list[tuple], **settings):
     numbered = frame(spark, CAPTURES, [(seq, url, day(at)) for seq, (url, at) in enumerate(captures)])
     dated = frame(spark, ENTRIES, [(*entry[:3], day(entry[3]), day(entry[4])) for entry in entries])
-    return filter_urls(with_clashes(numbered, "blocked", "pattern", "_verdict"), with_clashes(dated, "url"), **settings)
+    return filter_urls(
+        with_clashes(numbered, "blocked", "pattern", "_verdict"), with_clashes(dated, "url"), **settings
+    )
 
 
 def test_keys_sort_a_domain_together(spark):
@@ -70,11 +72,14 @@ def test_verdicts_at_the_bounds_and_on_odd_rows(spark):
     ]
     result = judged(spark, [case[:2] for case in cases], entries)
     assert values(result, "blocked") == [case[2] for case in cases]
-    assert not any(word in result._jdf.queryExecution().toString() for word in ("Python", "Cartesian", "NestedLoop"))
+    assert not any(
+        word in result._jdf.queryExecution().toString() for word in ("Python", "Cartesian", "NestedLoop")
+    )
 
 
 def test_either_table_may_be_empty(spark):
-    assert tuples(judged(spark, [("a.example", 1)], []), "blocked", "list_name", "pattern") == [(False, None, "pattern")]
+    unlisted = judged(spark, [("a.example", 1)], [])
+    assert tuples(unlisted, "blocked", "list_name", "pattern") == [(False, None, "pattern")]
     assert judged(spark, [], [("a", "a.example", "block", 0, None)]).collect() == []
 
 
@@ -89,7 +94,9 @@ def test_as_of_join_equals_brute_force(spark):
 
     def verdict(host: str, path: str, at: int) -> tuple:
         latest = {}
-        for name, site, prefix, action, since, until in sorted(entries, key=lambda e: (e[4], ACTIONS.index(e[3]), e[5])):
+        for name, site, prefix, action, since, until in sorted(
+            entries, key=lambda e: (e[4], ACTIONS.index(e[3]), e[5])
+        ):
             if since <= at and f".{host}".endswith(f".{site}") and path.startswith(prefix):
                 latest[name, site, prefix] = (action, since, until)
         holding = [

@@ -52,11 +52,19 @@ def test_lookups_cross_blocks_and_parts_and_read_only_their_ranges(spark, tmp_pa
     when = datetime(2024, 2, 29, 12, tzinfo=UTC)
     pages = [(n, f"http://{hosts[n % 8]}/{n * (n % 8 > 2)}", f"page {n}", when) for n in range(160)]
     path = str(tmp_path)
-    warc.write_archive(frame(spark, f"{PAGES}, fetched_at timestamp", pages), path, file_bytes=5000, block_entries=7)
-    assert tuples(warc.read_archive(spark, path), "page_id", "url", "fetched_at") == [(*p[:2], when) for p in pages]
-    busy = warc.fetch_captures(addresses(spark, "https://BUSY.example/0#a", "busy.example/0", "none.example"), path)
+    warc.write_archive(
+        frame(spark, f"{PAGES}, fetched_at timestamp", pages), path, file_bytes=5000, block_entries=7
+    )
+    assert tuples(warc.read_archive(spark, path), "page_id", "url", "fetched_at") == [
+        (*p[:2], when) for p in pages
+    ]
+    busy = warc.fetch_captures(
+        addresses(spark, "https://BUSY.example/0#a", "busy.example/0", "none.example"), path
+    )
     assert tuples(busy, "page_id") == [(n,) for n in range(160) if n % 8 < 3]
-    assert tuples(warc.fetch_domain(spark, path, "a.example"), "page_id") == [(n,) for n in range(160) if n % 8 in (3, 4, 5)]
+    assert tuples(warc.fetch_domain(spark, path, "a.example"), "page_id") == [
+        (n,) for n in range(160) if n % 8 in (3, 4, 5)
+    ]
 
     files = sorted(tmp_path.glob("records/*.warc.gz"))
     whole = b"".join(gzip.decompress(file.read_bytes()) for file in files)
