@@ -37,7 +37,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     if "n_chars" in docs.columns:
         n_chars = F.when(untouched, F.col("document.n_chars")).otherwise(F.length("text"))
         document = document.withField("n_chars", n_chars)
-    return cut.where(untouched | F.col("text").rlike(r"\S")).select(document.alias("document")).select("document.*")
+    remaining = cut.where(untouched | F.col("text").rlike(r"\S"))
+    return remaining.select(document.alias("document")).select("document.*")
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
