@@ -26,15 +26,15 @@ def cluster_paragraphs(paragraphs: DataFrame, similarity: float, shingle_words:
     entries = paragraphs.select("node", "copies", F.explode("bands").alias("band"))
     pivot = F.max_by("node", F.col("copies") + F.xxhash64("node") / 2.0**64)
     buckets = entries.groupBy("band").agg(pivot.alias("pivot"), F.count("*").alias("size")).where("size > 1")
-    members = store(entries.drop("copies").join(buckets, "band"))
+    members = store(entries.drop("copies").join(store(buckets), "band"))
 
     spokes = members.where("node != pivot").selectExpr("node AS a", "pivot AS b").distinct()
     links = store(_verified(spokes, paragraphs, similarity, shingle_words))
     clusters = store(label_components(members.select("node").distinct(), "node", links, "cluster"))
 
-    crowds = members.where("size > 2").join(clusters, "node")
+    crowds = store(members.where("size > 2").join(clusters, "node").select("band", "node", "cluster"))
     split = crowds.groupBy("band").agg((F.min("cluster") < F.max("cluster")).alias("split")).where("split")
-    unsettled = crowds.join(split, "band").select("node", "cluster").distinct()
+    unsettled = crowds.join(store(split), "band").select("node", "cluster").distinct()
     postings = store(_prefix_postings(paragraphs.join(unsettled, "node"), similarity, shingle_words))
     bridges = _verified(_possible_pairs(postings, similarity), paragraphs, similarity, shingle_words)
     bridges = store(bridges.selectExpr("a_cluster AS a", "b_cluster AS b"))
@@ -79,7 +79,7 @@ def _prefix_postings(paragraphs: DataFrame, similarity: float, shingle_words: in
     shared = hashed.select(
         "node", "cluster", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
     )
-    shared = shared.join(census.where("frequency > 1"), "shingle")
+    shared = shared.join(store(census.where("frequency > 1")), "shingle")
     entry = F.struct("frequency", "shingle", (F.col("cluster") == F.col("main_cluster")).alias("main"))
     ranked = shared.groupBy("node", "cluster", "size").agg(
         F.sort_array(F.collect_list(entry), False).alias("all")

@@ -110,7 +110,7 @@ def _repeats(shards: Shards, settings: SubstringDedup) -> DataFrame:
     clusters = cluster_paragraphs(paragraphs, settings.similarity, settings.shingle_words)
     clustered = paragraphs.join(clusters, "node")
     earliest = clustered.groupBy("cluster").agg(F.min(F.struct(*_PLACE)).alias("earliest"))
-    near_copies = clustered.join(earliest, "cluster").where(F.struct(*_PLACE) != F.col("earliest"))
+    near_copies = clustered.join(store(earliest), "cluster").where(F.struct(*_PLACE) != F.col("earliest"))
     return stretches.where("is_copy").select(_PLACE).union(near_copies.select(_PLACE))
 
 
