@@ -6,21 +6,26 @@
   text is therefore parsed as the first element of an array that must end in a checksum.
 * Read as text, the string ``"12"`` and the number ``12`` look alike, and so do ``"NaN"`` and a
   bare ``NaN``. Where that matters, every string is tagged with a leading ``s`` before parsing.
+
+It also respells numbers, and refuses very long keys and values nested a thousand deep. The few texts
+that this affects are only checked by the parser, and are cut into their parts by counting brackets.
+
+The private helpers compose SQL text, which reaches the JVM in one call instead of thousands.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_NO_LIMIT = str(2**31 - 1)
-_OPTIONS = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "true",
-    "maxNumLen": _NO_LIMIT,
-    "maxStringLen": _NO_LIMIT,
-}
+_NO_LIMIT = 2**31 - 1
+_OPTIONS = f"""map(
+    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'true',
+    'maxNestingDepth', '{_NO_LIMIT}', 'maxNumLen', '{_NO_LIMIT}', 'maxStringLen', '{_NO_LIMIT}')"""
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+"'
+_VALID_STRING = r'"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+# No shorter text can reach a limit of the parser.
+_MAY_BE_REFUSED = "octet_length(text) > 1900"
 _SEAL = "seal"
 
 
@@ -36,32 +41,37 @@ def is_blank(text: Column) -> Column:
 
 def is_json(text: Column) -> Column:
     """True if the text is exactly one JSON value of any kind."""
-    return _sole_value(text, "string").isNotNull()
+    refused = f"{_MAY_BE_REFUSED} AND isnotnull({_parts(r'[\[{]')})"
+    return _over(text, f"isnotnull({_sole_value('text', 'string')}) OR ({refused})")
 
 
-def object_fields(text: Column, keys: Sequence[str]) -> Column:
-    """A struct with the text of each key; null unless the text is exactly one JSON object.
+def object_fields(text: Column, keys: Sequence[str], verbatim: Sequence[str] = ()) -> Column:
+    """A struct with the text of each key, a plain word; null unless the text is exactly one JSON object.
 
-    Key case matters, and of a repeated key the last counts. Pass the fields through
-    :func:`bare_literal` to tell non-finite numbers from strings.
+    Key case matters, and of a repeated key the last counts. A string gives its content, and null and
+    a bare NaN give null. A finite number may come back in another spelling, except under ``verbatim``.
     """
-    fields = ", ".join(f"`{key}`: string" for key in (*keys, _SEAL))
-    return _sole_value(text, f"struct<{fields}>")["value"]
-
-
-def bare_literal(field: Column) -> Column:
-    """Undo the quotes that the parser puts around non-finite numbers; a bare NaN is null."""
-    return (
-        F.when(field == '"NaN"', None)
-        .when(field == '"Infinity"', "Infinity")
-        .when(field == '"-Infinity"', "-Infinity")
-        .otherwise(field)
+    names = (*keys, _SEAL)
+    parsed = _sole_value("text", f"struct<{', '.join(f'{name}: string' for name in names)}>")
+    doubts = [
+        f"isnull(fields) AND {_MAY_BE_REFUSED}",
+        # The parser puts quotes around non-finite numbers, which a string may have as well.
+        f"""contains(concat_ws('', {", ".join(f"fields.{name}" for name in names)}), '"')""",
+        *(rf"fields.{key} RLIKE r'\A(?:[-\d.E]+\z|[\[{{])'" for key in verbatim),
+    ]
+    last = ", ".join(
+        f"get(pairs.value, int(array_position(pairs.key, '{name}')) - 1) AS {name}" for name in names
+    )
+    exact = _let(
+        "pairs", f"reverse({_exact_entries(nan_is_null=True)})", f"if(isnull(pairs), NULL, struct({last}))"
     )
+    return _over(text, _let("fields", f"{parsed}.value", f"if({' OR '.join(doubts)}, {exact}, fields)"))
 
 
 def object_entries(text: Column) -> Column:
     """The top-level ``(key, value)`` pairs in order; null unless the text is one JSON object."""
-    return F.map_entries(_sole_value(text, "map<string, string>")["value"])
+    parsed = f"map_entries({_sole_value('text', 'map<string, string>')}.value)"
+    return _over(text, _unless_refused(parsed, _exact_entries(nan_is_null=False)))
 
 
 def object_keys(text: Column) -> Column:
@@ -77,69 +87,73 @@ def key_count(text: Column) -> Column:
 def key_types(text: Column) -> Column:
     """``(json_key, json_type)`` for each top-level entry of a JSON object, in order."""
     return F.transform(
-        object_entries(_tag_strings(text)),
+        object_entries(_over(text, _tagged("text"))),
         lambda entry: F.struct(
-            _untag(entry["key"]).alias("json_key"), _type_name(entry["value"]).alias("json_type")
+            F.substr(entry["key"], F.lit(2)).alias("json_key"), _type_name(entry["value"]).alias("json_type")
         ),
     )
 
 
 def array_length(text: Column) -> Column:
     """The number of elements; null unless the text is exactly one JSON array."""
-    return F.array_size(_elements(text))
+    return F.array_size(_over(text, _unless_refused(_elements("text"), _parts(r"\["))))
 
 
 def array_elements(text: Column) -> Column:
     """Each element as one-line JSON of the same value; null unless the text is one JSON array."""
-    tagged = F.transform(_elements(_tag_strings(text)), _tagged_to_json)
-    return _bind(_elements(text), lambda plain: F.when(_faithful(plain, text), plain).otherwise(tagged))
+    restored = f"""CASE
+        WHEN isnull(element) THEN 'null'
+        WHEN startswith(element, 's') THEN btrim(to_json(array(substr(element, 2))), '[]')
+        ELSE regexp_replace(element, r'(")s({_STRING_BODY})|"(NaN|-?Infinity)"', '$1$2$3') END"""
+    by_tags = _let("tagged", _tagged("text"), f"transform({_elements('tagged')}, element -> {restored})")
+    parsed = _let("plain", _elements("text"), f"if(isnull(plain) OR {_faithful('plain')}, plain, {by_tags})")
+    return _over(text, _unless_refused(parsed, _parts(r"\[")))
 
 
-def _sole_value(text: Column, value_type: str) -> Column:
-    """A struct holding ``value`` if the text is one value of that type and nothing else."""
-    checksum = F.xxhash64(text).cast("string")
-    opening, closing = ("[", "]") if value_type.startswith("array") else (f'{{"{_SEAL}":', "}")
-    sealed = F.concat(F.lit("["), text, F.lit(f",{opening}"), checksum, F.lit(f"{closing}]"))
+def _over(text: Column, body: str) -> Column:
+    """The value of an expression in the variable ``text``."""
+    return F.call_function("transform", F.array(text), F.expr(f"text -> {body}"))[0]
 
-    def unseal(parsed: Column) -> Column:
-        intact = (F.array_size(parsed) == 2) & F.get(parsed, 1).cast("string").contains(checksum)
-        return F.when(intact, F.struct(F.get(parsed, 0).alias("value")))
 
-    return _bind(F.from_json(sealed, f"array<{value_type}>", _OPTIONS), unseal)
+def _let(name: str, value: str, body: str) -> str:
+    """``body`` with a value that is computed once, however often its name is mentioned."""
+    return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value computed once, however often it is mentioned."""
-    return F.get(F.transform(F.array(value), use), 0)
+def _sole_value(text: str, value_type: str) -> str:
+    """A struct holding ``value`` if a variable's text is one value of that type and nothing else."""
+    checksum = f"string(xxhash64({text}))"
+    opening, closing = ("[", "]") if value_type.startswith("array") else (f'{{"{_SEAL}":', "}")
+    sealed = f"concat('[', {text}, ',{opening}', {checksum}, '{closing}]')"
+    # The parser would let +INF, -INF and +Infinity pass.
+    misspelt = rf"""(contains({text}, 'INF') OR contains({text}, '+I'))
+        AND regexp_replace({text}, r'"{_STRING_BODY}', '') RLIKE r'INF|\+I'"""
+    intact = f"array_size(parsed) = 2 AND contains(string(get(parsed, 1)), {checksum}) AND NOT ({misspelt})"
+    unsealed = f"if({intact}, struct(get(parsed, 0) AS value), NULL)"
+    return _let("parsed", f"from_json({sealed}, 'array<{value_type}>', {_OPTIONS})", unsealed)
 
 
-def _elements(text: Column) -> Column:
-    return _sole_value(text, "array<string>")["value"]
+def _elements(text: str) -> str:
+    return f"{_sole_value(text, 'array<string>')}.value"
 
 
-def _faithful(elements: Column, text: Column) -> Column:
+def _faithful(elements: str) -> str:
     """Whether elements read without tags, at a fraction of the cost, are sure to be exact.
 
     They are if all are objects, no string could pose as one, and no number has gained quotes.
     """
 
-    def quoted_non_finite(json: Column) -> Column:
-        without = F.replace(F.replace(json, F.lit('NaN"')), F.lit('Infinity"'))
-        return F.octet_length(json) - F.octet_length(without)
+    def quoted_non_finite(json: str) -> str:
+        return f"""octet_length({json}) - octet_length(replace(replace({json}, 'NaN"'), 'Infinity"'))"""
 
-    return (
-        F.forall(elements, lambda element: element.startswith("{"))
-        & ~(text.contains('"{') | text.contains(r'"\u007'))
-        & (quoted_non_finite(F.array_join(elements, "")) == quoted_non_finite(text))
-    )
-
-
-def _tag_strings(text: Column) -> Column:
-    return F.regexp_replace(text, f'"({_STRING_BODY})', '"s$1')
+    after = _let("joined", f"array_join({elements}, '')", quoted_non_finite("joined"))
+    return rf"""(forall({elements}, element -> startswith(element, '{{'))
+        AND NOT (contains(text, '"{{') OR contains(text, r'"\u007'))
+        AND {after} = {quoted_non_finite("text")})"""
 
 
-def _untag(value: Column) -> Column:
-    return F.substr(value, F.lit(2))
+def _tagged(text: str) -> str:
+    return f"""regexp_replace({text}, r'"({_STRING_BODY})', '"s$1')"""
 
 
 def _type_name(tagged: Column) -> Column:
@@ -154,7 +168,42 @@ def _type_name(tagged: Column) -> Column:
     )
 
 
-def _tagged_to_json(tagged: Column) -> Column:
-    quoted = F.btrim(F.to_json(F.array(_untag(tagged))), F.lit("[]"))
-    restored = F.regexp_replace(tagged, f'(")s({_STRING_BODY})|"(NaN|-?Infinity)"', "$1$2$3")
-    return F.when(tagged.isNull(), "null").when(tagged.startswith("s"), quoted).otherwise(restored)
+def _unless_refused(parsed: str, otherwise: str) -> str:
+    return f"coalesce({parsed}, if({_MAY_BE_REFUSED}, {otherwise}, NULL))"
+
+
+def _parts(opening: str) -> str:
+    """The JSON text of an array's elements, or of an object's keys and values in turn.
+
+    Null unless ``text`` is exactly one value, and begins with the pattern ``opening``.
+    """
+    # With its valid strings emptied no key is too long, and a value that is skipped may have any depth.
+    skipped = rf"""concat('{{"":', regexp_replace(text, r'\G([^"]*+){_VALID_STRING}', '$1""'), '}}')"""
+    is_valid = _let("skipped", skipped, f"isnotnull({_sole_value('skipped', f'struct<{_SEAL}: string>')})")
+    compact = rf"""binary(regexp_replace(text, r'("{_STRING_BODY})|\s++', '$1'))"""
+
+    # Each token ends with a bracket, comma or colon. Those at depth 1 cut; one at depth 0 spoils the text.
+    depth = "seen.depth + int(endswith(token, '[') OR endswith(token, '{'))"
+    read = "seen.bytes + octet_length(token)"
+    between_cuts = rf"""aggregate(
+        regexp_extract_all(string(compact), r'\G(?:"{_STRING_BODY}|[^"\[\]{{}},:])*+[\[\]{{}},:]', 0),
+        CAST(struct(0, 0, array()) AS struct<depth: int, bytes: int, cuts: array<int>>),
+        (seen, token) -> struct(
+            {depth} - int(endswith(token, ']') OR endswith(token, '}}')) AS depth,
+            {read} AS bytes,
+            CASE {depth} WHEN 0 THEN NULL WHEN 1 THEN seen.cuts || array({read}) ELSE seen.cuts END AS cuts),
+        seen -> zip_with(
+            slice(seen.cuts, 1, size(seen.cuts) - 1),
+            slice(seen.cuts, 2, size(seen.cuts)),
+            (low, high) -> string(substring(compact, low + 1, high - low - 1))))"""
+    parts = _let("compact", compact, f"array_remove({between_cuts}, '')")
+    return rf"if(text RLIKE r'\A\s*+{opening}' AND {is_valid}, {parts}, NULL)"
+
+
+def _exact_entries(nan_is_null: bool) -> str:
+    content = f"""CASE
+        WHEN startswith(part, '"') THEN get(from_json(concat('[', part, ']'), 'array<string>', {_OPTIONS}), 0)
+        WHEN part != 'null' AND NOT (part = 'NaN' AND {nan_is_null}) THEN part END"""
+    pairs = "transform(contents, (name, place) -> struct(name AS key, get(contents, place + 1) AS value))"
+    contents = f"transform({_parts(r'\{')}, part -> {content})"
+    return _let("contents", contents, f"filter({pairs}, (pair, place) -> place % 2 = 0)")

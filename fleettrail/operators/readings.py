@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleettrail.functions.clock import add_seconds, parse_service_date
-from fleettrail.functions.json_text import bare_literal, is_blank, object_fields, utf8_text
+from fleettrail.functions.json_text import is_blank, object_fields, utf8_text
 from fleettrail.functions.numbers import parse_id, parse_number
 from fleettrail.schemas import MEASUREMENTS, RECORD_KEYS
 
@@ -33,12 +33,12 @@ def decode_records(frame: DataFrame, text: Column) -> DataFrame:
     fails validation like any other bad reading and stops nothing.
     """
     record = F.col("_record")
-    fields = {key.lower(): bare_literal(record[key]) for key in RECORD_KEYS}
+    fields = {key.lower(): record[key] for key in RECORD_KEYS}
     fields["vehicle_id"] = parse_id(record["VEHICLE_ID"])
     fields["event_no_trip"] = parse_id(record["EVENT_NO_TRIP"])
     raw = (
         frame.withColumn("_text", text)
-        .withColumn("_record", object_fields(F.col("_text"), RECORD_KEYS))
+        .withColumn("_record", object_fields(F.col("_text"), RECORD_KEYS, verbatim=["OPD_DATE"]))
         .withColumns({"corrupt": record.isNull(), **fields})
         .drop("_text", "_record")
     )

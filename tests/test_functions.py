@@ -99,6 +99,8 @@ def test_local_keys_follow_the_service_zone(spark, setting, zone):
 def test_only_one_whole_value_is_json(spark, any_ansi_mode):
     good = ["{}", ' \n{"a": NaN}\t', "[]", "null", "5", '""', '{"seal": "1"}']
     bad = ["", " ", "{", "{}{}", "{},{}", "{}]", "{} x", "{'a': 1}", '{"a": 01}', "[1,]", '"\t"']
+    good += ["[Infinity, -Infinity]", '["+INF", 1e+5]']
+    bad += ["[+INF]", "[-INF]", '{"a": +Infinity}']
     bad += ['{},"1"]', "\N{BOM}{}", "// note\n{}", None]
     check(spark, json_text.is_json, dict.fromkeys(good, True) | dict.fromkeys(bad, False))
 
@@ -165,6 +167,30 @@ def test_a_string_full_of_escapes_is_processed_whole(spark):
     assert json.loads(payload) == record
 
 
+@pytest.mark.parametrize(
+    ("key", "value"),
+    [("deep", '[{"a":' * 1200 + '"],"' + "}]" * 1200), ("é" * 60_000, "1.50")],
+    ids=["deep value", "long key"],
+)
+def test_no_limit_of_the_parser_spoils_a_text(spark, key, value):
+    record = f'{{"b":null,"{key}":{value},"c":"x\\" y"}}'
+    document = f' [\n{record} , "s", NaN ]\n'
+    broken = [document[:-3], f"{record}{record}", f'{document},"a":[]', f"[{record},]", f'[{record},"\\x"]']
+    assert evaluate(spark, json_text.is_json, [record, document, *broken]) == [True] * 2 + [False] * 5
+    assert evaluate(spark, json_text.array_length, [document, record, *broken]) == [3] + [None] * 6
+    assert evaluate(spark, json_text.array_elements, [document]) == [[record, '"s"', "NaN"]]
+    entries = [{"key": "b", "value": None}, {"key": key, "value": value}, {"key": "c", "value": 'x" y'}]
+    assert evaluate(spark, json_text.object_entries, [record, document]) == [entries, None]
+    assert evaluate(spark, lambda text: json_text.object_fields(text, ["a", "c"])["c"], [record]) == ['x" y']
+
+
+def test_fields_keep_their_own_text(spark, any_ansi_mode):
+    spellings = {"1.50": "1.50", "1e2": "1e2", "-0": "-0", "1e999": "1e999", "-Infinity": "-Infinity"}
+    spellings |= {"NaN": None, '"NaN"': "NaN", r'"\"NaN\""': '"NaN"', r'"\"Infinity\""': '"Infinity"'}
+    expected = {f'{{"a": 7, "b": [1], "a": {token}}}': text for token, text in spellings.items()}
+    check(spark, lambda text: json_text.object_fields(text, ["a", "z"], verbatim=["a"])["a"], expected)
+
+
 def test_cell_ids_keep_order_and_decode(spark):
     cells = [(-3, -7), (-3, 2), (0, -1), (0, 0), (227500, -612500), (227500, -612499)]
     table = frame(spark, "seq int, north int, east int", [(i, *cell) for i, cell in enumerate(cells)])
