@@ -3,7 +3,7 @@
 A Spark window sends a whole group to one task. :class:`OrderedGroups` cuts each hot group into
 slices of consecutive rows, runs the window per slice, and then repairs what the cuts broke:
 neighbours are looked up again for the few rows beside a cut, and running aggregates take in the
-totals of the other slices. Without hot groups it is a plain window and nothing else.
+totals of the other slices. Only hot groups are stored for that. All others get a plain window.
 """
 
 from collections.abc import Callable, Sequence
@@ -126,9 +126,10 @@ class OrderedGroups:
 
         # Rows at a seam miss some neighbours. All of those lie within twice the reach of a cut.
         marks = {"_at_seam": near_cut(reach), "_context": near_cut(2 * reach)}
-        rows = materialize(self.sliced(frame).withColumns({**columns(piece), **marks}))
+        rows = materialize(self.sliced(self.hot.inside(frame)).withColumns({**columns(piece), **marks}))
         repaired = rows.where("_context").withColumns(columns(whole)).where("_at_seam")
-        return rows.where("NOT _at_seam").unionByName(repaired).drop(SLICE, *marks)
+        hot_rows = rows.where("NOT _at_seam").unionByName(repaired).drop(SLICE, *marks)
+        return self.hot.outside(frame).withColumns(columns(whole)).unionByName(hot_rows)
 
     def with_previous(self, frame: DataFrame, *columns: str) -> DataFrame:
         """Add ``previous_<column>`` from the row before; null on a group's first row."""
@@ -138,11 +139,10 @@ class OrderedGroups:
 
     def with_running(self, frame: DataFrame, **columns: Running) -> DataFrame:
         """Add running aggregates, each under its keyword."""
+        plain = {name: self._over_rows(running, self.keys) for name, running in columns.items()}
         if self.hot is None:
-            return frame.withColumns(
-                {name: self._over_rows(running, self.keys) for name, running in columns.items()}
-            )
-        rows = materialize(self.sliced(frame))
+            return frame.withColumns(plain)
+        rows = materialize(self.sliced(self.hot.inside(frame)))
         piece = [*self.keys, SLICE]
         totals = (
             rows.where(F.col(SLICE) > 0)
@@ -157,11 +157,12 @@ class OrderedGroups:
                 return F.coalesce(F.col("_carried")[name], self._over_rows(running, piece))
             return running.merge(F.col("_carried")[name], self._over_rows(running, piece))
 
-        return (
+        hot_rows = (
             join_nulls_equal(rows, carried, piece, "left")
             .withColumns({name: merged(name, running) for name, running in columns.items()})
             .drop(SLICE, "_carried")
         )
+        return self.hot.outside(frame).withColumns(plain).unionByName(hot_rows)
 
     def _over_rows(self, running: Running, partition: Sequence[str]) -> Column:
         # Spark re-scans a frame that ends at the last row for each row, so AFTER sorts backwards.
