@@ -8,15 +8,19 @@ from pyspark.sql import functions as F
 from fleettrail.functions.clock import SECOND, to_micros
 from fleettrail.functions.geo import EARTH_RADIUS_M, great_circle_m
 from fleettrail.functions.numbers import floor_div
-from fleettrail.operators.frames import where_pinned
+from fleettrail.operators.frames import with_pinned
 from fleettrail.operators.ordered_groups import SLICE
 from fleettrail.operators.points import Tracks
 from fleettrail.operators.skew import salted_join
 from fleettrail.runtime.scratch import materialize
 
-_BOX = ["box_time", "box_lat", "box_lon"]
-# A box measures this many tolerances each way.
-_BOX_SIZE = 8
+# How many tolerances a box measures along each axis.
+_BOX_SIZE = {"time": 8, "latitude": 4, "longitude": 4}
+_BOX = [f"box_{axis}" for axis in _BOX_SIZE]
+# The points of a stay are the bits of one bigint.
+_STAY_POINTS = 64
+# Keeps rounding from deciding anything that is judged by extents alone.
+_MARGIN = 1.001
 
 
 def bunched_trips(tracks: Tracks, max_metres: float = 50, max_seconds: int = 30) -> DataFrame:
@@ -26,17 +30,16 @@ def bunched_trips(tracks: Tracks, max_metres: float = 50, max_seconds: int = 30)
             "trip_id", SLICE, to_micros(F.col("tstamp")).alias("time"), "latitude", "longitude"
         )
     )
-    encounters = _encounters(points, max_metres, max_seconds * SECOND)
+    met = meetings(points, max_metres, max_seconds * SECOND)
     if tracks.trips.hot is not None:
-        encounters = encounters.distinct()
-    by_other, by_point = ["trip_id", "other"], ["trip_id", "time"]
+        met = met.groupBy("trip_id", "stay", "other").agg(F.bit_or("near").alias("near"))
     closest = F.min(F.when(F.isnotnull("other"), F.struct(-F.col("count"), "other", "count")))
     company = (
-        encounters.groupingSets([by_other, by_point], *encounters.columns)
-        .count()
+        met.groupingSets([["trip_id", "other"], ["trip_id", "stay"]], "trip_id", "stay", "other")
+        .agg(F.sum(F.bit_count("near")).alias("count"), F.bit_or("near").alias("near"))
         .groupBy("trip_id")
         .agg(
-            F.count("time").alias("near_points"),
+            F.sum(F.when(F.isnotnull("stay"), F.bit_count("near"))).alias("near_points"),
             F.count("other").alias("other_trips"),
             closest["other"].alias("companion"),
             closest["count"].alias("companion_points"),
@@ -45,40 +48,87 @@ def bunched_trips(tracks: Tracks, max_metres: float = 50, max_seconds: int = 30)
     return points.groupBy("trip_id").agg(F.count("*").alias("points")).join(company, "trip_id")
 
 
-def _encounters(points: DataFrame, max_metres: float, max_micros: int) -> DataFrame:
-    """One row per point and ``other`` trip that it is near; for a hot trip, one per slice.
+def meetings(points: DataFrame, max_metres: float, max_micros: int) -> DataFrame:
+    """One row per ``stay`` and ``other`` trip, with a bit in ``near`` for each point that is near it.
 
-    Space and time are cut into boxes. A point is compared once with each other trip's *pass*
-    through its box, that is with that trip's points in and around the box, and never with single
-    points. The pass's extent rules out most comparisons before any distance is measured.
+    Space and time are cut into boxes. A stay is a trip's points in one box, and a *pass* is its points
+    in and around the box; a hot trip has one pass per slice. Extents settle most pairs of the two: they
+    lie too far apart, or so close that all points are near, as in a crowd that stands still.
     """
-    time, latitude, longitude = F.col("time"), F.col("latitude"), F.col("longitude")
-    lat_reach = math.degrees(max_metres / EARTH_RADIUS_M) * 1.001
-    lon_reach = lat_reach / F.cos(F.radians(F.abs(latitude) + lat_reach))
-    reach = {"time": max_micros, "latitude": lat_reach, "longitude": lon_reach}
+    lat_reach = math.degrees(max_metres / EARTH_RADIUS_M) * _MARGIN
+
+    def reach(latitude: Column) -> dict[str, Column | float]:
+        lon_reach = lat_reach / F.cos(F.radians(F.abs(latitude) + (_BOX_SIZE["latitude"] + 1) * lat_reach))
+        return {"time": max_micros, "latitude": lat_reach, "longitude": lon_reach}
 
     def box(axis: str, value: Column) -> Column:
         if axis == "time":
-            return floor_div(value, _BOX_SIZE * max_micros)
-        return F.floor(value / (_BOX_SIZE * lat_reach))
-
-    around = points
-    for name, axis in zip(_BOX, reach):
-        low, high = F.col(axis) - reach[axis], F.col(axis) + reach[axis]
-        around = around.withColumn(name, F.explode(F.sequence(box(axis, low), box(axis, high))))
-    passes = around.groupBy(*_BOX, F.col("trip_id").alias("other"), SLICE).agg(
-        F.collect_list(F.struct(*reach)).alias("path"),
-        *[F.min(axis).alias(f"min_{axis}") for axis in reach],
-        *[F.max(axis).alias(f"max_{axis}") for axis in reach],
-    )
+            return floor_div(value, _BOX_SIZE[axis] * max_micros)
+        return F.floor(value / (_BOX_SIZE[axis] * lat_reach))
+
+    def append_bit(bits: Column, point: Column) -> Column:
+        def is_near(other: Column) -> Column:
+            metres = great_circle_m(point.latitude, point.longitude, other.latitude, other.longitude)
+            return (F.abs(other.time - point.time) <= max_micros) & (metres <= max_metres)
+
+        return F.shiftleft(bits, 1) + F.exists("pass.path", is_near).cast("int")
 
-    def is_near(other: Column) -> Column:
-        metres = great_circle_m(latitude, longitude, other["latitude"], other["longitude"])
-        return (F.abs(other["time"] - time) <= max_micros) & (metres <= max_metres)
+    inside = around = points
+    for name, (axis, margin) in zip(_BOX, reach(F.col("latitude")).items()):
+        inside = inside.withColumn(name, box(axis, F.col(axis)))
+        touched = F.sequence(box(axis, F.col(axis) - margin), box(axis, F.col(axis) + margin))
+        around = around.withColumn(name, F.explode(touched))
 
-    placed = points.withColumns({name: box(axis, F.col(axis)) for name, axis in zip(_BOX, reach)})
-    met = salted_join(placed, passes.drop(SLICE), _BOX, F.xxhash64("trip_id", time))
+    met = salted_join(materialize(_stays(inside)), _passes(around), _BOX, F.xxhash64("trip_id", "stay"))
     met = met.where("trip_id != other")
-    for axis, margin in reach.items():
-        met = met.where(F.col(axis).between(F.col(f"min_{axis}") - margin, F.col(f"max_{axis}") + margin))
-    return where_pinned(met, F.exists("path", is_near)).select("trip_id", time, "other")
+    own, other = F.col("own"), F.col("pass")
+    for axis, margin in reach(own["min_latitude"]).items():
+        low, high = f"min_{axis}", f"max_{axis}"
+        met = met.where((own[high] >= other[low] - margin) & (own[low] <= other[high] + margin))
+    every_point = F.expr(f"shiftrightunsigned(-1L, {_STAY_POINTS} - size(own.path))")
+    some_points = F.aggregate("own.path", F.lit(0).cast("bigint"), append_bit)
+    near = F.when(_wholly_near(own, other, max_metres, max_micros), every_point).otherwise(some_points)
+    return with_pinned(met, "near", near).where("near != 0").select("trip_id", "stay", "other", "near")
+
+
+def _visits(points: DataFrame) -> DataFrame:
+    """Each trip's ``path`` through each box, in order, and its extent."""
+    return points.groupBy(*_BOX, "trip_id", SLICE).agg(
+        F.struct(
+            F.sort_array(F.collect_list(F.struct(*_BOX_SIZE))).alias("path"),
+            *[F.min(axis).alias(f"min_{axis}") for axis in _BOX_SIZE],
+            *[F.max(axis).alias(f"max_{axis}") for axis in _BOX_SIZE],
+        ).alias("visit")
+    )
+
+
+def _stays(points: DataFrame) -> DataFrame:
+    starts = F.sequence(F.lit(1), F.size("visit.path"), F.lit(_STAY_POINTS))
+    parts = F.explode(F.transform(starts, lambda start: F.slice("visit.path", start, _STAY_POINTS)))
+    part = F.col("part")
+    stays = _visits(points).withColumn("part", parts)
+    own = F.col("visit").withField("path", part).alias("own")
+    return stays.select(*_BOX, "trip_id", part[0]["time"].alias("stay"), own)
+
+
+def _passes(points: DataFrame) -> DataFrame:
+    times = F.col("visit.path.time")
+    steps = F.zip_with(F.slice(times, 2, F.size(times)), times, lambda later, earlier: later - earlier)
+    described = F.col("visit").withField("longest_step", F.zeroifnull(F.array_max(steps)))
+    return _visits(points).select(*_BOX, F.col("trip_id").alias("other"), described.alias("pass"))
+
+
+def _wholly_near(own: Column, other: Column, max_metres: float, max_micros: int) -> Column:
+    """Whether any two points are close enough in space, and the pass is never silent for too long."""
+
+    def farthest(axis: str) -> Column:
+        low, high = f"min_{axis}", f"max_{axis}"
+        return F.radians(F.greatest(own[high] - other[low], other[high] - own[low]))
+
+    east = farthest("longitude") * F.cos(F.radians(own["min_latitude"]))
+    return (
+        (EARTH_RADIUS_M * F.hypot(farthest("latitude"), east) * _MARGIN <= max_metres)
+        & (other["longest_step"] <= 2 * max_micros)
+        & (own["min_time"] >= other["min_time"] - max_micros)
+        & (own["max_time"] <= other["max_time"] + max_micros)
+    )

@@ -31,8 +31,8 @@ def group_into_routes(
 
     entries = index.entries.join(groups.drop("weight"), "id")
     largest = F.max(F.struct("count", "group"))["group"].alias("group")
-    majorities = entries.groupBy("member", "group").count().groupBy("member").agg(largest)
-    outsiders = entries.join(majorities, ["member", "group"], "left_anti")
+    majorities = entries.groupBy("bucket", "group").count().groupBy("bucket").agg(largest)
+    outsiders = entries.join(majorities, ["bucket", "group"], "left_anti")
     bridges = (
         index.search(outsiders, entries, apart="group")
         .join(groups.select("id", F.col("group").alias("a")), "id")

@@ -1,14 +1,16 @@
 """Finding pairs of sets whose Jaccard similarity reaches a threshold.
 
-With all sets sorted rarest member first, two similar sets must share one of their first few
-members (the prefix filter of Chaudhuri et al., ICDE 2006, with the position filter of Xiao et al.,
-WWW 2008). Crowds of near-equal sets would still meet pair by pair. So callers first compare each
-set with a few *leaders*, which settles the crowds, and search exactly only for what is left open.
+With all sets sorted rarest member first, two similar sets must share two of their first few members,
+so a set is filed under pairs of those (Wang et al., SIGMOD 2016). Two sets that meet must also have
+enough members left (Xiao et al., WWW 2008) and nearly equal bitmaps (Sandes et al., 2020) to become a
+candidate. None of these filters loses a match. Crowds of near-equal sets would still meet pair by
+pair. So callers first compare each set with a few *leaders*, which settles the crowds, and search
+exactly only for what is left open.
 """
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleettrail.operators.frames import full_width, union_all
@@ -16,60 +18,61 @@ from fleettrail.runtime.scratch import materialize_table
 
 # A bucket with more entries than this is searched in blocks, by several tasks.
 _BLOCK_ENTRIES = 1_000
+_BITMAP_WORDS = 4
+# Only members of one hash class are paired. Classes grow with the overlap, so pairs stay linear in size.
+_SHARED_PER_CLASS = 16
 
 
 class SetIndex:
     """An index over distinct sets, given as ``id``, ``members`` (an array) and ``weight``.
 
-    ``entries`` has a row for each set and each ``member`` under which it is filed.
+    ``entries`` has a row for each set and each ``bucket`` in which it is filed.
     """
 
     def __init__(self, sets: DataFrame, threshold: Fraction):
         self._sets = sets
         self._threshold = threshold
-        members = sets.select(
-            "id", "weight", F.array_size("members").alias("size"), F.explode("members").alias("member")
-        )
-        rarity = members.groupBy("member").agg(F.count("*").alias("holders"))
-        rarest_first = Window.partitionBy("id").orderBy("holders", "member")
-        self.entries = materialize_table(
-            members.join(rarity, "member")
-            .withColumn("rest", F.col("size") + 1 - F.row_number().over(rarest_first))
-            .where(self._reaches(F.col("rest"), F.col("size")) & (F.col("holders") > 1))
-            .drop("holders")
-        )
+        self.entries = materialize_table(_entries(sets, threshold))
 
     def leader_matches(self) -> DataFrame:
-        """Matches with the heaviest set of each bucket, overall and of the same size."""
+        """Matches with the heaviest set, overall and of the same size, in a few buckets of each set."""
+        entries = self.entries.where("adjacent")
 
         def with_leader(*bucket: str) -> DataFrame:
             leader = F.max(F.struct("weight", "id"))["id"].alias("other")
-            leaders = self.entries.groupBy(*bucket).agg(leader)
-            return self.entries.join(leaders, list(bucket)).select("id", "other")
+            return entries.join(entries.groupBy(*bucket).agg(leader), list(bucket)).select("id", "other")
 
-        return self._verify(union_all([with_leader("member"), with_leader("member", "size")]))
+        return self._verify(union_all([with_leader("bucket"), with_leader("bucket", "size")]))
 
     def search(self, probes: DataFrame, targets: DataFrame, apart: str = "id") -> DataFrame:
         """All matches between two selections of ``entries`` that differ in the column ``apart``."""
-        blocks = targets.groupBy("member").agg(F.ceil(F.count("*") / _BLOCK_ENTRIES).alias("blocks"))
-        filed = targets.join(blocks, "member").select(
-            "member",
+        return self._verify(self.candidates(probes, targets, apart))
+
+    def candidates(self, probes: DataFrame, targets: DataFrame, apart: str = "id") -> DataFrame:
+        """The pairs ``id``, ``other`` that :meth:`search` has to compare member by member."""
+        blocks = targets.groupBy("bucket").agg(F.ceil(F.count("*") / _BLOCK_ENTRIES).alias("blocks"))
+        filed = targets.join(blocks, "bucket").select(
+            "bucket",
             F.pmod(F.xxhash64("id"), F.col("blocks")).alias("block"),
-            F.struct("id", "size", "rest", F.col(apart).alias("apart")).alias("target"),
+            F.struct("id", "size", "rest", "bitmap", F.col(apart).alias("apart")).alias("target"),
         )
-        asking = probes.join(blocks, "member").withColumn(
+        asking = probes.join(blocks, "bucket").withColumn(
             "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
         )
-        width, keys = full_width(self.entries), ["member", "block"]
-        most_shared = F.least("rest", "target.rest")
-        fewest_in_either = F.col("size") + F.col("target.size") - most_shared
-        candidates = (
+        width, keys = full_width(self.entries), ["bucket", "block"]
+        both_sizes, most_shared = F.col("size") + F.col("target.size"), F.least("rest", "target.rest")
+        fewest_unshared = sum(
+            F.bit_count(F.col("bitmap")[word].bitwiseXOR(F.col("target.bitmap")[word]))
+            for word in range(_BITMAP_WORDS)
+        )
+        return (
             asking.repartition(width, *keys)
             .join(filed.repartition(width, *keys).hint("merge"), keys)
             .where(F.col(apart) != F.col("target.apart"))
-            .where(self._reaches(most_shared, fewest_in_either))
+            .where(self._reaches(most_shared, both_sizes - most_shared))
+            .where(self._reaches(both_sizes - fewest_unshared, both_sizes + fewest_unshared))
+            .select("id", F.col("target.id").alias("other"))
         )
-        return self._verify(candidates.select("id", F.col("target.id").alias("other")))
 
     def _verify(self, candidates: DataFrame) -> DataFrame:
         """``id``, ``other`` and exact ``similarity`` of the candidates that do match."""
@@ -89,3 +92,48 @@ class SetIndex:
 
     def _reaches(self, part: Column, whole: Column) -> Column:
         return part * self._threshold.denominator >= whole * self._threshold.numerator
+
+
+def _entries(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """``rest`` is the most members that a set can share with another that it first meets in the bucket."""
+    size, classes = F.col("size"), F.col("classes")
+    least_shared = F.expr(f"(size * {threshold.numerator}L - 1) div {threshold.denominator} + 1")
+    powers_of_two = F.lit([1 << exponent for exponent in range(24)])
+
+    def suits_some_overlap(count: Column) -> Column:
+        fewest_shared = count * _SHARED_PER_CLASS
+        return ((count == 1) | (fewest_shared <= size)) & (least_shared < 2 * fewest_shared)
+
+    sized = sets.withColumn("size", F.array_size("members"))
+    classed = sized.withColumn("classes", F.filter(powers_of_two, suits_some_overlap))
+    members = classed.withColumn("member", F.explode("members")).drop("members")
+    rarity = members.groupBy("member").agg(F.count("*").alias("holders"))
+    rarest_first = Window.partitionBy("id").orderBy("holders", "member")
+    prefixes = (
+        members.join(rarity, "member")
+        .withColumns(
+            {"place": F.row_number().over(rarest_first), "bitmap": _bitmap(Window.partitionBy("id"))}
+        )
+        .where("holders > 1")
+        .withColumn("classes", F.explode(classes))
+        # At most one shared member per class comes before the second of the first shared pair.
+        .withColumn("rest", F.least(size, size - F.col("place") + 1 + classes))
+        .where(F.col("rest") >= least_shared)
+        .groupBy("id", "weight", "size", "bitmap", "classes", F.pmod(F.hash("member"), classes))
+        .agg(F.sort_array(F.collect_list(F.struct("place", "member", "rest"))).alias("prefix"))
+    )
+    # A set that can match with a single shared member is also filed under that member twice.
+    partners = F.slice("prefix.member", 1, F.col("second_at") + (least_shared == 1).cast("int"))
+    pairs = prefixes.select("*", F.posexplode("prefix").alias("second_at", "second"))
+    return pairs.select("*", F.posexplode(partners).alias("first_at", "first")).select(
+        *("id", "weight", "size", "bitmap", "second.rest"),
+        F.xxhash64("classes", "first", "second.member").alias("bucket"),
+        (F.col("second_at") - F.col("first_at") <= 1).alias("adjacent"),
+    )
+
+
+def _bitmap(whole_set: WindowSpec) -> Column:
+    """Each member flips one bit, so two sets differ in at least as many members as their bitmaps in bits."""
+    bit = f"pmod(xxhash64(member), {64 * _BITMAP_WORDS})"
+    flips = (f"if({bit} div 64 = {word}, shiftleft(1L, int({bit} % 64)), 0)" for word in range(_BITMAP_WORDS))
+    return F.array(*(F.bit_xor(F.expr(flip)).over(whole_set) for flip in flips))
