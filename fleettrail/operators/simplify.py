@@ -1,6 +1,12 @@
-"""Douglas-Peucker simplification of tracks of any length."""
+"""Douglas-Peucker simplification of tracks of any length.
 
-from collections.abc import Iterator
+A hot trip is cut into slices, and each slice is reduced once to its *outline*: the points on or next to
+its convex hull, which are the only ones that can lie farthest from a segment. A task that has the two
+end slices of a stretch and the outlines in between runs the recursion, to any depth, until it splits
+inside one of the inner slices. Only that takes another pass.
+"""
+
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,12 +20,22 @@ from fleettrail.functions.geo import (
     plane_point,
 )
 from fleettrail.operators.frames import union_all
+from fleettrail.operators.ordered_groups import SLICE
 from fleettrail.operators.points import Tracks
 from fleettrail.operators.skew import max_group_rows
-from fleettrail.runtime.scratch import LoopState, materialize_table
+from fleettrail.runtime.library import supply_library
+from fleettrail.runtime.scratch import materialize_table
 
 _POINT = ("tstamp", "latitude", "longitude")
+_POINT_TYPES = "tstamp timestamp_ntz, latitude double, longitude double"
+_SLICED_POINT = f"struct<{_POINT_TYPES}, {SLICE} int>"
 _STRETCH = ["trip_id", "first", "last"]
+_STRETCH_TYPES = f"trip_id bigint, first {_SLICED_POINT}, last {_SLICED_POINT}"
+# So many slices at either end of a stretch go to its task whole.
+_END_SLICES = 2
+_OUTLINE_DIRECTIONS = np.exp(2j * np.pi * np.arange(128) / 128)
+# Far above any rounding error, so that a point which may tie with a corner stays in the outline.
+_OUTLINE_MARGIN_M = 0.001
 
 
 def simplify_tracks(tracks: Tracks, tolerance_m: float = 10) -> DataFrame:
@@ -28,91 +44,141 @@ def simplify_tracks(tracks: Tracks, tolerance_m: float = 10) -> DataFrame:
     Between two kept points, the one farthest from the segment joining them is kept too if it lies
     beyond the tolerance; the earliest wins a tie.
     """
-    points = tracks.points.select("trip_id", F.struct(*_POINT).alias("point"))
-    if tracks.trips.hot is None:
-        return _thin_in_tasks(points, ["trip_id"], tolerance_m)
-    points = materialize_table(tracks.trips.hot.mark(points, "is_hot"))
-    stretches = _split_until_small(points.where("is_hot").drop("is_hot"), tolerance_m)
-    ordinary = _thin_in_tasks(points.where("NOT is_hot"), ["trip_id"], tolerance_m)
-    return ordinary.unionByName(_thin_in_tasks(stretches, _STRETCH, tolerance_m).distinct())
+    supply_library(tracks.points.sparkSession)
+    hot = tracks.trips.hot
+    if hot is None:
+        return _thin_whole_trips(tracks.points, tolerance_m)
+    ordinary = _thin_whole_trips(hot.outside(tracks.points), tolerance_m)
+    return ordinary.unionByName(_thin_slices(tracks.trips.sliced(hot.inside(tracks.points)), tolerance_m))
+
+
+def _thin_whole_trips(points: DataFrame, tolerance_m: float) -> DataFrame:
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            path, lengths = batch["path"].flatten(), batch["path"].value_lengths().to_numpy()
+            keep = _keep_mask(_on_plane(path), np.append(0, lengths.cumsum()), tolerance_m)
+            trip = pa.array(np.repeat(batch["trip_id"].to_numpy(), lengths))
+            yield pa.record_batch([trip, *path.flatten()], names=["trip_id", *_POINT]).filter(keep)
+
+    paths = points.groupBy("trip_id").agg(F.sort_array(F.collect_list(F.struct(*_POINT))).alias("path"))
+    return paths.mapInArrow(thin, f"trip_id bigint, {_POINT_TYPES}")
+
+
+def _thin_slices(points: DataFrame, tolerance_m: float) -> DataFrame:
+    @F.arrow_udf(f"array<{_SLICED_POINT}>")
+    def outline(paths: pa.Array) -> pa.Array:
+        kept = [path.values.filter(_on_outline(_on_plane(path.values))) for path in paths]
+        return pa.ListArray.from_arrays(
+            np.cumsum([0, *map(len, kept)], dtype=np.int32), pa.concat_arrays(kept)
+        )
+
+    def split(sketch: pa.Table) -> pa.Table:
+        return _split(sketch, tolerance_m)
 
+    path = F.sort_array(F.collect_list(F.struct(*_POINT, SLICE))).alias("path")
+    slices = materialize_table(
+        points.groupBy("trip_id", SLICE).agg(path).withColumn("outline", outline("path"))
+    )
+    ends = [F.min(F.element_at("path", 1)).alias("first"), F.max(F.element_at("path", -1)).alias("last")]
+    passes = [materialize_table(slices.groupBy("trip_id").agg(*ends))]
+    while not (stretches := passes[-1].where("last IS NOT NULL")).isEmpty():
+        sketches = _sketches(slices, stretches).groupBy(*_STRETCH)
+        passes.append(materialize_table(sketches.applyInArrow(split, _STRETCH_TYPES)))
+    return union_all(passes).select("trip_id", "first.*").drop(SLICE).distinct()
 
-def _split_until_small(points: DataFrame, tolerance_m: float) -> DataFrame:
-    """Run the top levels of the recursion as aggregations, until every stretch fits a task.
 
-    A point at which a stretch is split belongs to both halves.
+def _sketches(slices: DataFrame, stretches: DataFrame) -> DataFrame:
+    """Each stretch's points in its end slices, and the ``inner`` ones that stand for the rest.
+
+    Those are the earliest at each spot of the outlines. If they are too many for a task, the sketch
+    is not ``complete`` and has only the farthest of them.
     """
 
     def on_plane(name: str) -> Column:
         return plane_point(F.col(f"{name}.latitude"), F.col(f"{name}.longitude"))
 
-    def stretch(first: str, last: str) -> Column:
-        return F.struct(F.col(first).alias("first"), F.col(last).alias("last"))
+    first, last, point = F.col("first"), F.col("last"), F.col("point")
+    covered = stretches.withColumn(SLICE, F.explode(F.sequence(first[SLICE], last[SLICE])))
+    # Open stretches do not overlap, and the number of slices is bounded.
+    rows = slices.join(F.broadcast(covered), ["trip_id", SLICE])
+    is_inner = F.col(SLICE).between(first[SLICE] + _END_SLICES, last[SLICE] - _END_SLICES)
+    at_ends = rows.where(~is_inner).select(*_STRETCH, F.explode("path").alias("point"))
+    at_ends = at_ends.where(point["tstamp"].between(first["tstamp"], last["tstamp"]))
 
-    ends = points.groupBy("trip_id").agg(F.min("point").alias("first"), F.max("point").alias("last"))
-    # One row per hot trip, and their number is bounded.
-    pending = LoopState(points.join(F.broadcast(ends), "trip_id"))
+    outlines = rows.where(is_inner).select(*_STRETCH, F.explode("outline").alias("point"))
+    spots = outlines.groupBy(*_STRETCH, "point.latitude", "point.longitude").agg(F.min(point).alias("point"))
     distance = distance_to_segment(on_plane("point"), on_plane("first"), on_plane("last"))
-    farthest = F.min(F.struct((-distance).alias("closeness"), "point"))
-    time, split_time, bends = F.col("point.tstamp"), F.col("split.tstamp"), F.col("bends")
-    is_end = (time == F.col("first.tstamp")) | (time == F.col("last.tstamp"))
-    parts = F.array(
-        F.when(bends & (time <= split_time), stretch("first", "split")),
-        F.when(bends & (time >= split_time), stretch("split", "last")),
-        F.when(~bends & is_end, stretch("first", "last")),
+    verdicts = spots.groupBy(*_STRETCH).agg(
+        (F.count("*") <= max_group_rows(slices.sparkSession)).alias("complete"),
+        F.min(F.struct(-distance, point))["point"].alias("farthest"),
+    )
+    inner = spots.join(verdicts, _STRETCH).where(F.col("complete") | (point == F.col("farthest")))
+    return inner.select(*_STRETCH, point, F.lit(True).alias("inner"), "complete").union(
+        at_ends.select(*_STRETCH, point, F.lit(False), F.lit(True))
     )
-    done = [materialize_table(pending.frame.limit(0))]
-    while not pending.frame.isEmpty():
-        verdicts = pending.frame.groupBy(*_STRETCH).agg(
-            (F.count("*") <= max(2, max_group_rows(points.sparkSession))).alias("fits"),
-            (-farthest["closeness"] > tolerance_m).alias("bends"),
-            farthest["point"].alias("split"),
-        )
-        rows = pending.frame.join(materialize_table(verdicts), _STRETCH)
-        done.append(materialize_table(rows.where("fits").select(*pending.frame.columns)))
-        halves = rows.where("NOT fits").select("trip_id", "point", F.inline(parts))
-        pending.advance(halves.where("first IS NOT NULL"))
-    return union_all(done)
-
-
-def _thin_in_tasks(points: DataFrame, path_keys: list[str], tolerance_m: float) -> DataFrame:
-    """Simplify paths of bounded length, a whole Arrow batch of them at a time, level by level."""
-
-    def distances(xy: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        offset, chord = xy - start, end - start
-        length = (chord * chord).sum(axis=0)
-        along = (offset * chord).sum(axis=0)
-        share = np.divide(along, length, out=np.zeros_like(along), where=length > 0).clip(0, 1)
-        away = offset - share * chord
-        return np.sqrt((away * away).sum(axis=0))
-
-    def keep_mask(xy: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        keep = np.zeros(xy.shape[1], dtype=bool)
-        keep[bounds[:-1]] = keep[bounds[1:] - 1] = True
-        undecided = np.flatnonzero(~keep)
-        while undecided.size:
-            kept = np.flatnonzero(keep)
-            gap = np.searchsorted(kept, undecided)
-            away = distances(xy[:, undecided], xy[:, kept[gap - 1]], xy[:, kept[gap]])
-            farthest = np.zeros(kept.size)
-            np.maximum.at(farthest, gap, away)
-            bends = farthest[gap] > tolerance_m
-            peaks = np.flatnonzero(bends & (away == farthest[gap]))
-            keep[undecided[peaks[np.diff(gap[peaks], prepend=-1) > 0]]] = True
-            undecided = undecided[bends & ~keep[undecided]]
-        return keep
 
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            time, latitude, longitude = batch["path"].flatten().flatten()
-            x = longitude.to_numpy() * METRES_PER_LONGITUDE
-            y = latitude.to_numpy() * METRES_PER_LATITUDE
-            lengths = batch["path"].value_lengths().to_numpy()
-            keep = keep_mask(np.stack([x, y]), np.concatenate([[0], lengths.cumsum()]))
-            trip = pa.array(np.repeat(batch["trip_id"].to_numpy(), lengths))
-            columns = [trip, time, latitude, longitude]
-            yield pa.record_batch(columns, names=["trip_id", *_POINT]).filter(keep)
 
-    paths = points.groupBy(*path_keys).agg(F.sort_array(F.collect_list("point")).alias("path"))
-    schema = "trip_id bigint, tstamp timestamp_ntz, latitude double, longitude double"
-    return paths.select("trip_id", "path").mapInArrow(thin, schema)
+def _split(sketch: pa.Table, tolerance_m: float) -> pa.Table:
+    """Each point that is sure to be kept as ``first``, and the next as ``last`` if more may lie between."""
+    path = sketch["point"].combine_chunks()
+    order = np.argsort(path.field("tstamp").to_numpy())
+    path, inner = path.take(order), sketch["inner"].to_numpy()[order]
+    is_complete, inner_so_far = sketch["complete"].to_numpy().all(), inner.cumsum()
+
+    def is_unknown(kept: np.ndarray) -> np.ndarray:
+        outdated = (np.diff(inner_so_far[kept]) > 0) & (not is_complete and len(kept) > 2)
+        return inner[kept[:-1]] | inner[kept[1:]] | outdated
+
+    kept = np.flatnonzero(_keep_mask(_on_plane(path), np.array([0, len(path)]), tolerance_m, is_unknown))
+    following = pa.array(np.roll(kept, -1), mask=np.append(~is_unknown(kept), True))
+    return pa.table([sketch["trip_id"][: len(kept)], path.take(kept), path.take(following)], _STRETCH)
+
+
+def _keep_mask(
+    xy: np.ndarray,
+    bounds: np.ndarray,
+    tolerance_m: float,
+    is_unknown: Callable[[np.ndarray], np.ndarray] | None = None,
+) -> np.ndarray:
+    """Simplify many paths together, level by level. Gaps between kept points that are unknown stay open."""
+    keep = np.zeros(xy.shape[1], dtype=bool)
+    keep[bounds[:-1]] = keep[bounds[1:] - 1] = True
+    undecided = np.flatnonzero(~keep)
+    while undecided.size:
+        kept = np.flatnonzero(keep)
+        gap = np.searchsorted(kept, undecided)
+        away = _distances(xy[:, undecided], xy[:, kept[gap - 1]], xy[:, kept[gap]])
+        farthest = np.zeros(kept.size)
+        np.maximum.at(farthest, gap, away)
+        bends = farthest[gap] > tolerance_m
+        if is_unknown:
+            bends &= ~is_unknown(kept)[gap - 1]
+        peaks = np.flatnonzero(bends & (away == farthest[gap]))
+        keep[undecided[peaks[np.diff(gap[peaks], prepend=-1) > 0]]] = True
+        undecided = undecided[bends & ~keep[undecided]]
+    return keep
+
+
+def _distances(xy: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    offset, chord = xy - start, end - start
+    length = (chord * chord).sum(axis=0)
+    along = (offset * chord).sum(axis=0)
+    share = np.divide(along, length, out=np.zeros_like(along), where=length > 0).clip(0, 1)
+    away = offset - share * chord
+    return np.sqrt((away * away).sum(axis=0))
+
+
+def _on_outline(xy: np.ndarray) -> np.ndarray:
+    """False for the points well inside the polygon of those that lie farthest in some directions."""
+    spots = xy[0] + 1j * xy[1]
+    corners = np.array([spots[(spots / direction).real.argmax()] for direction in _OUTLINE_DIRECTIONS])
+    edges = np.roll(corners, -1) - corners
+    inside = np.full(len(spots), edges.any())
+    for corner, edge in zip(corners[edges != 0], edges[edges != 0]):
+        inside &= ((spots - corner) * edge.conjugate()).imag > _OUTLINE_MARGIN_M * abs(edge)
+    return ~inside
+
+
+def _on_plane(path: pa.StructArray) -> np.ndarray:
+    longitude, latitude = path.field("longitude").to_numpy(), path.field("latitude").to_numpy()
+    return np.stack([longitude * METRES_PER_LONGITUDE, latitude * METRES_PER_LATITUDE])

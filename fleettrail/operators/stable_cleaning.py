@@ -10,12 +10,13 @@ trips that the second pass would change are walked, and a hot trip is walked in
 """
 
 import math
-from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from fleettrail.functions.clock import SECOND, to_micros
 from fleettrail.operators.frames import union_all
@@ -23,14 +24,20 @@ from fleettrail.operators.ordered_groups import SLICE, Running, Span
 from fleettrail.operators.rules import Bounds, RuleSet
 from fleettrail.operators.speed import TRIP_GROUP, add_speed, trips_of
 from fleettrail.operators.validate import judge
-from fleettrail.runtime.scratch import materialize, materialize_table
+from fleettrail.runtime.library import supply_library
+from fleettrail.runtime.scratch import LoopState, materialize, materialize_table
 from fleettrail.schemas import TRIP_KEY
 
 _PIECE = [*TRIP_KEY, SLICE]
+_PIECE_TYPES = f"vehicle_id bigint, trip_id bigint, {SLICE} int"
+_ROW = "seq bigint, time bigint, meters double, speed double, dropped_round int, leads_from int, open boolean"
+# After a walk: the open rows, the number of the slice's own survivors, and the least lead among those.
+_SUMMARY = f"struct<leaves array<struct<{_ROW}>>, survivors int, least_lead double>"
 
 
 def clean_to_fixpoint(readings: DataFrame, bounds: Bounds = Bounds()) -> DataFrame:
     """``seq``, ``dropped_round`` (the pass from 1; null for a survivor) and the ``speed`` then."""
+    supply_library(readings.sparkSession)
     trips = trips_of(readings)
     judged = judge(readings, RuleSet.standard(bounds), trips=trips)
     first = materialize(judged.select(*TRIP_GROUP, "seq", "tstamp", "meters", "speed", "kept"))
@@ -62,76 +69,132 @@ def clean_to_fixpoint(readings: DataFrame, bounds: Bounds = Bounds()) -> DataFra
 
 
 def _walk(pieces: DataFrame, max_speed: float) -> DataFrame:
-    schema = pieces.schema.toNullable()
-    return pieces.groupBy(*_PIECE).applyInArrow(_walker(max_speed, to_arrow_schema(schema)), schema)
+    def walk(piece: pa.Table) -> pa.Table:
+        return _walk_piece(max_speed, piece)
+
+    return pieces.groupBy(*_PIECE).applyInArrow(walk, f"{_PIECE_TYPES}, {_ROW}")
 
 
 def _walk_slices(rows: DataFrame, max_speed: float) -> DataFrame:
-    """Walk trips that are cut. Each slice leaves its open rows to the next one, its heir.
+    """Walk trips that are cut. Each slice leaves its open rows to the next one.
 
-    At first every slice assumes that it inherits nothing. A slice whose inheritance then turns out
-    differently is stale and is walked again. Changes die out within a few readings of a cut, so
-    this takes two sweeps unless a leap eats through whole slices.
+    At first every slice assumes that it inherits nothing. A ledger of one short summary per slice
+    then says what each should inherit, and the slices for which that changed are stale and are walked
+    again. A leap that eats whole slices is carried across all of them at once, so sweeps are few.
     """
+    summaries = StructType.fromDDL(f"{_PIECE_TYPES}, fresh {_SUMMARY}")
+
+    def summarise(piece: pa.Table) -> pa.Table:
+        return pa.Table.from_pylist([_summarise(max_speed, piece)], to_arrow_schema(summaries))
+
+    def hand_down(entries: pa.Table) -> pa.Table:
+        return _hand_down(max_speed, entries)
+
+    def with_inheritance(own: DataFrame, entries: DataFrame) -> DataFrame:
+        return own.unionByName(entries.select(*_PIECE, F.inline("inherits")))
+
     rows = materialize_table(rows)
-    following = F.lead(SLICE).over(Window.partitionBy(*TRIP_KEY).orderBy(SLICE))
-    pieces = rows.select(*_PIECE).distinct().withColumn("heir", following)
-    heirs = materialize_table(pieces.where("heir IS NOT NULL"))
-    inherited, stale = rows.limit(0), heirs.select(*_PIECE)
-    while not stale.isEmpty():
-        redone = heirs.join(stale, _PIECE, "left_semi")
-        walked = _walk(rows.unionByName(inherited).join(redone, _PIECE, "left_semi"), max_speed)
-        passed_on = walked.where("open").join(heirs, _PIECE).withColumn(SLICE, F.col("heir"))
-        untouched = inherited.join(redone.withColumn(SLICE, F.col("heir")), _PIECE, "left_anti")
-        revised = materialize_table(passed_on.select(*rows.columns).unionByName(untouched))
-        changes = revised.subtract(inherited).unionByName(inherited.subtract(revised))
-        inherited, stale = revised, materialize_table(changes.select(*_PIECE))
-    walked = _walk(rows.unionByName(inherited), max_speed)
-    return walked.join(heirs, _PIECE, "left").where("heir IS NULL OR NOT open")
-
-
-def _walker(max_speed: float, schema: pa.Schema) -> Callable[[pa.Table], pa.Table]:
-    """A function that settles one slice of a trip.
+    unwalked = {
+        "inherits": F.array().cast(f"array<struct<{_ROW}>>"),
+        "summary": F.lit(None).cast(_SUMMARY),
+        "stale": F.lit(True),
+        "has_heir": F.lit(True),
+    }
+    ledger = LoopState(rows.where(F.col(SLICE) > 0).select(*_PIECE).distinct().withColumns(unwalked))
+    while not (stale := ledger.frame.where("stale")).isEmpty():
+        due = with_inheritance(rows.join(stale, _PIECE, "left_semi"), stale)
+        entries = ledger.frame.join(due.groupBy(*_PIECE).applyInArrow(summarise, summaries), _PIECE, "left")
+        entries = entries.withColumn("summary", F.coalesce("fresh", "summary")).drop("fresh")
+        ledger.advance(entries.groupBy(*TRIP_KEY).applyInArrow(hand_down, entries.schema))
+    walked = _walk(with_inheritance(rows, ledger.frame), max_speed)
+    heirs = ledger.frame.where("has_heir").select(*_PIECE, F.lit(True).alias("open"))
+    return walked.join(heirs, [*_PIECE, "open"], "left_anti")
+
+
+def _walk_piece(max_speed: float, piece: pa.Table) -> pa.Table:
+    """Settle one slice of a trip.
 
     The ``open`` rows are those that a later reading can still meet as its predecessor: the last
     survivor, and above it readings that are dropped ever earlier. A reading meets them from the
     top, one after the other, as the passes go by. ``leads_from`` is the pass from which a reading
     has no predecessor, so that it borrows its successor's speed and shares its fate.
     """
+    piece = piece.sort_by("time")
+    outcome = {name: piece[name].to_pylist() for name in ("speed", "dropped_round", "leads_from")}
+    speeds, dropped, leads_from = outcome.values()
+    time, meters = piece["time"].to_pylist(), piece["meters"].to_pylist()
+    open_rows = list(range(pc.sum(piece["open"]).as_py()))
 
-    def last_pass(row: dict) -> float:
-        return row["dropped_round"] or math.inf
-
-    def settle(row: dict, open_rows: list[dict]) -> None:
+    def settle(row: int) -> None:
         current = 2
         while open_rows:
             before = open_rows[-1]
-            speed = (row["meters"] - before["meters"]) / ((row["time"] - before["time"]) / SECOND)
+            speed = (meters[row] - meters[before]) / ((time[row] - time[before]) / SECOND)
             if speed > max_speed:
-                row.update(speed=speed, dropped_round=current)
-                if (before["leads_from"] or math.inf) <= current:
-                    before.update(speed=speed, dropped_round=current)
+                speeds[row], dropped[row] = speed, current
+                if (leads_from[before] or math.inf) <= current:
+                    speeds[before], dropped[before] = speed, current
                 return
-            if before["dropped_round"] is None:
-                row["speed"] = None if math.isnan(speed) else speed
-                if before["speed"] is None:
-                    before["speed"] = row["speed"]
+            if dropped[before] is None:
+                speeds[row] = None if math.isnan(speed) else speed
+                if speeds[before] is None:
+                    speeds[before] = speeds[row]
                 return
-            current = open_rows.pop()["dropped_round"] + 1
-        row["leads_from"] = current
-
-    def walk(piece: pa.Table) -> pa.Table:
-        rows = piece.sort_by("time").to_pylist()
-        open_rows = [row for row in rows if row["open"]]
-        for row in rows[len(open_rows) :]:
-            if row["time"] is None or row["meters"] is None:
-                open_rows.clear()
-                continue
-            settle(row, open_rows)
-            while open_rows and last_pass(open_rows[-1]) <= last_pass(row):
-                open_rows.pop()
-            open_rows.append(row)
-        still_open = {row["seq"] for row in open_rows}
-        return pa.Table.from_pylist([{**row, "open": row["seq"] in still_open} for row in rows], schema)
-
-    return walk
+            current = dropped[open_rows.pop()] + 1
+        leads_from[row] = current
+
+    for row in range(len(open_rows), len(piece)):
+        if time[row] is None or meters[row] is None:
+            open_rows.clear()
+            continue
+        settle(row)
+        while open_rows and (dropped[open_rows[-1]] or math.inf) <= (dropped[row] or math.inf):
+            open_rows.pop()
+        open_rows.append(row)
+    outcome["open"] = pc.is_in(pa.array(range(len(piece))), pa.array(open_rows, pa.int64()))
+    settled = {name: pa.array(values, piece[name].type) for name, values in outcome.items()}
+    return pa.table({name: settled.get(name, piece[name]) for name in piece.column_names})
+
+
+def _summarise(max_speed: float, piece: pa.Table) -> dict:
+    walked = _walk_piece(max_speed, piece)
+    survivors = walked[pc.sum(piece["open"]).as_py() :].filter(pc.field("dropped_round").is_null())
+    leads = _lead(max_speed, survivors["meters"].to_numpy(), survivors["time"].to_numpy())
+    leaves = walked.filter(walked["open"]).drop_columns(_PIECE).to_pylist()
+    # A reading without time or odometer stops any leap. It makes the least lead NaN, which beats nothing.
+    summary = {"leaves": leaves, "survivors": len(survivors), "least_lead": leads.min(initial=math.inf)}
+    return piece[:1].select(_PIECE).to_pylist()[0] | {"fresh": summary}
+
+
+def _hand_down(max_speed: float, ledger: pa.Table) -> pa.Table:
+    """Go through one trip's summaries, whose number is bounded, and revise what each slice inherits."""
+    entries, handed = ledger.sort_by(SLICE).to_pylist(), []
+    for entry in entries:
+        stale = handed != entry["inherits"]
+        leaves = _likely_leaves(max_speed, entry, handed) if stale else entry["summary"]["leaves"]
+        entry.update(inherits=handed, stale=stale, has_heir=entry is not entries[-1])
+        handed = leaves
+    return pa.Table.from_pylist(entries, ledger.schema)
+
+
+def _likely_leaves(max_speed: float, entry: dict, inherits: list[dict]) -> list[dict]:
+    """What a slice will leave under a new inheritance. The next sweep corrects a wrong guess."""
+    summary, leaves = entry["summary"], entry["summary"]["leaves"]
+    if len(inherits) < 2 or inherits[0]["dropped_round"]:
+        return leaves
+    anchor, reached = inherits[0], inherits[1]["dropped_round"]
+    if summary["survivors"] and summary["least_lead"] > _lead(max_speed, anchor["meters"], anchor["time"]):
+        last, *above = leaves
+        speed = (last["meters"] - anchor["meters"]) / ((last["time"] - anchor["time"]) / SECOND)
+        fate = {"speed": speed, "dropped_round": reached + summary["survivors"], "leads_from": None}
+        return [anchor, last | fate, *above]
+    if len(leaves) > 1 and len(entry["inherits"]) > 1 and leaves[0]["seq"] == anchor["seq"]:
+        _, last, *above = leaves
+        delay = reached - entry["inherits"][1]["dropped_round"]
+        return [anchor, last | {"dropped_round": max(2, last["dropped_round"] + delay)}, *above]
+    return leaves
+
+
+def _lead[T](max_speed: float, meters: T, time: T) -> T:
+    """Metres ahead of a bus at the speed limit. A step is too fast if it increases the lead."""
+    return meters - max_speed * time / SECOND
