@@ -20,6 +20,10 @@ _KAFKA_PARTITION_BITS = 16
 class Topic(Protocol):
     """An ordered, append-only sequence of byte messages."""
 
+    @property
+    def delivers_at_once(self) -> bool:
+        """Whether a stream that catches up gets all new messages as one portion."""
+
     def publish(self, messages: DataFrame) -> None:
         """Append one UTF-8 message per row."""
 
@@ -43,6 +47,11 @@ class FolderTopic:
         self._table = AppendTable(spark, path, ", ".join(filter(None, [MESSAGES, attributes])))
         self._files_per_portion = files_per_portion
 
+    @property
+    def delivers_at_once(self) -> bool:
+        """Whether a stream that catches up gets all new messages as one portion."""
+        return not self._files_per_portion
+
     def publish(self, messages: DataFrame) -> None:
         """Append the messages in one step, numbered after those already there."""
         seq = F.col("position")
@@ -79,6 +88,11 @@ class KafkaTopic:
     name: str
     options: dict[str, str] = field(default_factory=dict)
 
+    @property
+    def delivers_at_once(self) -> bool:
+        """Whether a stream that catches up gets all new messages as one portion."""
+        return "maxoffsetspertrigger" not in map(str.lower, self.options)
+
     def publish(self, messages: DataFrame) -> None:
         """Send one message per row. The broker decides their order and time of arrival."""
         writer = messages.select(F.col("payload").alias("value")).write.format("kafka")

@@ -1,12 +1,19 @@
 """The job that keeps every message, unvalidated, in the raw archive."""
 
+import logging
+import threading
+
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from fleettrail.functions.clock import SERVICE_ZONE
 from fleettrail.sources.archive import archive_entries
+from fleettrail.sources.topic import Topic
 from fleettrail.streaming.state import StreamState
 
+log = logging.getLogger(__name__)
+
 
 def archive_messages(
     messages: DataFrame, archive_path: str, state: StreamState, zone: str = SERVICE_ZONE
@@ -18,3 +25,32 @@ def archive_messages(
     """
     writer = archive_entries(messages, zone).writeStream.format("text").partitionBy("arrival_day")
     return state.start(writer.option("path", str(archive_path)))
+
+
+class Archiver:
+    """Inside a ``with`` block, archives a topic every so many seconds and whenever it is asked to."""
+
+    def __init__(self, topic: Topic, archive_path: str, state: StreamState, every_seconds: float, zone: str):
+        self._start = lambda: archive_messages(topic.stream(), archive_path, state, zone)
+        self._one_at_a_time, self._left = threading.Lock(), threading.Event()
+        self._timer = threading.Thread(target=self._keep_up, args=[every_seconds], daemon=True)
+
+    def __enter__(self) -> "Archiver":
+        self._timer.start()
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._left.set()
+        self._timer.join()
+
+    def catch_up(self) -> None:
+        """Return once every message that the topic holds now is in the archive."""
+        with self._one_at_a_time:
+            self._start().awaitTermination()
+
+    def _keep_up(self, every_seconds: float) -> None:
+        while not self._left.wait(every_seconds):
+            try:
+                self.catch_up()
+            except StreamingQueryException:
+                log.exception("archiving has failed and will be tried again")

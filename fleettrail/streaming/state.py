@@ -47,6 +47,14 @@ class StreamState:
 
         return self.start(stream.writeStream.outputMode(mode).foreachBatch(run_step))
 
+    def has_unfinished_portion(self) -> bool:
+        """Whether the next query will begin by repeating a portion that failed."""
+
+        def last(log: str) -> int:
+            return max(map(int, filter(str.isdigit, (self.folder / f"offsets/{log}").names())), default=-1)
+
+        return last("offsets") > last("commits")
+
     def _identity(self) -> str:
         """Tells this job's labels from those of an earlier job that wrote to the same target."""
         folder = self.folder / "identity"

@@ -4,6 +4,7 @@ import logging
 import threading
 import time
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from fleettrail.plans.load import append_kept
 from fleettrail.schemas import FACTS, TYPED_READINGS
 from fleettrail.sinks.tables import AppendTable, Target
 from fleettrail.sources.topic import Topic
-from fleettrail.streaming.archiver import archive_messages
+from fleettrail.streaming.archiver import Archiver
 from fleettrail.streaming.state import StreamState
 
 log = logging.getLogger(__name__)
@@ -27,8 +28,8 @@ log = logging.getLogger(__name__)
 TRACED_FACTS = f"seq bigint, run_no int, flush_window timestamp, batch_no int, {FACTS}"
 
 _BUFFER = f"seq bigint, flush_window timestamp, {TYPED_READINGS}"
-# Per window and step: the number of its first batch, the messages due now, and all batches so far.
-_WINDOWS = "flush_window timestamp, first_batch int, due bigint, batches int"
+# Per window and step: the number of its first batch, the messages held and due, and all batches so far.
+_WINDOWS = "flush_window timestamp, first_batch int, held bigint, due bigint, batches int"
 _FLUSH = "-flush"
 
 
@@ -45,8 +46,8 @@ class IngestReport:
 class BatchLoader:
     """Turns portions of any size into exact batches, and loads each batch once.
 
-    The unfinished batch of the newest window waits in a stored buffer. Each step writes its plan,
-    then the target, then the new buffer, all under one label, so it can be repeated at any point.
+    The unfinished batch of every window waits in a stored buffer until it is flushed. Each step writes
+    its plan, then the target, then the new buffer, all under one label, so it can be repeated at any point.
     """
 
     def __init__(self, target: Target, state: StreamState, batching: Batching, rules: RuleSet):
@@ -58,8 +59,8 @@ class BatchLoader:
         self._run_no = len(runs.names()) + 1
         (runs / str(self._run_no)).create()
 
-    def add(self, portion: DataFrame, label: str) -> None:
-        """Load the batches that a portion of messages completes, and buffer the rest."""
+    def add(self, portion: DataFrame, label: str, flush: bool = False) -> None:
+        """Load the batches that a portion of messages completes. Buffer the rest, or ``flush`` it too."""
         if self._buffer.has(label):
             return
         counts = Observation()
@@ -67,19 +68,18 @@ class BatchLoader:
             counts, F.count("*").alias("received"), F.count_if(~has_payload()).alias("empty")
         )
         readings = self._batching.decode(counted).drop("corrupt").unionByName(self._buffered())
-        open_window = readings.agg(F.max(F.unix_micros("flush_window"))).first()[0]
-        self._step(readings, label, open_window)
+        self._step(readings, label, is_closed=F.lit(flush))
         self.report.received += counts.get["received"]
         self.report.empty += counts.get["empty"]
 
     def flush(self, ended_before: float | None = None) -> None:
-        """Load the buffered batch; if a Unix time is given, only once its window is over by then."""
+        """Load the buffered batches; if a Unix time is given, only those of windows that are over by then."""
+        is_closed = F.lit(True)
+        if ended_before is not None:
+            is_closed = F.unix_seconds("flush_window") + 60 * self._batching.minutes <= ended_before
         waiting = self._buffered()
-        newest = waiting.agg(F.max(F.unix_seconds("flush_window"))).first()[0]
-        if newest is None:
-            return
-        if ended_before is None or newest + 60 * self._batching.minutes <= ended_before:
-            self._step(waiting, self._buffer.labels()[-1] + _FLUSH, open_window=None)
+        if not waiting.where(is_closed).isEmpty():
+            self._step(waiting, self._buffer.labels()[-1] + _FLUSH, is_closed)
 
     def finish_interrupted_flush(self) -> None:
         """Spark repeats an interrupted portion by itself, but it does not know about flushes."""
@@ -89,22 +89,22 @@ class BatchLoader:
     def _buffered(self) -> DataFrame:
         return self._buffer.read_commits(self._buffer.labels()[-1:]).drop("commit")
 
-    def _step(self, readings: DataFrame, label: str, open_window: int | None) -> None:
-        is_open = F.unix_micros("flush_window").eqNullSafe(open_window)
-        self._windows.append(self._plan(readings, is_open), label)
+    def _step(self, readings: DataFrame, label: str, is_closed: Column) -> None:
+        self._windows.append(self._plan(readings, is_closed), label)
         # The calendar bounds the plan: one row per window.
-        plan = F.broadcast(self._windows.read_commits([label]))
-        placed = self._batching.cut(readings).join(plan, "flush_window")
+        plan = self._windows.read_commits([label])
+        placed = self._batching.cut(readings).join(F.broadcast(plan), "flush_window")
         judged = judge_small_batches(placed.where("place <= due"), self._rules, BATCH).withColumns(
             {"batch_no": F.col("first_batch") + F.col("batch_no"), "run_no": F.lit(self._run_no)}
         )
         load = append_kept(judged, self._target, label)
-        self._buffer.append(placed.where(is_open).where("place > due"), label)
+        nothing_waits = plan.where("due < held").isEmpty()
+        self._buffer.append(readings.limit(0) if nothing_waits else placed.where("place > due"), label)
         self.report.rejected += load.rejected
         self.report.loaded += load.loaded
 
-    def _plan(self, readings: DataFrame, is_open: Column) -> DataFrame:
-        """All readings of a closed window are due; of the open one, only its full batches."""
+    def _plan(self, readings: DataFrame, is_closed: Column) -> DataFrame:
+        """All readings of a closed window are due; of any other, only its full batches."""
         size = self._batching.size
         earlier = self._windows.read_commits(self._buffer.labels()[-1:])
         windows = (
@@ -113,7 +113,7 @@ class BatchLoader:
             .groupBy("flush_window")
             .agg(F.zeroifnull(F.max("batches")).alias("first_batch"), F.count("seq").alias("held"))
         )
-        due = F.when(is_open, floor_to(F.col("held"), size)).otherwise(F.col("held"))
+        due = F.when(is_closed, F.col("held")).otherwise(floor_to(F.col("held"), size))
         batches = F.col("first_batch") + floor_div(due + size - 1, size).cast("int")
         return windows.withColumns({"due": due, "batches": batches})
 
@@ -122,9 +122,9 @@ class BatchLoader:
 class Subscriber:
     """Consumes a topic with two queries, one for the archive and one for the target.
 
-    No message is validated before it is archived, and the archive does not depend on the load.
-    Each batch is cleaned alone, so neighbours and duplicates in other batches go unseen. A message
-    for a window that is already closed starts a further batch of that window.
+    No message is validated before it is archived, and the archive keeps up however long a load takes.
+    Each batch is cleaned alone, so neighbours and duplicates in other batches go unseen. Only a stop
+    or the clock closes a window, and a message that comes after that starts a further batch of it.
     """
 
     spark: SparkSession
@@ -150,34 +150,35 @@ class Subscriber:
         A failed load raises and is redone by the next run. The archive catches up first, and with
         ``keep_archiving`` it goes on until the stop.
         """
-        try:
-            report = self._load_until(stop, poll_seconds)
-        except Exception:
-            log.exception("loading has stopped and will be redone by the next run")
-            self._archive()
-            while keep_archiving and not stop.wait(poll_seconds):
-                self._archive()
-            raise
+        state = StreamState(self.spark, f"{self.state_path}/archive")
+        with Archiver(self.topic, self.archive_path, state, poll_seconds, self.zone) as archiver:
+            try:
+                report = self._load_until(stop, poll_seconds, archiver)
+            except Exception:
+                log.exception("loading has stopped and will be redone by the next run")
+                if keep_archiving:
+                    stop.wait()
+                archiver.catch_up()
+                raise
         log.info("%s", report)
         return report
 
-    def _load_until(self, stop: threading.Event, poll_seconds: float) -> IngestReport:
+    def _load_until(self, stop: threading.Event, poll_seconds: float, archiver: Archiver) -> IngestReport:
         state = StreamState(self.spark, f"{self.state_path}/load")
         loader = BatchLoader(self.target, state, self.batching, self.rules)
 
-        def archive_then_load(portion: DataFrame, label: str) -> None:
-            self._archive()
-            loader.add(portion, label)
+        def archive_then_load(portion: DataFrame, label: str, flush: bool) -> None:
+            archiver.catch_up()
+            loader.add(portion, label, flush)
 
         loader.finish_interrupted_flush()
         while True:
             began, is_last = time.time(), stop.is_set()
-            state.for_each_portion(self.topic.stream(), archive_then_load).awaitTermination()
+            # A last poll that is sure to be a single portion needs no flush of its own.
+            ends_run = is_last and self.topic.delivers_at_once and not state.has_unfinished_portion()
+            step = partial(archive_then_load, flush=ends_run)
+            state.for_each_portion(self.topic.stream(), step).awaitTermination()
             loader.flush(ended_before=None if is_last else began)
             if is_last:
                 return loader.report
             stop.wait(poll_seconds)
-
-    def _archive(self) -> None:
-        state = StreamState(self.spark, f"{self.state_path}/archive")
-        archive_messages(self.topic.stream(), self.archive_path, state, self.zone).awaitTermination()

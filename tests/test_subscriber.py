@@ -1,11 +1,12 @@
 """The subscriber: exact batches from any portions, stops, restarts and failures."""
 
+import random
 import threading
 import time
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import timedelta
-from itertools import batched, groupby
+from itertools import batched, groupby, pairwise
 from unittest.mock import Mock
 
 import pytest
@@ -82,6 +83,31 @@ def test_the_portions_of_delivery_do_not_matter(spark, tmp_path, any_split):
     assert report == IngestReport(120, 0, 120 - len(expected), len(expected))
 
 
+def test_a_late_message_joins_its_window_within_a_run(spark, tmp_path):
+    rig = Rig(spark, tmp_path, batch_size=10)
+    before, after = (NOON_UTC + timedelta(minutes=minute) for minute in (19, 20))
+    rig.deliver(reading(1, 0, arrived_at=before), reading(2, 5, arrived_at=after))
+    rig.deliver(reading(3, 0, arrived_at=before))
+    rig.subscriber.drain()
+    assert values(rig.target.read(), "seq") == [2]
+
+
+@pytest.mark.parametrize("cuts", [[], [9, 50]])
+def test_portions_do_not_matter_when_arrival_times_are_out_of_order(spark, tmp_path, cuts):
+    draw, windows = random.Random(3), [NOON_UTC + timedelta(minutes=20 * number) for number in range(3)]
+    rows = [row | {"arrived_at": draw.choice(windows)} for row in unruly_readings(9, 90, trips=2)]
+    rig = Rig(spark, tmp_path, batch_size=12)
+    for start, end in pairwise([0, *cuts, 90]):
+        rig.deliver(*rows[start:end])
+    rig.subscriber.drain()
+    assert tuples(rig.target.read(), "seq", "flush_window", "batch_no", "speed") == sorted(
+        (seq, window, number, speed)
+        for window in windows
+        for number, batch in enumerate(batched((row for row in rows if row["arrived_at"] == window), 12))
+        for seq, speed in brute_force.kept_speeds(list(batch)).items()
+    )
+
+
 def test_a_stop_loads_the_buffer_and_a_restart_goes_on(spark, tmp_path):
     rig = Rig(spark, tmp_path, batch_size=10)
     assert rig.subscriber.drain() == IngestReport()
@@ -152,3 +178,23 @@ def test_the_archive_can_outlive_a_failed_load(spark, tmp_path, monkeypatch, cap
         wait_until(lambda: "loading has stopped" in caplog.text)
         rig.deliver(reading(2, 5))
         wait_until(lambda: values(read_archive(spark, rig.archive), "seq") == [1, 2])
+
+
+def test_a_blocked_load_does_not_hold_up_the_archive(spark, tmp_path, monkeypatch):
+    rig, blocked, released = Rig(spark, tmp_path, batch_size=1), threading.Event(), threading.Event()
+    append = rig.target.append
+
+    def slow_append(*arguments):
+        blocked.set()
+        released.wait(120)
+        append(*arguments)
+
+    monkeypatch.setattr(rig.target, "append", slow_append)
+    rig.deliver(reading(1, 0))
+    with running(rig.subscriber) as wait_until:
+        wait_until(blocked.is_set)
+        rig.deliver(reading(2, 5))
+        wait_until(lambda: values(read_archive(spark, rig.archive), "seq") == [1, 2])
+        assert rig.target.labels() == []
+        released.set()
+    assert values(rig.target.read(), "seq") == [1, 2]
