@@ -14,7 +14,7 @@ from fleettrail.plans import incremental, maintenance, merge, producer
 from fleettrail.plans import load as loading
 from fleettrail.plans.chain import run_chain
 from fleettrail.schemas import CLEAN_COLUMNS, RAW_READINGS
-from fleettrail.sinks.exports import write_bulk_files
+from fleettrail.sinks.exports import write_bare_records, write_bulk_files
 from fleettrail.sources.archive import read_archive
 from fleettrail.sources.roster import read_roster
 from fleettrail.sources.snapshots import read_snapshots
@@ -24,7 +24,7 @@ from fleettrail.sources.topic import FolderTopic
 def publish(spark: SparkSession, args: Namespace) -> dict:
     """Fetch every roster vehicle and publish each of its records as a message."""
     reports = o.Reports(spark, args)
-    fetch = producer.Fetch.run(read_roster(spark, args.roster), o.service(spark, args))
+    fetch = producer.Fetch.run(read_roster(spark, args.roster), o.service(spark, args), split=True)
     published = fetch.publish(o.topic(spark, args))
     reports.deliver(failures=fetch.failures(), vehicles=fetch.vehicle_counts())
     return {"responses": fetch.totals, "published": published}
@@ -82,17 +82,11 @@ def backfill(spark: SparkSession, args: Namespace) -> dict:
 
 def chain(spark: SparkSession, args: Namespace) -> dict:
     """Go all the way from the roster, through topic and archive, to the fact table."""
-    report = run_chain(
-        read_roster(spark, args.roster),
-        o.service(spark, args),
-        FolderTopic(spark, args.topic),
-        args.archive,
-        o.target(spark, args),
-        args.state,
-        args.rules,
-        args.zone,
-    )
-    return asdict(report)
+    reports = o.Reports(spark, args)
+    fetch = producer.Fetch.run(read_roster(spark, args.roster), o.service(spark, args), split=True)
+    reports.deliver(failures=fetch.failures(), vehicles=fetch.vehicle_counts())
+    topic, target = FolderTopic(spark, args.topic), o.target(spark, args)
+    return asdict(run_chain(fetch, topic, args.archive, target, args.state, args.rules, args.zone))
 
 
 def merge_facts(spark: SparkSession, args: Namespace) -> dict:
@@ -102,7 +96,6 @@ def merge_facts(spark: SparkSession, args: Namespace) -> dict:
         merge.keyed_fact_table(spark, args.target),
         merge.untimed_fact_table(spark, args.untimed),
         args.rules,
-        args.days_per_commit,
     )
     return asdict(report)
 
@@ -110,7 +103,7 @@ def merge_facts(spark: SparkSession, args: Namespace) -> dict:
 def merge_trips(spark: SparkSession, args: Namespace) -> None:
     """Merge archive days into the table of trips and their vehicles."""
     lines = read_archive(spark, args.archive, o.days(args))
-    merge.merge_trips(lines, merge.trip_table(spark, args.target), args.rules, args.days_per_commit)
+    merge.merge_trips(lines, merge.trip_table(spark, args.target), args.rules)
 
 
 def refresh(spark: SparkSession, args: Namespace) -> dict:
@@ -120,7 +113,6 @@ def refresh(spark: SparkSession, args: Namespace) -> dict:
         incremental.CleanedTable(spark, args.target, args.state, args.rules),
         incremental.change_log(spark, args.changes),
         args.through or datetime.now(ZoneInfo(args.zone)).date() - timedelta(days=1),
-        args.days_per_commit,
         args.zone,
     )
     return {"days": applied}
@@ -141,6 +133,11 @@ def export_csv(spark: SparkSession, args: Namespace) -> None:
     write_bulk_files(o.history(spark, args), args.output)
 
 
+def export_records(spark: SparkSession, args: Namespace) -> None:
+    """Write archive days as plain JSON Lines, one record per line."""
+    write_bare_records(read_archive(spark, args.archive, o.days(args)), args.output)
+
+
 def export_tracks(spark: SparkSession, args: Namespace) -> None:
     """Write each trip of the fact table as a line of GeoJSON."""
     maintenance.export_tracks(o.history(spark, args), args.output)
@@ -165,12 +162,13 @@ COMMANDS = (
     Command(clean, (o.READINGS, o.OUTPUT, o.RULES)),
     Command(load, (o.READINGS, *o.TARGET, o.RULES, o.LABEL)),
     Command(backfill, (o.ARCHIVE, *o.DAYS, *o.TARGET, o.RULES, o.LABEL, *_BACKFILL)),
-    Command(chain, (*_CHAIN, o.STATE, o.RULES, o.ZONE)),
-    Command(merge_facts, (o.ARCHIVE, *o.DAYS, o.TABLE, _UNTIMED, o.RULES, o.DAYS_PER_COMMIT)),
-    Command(merge_trips, (o.ARCHIVE, *o.DAYS, o.TABLE, o.RULES, o.DAYS_PER_COMMIT)),
-    Command(refresh, (o.READINGS, o.TABLE, o.STATE, *_REFRESH, o.RULES, o.ZONE, o.DAYS_PER_COMMIT)),
+    Command(chain, (*_CHAIN, o.STATE, o.RULES, o.ZONE, o.REPORTS)),
+    Command(merge_facts, (o.ARCHIVE, *o.DAYS, o.TABLE, _UNTIMED, o.RULES)),
+    Command(merge_trips, (o.ARCHIVE, *o.DAYS, o.TABLE, o.RULES)),
+    Command(refresh, (o.READINGS, o.TABLE, o.STATE, *_REFRESH, o.RULES, o.ZONE)),
     Command(convert_archive, (o.ARCHIVE, *o.DAYS, o.OUTPUT)),
     Command(compact, (o.HISTORY, o.OUTPUT, _UNTIMED)),
     Command(export_csv, (o.HISTORY, o.OUTPUT)),
+    Command(export_records, (o.ARCHIVE, *o.DAYS, o.OUTPUT)),
     Command(export_tracks, (o.HISTORY, o.OUTPUT)),
 )

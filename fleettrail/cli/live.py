@@ -103,10 +103,14 @@ def _messages(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _readings(spark: SparkSession, args: Namespace) -> DataFrame:
-    return type_readings(stream_parquet(spark, args.readings, RAW_READINGS))
+    return type_readings(stream_parquet(spark, args.readings, RAW_READINGS, args.files_per_portion))
 
 
-_RUN = (o.STATE, Option("--every", "keep running, looking for news every so many seconds", type=int))
+_RUN = (
+    o.STATE,
+    Option("--every", "keep running, looking for news every so many seconds", type=int),
+    Option("--files-per-portion", "save progress after so many files of a folder (all new ones)", type=int),
+)
 _SUBSCRIBE = (
     Option("--batch-size", "most messages per batch (%(default)s)", type=int, default=Batching.size),
     Option("--batch-minutes", "longest batch (%(default)s)", type=int, default=Batching.minutes),

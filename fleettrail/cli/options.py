@@ -1,10 +1,11 @@
 """Options that several subcommands share, and the objects that they stand for."""
 
 import json
+import uuid
 from argparse import ArgumentTypeError, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date
+from datetime import UTC, date, datetime
 from pathlib import Path
 from urllib.parse import urlsplit
 
@@ -89,13 +90,12 @@ ROSTER = required("--roster", "headerless CSV file with a vehicle ID in the firs
 SNAPSHOTS = required("--snapshots", "folder of the snapshots")
 STATE = required("--state", "shared folder for the job's progress; keep it between runs")
 TABLE = required("--target", "folder of the table to keep up to date")
-REPORTS = Option("--reports", "new folder for detailed reports, which are previewed otherwise")
+REPORTS = Option("--reports", "new folder for the detailed reports (one in Spark's warehouse folder)")
 RULES = Option(
     "--rules", "JSON file with other bounds or added rules", type=rules_file, default=STANDARD_RULES
 )
 ZONE = Option("--zone", "time zone of the local days (%(default)s)", default=SERVICE_ZONE)
 DAYS = (Option("--first-day", "as YYYYMMDD", type=day), Option("--last-day", "as YYYYMMDD", type=day))
-DAYS_PER_COMMIT = Option("--days-per-commit", "days stored at a time (1)", type=int, default=1)
 SERVICE = (
     required("--service", "URL with {} for the vehicle ID, or table of responses", type=service_address),
     Option("--pause", "seconds after each request (0.5)", type=float, default=0.5),
@@ -130,7 +130,7 @@ def topic(spark: SparkSession, args: Namespace) -> Topic:
     address = urlsplit(args.topic)
     if address.scheme == "kafka":
         return KafkaTopic(spark, address.netloc, address.path.lstrip("/"), args.kafka_options)
-    return FolderTopic(spark, args.topic)
+    return FolderTopic(spark, args.topic, files_per_portion=getattr(args, "files_per_portion", None))
 
 
 def target(spark: SparkSession, args: Namespace) -> Target:
@@ -162,15 +162,15 @@ class Reports:
     """
 
     def __init__(self, spark: SparkSession, args: Namespace):
-        self._folder = args.reports
-        if self._folder and Folder(spark, self._folder).names():
+        run = f"{args.run.__name__}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        self._folder = Folder(
+            spark, args.reports or f"{spark.conf.get('spark.sql.warehouse.dir')}/reports/{run}"
+        )
+        if self._folder.names():
             raise FileExistsError(f"the reports folder is not empty: {self._folder}")
 
     def deliver(self, **reports: DataFrame) -> None:
-        """Write each report whole as CSV or, without a folder, print its first rows."""
+        """Write each report whole as CSV, and print where it lies."""
         for name, report in reports.items():
-            if self._folder:
-                report.write.csv(f"{self._folder}/{name}", header=True)
-            else:
-                print(name)
-                report.show(truncate=False)
+            report.write.csv(f"{self._folder}/{name}", header=True)
+            print(f"{name}: {self._folder}/{name}")

@@ -1,10 +1,13 @@
 """Making sense of the vehicle service's answers, and splitting them into records."""
 
+import codecs
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleettrail.functions.json_text import array_elements, array_length, is_json, utf8_text
+from fleettrail.operators.frames import shuffle_width
 
 OK = "ok"
 NO_RECORDS = "no_records"
@@ -12,13 +15,19 @@ URL_ERROR = "url_error"
 HTTP_ERROR = "http_error"
 OTHER_ERROR = "other_error"
 FAILURES = (URL_ERROR, HTTP_ERROR, OTHER_ERROR)
+OUTCOMES = (OK, NO_RECORDS, *FAILURES)
+
+# Python decodes with these as well, but they are no character sets.
+_NO_CHARSETS = ("charmap", "idna", "punycode", "raw-unicode-escape", "undefined", "unicode-escape")
+_RECORDS_PER_BLOCK = 64
 
 
-def classify_responses(responses: DataFrame) -> DataFrame:
+def classify_responses(responses: DataFrame, split: bool = False) -> DataFrame:
     """Replace ``body`` by its text, ``content``, and add ``outcome`` and the number of ``records``.
 
     No connection is a ``url_error``, a status outside 200..299 an ``http_error``, and a body that
     is not one JSON value in its charset an ``other_error``. Only a non-empty array is ``ok``.
+    With ``split``, the parse that counts the records also keeps them, as ``elements``.
     """
     status, content, records = F.col("http_status"), F.col("content"), F.col("records")
     succeeded = status.between(200, 299)
@@ -29,22 +38,25 @@ def classify_responses(responses: DataFrame) -> DataFrame:
         .when(is_json(content), NO_RECORDS)
         .otherwise(OTHER_ERROR)
     )
-    return (
-        responses.withColumn("content", _decode(F.when(succeeded, F.col("body")), F.col("charset")))
-        .withColumn("records", F.coalesce(array_length(content), F.lit(0)).cast("bigint"))
-        .withColumn("outcome", outcome)
-        .drop("body")
-    )
+    decoded = responses.withColumn("content", _decode(F.when(succeeded, F.col("body")), F.col("charset")))
+    if split:
+        decoded = decoded.withColumn("elements", array_elements(content))
+    length = F.array_size("elements") if split else array_length(content)
+    counted = decoded.withColumn("records", F.coalesce(length, F.lit(0)).cast("bigint"))
+    return counted.withColumn("outcome", outcome).drop("body")
 
 
 def explode_records(documents: DataFrame) -> DataFrame:
     """Replace ``content`` by one row per array element: ``element_no`` from 0, and ``payload``.
 
     Nulls and unknown keys survive. A document that is no well-formed array gives no rows, not
-    even for a readable beginning.
+    even for a readable beginning. The records of a large document are dealt out to all tasks.
     """
     elements = F.posexplode(array_elements(F.col("content"))).alias("element_no", "payload")
-    return documents.select("*", elements).drop("content")
+    document = [name for name in documents.columns if name != "content"]
+    block = F.expr(f"element_no div {_RECORDS_PER_BLOCK}")
+    records = documents.select(*document, elements)
+    return records.repartition(shuffle_width(documents.sparkSession), *document, block)
 
 
 def publish_counts(roster: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -67,7 +79,9 @@ def _decode(body: Column, charset: Column) -> Column:
 
     def recode(data: bytes | None, name: str | None) -> bytes | None:
         try:
-            return None if data is None else data.decode(name).encode()
+            if data is None or codecs.lookup(name).name in _NO_CHARSETS:
+                return None
+            return data.decode(name).encode()
         except (LookupError, ValueError):
             return None
 

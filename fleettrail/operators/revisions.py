@@ -20,7 +20,7 @@ def revise(readings: DataFrame, steps: int, rules: RuleSet) -> DataFrame:
 
     The result has a row for each reading and each step, ``as_of``, that touches its trip. It says
     whether the reading is ``kept`` then, its ``new_speed`` and ``old_speed`` (null while absent),
-    the ``action`` that leads from one to the other, if any, and whether it is the ``latest`` row.
+    the ``action`` that leads from one to the other, if any, and whether anything about it ``is_news``.
     """
     if not 1 <= steps <= MAX_STEPS:
         raise ValueError(f"between 1 and {MAX_STEPS} deliveries can be applied at once")
@@ -50,14 +50,17 @@ def revise(readings: DataFrame, steps: int, rules: RuleSet) -> DataFrame:
     before = F.coalesce(F.lag(state).over(life), stored)
     return (
         judged.withColumn("new_speed", F.when(F.col("kept"), F.col("speed")))
-        .withColumns({"before": before, "latest": F.lead(as_of).over(life).isNull()})
+        .withColumn("before", before)
         .withColumn("old_speed", F.col("before.speed"))
-        .withColumn("action", action(F.col("before.kept"), F.col("old_speed")))
+        .withColumn("action", _action(F.col("before.kept"), F.col("old_speed")))
+        .withColumn(
+            "is_news", F.isnotnull("action") | (as_of == step) | as_of.eqNullSafe(F.col("repeated_from"))
+        )
         .drop("before")
     )
 
 
-def action(old_kept: Column, old_speed: Column) -> Column:
+def _action(old_kept: Column, old_speed: Column) -> Column:
     """``insert``, ``delete`` or ``update`` to reach ``kept`` and ``new_speed``; else null."""
     kept = F.col("kept")
     return (

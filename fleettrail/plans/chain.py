@@ -12,7 +12,6 @@ from fleettrail.plans.load import backfill
 from fleettrail.plans.producer import Fetch
 from fleettrail.sinks.tables import Target
 from fleettrail.sources.archive import Days, read_archive
-from fleettrail.sources.service import VehicleService
 from fleettrail.sources.topic import FolderTopic
 from fleettrail.streaming.archiver import archive_messages
 from fleettrail.streaming.state import StreamState
@@ -33,8 +32,7 @@ class ChainReport:
 
 
 def run_chain(
-    roster: DataFrame,
-    service: VehicleService,
+    fetch: Fetch,
     topic: FolderTopic,
     archive_path: str,
     target: Target,
@@ -42,12 +40,11 @@ def run_chain(
     rules: RuleSet = STANDARD_RULES,
     zone: str = SERVICE_ZONE,
 ) -> ChainReport:
-    """Fetch, publish, archive, and load each arrival day of the new messages as one batch.
+    """Publish what was fetched, archive it, and load each arrival day of the new messages as one batch.
 
     Every message is loaded once: the next run picks up whatever an interrupted run published.
     """
-    spark = roster.sparkSession
-    fetch = Fetch.run(roster, service)
+    spark = fetch.roster.sparkSession
     published = fetch.publish(topic)
     archive_state = StreamState(spark, f"{state_path}/archive")
     archive_messages(topic.stream(), archive_path, archive_state, zone).awaitTermination()

@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 from fleettrail.functions.clock import SERVICE_ZONE, end_of_day, local_date
 from fleettrail.operators.frames import first_rows
-from fleettrail.operators.revisions import MAX_STEPS, action, revise
+from fleettrail.operators.revisions import MAX_STEPS, revise
 from fleettrail.operators.rules import STANDARD_RULES, RuleSet
 from fleettrail.operators.speed import STRAY, mark_strays
 from fleettrail.operators.validate import DUPLICATE_GROUP
-from fleettrail.runtime.scratch import materialize, scratch_scope
+from fleettrail.runtime.scratch import materialize, materialize_table, scratch_scope
 from fleettrail.schemas import CLEAN_READINGS, TYPED_FIELDS, TYPED_READINGS
-from fleettrail.sinks.tables import AppendTable, KeyedTable
+from fleettrail.sinks.tables import AppendTable, DailyTable, TripTable
 
 log = logging.getLogger(__name__)
 
@@ -28,6 +28,7 @@ CHANGES = (
     "arrival_day date, seq bigint, action string, trip_id bigint, "
     "old_speed double, new_speed double"
 )
+DAYS_PER_PASS = 7
 
 _READING = ("seq", *TYPED_FIELDS, STRAY, "service_day")
 _VERDICT = ("was_repeated", "was_kept", "was_speed")
@@ -42,9 +43,9 @@ def change_log(spark: SparkSession, path: str) -> AppendTable:
     return AppendTable(spark, path, CHANGES)
 
 
-def valid_reading_table(spark: SparkSession, path: str) -> KeyedTable:
+def valid_reading_table(spark: SparkSession, path: str) -> DailyTable:
     """The target of a :class:`CleanedTable`, which is all that its readers need."""
-    return KeyedTable(spark, path, CLEAN_READINGS, ["seq"])
+    return DailyTable(spark, path, CLEAN_READINGS, ["seq"], dated_by="tstamp")
 
 
 class CleanedTable:
@@ -53,6 +54,7 @@ class CleanedTable:
     ``target_path`` holds the valid readings. ``state_path`` holds every reading with its last
     verdict, since rejected ones still count as neighbours and duplicates. The state is written
     last, so a delivery that was interrupted is worked out the same way when it is repeated.
+    Both are split by day, and a delivery reads only the days of the trips that it touches.
     """
 
     def __init__(
@@ -64,7 +66,7 @@ class CleanedTable:
     ):
         self.rules = rules
         self._target = valid_reading_table(spark, target_path)
-        self._judged = KeyedTable(spark, state_path, _JUDGED, ["seq"])
+        self._judged = TripTable(spark, state_path, _JUDGED, ["seq"], dated_by="service_day")
 
     def read(self) -> DataFrame:
         """The readings that are valid now."""
@@ -91,22 +93,16 @@ class CleanedTable:
         rows = materialize(rows)
         if self.labels():
             rows = rows.unionByName(materialize(self._touched_by(rows)).withColumn("step", F.lit(0)))
-        revised = revise(rows, steps, self.rules).where("latest OR action IS NOT NULL")
-        outcome = ["step", "as_of", "latest", "repeated", "kept", "action", "old_speed", "new_speed"]
-        return materialize(revised.select(*_READING, *_VERDICT, *outcome))
+        revised = revise(rows, steps, self.rules)
+        outcome = ["is_news", "repeated", "kept", "action", "old_speed", "new_speed", "as_of"]
+        return materialize_table(revised.select(*_READING, *outcome), "as_of")
 
     def apply(self, revisions: DataFrame, label: str) -> None:
-        """Store the net effect of :meth:`revisions`."""
-        latest = revisions.where("latest")
-        changed = action(F.col("was_kept"), F.col("was_speed")).isNotNull()
+        """Store the :meth:`revisions` of one step."""
         row = {"speed": F.col("new_speed"), "deleted": ~F.col("kept")}
-        self._target.upsert(latest.where(changed).withColumns(row), label)
-
-        is_news = changed | (F.col("step") > 0) | (F.col("repeated") != F.col("was_repeated"))
+        self._target.upsert(revisions.where("action IS NOT NULL").withColumns(row), label)
         verdict = dict(zip(_VERDICT, map(F.col, ("repeated", "kept", "new_speed"))))
-        # Sorted, the few readings without a readable day don't stop lookups from skipping pages.
-        news = latest.where(is_news).withColumns(verdict).sortWithinPartitions("service_day")
-        self._judged.upsert(news, label)
+        self._judged.upsert(revisions.where("is_news").withColumns(verdict), label)
 
     def _touched_by(self, new: DataFrame) -> DataFrame:
         """All stored readings of the trips that gain a reading or whose reading gains a twin."""
@@ -123,13 +119,13 @@ def refresh_by_day(
     table: CleanedTable,
     changes: AppendTable,
     through: date = date.max,
-    days_per_commit: int = 1,
+    days_per_pass: int = DAYS_PER_PASS,
     zone: str = SERVICE_ZONE,
 ) -> list[date]:
     """Apply the arrival days after the last finished one, up to ``through``; return them.
 
-    A day is applied once, so pass only days that are over. The log is kept per day in any case;
-    a greater ``days_per_commit`` catches up faster and loses more work to an interruption.
+    A day is applied once, so pass only days that are over. Every day is logged and committed by itself.
+    When catching up, the states after ``days_per_pass`` days are worked out in the same two shuffles.
     """
     arrived_at = F.col("arrived_at")
     if table.labels():
@@ -137,14 +133,10 @@ def refresh_by_day(
     calendar = readings.select(local_date(arrived_at, zone)).distinct().collect()
     days = sorted(day for (day,) in calendar if day <= through)
 
-    # Days that are logged but not finished must be redone as the same commit.
-    logged = max(map(date.fromisoformat, changes.labels()), default=date.min)
-    interrupted = [day for day in days if day <= logged]
-    commits = [interrupted, *batched(days[len(interrupted) :], min(days_per_commit, MAX_STEPS))]
-    for commit in filter(None, commits):
-        is_due = arrived_at < end_of_day(commit[-1], zone)
+    for together in batched(days, min(days_per_pass, MAX_STEPS)):
+        is_due = arrived_at < end_of_day(together[-1], zone)
         with scratch_scope():
-            _apply_days(readings.where(is_due), commit, table, changes, zone)
+            _apply_days(readings.where(is_due), together, table, changes, zone)
         readings = readings.where(~is_due)
     return days
 
@@ -152,11 +144,10 @@ def refresh_by_day(
 def _apply_days(
     readings: DataFrame, days: Sequence[date], table: CleanedTable, changes: AppendTable, zone: str
 ) -> None:
-    label = days[-1].isoformat()
-    calendar = F.array(*map(F.lit, days))
-    step = F.array_position(calendar, local_date(F.col("arrived_at"), zone)).cast("int")
+    step = F.array_position(F.array(*map(F.lit, days)), local_date(F.col("arrived_at"), zone)).cast("int")
     revisions = table.revisions(readings.withColumn("step", step), len(days))
-    entries = revisions.where("action IS NOT NULL")
-    changes.append(entries.withColumn("arrival_day", F.element_at(calendar, F.col("as_of"))), label)
-    table.apply(revisions, label)
-    log.info("cleaned table is complete through %s", label)
+    for number, day in enumerate(days, 1):
+        of_day = revisions.where(F.col("as_of") == number)
+        changes.append(of_day.where("action IS NOT NULL").withColumn("arrival_day", F.lit(day)), str(day))
+        table.apply(of_day, str(day))
+        log.info("cleaned table is complete through %s", day)

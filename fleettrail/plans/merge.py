@@ -7,22 +7,24 @@ A stopped job is simply run again.
 import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import batched
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleettrail.operators.rules import STANDARD_RULES, RuleSet
 from fleettrail.plans.load import judge_archive
-from fleettrail.runtime.scratch import materialize
+from fleettrail.runtime.scratch import materialize, materialize_table, scratch_scope
 from fleettrail.schemas import FACT_COLUMNS, FACTS
-from fleettrail.sinks.tables import KeyedTable
+from fleettrail.sinks.tables import DailyTable, KeyedTable, TripTable
 
 log = logging.getLogger(__name__)
 
 _FACT_KEY = ("trip_id", "tstamp")
 _TRIP_KEY = ("trip_id", "vehicle_id")
 _TRIP_FIGURES = "readings bigint, first_tstamp timestamp_ntz, last_tstamp timestamp_ntz"
+# The home day of a trip that first comes without any timestamp.
+_UNDATED = date(1970, 1, 1)
 
 
 @dataclass(frozen=True)
@@ -33,10 +35,10 @@ class MergeReport:
     set_aside: int
 
 
-def keyed_fact_table(spark: SparkSession, path: str) -> KeyedTable:
+def keyed_fact_table(spark: SparkSession, path: str) -> DailyTable:
     """One row per trip and time, with the archive lines that its position and speed came from."""
     origins = "file_name string, seq bigint, speed_origin struct<file_name: string, seq: bigint>"
-    return KeyedTable(spark, path, f"{FACTS}, {origins}", _FACT_KEY)
+    return DailyTable(spark, path, f"{FACTS}, {origins}", _FACT_KEY, dated_by="tstamp")
 
 
 def untimed_fact_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -44,34 +46,31 @@ def untimed_fact_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, f"file_name string, seq bigint, {FACTS}", ("file_name", "seq"))
 
 
-def trip_table(spark: SparkSession, path: str) -> KeyedTable:
-    """One row per trip and vehicle. ``shares`` holds what each archive file contributed."""
+def trip_table(spark: SparkSession, path: str) -> TripTable:
+    """One row per trip and vehicle, filed for good under the ``home_day`` that it first came with.
+
+    ``shares`` holds what each archive file contributed.
+    """
     schema = (
         f"trip_id bigint, vehicle_id bigint, {_TRIP_FIGURES}, first_file string, last_file string, "
-        f"shares array<struct<file_name string, {_TRIP_FIGURES}>>"
+        f"home_day date, shares array<struct<file_name string, {_TRIP_FIGURES}>>"
     )
-    return KeyedTable(spark, path, schema, _TRIP_KEY)
+    return TripTable(spark, path, schema, _TRIP_KEY, dated_by="home_day")
 
 
 def merge_facts(
-    lines: DataFrame,
-    target: KeyedTable,
-    untimed: KeyedTable,
-    rules: RuleSet = STANDARD_RULES,
-    days_per_commit: int = 1,
+    lines: DataFrame, target: DailyTable, untimed: KeyedTable, rules: RuleSet = STANDARD_RULES
 ) -> MergeReport:
-    """Merge valid readings by trip and time. The latest line wins, but a null speed never does."""
-    kept = materialize(
-        judge_archive(lines, rules).where("kept").select("file_name", "seq", *FACT_COLUMNS)
-    )
+    """Merge valid readings by trip and time, file by file. The latest line wins, but never a null speed."""
+    kept = judge_archive(lines, rules).where("kept").select("file_name", "seq", *FACT_COLUMNS)
+    kept = materialize_table(kept, "file_name")
     untimed.upsert(kept.where("tstamp IS NULL"))
     origin = F.struct("file_name", "seq")
     candidates = kept.where("tstamp IS NOT NULL").withColumn(
         "speed_origin", F.when(F.col("speed").isNotNull(), origin)
     )
-    for new in _by_files(candidates, days_per_commit):
-        # There are far fewer trips than keys, so whole trips are looked up.
-        stored = target.lookup(new.select("trip_id")).withColumn("is_new", F.lit(False))
+    for new in _by_file(candidates):
+        stored = target.beside(new).withColumn("is_new", F.lit(False))
         versions = new.withColumn("is_new", F.lit(True)).unionByName(stored)
         merged = versions.groupBy(*_FACT_KEY).agg(
             F.max(F.struct("file_name", "seq", "latitude", "longitude")).alias("position"),
@@ -84,11 +83,9 @@ def merge_facts(
     return report
 
 
-def merge_trips(
-    lines: DataFrame, target: KeyedTable, rules: RuleSet = STANDARD_RULES, days_per_commit: int = 1
-) -> None:
-    """Insert new trips and update known ones. A file merged again replaces its own share."""
-    shares = materialize(
+def merge_trips(lines: DataFrame, target: TripTable, rules: RuleSet = STANDARD_RULES) -> None:
+    """Insert new trips and update known ones, file by file. A file merged again replaces its own share."""
+    shares = (
         judge_archive(lines, rules)
         .where("kept")
         .groupBy(*_TRIP_KEY, "file_name")
@@ -99,24 +96,26 @@ def merge_trips(
         )
     )
     share = F.struct("file_name", "readings", "first_tstamp", "last_tstamp")
-    for new in _by_files(shares, days_per_commit):
-        known = target.lookup(new.select(*_TRIP_KEY)).select(*_TRIP_KEY, F.inline("shares"))
-        other_files = known.join(new, [*_TRIP_KEY, "file_name"], "left_anti")
-        trips = new.unionByName(other_files).groupBy(*_TRIP_KEY)
-        target.upsert(
-            trips.agg(
-                F.sum("readings").alias("readings"),
-                F.min("first_tstamp").alias("first_tstamp"),
-                F.max("last_tstamp").alias("last_tstamp"),
-                F.min("file_name").alias("first_file"),
-                F.max("file_name").alias("last_file"),
-                F.sort_array(F.collect_list(share)).alias("shares"),
-            )
+    home_day = F.coalesce(F.max("home_day"), F.min("first_tstamp").cast("date"), F.lit(_UNDATED))
+    for new in _by_file(materialize_table(shares, "file_name")):
+        known = target.beside(new).select(*_TRIP_KEY, "home_day", "shares")
+        other_files = F.filter("shares", lambda old: old["file_name"] != F.col("file_name"))
+        all_shares = F.array_append(F.coalesce(other_files, F.array()), share)
+        rows = new.join(known, list(_TRIP_KEY), "left").select(*_TRIP_KEY, "home_day", F.inline(all_shares))
+        trips = rows.groupBy(*_TRIP_KEY).agg(
+            F.sum("readings").alias("readings"),
+            F.min("first_tstamp").alias("first_tstamp"),
+            F.max("last_tstamp").alias("last_tstamp"),
+            F.min("file_name").alias("first_file"),
+            F.max("file_name").alias("last_file"),
+            home_day.alias("home_day"),
+            F.sort_array(F.collect_list(share)).alias("shares"),
         )
+        with scratch_scope():
+            target.upsert(materialize(trips))
 
 
-def _by_files(rows: DataFrame, files_per_part: int) -> Iterator[DataFrame]:
-    """The rows of successive archive files. There is one file name per day to collect."""
-    names = sorted(row.file_name for row in rows.select("file_name").distinct().collect())
-    for part in batched(names, files_per_part):
-        yield rows.where(F.col("file_name").isin(*part))
+def _by_file(rows: DataFrame) -> Iterator[DataFrame]:
+    """The rows of each archive file in turn. There is one file name per day to collect."""
+    for (name,) in sorted(rows.select("file_name").distinct().collect()):
+        yield rows.where(F.col("file_name") == name)

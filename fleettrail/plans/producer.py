@@ -3,21 +3,17 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from fleettrail.functions.clock import SERVICE_ZONE, day_key
-from fleettrail.functions.json_text import is_json
-from fleettrail.operators.frames import first_rows, full_width, spread, with_position
+from fleettrail.functions.json_text import array_elements, is_json
+from fleettrail.operators.frames import first_rows, spread
+from fleettrail.operators.ordered_groups import OrderedGroups, Running
 from fleettrail.operators.readings import encode_readings
-from fleettrail.operators.responses import (
-    FAILURES,
-    OK,
-    classify_responses,
-    explode_records,
-    publish_counts,
-)
-from fleettrail.runtime.scratch import materialize
+from fleettrail.operators.responses import FAILURES, OK, OUTCOMES, classify_responses, publish_counts
+from fleettrail.operators.skew import max_group_rows
+from fleettrail.runtime.scratch import materialize_table
 from fleettrail.sources.service import VehicleService
 from fleettrail.sources.snapshots import snapshot_path, write_snapshots
 from fleettrail.sources.topic import Topic
@@ -28,6 +24,8 @@ log = logging.getLogger(__name__)
 FETCH_ORIGIN = "line_no bigint, response_id bigint, element_no int, requested_id string"
 SNAPSHOT_ORIGIN = "path string, element_no int, fetch_day string"
 
+_RECORDS_PER_TASK = 500_000
+
 
 @dataclass(frozen=True)
 class Fetch:
@@ -38,10 +36,17 @@ class Fetch:
     totals: dict[str, int]
 
     @classmethod
-    def run(cls, roster: DataFrame, service: VehicleService) -> "Fetch":
-        """Ask for each vehicle once. A failure is recorded and affects no other vehicle."""
-        outcomes = materialize(classify_responses(service.fetch(roster)))
-        fetch = cls(roster, outcomes, dict(outcomes.groupBy("outcome").count().collect()))
+    def run(cls, roster: DataFrame, service: VehicleService, split: bool = False) -> "Fetch":
+        """Ask for each vehicle once. A failure is recorded and affects no other vehicle.
+
+        With ``split``, an answer's records are stored in place of its text, ready to be published.
+        """
+        answers, counts = classify_responses(service.fetch(roster), split), Observation()
+        if split:
+            answers = answers.withColumn("content", F.when(F.col("outcome") != OK, F.col("content")))
+        per_outcome = [F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in OUTCOMES]
+        outcomes = materialize_table(answers.observe(counts, *per_outcome))
+        fetch = cls(roster, outcomes, {outcome: count for outcome, count in counts.get.items() if count})
         log.log(logging.WARNING if fetch.failed else logging.INFO, "responses: %s", fetch.totals)
         return fetch
 
@@ -61,12 +66,13 @@ class Fetch:
 
     def publish(self, topic: Topic) -> int:
         """Publish each record as a message, once per roster line of its vehicle; count them."""
-        answers = self.outcomes.where(F.col("outcome") == OK).select(
-            F.col("fetched_at").alias("arrived_at"), "response_id", "requested_id", "content"
-        )
-        documents = answers.join(self.roster, "requested_id")
+        answers = self.outcomes.where(F.col("outcome") == OK).withColumnRenamed("fetched_at", "arrived_at")
+        if "elements" not in answers.columns:
+            answers = answers.withColumn("elements", array_elements(F.col("content")))
+        turns = answers.select("arrived_at", "response_id", "requested_id", "records")
         order = ["arrived_at", "response_id", "line_no"]
-        return _publish_records(documents, order, full_width(self.outcomes), topic)
+        documents = answers.select("response_id", "elements")
+        return _publish_records(documents, turns.join(self.roster, "requested_id"), order, topic)
 
     def save_snapshots(self, path: str, zone: str = SERVICE_ZONE) -> None:
         """Save each readable answer. Of those that share a path, the last one fetched wins."""
@@ -76,6 +82,9 @@ class Fetch:
             .withColumn("path", snapshot_path(F.col("requested_id"), fetched_at, zone))
             .withColumn("fetch_day", day_key(fetched_at, zone))
         )
+        if "elements" in answers.columns:
+            rejoined = F.concat(F.lit("["), F.array_join("elements", ","), F.lit("]"))
+            answers = answers.withColumn("content", F.coalesce("content", rejoined))
         write_snapshots(first_rows(answers, ["path"], [fetched_at.desc(), F.desc("response_id")]), path)
 
 
@@ -89,12 +98,19 @@ class ReplayReport:
 
 def replay_snapshots(snapshots: DataFrame, topic: Topic) -> ReplayReport:
     """Publish the records of saved snapshots in order of their paths, skipping broken files."""
-    files = materialize(spread(snapshots, "path").withColumn("intact", is_json(F.col("content"))))
-    malformed = files.where("NOT intact").select("path")
-    if skipped := malformed.count():
+    parsed = spread(snapshots, "path").withColumn("elements", array_elements(F.col("content")))
+    described = parsed.withColumns(
+        {"records": F.array_size("elements"), "intact": F.isnotnull("elements") | is_json(F.col("content"))}
+    )
+    counts = Observation()
+    files = materialize_table(
+        described.drop("content").observe(counts, F.count_if(~F.col("intact")).alias("n"))
+    )
+    if skipped := counts.get["n"]:
         log.warning("skipping %d malformed snapshots", skipped)
-    published = _publish_records(files.where("intact"), ["path"], full_width(files), topic)
-    return ReplayReport(published, malformed)
+    turns = files.where("records > 0").drop("elements", "intact")
+    published = _publish_records(files.select("path", "elements"), turns, ["path"], topic)
+    return ReplayReport(published, files.where("NOT intact").select("path"))
 
 
 def republish_readings(raw: DataFrame, topic: Topic) -> None:
@@ -102,11 +118,27 @@ def republish_readings(raw: DataFrame, topic: Topic) -> None:
     topic.publish(encode_readings(raw).select(F.col("seq").alias("position"), "payload"))
 
 
-def _publish_records(documents: DataFrame, order: list[str], tasks: int, topic: Topic) -> int:
-    # Sorting the documents is enough: their records come out in order, right where they are.
-    in_order = documents.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
-    messages = with_position(explode_records(in_order))
-    topic.publish(messages)
-    published = messages.count()
+def _publish_records(documents: DataFrame, turns: DataFrame, order: list[str], topic: Topic) -> int:
+    """Publish the ``elements`` of a document for each of the ``turns`` that shares its key; count them.
+
+    A running sum over the turns' numbers of ``records`` gives every message its position. So the
+    records are neither sorted nor stored first, and go from the explode to tasks of equal size.
+    """
+    turns = turns.withColumn("run", F.lit(0))
+    count, published = turns.agg(F.count("*"), F.zeroifnull(F.sum("records"))).first()
+    whole_run = OrderedGroups(["run"], order)
+    if count > max_group_rows(turns.sparkSession):
+        whole_run = whole_run.fitted_to(turns)
+    placed = documents.join(
+        whole_run.with_running(turns, end=Running.sum(F.col("records"))), documents.columns[0]
+    )
+    messages = (
+        placed.select(*turns.columns, "end", F.posexplode("elements").alias("element_no", "payload"))
+        .withColumn("position", F.col("end") - F.col("records") + F.col("element_no"))
+        .drop("run", "end", "records")
+    )
+    tasks = max(turns.sparkSession.sparkContext.defaultParallelism, published // _RECORDS_PER_TASK)
+    task = F.expr(f"position div {published // tasks + 1}").cast("int")
+    topic.publish(messages.repartitionById(tasks, task).sortWithinPartitions("position"))
     log.info("published %d messages", published)
     return published

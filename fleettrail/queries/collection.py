@@ -126,20 +126,19 @@ def roster_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     work = scratch_folder(spark, "chain")
     topic = FolderTopic(spark, work / "topic", FETCH_ORIGIN)
     target = AppendTable(spark, work / "facts", f"seq bigint, {FACTS}")
-    roster, service = inputs.roster(spark, data_dir), inputs.service(spark, data_dir)
-    run_chain(roster, service, topic, work / "archive", target, work / "state")
+    run_chain(_fetch(spark, data_dir, split=True), topic, work / "archive", target, work / "state")
     arrival_day = day_key(F.col("arrived_at")).alias("arrival_day")
     origins = topic.read().select("seq", *_FETCHED, arrival_day)
     return target.read().join(origins, "seq").select(*_FETCHED, "arrival_day", *FACT_COLUMNS)
 
 
-def _fetch(spark: SparkSession, data_dir: str) -> Fetch:
-    return Fetch.run(inputs.roster(spark, data_dir), inputs.service(spark, data_dir))
+def _fetch(spark: SparkSession, data_dir: str, split: bool = False) -> Fetch:
+    return Fetch.run(inputs.roster(spark, data_dir), inputs.service(spark, data_dir), split)
 
 
 def _publish(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = FolderTopic(spark, scratch_folder(spark, "publish") / "topic", FETCH_ORIGIN)
-    _fetch(spark, data_dir).publish(topic)
+    _fetch(spark, data_dir, split=True).publish(topic)
     return topic.read()
 
 

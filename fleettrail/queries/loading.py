@@ -14,8 +14,6 @@ from fleettrail.sinks.exports import read_bulk_files, write_bulk_files
 from fleettrail.sinks.tables import AppendTable
 
 _ARCHIVED_FACTS = f"seq bigint, file_name string, {FACTS}"
-# These queries catch up on a whole data folder, so they commit several days at a time.
-_CATCH_UP_DAYS = 5
 
 
 def table_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,15 +64,15 @@ def backfill_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     work = scratch_folder(spark, "merge")
     target = merge.keyed_fact_table(spark, work / "facts")
     untimed = merge.untimed_fact_table(spark, work / "untimed")
-    merge.merge_facts(inputs.archive(spark, data_dir), target, untimed, days_per_commit=_CATCH_UP_DAYS)
+    merge.merge_facts(inputs.archive(spark, data_dir), target, untimed)
     return target.read().select("trip_id", "tstamp", "latitude", "longitude", "speed", "file_name")
 
 
 def trip_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the archive days into a table of trips and their vehicles, and read it back."""
     target = merge.trip_table(spark, scratch_folder(spark, "merge") / "trips")
-    merge.merge_trips(inputs.archive(spark, data_dir), target, days_per_commit=_CATCH_UP_DAYS)
-    return target.read().drop("shares")
+    merge.merge_trips(inputs.archive(spark, data_dir), target)
+    return target.read().drop("home_day", "shares")
 
 
 def incremental_trip_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +80,7 @@ def incremental_trip_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     work = scratch_folder(spark, "refresh")
     table = CleanedTable(spark, work / "cleaned", work / "state")
     changes = change_log(spark, work / "changes")
-    refresh_by_day(inputs.readings(spark, data_dir), table, changes, days_per_commit=_CATCH_UP_DAYS)
+    refresh_by_day(inputs.readings(spark, data_dir), table, changes)
     return changes.read()
 
 

@@ -36,3 +36,9 @@ def read_bulk_files(spark: SparkSession, path: str) -> DataFrame:
     values = F.from_csv("value", FACTS, _BULK_FORMAT).alias("fact")
     lines = spark.read.text(str(path)).select(F.col("value").alias("csv_line"), values)
     return lines.select("csv_line", "fact.*")
+
+
+def write_bare_records(lines: DataFrame, path: str) -> None:
+    """Write archive lines as plain JSON Lines, in a folder per day whose files sort in order of arrival."""
+    ordered = lines.withColumnRenamed("arrival_day", "day").orderBy("day", "file_name", "seq")
+    ordered.select("day", "line").write.partitionBy("day").text(str(path))

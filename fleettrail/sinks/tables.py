@@ -8,7 +8,8 @@ a file system that renames folders atomically.
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Collection, Sequence
 from itertools import takewhile
 from typing import Protocol
 
@@ -37,13 +38,24 @@ class Target(Protocol):
 
 
 class AppendTable:
-    """An append-only table folder. ``schema`` is DDL text and picks the columns to store."""
+    """An append-only table folder. ``schema`` is DDL text and picks the columns to store.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, split_by: Sequence[str] = ()):
+    Each write has a folder per value of ``split_by``. To ``rebalance`` costs a shuffle and saves files.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        split_by: Sequence[str] = (),
+        rebalance: bool = True,
+    ):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = StructType.fromDDL(schema)
         self.split_by = split_by
+        self.rebalance = rebalance
 
     def labels(self) -> list[str]:
         """The labels of the completed writes, oldest first."""
@@ -64,7 +76,7 @@ class AppendTable:
         if not _COMMIT.fullmatch(name):
             raise ValueError(f"a label consists of letters, digits, '_', '.' and '-': {label!r}")
         stored = rows.select(*self.schema.names)
-        if self.split_by:
+        if self.split_by and self.rebalance:
             stored = stored.hint("rebalance", *self.split_by)
         staging = self.folder / f"_staging-{uuid.uuid4().hex}"
         stored.write.options(**_WRITE_OPTIONS).partitionBy(*self.split_by).parquet(str(staging))
@@ -79,13 +91,22 @@ class AppendTable:
 
     def read_commits(self, labels: Sequence[str]) -> DataFrame:
         """The rows of these writes, with a ``commit`` column that sorts from old to new."""
+        folders = self.commit_folders()
+        return self.read_folders([folders[label] for label in labels])
+
+    def commit_folders(self) -> dict[str, str]:
+        """The name of the folder of each completed write, by its label, oldest first."""
+        return {label: commit.group() for label, commit in self._commits().items()}
+
+    def read_folders(self, names: Sequence[str]) -> DataFrame:
+        """Like :meth:`read_commits`, for the folders of some writes or for folders inside them."""
         schema = StructType([*self.schema.fields]).add("commit", "string")
-        if not labels:
+        if not names:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
             return self.spark.range(0).select(*nulls).limit(0)
-        commits, root = self._commits(), str(self.folder)
-        paths = [f"{root}/{commits[label].group()}" for label in labels]
-        return self.spark.read.schema(schema).option("basePath", root).parquet(*paths)
+        root = str(self.folder)
+        reader = self.spark.read.schema(schema).option("basePath", root)
+        return reader.parquet(*[f"{root}/{name}" for name in names])
 
     def lookup(self, keys: DataFrame, before: str) -> DataFrame:
         """The rows written ahead of the label ``before`` that are :func:`matching` the keys."""
@@ -99,7 +120,7 @@ class AppendTable:
 
 
 class KeyedTable:
-    """A table folder with one current row per key.
+    """A table folder with one current row per key, for views whose size the fleet or the calendar bounds.
 
     An upsert writes only the rows that change, and a read takes each key's newest version. Every
     ``compact_after`` upserts the current rows are written as a snapshot, and reads start there.
@@ -131,42 +152,137 @@ class KeyedTable:
         if "deleted" not in rows.columns:
             rows = rows.withColumn("deleted", F.lit(False))
         self._versions.append(rows, label)
-        if len(self._live_labels()) > self.compact_after:
-            self.compact()
+        self.compact(self.compact_after)
 
-    def compact(self) -> None:
-        """Write the current rows as a snapshot, so that reads can skip all older files."""
-        current = self.read().withColumn("deleted", F.lit(False))
-        self._versions.append(current.repartitionByRange(*self.key), _SNAPSHOT + uuid.uuid4().hex)
+    def compact(self, beyond: int = 1) -> None:
+        """If reads would merge more than ``beyond`` writes, add a snapshot that lets them skip those."""
+        if len(self._live_labels()) > beyond:
+            current = self.read().withColumn("deleted", F.lit(False))
+            self._versions.append(current.repartitionByRange(*self.key), _SNAPSHOT + uuid.uuid4().hex)
 
     def read(self) -> DataFrame:
         """The current rows."""
         labels = self._live_labels()
-        return self._newest(self._versions.read_commits(labels), labels)
+        return self._current(self._versions.read_commits(labels), len(labels))
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The current rows that match ``keys``, whose columns no upsert may change."""
         labels = self._live_labels()
         versions = self._versions.read_commits(labels)
-        return self._newest(matching(versions, keys) if labels else versions, labels)
+        return self._current(matching(versions, keys) if labels else versions, len(labels))
 
     def _live_labels(self) -> list[str]:
         labels = self._versions.labels()
         snapshots = [index for index, label in enumerate(labels) if label.startswith(_SNAPSHOT)]
         return labels[max(snapshots, default=0) :]
 
-    def _newest(self, versions: DataFrame, labels: Sequence[str]) -> DataFrame:
-        if len(labels) > 1:
-            values = [name for name in self._columns if name not in self.key]
-            newest = F.max_by(F.struct(*values, "deleted"), "commit").alias("newest")
-            versions = versions.groupBy(*self.key).agg(newest).select(*self.key, "newest.*")
-        return versions.where("NOT deleted").select(*self._columns)
+    def _current(self, versions: DataFrame, writes: int) -> DataFrame:
+        newest = self._newest(versions) if writes > 1 else versions
+        return newest.where("NOT deleted").select(*self._columns)
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        values = [name for name in self._versions.schema.names if name not in self.key]
+        newest = F.max_by(F.struct(*values), "commit").alias("newest")
+        return versions.groupBy(*self.key).agg(newest).select(*self.key, "newest.*")
+
+
+class DailyTable(KeyedTable):
+    """A keyed table that grows with history, and whose lookups and snapshots touch only some days.
+
+    A row lies under the date of its column ``dated_by``, which must never change for a key.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        dated_by: str,
+        compact_after: int = 64,
+    ):
+        super().__init__(spark, path, schema, key, compact_after)
+        stored = f"{schema}, deleted boolean, day string"
+        self._versions = AppendTable(spark, path, stored, ["day"], rebalance=False)
+        self._day = F.coalesce(F.col(dated_by).cast("date").cast("string"), F.lit("none")).alias("day")
+        self._days_in: dict[str, list[str]] = {}
+
+    def upsert(self, rows: DataFrame, label: str | None = None) -> None:
+        """Store one row per key in one step. A true ``deleted`` column withdraws the key."""
+        super().upsert(rows.withColumn("day", self._day), label)
+
+    def compact(self, beyond: int = 1) -> None:
+        """Add a snapshot of just the days whose reads would merge more than ``beyond`` writes."""
+        busy = [name for names in self._live_folders().values() if len(names) > beyond for name in names]
+        if busy:
+            newest = self._newest(self._versions.read_folders(busy))
+            self._versions.append(newest.repartitionByRange("day", *self.key), _SNAPSHOT + uuid.uuid4().hex)
+
+    def read(self, days: Collection[str] | None = None) -> DataFrame:
+        """The current rows, of all days or of some that are given as ``YYYY-MM-DD``."""
+        live = [names for day, names in self._live_folders().items() if days is None or day in days]
+        versions = self._versions.read_folders([name for names in live for name in names])
+        return self._current(versions, max(map(len, live), default=0))
+
+    def beside(self, rows: DataFrame) -> DataFrame:
+        """The current rows of the days on which ``rows`` could have a match."""
+        days = self._days_of(rows).distinct().collect() if self._versions.labels() else []
+        return self.read({day for (day,) in days})
+
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The current rows that match ``keys``, which should be cheap to compute and must hold the date."""
+        return join_nulls_equal(self.beside(keys), keys.distinct(), keys.columns, "left_semi")
+
+    def _days_of(self, rows: DataFrame) -> DataFrame:
+        return rows.select(self._day)
+
+    def _live_folders(self) -> dict[str, list[str]]:
+        """For each day, its folders from its last snapshot on."""
+        live = defaultdict(list)
+        for label, commit in self._versions.commit_folders().items():
+            if commit not in self._days_in:
+                names = (self._versions.folder / commit).names()
+                if any(name.endswith(".parquet") for name in names):
+                    raise ValueError(f"{self._versions.folder} is not split by day; build it anew")
+                self._days_in[commit] = [
+                    name.removeprefix("day=") for name in names if name.startswith("day=")
+                ]
+            for day in self._days_in[commit]:
+                if label.startswith(_SNAPSHOT):
+                    live[day].clear()
+                live[day].append(f"{commit}/day={day}")
+        return live
+
+
+class TripTable(DailyTable):
+    """A daily table that can also be searched by ``trip_id`` alone, whatever order the IDs come in.
+
+    An index of two columns says on which days each trip has rows. It is written ahead of the rows,
+    so after an interruption it names a day too many and never one too few.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], dated_by: str):
+        super().__init__(spark, path, schema, key, dated_by)
+        self._dated_by = dated_by
+        self._index = AppendTable(spark, f"{path}/_trip_days", "trip_id bigint, day string")
+
+    def upsert(self, rows: DataFrame, label: str | None = None) -> None:
+        """Store one row per key in one step. The rows are read twice."""
+        self._index.append(rows.select("trip_id", self._day).distinct(), label)
+        super().upsert(rows, label)
+
+    def _days_of(self, rows: DataFrame) -> DataFrame:
+        if self._dated_by in rows.columns:
+            return super()._days_of(rows)
+        index = self._index.read_commits(self._index.labels())
+        trips = rows.select("trip_id").distinct()
+        return join_nulls_equal(index, trips, ["trip_id"], "left_semi").select("day")
 
 
 def matching(stored: DataFrame, keys: DataFrame) -> DataFrame:
     """The stored rows that agree with a row of ``keys``, nulls matching.
 
-    The first key column should grow with time, like a trip ID or a day: its range is pushed into
+    The first key column should grow with time, like a message ID or a window: its range is pushed into
     the scan, which then skips the older files. The keys are written out first so that Spark knows
     their size, and broadcasts them only if they are few.
     """

@@ -9,6 +9,7 @@ import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fleettrail.functions.clock import SERVICE_ZONE, day_key, second_key
 from fleettrail.functions.json_text import utf8_text
@@ -20,6 +21,8 @@ from fleettrail.sources.dataset import is_table
 
 SNAPSHOTS = f"{SNAPSHOT_FILES}, requested_id string, response_id bigint, fetch_day string"
 
+# A path that is saved again keeps its older rows. The newer ones say that they are a replacement.
+_STORED = f"fetched_at timestamp, is_replacement boolean, {SNAPSHOTS}"
 _DAY_FOLDER = r"breadcrumb_data_(\d{8})"
 _SNAPSHOT_PATH = rf"\A{_DAY_FOLDER}/vehicle[^/]*\.json\z"
 
@@ -31,20 +34,28 @@ def snapshot_path(requested_id: Column, fetched_at: Column, zone: str = SERVICE_
 
 
 def write_snapshots(snapshots: DataFrame, path: str) -> None:
-    """Add rows of ``SNAPSHOTS`` to the store. A path that is already saved is left as it is."""
+    """Add rows of ``SNAPSHOTS`` with their ``fetched_at`` to the store, one per path.
+
+    A path that is already saved is replaced by a later fetch, or at the same instant by a greater id.
+    """
     spark = snapshots.sparkSession
+    rows = snapshots.withColumn("is_replacement", F.lit(False))
     if Folder(spark, path).exists():
         days = Days(*snapshots.agg(F.min("fetch_day"), F.max("fetch_day")).first())
-        saved = read_snapshot_store(spark, path).where(days.include(F.col("fetch_day")))
-        snapshots = snapshots.join(saved.select("path"), "path", "left_anti")
-    columns = ["path", "content", "requested_id", "response_id", "fetch_day"]
-    writer = snapshots.select(*columns).hint("rebalance", "fetch_day").write
+        rows = snapshots.join(_newest(_stored(spark, path, days)), "path", "left")
+        rows = rows.where(F.isnull("newest") | (_version() > F.col("newest")))
+        rows = rows.withColumn("is_replacement", F.isnotnull("newest"))
+    writer = rows.select(*StructType.fromDDL(_STORED).names).hint("rebalance", "fetch_day").write
     writer.mode("append").partitionBy("fetch_day").parquet(str(path))
 
 
-def read_snapshot_store(spark: SparkSession, path: str) -> DataFrame:
-    """The rows that :func:`write_snapshots` has saved."""
-    return spark.read.schema(SNAPSHOTS).option("pathGlobFilter", "*.parquet").parquet(str(path))
+def read_snapshot_store(spark: SparkSession, path: str, days: Days = Days()) -> DataFrame:
+    """The newest of the rows that :func:`write_snapshots` has saved for each path."""
+    rows = _stored(spark, path, days)
+    if not (replacements := rows.where("is_replacement")).isEmpty():
+        rows = rows.join(_newest(replacements), "path", "left")
+        rows = rows.where(F.isnull("newest") | (_version() == F.col("newest")))
+    return rows.select(*StructType.fromDDL(SNAPSHOTS).names)
 
 
 def read_snapshots(spark: SparkSession, path: str, days: Days = Days()) -> DataFrame:
@@ -56,8 +67,7 @@ def read_snapshots(spark: SparkSession, path: str, days: Days = Days()) -> DataF
     parts = [spark.sql("SELECT '' AS path, '' AS content LIMIT 0")]
     names = folder.names()
     if any(name.startswith("fetch_day=") for name in names):
-        store = read_snapshot_store(spark, path).where(days.include(F.col("fetch_day")))
-        parts.append(store.select("path", "content"))
+        parts.append(read_snapshot_store(spark, path, days).select("path", "content"))
     elif names and is_table(path):
         parts.append(spark.read.schema(SNAPSHOT_FILES).parquet(str(path)))
     found = (re.fullmatch(_DAY_FOLDER, name) for name in names)
@@ -67,6 +77,19 @@ def read_snapshots(spark: SparkSession, path: str, days: Days = Days()) -> DataF
     return files.where((F.col("fetch_day") != "") & days.include(F.col("fetch_day")))
 
 
+def _stored(spark: SparkSession, path: str, days: Days) -> DataFrame:
+    rows = spark.read.schema(_STORED).option("pathGlobFilter", "*.parquet").parquet(str(path))
+    return rows.where(days.include(F.col("fetch_day")))
+
+
+def _newest(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("path").agg(F.max(_version()).alias("newest"))
+
+
+def _version() -> Column:
+    return F.struct("fetched_at", "response_id")
+
+
 def _read_loose_files(spark: SparkSession, day_folders: list[str]) -> DataFrame:
     files = spark.read.format("binaryFile").option("pathGlobFilter", "vehicle*.json")
     return files.load(day_folders).select(

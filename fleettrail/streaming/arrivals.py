@@ -17,7 +17,7 @@ from fleettrail.operators.validate import sound_and_timed
 from fleettrail.plans.incremental import CleanedTable
 from fleettrail.runtime.scratch import materialize
 from fleettrail.schemas import MESSAGES
-from fleettrail.sinks.tables import AppendTable, KeyedTable
+from fleettrail.sinks.tables import AppendTable, TripTable
 from fleettrail.streaming.state import StreamState
 
 STRAGGLERS = (
@@ -26,7 +26,7 @@ STRAGGLERS = (
 )
 
 _TRIP = ("trip_id", "vehicle_id")
-_NEWEST = "trip_id bigint, vehicle_id bigint, tstamp timestamp_ntz"
+_NEWEST = "trip_id bigint, vehicle_id bigint, tstamp timestamp_ntz, home_day date"
 
 
 def first_delivery_table(spark: SparkSession, path: str) -> AppendTable:
@@ -54,10 +54,10 @@ def flag_stragglers(
     readings: DataFrame, target: AppendTable, state: StreamState, rules: RuleSet = STANDARD_RULES
 ) -> StreamingQuery:
     """Append each sound reading that is older than the newest one seen on its trip before it."""
-    newest = KeyedTable(state.spark, state.path("newest"), _NEWEST, _TRIP)
+    newest = TripTable(state.spark, state.path("newest"), _NEWEST, _TRIP, dated_by="home_day")
 
     def step(portion: DataFrame, label: str) -> None:
-        new = materialize(portion)
+        new = materialize(portion).withColumn("home_day", F.lit(None).cast("date"))
         rows = new
         if newest.labels():
             # A remembered time has no seq, which sorts it ahead of the portion's readings.
@@ -70,7 +70,8 @@ def flag_stragglers(
             .withColumn("behind_s", seconds_between(F.col("tstamp"), F.col("newest_seen")))
         )
         target.append(late, label)
-        newest.upsert(rows.groupBy(*_TRIP).agg(F.max("tstamp").alias("tstamp")), label)
+        home_day = F.coalesce(F.max("home_day"), F.min("tstamp").cast("date")).alias("home_day")
+        newest.upsert(rows.groupBy(*_TRIP).agg(home_day, F.max("tstamp").alias("tstamp")), label)
 
     sound = sound_and_timed(readings, rules).select("seq", *_TRIP, "tstamp")
     return state.for_each_portion(sound, step)

@@ -1,12 +1,14 @@
 """Loading, merging and refreshing: counts, repeats, and recovery from interruptions."""
 
 import json
+from collections import Counter
 from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from fleettrail import schemas
+from fleettrail.functions.clock import local_date
 from fleettrail.operators.rules import Bounds, RuleSet
 from fleettrail.plans import maintenance, merge
 from fleettrail.plans.chain import ChainReport, run_chain
@@ -18,7 +20,9 @@ from fleettrail.plans.load import (
     load_readings,
     quarantine_table,
 )
-from fleettrail.queries import inputs, loading_sql
+from fleettrail.plans.producer import Fetch
+from fleettrail.queries import inputs, loading, loading_sql
+from fleettrail.sinks.exports import write_bare_records
 from fleettrail.sinks.tables import AppendTable, KeyedTable
 from fleettrail.sources.archive import read_archive
 from fleettrail.sources.service import RecordedService
@@ -119,8 +123,8 @@ def test_merges_ignore_order_and_repeats_of_files(spark, data_dir, tmp_path):
     trips = merge.trip_table(spark, tmp_path / "trips")
     for chosen in (names[1::2], names[::2], names[:2]):
         part = lines.where(F.col("file_name").isin(chosen))
-        merge.merge_facts(part, facts, untimed, days_per_commit=2)
-        merge.merge_trips(part, trips, days_per_commit=2)
+        merge.merge_facts(part, facts, untimed)
+        merge.merge_trips(part, trips)
     assert_matches_sql(facts.read(), data_dir, loading_sql.BACKFILL_UPSERT, partial=True)
     assert_matches_sql(trips.read(), data_dir, loading_sql.TRIP_TABLE_UPSERT, partial=True)
 
@@ -157,10 +161,10 @@ def refreshed(spark, tmp_path):
     return table, change_log(spark, tmp_path / "changes")
 
 
-@pytest.mark.parametrize("days_per_commit", [1, 3])
-def test_daily_refresh_equals_cleaning_from_scratch(spark, refreshed, any_split, days_per_commit):
+@pytest.mark.parametrize("days_per_pass", [1, 3])
+def test_daily_refresh_equals_cleaning_from_scratch(spark, refreshed, any_split, days_per_pass):
     rows = unruly_readings(5, 240, trips=16, days=4)
-    refresh_by_day(typed(spark, rows), *refreshed, days_per_commit=days_per_commit)
+    refresh_by_day(typed(spark, rows), *refreshed, days_per_pass=days_per_pass)
     assert_refreshed(*refreshed, rows)
 
 
@@ -200,11 +204,34 @@ def test_refresh_resumes_after_an_interruption(spark, refreshed, monkeypatch, fa
     monkeypatch.setattr(KeyedTable, "upsert", failing_upsert)
     with pytest.raises(OSError):
         refresh_by_day(readings, *refreshed)
-    assert len(refresh_by_day(readings, *refreshed, days_per_commit=5)) == 3
+    assert len(refresh_by_day(readings, *refreshed, days_per_pass=5)) == 3
     assert refresh_by_day(readings, *refreshed) == []
     assert_refreshed(*refreshed, rows)
 
 
+def test_the_queries_commit_every_day_and_file_by_itself(spark, data_root, monkeypatch):
+    folder, commits, append = str(data_root / "sf0.001"), Counter(), AppendTable.append
+
+    def counting_append(table, *arguments):
+        commits[str(table.folder).rpartition("/")[2]] += 1
+        append(table, *arguments)
+
+    files = loading.archive_backfill(spark, folder).select("file_name").distinct().count()
+    days = inputs.readings(spark, folder).select(local_date(F.col("arrived_at"))).distinct().count()
+    monkeypatch.setattr(AppendTable, "append", counting_append)
+    for query in (loading.backfill_upsert, loading.trip_table_upsert, loading.incremental_trip_refresh):
+        query(spark, folder)
+    assert commits["facts"] == commits["trips"] == files > 1
+    assert commits["cleaned"] == commits["changes"] == commits["state"] == days > 1
+
+
+def test_exported_records_are_bare_lines_in_order(spark, tmp_path):
+    days = [[f'{{"n": {number}}}' for number in range(count)] for count in (30, 2)]
+    write_bare_records(write_archive(spark, tmp_path / "archive", *days), tmp_path / "export")
+    files = sorted(tmp_path.glob("export/day=20250501/part-*"))
+    assert "".join(file.read_text() for file in files).splitlines() == days[0]
+
+
 def test_chain_reports_every_stage_and_loads_each_message_once(spark, tmp_path, facts):
     roster = frame(spark, "line_no bigint, requested_id string", [(1, "1"), (2, "2")])
     topic = FolderTopic(spark, tmp_path / "topic")
@@ -212,8 +239,8 @@ def test_chain_reports_every_stage_and_loads_each_message_once(spark, tmp_path,
     def run(*readings):
         body = f"[{', '.join(map(record_json, readings))}]".encode()
         rows = [(1, "1", NOON_UTC, 200, "", None, body), (2, "2", NOON_UTC, 404, "", None, body)]
-        service = RecordedService(frame(spark, schemas.RESPONSES, rows))
-        return run_chain(roster, service, topic, tmp_path / "archive", facts, tmp_path / "state")
+        fetch = Fetch.run(roster, RecordedService(frame(spark, schemas.RESPONSES, rows)), split=True)
+        return run_chain(fetch, topic, tmp_path / "archive", facts, tmp_path / "state")
 
     assert run() == ChainReport(2, 1, 0, 0, 0, 0)
     assert run(reading(0, 0), reading(0, 5, 50), reading(0, None)) == ChainReport(2, 1, 3, 3, 1, 2)

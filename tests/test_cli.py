@@ -92,6 +92,20 @@ def test_chain(run, fleet, tmp_path):
     assert (report["failed"], report["archived"], report["loaded"]) == (1, 3, 3)
 
 
+@pytest.mark.parametrize(
+    ("command", "folders"), [("publish", "topic"), ("chain", "topic archive target state")]
+)
+def test_every_failed_vehicle_is_reported_without_being_asked(
+    spark, capsys, fleet, tmp_path, command, folders
+):
+    fleet["roster"].write_text("".join(f"{number}\n" for number in range(100, 300)))
+    options = fleet | {name: tmp_path / name for name in folders.split()}
+    main([command, *(f"--{name}={value}" for name, value in options.items())])
+    places = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
+    failures = spark.read.csv(places["failures"], header=True)
+    assert tuples(failures, "requested_id") == [(str(number),) for number in range(100, 300)]
+
+
 @pytest.mark.parametrize(
     ("command", "source", "outputs"),
     [
@@ -100,12 +114,13 @@ def test_chain(run, fleet, tmp_path):
         ("load", "readings", "target"),
         ("merge-facts", "archive", "target untimed"),
         ("merge-trips", "archive", "target"),
-        ("refresh --days-per-commit=30", "readings", "target state changes"),
+        ("refresh", "readings", "target state changes"),
         ("convert-archive", "archive", "output"),
         ("compact", "history", "output untimed"),
         ("export-csv", "history", "output"),
+        ("export-records", "archive", "output"),
         ("export-tracks", "history", "output"),
-        ("archive", "topic", "archive state"),
+        ("archive --files-per-portion=1", "topic", "archive state"),
         ("clean-stream", "topic", "target state"),
         ("drop-redeliveries", "topic", "target state"),
         ("monitor-rules", "topic", "target state"),
@@ -132,7 +147,7 @@ def test_job_writes_rows(spark, run, table, tmp_path, command, source, outputs):
 
 def test_a_keyed_table_is_read_without_its_old_versions(spark, run, table, tmp_path):
     for _ in range(2):
-        run("merge-trips", archive=table("archive_lines"), target=tmp_path / "trips", days_per_commit=9)
+        run("merge-trips", archive=table("archive_lines"), target=tmp_path / "trips")
     run("read-table", "merge-trips", target=tmp_path / "trips", output=tmp_path / "current")
     current, stored = (spark.read.parquet(str(tmp_path / name)).count() for name in ("current", "trips"))
     assert stored == 2 * current > 0

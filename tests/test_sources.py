@@ -77,6 +77,8 @@ def test_responses_are_sorted_by_outcome(spark):
         (200, "utf-16", b"\xff\xfe[", "other_error", 0),
         (200, "x-unknown", b"[1]", "other_error", 0),
         (200, "base64", b"WzFd", "other_error", 0),
+        *[(200, codec, b"[1]", "other_error", 0) for codec in ("unicode_escape", "idna")],
+        (200, None, b"[+INF]", "other_error", 0),
         *[(200, None, body, "other_error", 0) for body in (None, b"", b"[1", b"[1] [2]", b"<html>")],
         *[(200, None, body, "no_records", 0) for body in (b"[]", b"null", b'{"a": [1]}', b'"[1]"')],
     ]
@@ -150,6 +152,16 @@ def test_snapshots_are_saved_by_local_day_and_replayed(spark, tmp_path):
     assert values(topic.read(), "payload") == [b'{"extra":{"x":null}}']
 
 
+@pytest.mark.parametrize("hours", [(8, 9, 8), (9, 8)])
+def test_in_the_repeated_hour_the_later_fetch_wins_across_runs(spark, tmp_path, hours):
+    store = tmp_path / "snapshots"
+    for hour in hours:
+        answer = response(1, "7", b"[%d]" % hour, datetime(2025, 11, 2, hour, 30, tzinfo=UTC))
+        Fetch.run(roster(spark, "7"), recorded(spark, answer), split=True).save_snapshots(store)
+    path = "breadcrumb_data_20251102/vehicle_7_20251102_013000.json"
+    assert tuples(read_snapshots(spark, store), "path", "content") == [(path, "[9]")]
+
+
 def test_loose_snapshot_files(spark, tmp_path):
     files = {
         "20250501/vehicle_1.json": json.dumps([{"a": 1}, {"a": 2}], indent=2),
