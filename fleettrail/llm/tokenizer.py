@@ -1,16 +1,21 @@
 """Encoding texts with a ``tokenizer.json`` of the tokenizers library."""
 
+import re
 from itertools import chain
 
 import numpy as np
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from fleettrail.llm.arrays import offsets_of
+from fleettrail.llm.tasks import BLOCK_BYTES
 from fleettrail.llm.text import Texts
 from fleettrail.llm.word_codes import Ids, WordMemory
 
-# The library is fastest on calls of about a hundred words.
-_CALL_BYTES = 8 << 10
+# The commonest kind of word, in the groups into which the byte-level split pattern cuts it.
+_PLAIN_WORD = re.compile(r"(?:(\n)(?! ))?( ?[A-Za-zÀ-ÖØ-öø-ɏΑ-Ρά-ώЀ-џ]+)([.,;:!?]*)")
+# Byte-level vocabularies spell the unprintable bytes with the letters from U+0100 on.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_SPELLING = [0x100 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte for byte in range(256)]
 
 
 class LibraryEncoder:
@@ -26,6 +31,7 @@ class LibraryEncoder:
         self._memory = None
         if _encodes_words_apart(self._tokenizer):
             self._sizes = _token_sizes(self._tokenizer)
+            self._tokenize = self._tokenizer.model.tokenize
             self._memory = WordMemory(self._encode_words)
 
     def encode(self, texts: Texts) -> Ids:
@@ -36,15 +42,17 @@ class LibraryEncoder:
         return np.fromiter(chain.from_iterable(lists), np.int32), offsets_of([len(ids) for ids in lists])
 
     def _encode_words(self, words: Texts) -> Ids:
-        calls = (
-            self._tokenizer.encode_batch_fast(
-                [_strings(block)], is_pretokenized=True, add_special_tokens=False
-            )
-            for _, block in words.blocks(_CALL_BYTES)
-        )
-        ids = np.fromiter(chain.from_iterable(encoding.ids for (encoding,) in calls), np.int32)
+        strings = chain.from_iterable(_strings(block) for _, block in words.blocks(BLOCK_BYTES))
+        ids = np.fromiter(chain.from_iterable(map(self._encode_word, strings)), np.int32)
         return ids, np.searchsorted(offsets_of(self._sizes[ids]), words.offsets)
 
+    def _encode_word(self, word: str) -> list[int]:
+        """A plain word goes straight to the library's model, as its splitter takes most of the time."""
+        if not (plain := _PLAIN_WORD.fullmatch(word)):
+            return self._tokenizer.encode(word, add_special_tokens=False).ids
+        parts = [part.encode().decode("latin-1").translate(_SPELLING) for part in plain.groups() if part]
+        return [token.id for part in parts for token in self._tokenize(part)]
+
 
 def _strings(texts: Texts) -> list[str]:
     return texts.to_arrow().cast("large_string").to_numpy(zero_copy_only=False).tolist()
@@ -62,6 +70,7 @@ def _encodes_words_apart(tokenizer: Tokenizer) -> bool:
         and isinstance(model, models.BPE)
         and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
         and all(model.token_to_id(letter) is not None for letter in splitter.alphabet())
+        and not any(_PLAIN_WORD.fullmatch(f"a{token.content}") for token in added)
         and not any(token.lstrip or token.rstrip or any(map(str.isspace, token.content)) for token in added)
     )
 

@@ -31,7 +31,8 @@ from tests.llm.support import ODD_TEXTS, docs, in_corpus_order, prose, with_clas
 from tests.support import frame, records, tuples, values
 
 SPACES = [chr(code) for code in range(0x3100) if chr(code).isspace()]
-PIECES = [*SPACES, "  ", "a", "the", "'s", "'ll", "12", "=", "é", "漢", "🙂", "’", "<|endoftext|>"]
+PIECES = [*SPACES, *" \n" * 6, *".,?×ßжώ", "Word"]
+PIECES += ["  ", "a", "the", "'s", "'ll", "12", "=", "é", "漢", "🙂", "’", "<|endoftext|>"]
 TEXTS = st.lists(
     st.sampled_from(ODD_TEXTS) | st.lists(st.sampled_from(PIECES), max_size=40).map("".join), min_size=1
 )
