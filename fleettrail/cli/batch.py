@@ -113,7 +113,7 @@ def refresh(spark: SparkSession, args: Namespace) -> dict:
         incremental.CleanedTable(spark, args.target, args.state, args.rules),
         incremental.change_log(spark, args.changes),
         args.through or datetime.now(ZoneInfo(args.zone)).date() - timedelta(days=1),
-        args.zone,
+        zone=args.zone,
     )
     return {"days": applied}
 

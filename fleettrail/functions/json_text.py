@@ -56,7 +56,7 @@ def object_fields(text: Column, keys: Sequence[str], verbatim: Sequence[str] = (
     doubts = [
         f"isnull(fields) AND {_MAY_BE_REFUSED}",
         # The parser puts quotes around non-finite numbers, which a string may have as well.
-        f"""contains(concat_ws('', {", ".join(f"fields.{name}" for name in names)}), '"')""",
+        *(f"""startswith(fields.{key}, '"')""" for key in keys),
         *(rf"fields.{key} RLIKE r'\A(?:[-\d.E]+\z|[\[{{])'" for key in verbatim),
     ]
     last = ", ".join(

@@ -149,8 +149,10 @@ def test_a_keyed_table_is_read_without_its_old_versions(spark, run, table, tmp_p
     for _ in range(2):
         run("merge-trips", archive=table("archive_lines"), target=tmp_path / "trips")
     run("read-table", "merge-trips", target=tmp_path / "trips", output=tmp_path / "current")
-    current, stored = (spark.read.parquet(str(tmp_path / name)).count() for name in ("current", "trips"))
-    assert stored == 2 * current > 0
+    current, stored = (spark.read.parquet(str(tmp_path / name)) for name in ("current", "trips"))
+    assert tuples(current, "trip_id", "vehicle_id") == sorted(set(tuples(stored, "trip_id", "vehicle_id")))
+    # Each run stores a version of a trip for every file that has a share in it.
+    assert stored.count() == 2 * current.selectExpr("explode(shares)").count() > 0
 
 
 def test_query(spark, run, data_root, tmp_path):
