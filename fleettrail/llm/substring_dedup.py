@@ -3,8 +3,8 @@
 Two kinds of stretches are compared. *Paragraphs* are lines; they collide through MinHash bands, are
 verified by their exact Jaccard similarity and are clustered by connected components. A passage pasted
 into the middle of a line hardly changes that line's similarity to anything, so texts are also cut into
-overlapping *excerpts* at places that their words choose (winnowing; Schleimer et al., SIGMOD 2003).
-An excerpt has a single key and matches only its equal. Of every cluster, the earliest stretch stays.
+overlapping *excerpts*. An excerpt has a single key and matches only its equal. Of every cluster, the
+earliest stretch stays.
 """
 
 from collections.abc import Iterator
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from fleettrail.llm import arrays
+from fleettrail.llm.excerpts import KEY, Excerpts, bare_keys, pool_sides
 from fleettrail.llm.minhash import Banding
 from fleettrail.llm.paragraph_clusters import cluster_paragraphs
 from fleettrail.llm.shards import Shards, merge_row_spans, unpack
@@ -25,7 +26,6 @@ from fleettrail.llm.tables import store, with_row_key
 from fleettrail.llm.tasks import BLOCK_BYTES, unused_name, utf8
 from fleettrail.llm.text import NEWLINE, Texts, Words, is_space
 
-_KEY = np.dtype([("key", "u8")])
 # A stretch without a digest is known to repeat. Only paragraphs have words and bands.
 _STRETCHES = "row bigint, start int, end int, digest binary, words binary, bands array<bigint>"
 _SPANS = "array<struct<start: int, end: int>>"
@@ -37,8 +37,9 @@ class SubstringDedup:
     """What counts as a repeat.
 
     Paragraphs of ``min_paragraph_words`` are linked from ``similarity`` on, and the bands are tuned to
-    find such a pair with at least ``recall``. Every repeated run of ``passage_words`` holds a repeated
-    excerpt of ``excerpt_words``, and loses all but at most the difference of the two at either end.
+    find such a pair with at least ``recall``. A repeated run of ``passage_words`` or more goes whole, and
+    one of ``excerpt_words`` may go. The ends are found by 16-bit hashes, so about one end in 65,000
+    keeps a few words, at most the difference of the two lengths.
     """
 
     shingle_words: int = 5
@@ -50,7 +51,7 @@ class SubstringDedup:
 
     def __post_init__(self):
         lengths_fit = 1 <= self.shingle_words <= self.min_paragraph_words
-        lengths_fit &= 1 <= self.excerpt_words <= self.passage_words
+        lengths_fit &= self.excerpt_words <= self.passage_words < 2 * self.excerpt_words
         if not (lengths_fit and 0 < self.similarity <= 1 and 0 < self.recall < 1):
             raise ValueError(f"impossible settings: {self}")
 
@@ -85,7 +86,7 @@ def remove_repeated_passages(docs: DataFrame, settings: SubstringDedup = Substri
 
 def _repeats(shards: Shards, settings: SubstringDedup) -> DataFrame:
     """The place of every stretch that is not the earliest of its cluster."""
-    common = shards.common_keys(partial(_describe_keys, settings))
+    common = shards.common_keys(partial(_describe_keys, settings), pool_sides)
     colliding = shards.visit(common, partial(_colliding_stretches, settings), _STRETCHES)
     # Shards have folded their own copies, so a digest has at most one row per shard.
     copies = Window.partitionBy(F.coalesce("digest", F.col("row").cast("string").cast("binary")))
@@ -125,26 +126,18 @@ class _Stretches:
         self.first, self.end = bounds[lines], bounds[lines + 1]
         banding = Banding.tuned(settings.similarity, settings.recall)
         self.bands = banding.keys(words.hashes, self.first, self.end, settings.shingle_words)
-
-        hashes = arrays.scramble(arrays.rolling_hashes(words.hashes, settings.excerpt_words))
-        choices = settings.passage_words - settings.excerpt_words + 1
-        least = arrays.sliding_minimum(hashes, choices)
-        in_one_text = words.owner[: len(least)] == words.owner[settings.passage_words - 1 :]
-        chosen = np.zeros(len(hashes), bool)
-        for choice in range(choices):
-            offered = slice(choice, choice + len(least))
-            chosen[offered] |= in_one_text & (hashes[offered] == least)
-        self.excerpt_first, self.excerpt_keys = np.flatnonzero(chosen), hashes[chosen]
+        self.excerpts = Excerpts(words, settings.excerpt_words, settings.passage_words)
 
     def keys(self) -> np.ndarray:
         """The band keys of all paragraphs, and then the key of each excerpt."""
-        return np.append(self.bands.ravel(), self.excerpt_keys)
+        return np.append(bare_keys(self.bands.ravel()), self.excerpts.keys)
 
 
 def _describe_keys(settings: SubstringDedup, texts: Texts) -> np.ndarray:
     keys = [_Stretches(settings, block).keys() for _, block in texts.blocks(BLOCK_BYTES)]
-    keys = np.sort(np.concatenate([np.empty(0, np.uint64), *keys]))
-    return keys[arrays.run_heads(keys)].view(_KEY)
+    keys = np.concatenate([np.empty(0, KEY), *keys])
+    keys = pool_sides(keys.take(np.argsort(keys["key"])))
+    return keys.compress(arrays.run_heads(keys["key"]))
 
 
 def _colliding_stretches(
@@ -155,11 +148,16 @@ def _colliding_stretches(
         (rows, _Stretches(settings, block)) for rows, block in Texts.of(shard["text"]).blocks(BLOCK_BYTES)
     ]
     keys = [stretches.keys() for _, stretches in blocks]
-    repeated = arrays.is_repeated(np.concatenate([*keys, unpack(mail, _KEY)["key"]]))
-    collides = np.split(repeated, np.cumsum([len(own) for own in keys]))
+    known = np.concatenate([*keys, unpack(mail, KEY)])
+    order = np.argsort(known["key"])
+    in_order = known.take(order)
+    repeated = np.empty(len(known), bool)
+    repeated[order] = arrays.in_longer_run(arrays.run_heads(in_order["key"]))
+    known.put(order, pool_sides(in_order))
+    ends = np.cumsum([len(own) for own in keys])
     found = pa.concat_batches(
-        _chosen_stretches(settings, shard["row"].to_numpy()[rows], stretches, own)
-        for (rows, stretches), own in zip(blocks, collides)
+        _chosen_stretches(settings, shard["row"].to_numpy()[rows], stretches, collides, own)
+        for (rows, stretches), collides, own in zip(blocks, np.split(repeated, ends), np.split(known, ends))
     )
     first = arrays.is_first(found["digest"])
     yield found.filter(first)
@@ -168,11 +166,11 @@ def _colliding_stretches(
 
 
 def _chosen_stretches(
-    settings: SubstringDedup, rows: np.ndarray, stretches: _Stretches, collides: np.ndarray
+    settings: SubstringDedup, rows: np.ndarray, stretches: _Stretches, collides: np.ndarray, keys: np.ndarray
 ) -> pa.RecordBatch:
     in_band = collides[: stretches.bands.size].reshape(stretches.bands.shape)
     paragraphs = np.flatnonzero(in_band.any(axis=1))
-    excerpts = stretches.excerpt_first[collides[stretches.bands.size :]]
+    excerpts = stretches.excerpts.to_compare(collides[in_band.size :], keys[in_band.size :])
     first = np.append(stretches.first[paragraphs], excerpts)
     end = np.append(stretches.end[paragraphs], excerpts + settings.excerpt_words)
     is_paragraph = np.arange(len(first)) < len(paragraphs)

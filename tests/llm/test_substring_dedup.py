@@ -38,9 +38,10 @@ def test_tuned_bands_reach_their_recall():
     assert collisions(20) == pytest.approx(banding.collision_chance(0.2), abs=0.01)
 
 
-def test_impossible_settings_are_refused():
+@pytest.mark.parametrize("settings", [{"min_paragraph_words": 3}, {"excerpt_words": 25}])
+def test_impossible_settings_are_refused(settings):
     with pytest.raises(ValueError, match="impossible"):
-        SubstringDedup(min_paragraph_words=3)
+        SubstringDedup(**settings)
 
 
 def test_one_crowded_bucket_loses_no_link(spark):
@@ -73,16 +74,27 @@ def test_later_paragraphs_and_passages_go(spark):
         **dict(enumerate(ODD_TEXTS[:-1], 100)),
     }
     found = {row["doc_id"]: row for row in records(remove_repeated_passages(docs(spark, [*texts.items()])))}
-    (span,) = found[7]["removed_spans"]
-    assert 250_000 <= span["start"] <= span["end"] - 40 <= 250_011
-    remaining = texts[7].split()
-    del remaining[span["start"] : span["end"]]
-    changed = {2: "before\nafter\n", 3: short, 4: "only", 7: " ".join(remaining), 8: f"{prose(8, 30)}\nend"}
+    assert found[7]["removed_spans"] == [{"start": 250_000, "end": 250_051}]
+    remaining = f"{long} {prose(7, 80)}"
+    changed = {2: "before\nafter\n", 3: short, 4: "only", 7: remaining, 8: f"{prose(8, 30)}\nend"}
     assert {doc_id: row["text"] for doc_id, row in found.items()} == texts | changed
     assert found[8]["removed_spans"] == [{"start": 30, "end": 90}]
     assert [found[doc_id]["n_removed_words"] for doc_id in (1, 2, 8, 100)] == [0, 49, 60, 0]
 
 
+def test_quotations_from_a_copied_text_go_to_their_last_word(spark):
+    draw, source = random.Random(2), prose(1, 2000).split()
+    texts, expected = [" ".join(source)] * 2, [[], [{"start": 0, "end": 2000}]]
+    for seed in range(100, 160):
+        length, lead, tail = draw.randint(50, 90), draw.choice([0, 1, 10, 11, 40]), draw.choice([0, 3, 40])
+        start = draw.choice([0, 2000 - length, draw.randrange(2000 - length)])
+        words = [*prose(seed, lead).split(), *source[start : start + length], *prose(9 * seed, tail).split()]
+        texts.append("\n".join(words))
+        expected.append([{"start": lead, "end": lead + length}])
+    found = records(remove_repeated_passages(docs(spark, texts)))
+    assert {row["doc_id"]: row["removed_spans"] for row in found} == dict(enumerate(expected))
+
+
 def test_odd_rows_keep_their_columns(spark):
     text = prose(1, 30)
     given = with_clashes(
@@ -103,7 +115,7 @@ def test_query_catches_every_repeated_passage_and_nothing_unique(spark, data_dir
             gone[span["start"] : span["end"]] = True
         for start, passage in enumerate(map(hash, brute_force.windows(words, 50))):
             if passage in seen_passages:
-                assert gone[start : start + 50].sum() >= 40
+                assert gone[start : start + 50].all()
                 caught += 1
             seen_passages.add(passage)
         own = [hash(shingle) for shingle in brute_force.windows(words, 5)]
