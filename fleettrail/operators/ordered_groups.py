@@ -75,7 +75,10 @@ class OrderedGroups:
 
     def fitted_to(self, frame: DataFrame) -> "OrderedGroups":
         """Choose cuts for the hot groups of ``frame``, which should be cheap to scan."""
-        hot = HotGroups.find(frame, self.keys)
+        return self.cut_in(frame, HotGroups.find(frame, self.keys))
+
+    def cut_in(self, frame: DataFrame, hot: HotGroups | None) -> "OrderedGroups":
+        """:meth:`fitted_to` for a frame whose hot groups have been found already."""
         if hot is None:
             return replace(self, hot=None, cuts=None)
         wanted = _SLICES_PER_LIMIT / max_group_rows(frame.sparkSession)

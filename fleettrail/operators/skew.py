@@ -16,7 +16,7 @@ from fleettrail.operators.frames import full_width, join_nulls_equal
 
 GROUP_ROWS_SETTING = "spark.fleettrail.maxGroupRows"
 DEFAULT_GROUP_ROWS = 50_000
-# Bounds what is collected and broadcast. A group left off the list holds under 1/50,000 of all rows.
+# Bounds what is collected and broadcast per set of keys. A group left off holds under 1/50,000 of all rows.
 MAX_HOT_GROUPS = 50_000
 SAMPLE_SEED = 7
 
@@ -38,15 +38,29 @@ class HotGroups:
     @classmethod
     def find(cls, frame: DataFrame, keys: Sequence[str]) -> "HotGroups | None":
         """Scan the key columns once; None if every group fits a task."""
-        limit = max_group_rows(frame.sparkSession)
+        return cls.find_each(frame, keys)[0]
+
+    @classmethod
+    def find_each(cls, frame: DataFrame, *key_sets: Sequence[str]) -> "list[HotGroups | None]":
+        """:meth:`find` for each of several different sets of keys, all from one scan and one sample."""
+        spark, limit = frame.sparkSession, max_group_rows(frame.sparkSession)
         rate = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
-        sizes = frame.select(*keys).sample(rate, SAMPLE_SEED).groupBy(*keys).count()
+        sets = [list(keys) for keys in key_sets]
+        columns = list(dict.fromkeys(key for keys in sets for key in keys))
+        groups = frame.select(*columns).sample(rate, SAMPLE_SEED).groupingSets(sets, *columns)
+        sizes = groups.agg(F.grouping_id().alias("_left_out"), F.count("*").alias("count"))
         large = sizes.where(F.col("count") > limit * rate)
-        largest = large.orderBy(F.desc("count")).limit(MAX_HOT_GROUPS).toArrow()
-        if not largest.num_rows:
-            return None
-        hot_keys = frame.sparkSession.createDataFrame(largest, large.schema).drop("count")
-        return cls(hot_keys, sum(largest["count"].to_pylist()) / rate)
+        largest = large.orderBy(F.desc("count")).limit(len(sets) * MAX_HOT_GROUPS).toArrow()
+
+        def among_largest(keys: Sequence[str]) -> "HotGroups | None":
+            left_out = sum(1 << bit for bit, name in enumerate(reversed(columns)) if name not in keys)
+            own = largest.filter(largest["_left_out"].to_numpy() == left_out)[:MAX_HOT_GROUPS]
+            if not own.num_rows:
+                return None
+            hot_keys = spark.createDataFrame(own.select(keys), large.select(*keys).schema)
+            return cls(hot_keys, sum(own["count"].to_pylist()) / rate)
+
+        return [among_largest(keys) for keys in sets]
 
     def inside(self, frame: DataFrame) -> DataFrame:
         """The rows of the hot groups."""

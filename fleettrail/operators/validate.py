@@ -13,7 +13,7 @@ from fleettrail.operators.frames import where_pinned, with_pinned
 from fleettrail.operators.ordered_groups import OrderedGroups
 from fleettrail.operators.rules import FAULTS, STANDARD_RULES, RuleSet, Scope
 from fleettrail.operators.skew import HotGroups, mark_repeats
-from fleettrail.operators.speed import add_speed, small_trips, trips_of
+from fleettrail.operators.speed import add_speed, mark_strays, small_trips
 
 # Readings are duplicates if they agree on these, the date as unparsed text. The most varied column
 # comes first because Spark sorts fastest when the first column decides.
@@ -28,12 +28,18 @@ def judge(
 ) -> DataFrame:
     """Add speeds, ``faults`` and ``kept`` to every reading, in two shuffles.
 
-    Rows that differ in the ``batch`` columns never see each other. The key columns are scanned
+    Rows that differ in the ``batch`` columns never see each other. The key columns are scanned once
     beforehand for hot groups, so materialize readings that are costly to produce. Pass ``trips``
     to share them with later steps along the same trips.
     """
-    trips = trips or trips_of(readings, batch)
-    marked = mark_duplicates(check_rows(readings, rules), batch)
+    keys = [*DUPLICATE_GROUP, *batch]
+    if trips is None:
+        rows, uncut = mark_strays(readings), small_trips(batch)
+        hot_trips, hot_copies = HotGroups.find_each(rows, uncut.keys, keys)
+        trips = uncut.cut_in(rows, hot_trips)
+    else:
+        hot_copies = HotGroups.find(readings, keys)
+    marked = mark_repeats(check_rows(readings, rules), keys, hot_copies)
     return give_verdict(add_speed(marked, trips), rules)
 
 

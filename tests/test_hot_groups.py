@@ -78,6 +78,17 @@ def test_repeats_are_found_with_nulls_matching(rows, any_split):
     assert values(marked, "repeated") == [keys.count(key) > 1 for key in keys]
 
 
+def test_one_sample_finds_the_hot_groups_of_each_set_of_keys(rows, setting):
+    setting(GROUP_ROWS_SETTING, 30)
+    by_key, by_seq, by_half = HotGroups.find_each(
+        rows.withColumn("half", F.when(F.col("seq") < 200, 0)), ["key"], ["seq"], ["half", "key"]
+    )
+    assert set(tuples(by_key.keys)) == {(1,), (None,)}
+    assert by_seq is None
+    assert set(tuples(by_half.keys)) == {(0, 1), (0, None), (None, 1), (None, None)}
+    assert by_key.estimated_rows == by_half.estimated_rows == rows.where("key = 1 OR key IS NULL").count()
+
+
 def test_salted_join_equals_plain_join(spark, rows, any_split):
     labels = frame(spark, "key int, label string", [(1, "a"), (1, "b"), (None, "c"), (12, "d")])
     assert tuples(salted_join(rows, labels, ["key"], rows.seq)) == tuples(rows.join(labels, "key"))
