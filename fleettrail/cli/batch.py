@@ -17,7 +17,7 @@ from fleettrail.schemas import CLEAN_COLUMNS, RAW_READINGS
 from fleettrail.sinks.exports import write_bare_records, write_bulk_files
 from fleettrail.sources.archive import read_archive
 from fleettrail.sources.roster import read_roster
-from fleettrail.sources.snapshots import read_snapshots
+from fleettrail.sources.snapshots import read_snapshots, write_loose_files
 from fleettrail.sources.topic import FolderTopic
 
 
@@ -138,6 +138,11 @@ def export_records(spark: SparkSession, args: Namespace) -> None:
     write_bare_records(read_archive(spark, args.archive, o.days(args)), args.output)
 
 
+def export_snapshots(spark: SparkSession, args: Namespace) -> None:
+    """Write saved snapshots as JSON files, one per vehicle and fetch in a folder per day."""
+    write_loose_files(read_snapshots(spark, args.snapshots, o.days(args)), args.output)
+
+
 def export_tracks(spark: SparkSession, args: Namespace) -> None:
     """Write each trip of the fact table as a line of GeoJSON."""
     maintenance.export_tracks(o.history(spark, args), args.output)
@@ -170,5 +175,6 @@ COMMANDS = (
     Command(compact, (o.HISTORY, o.OUTPUT, _UNTIMED)),
     Command(export_csv, (o.HISTORY, o.OUTPUT)),
     Command(export_records, (o.ARCHIVE, *o.DAYS, o.OUTPUT)),
+    Command(export_snapshots, (o.SNAPSHOTS, *o.DAYS, o.OUTPUT)),
     Command(export_tracks, (o.HISTORY, o.OUTPUT)),
 )

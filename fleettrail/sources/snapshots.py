@@ -2,19 +2,22 @@
 
 A snapshot's path is ``breadcrumb_data_<day>/vehicle_<id>_<day>_<time>.json``. A large fleet would
 make millions of small files, so :func:`write_snapshots` keeps path and content as rows of Parquet
-files, in one folder per fetch day. Loose files under those paths are read as well.
+files, in one folder per fetch day. Loose files under those paths are read as well, and
+:func:`write_loose_files` makes them for tools that expect plain JSON.
 """
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleettrail.functions.clock import SERVICE_ZONE, day_key, second_key
 from fleettrail.functions.json_text import utf8_text
 from fleettrail.operators.frames import union_all
+from fleettrail.runtime import task_files
 from fleettrail.runtime.files import Folder
+from fleettrail.runtime.library import supply_library
 from fleettrail.schemas import SNAPSHOT_FILES
 from fleettrail.sources.archive import Days
 from fleettrail.sources.dataset import is_table
@@ -77,6 +80,27 @@ def read_snapshots(spark: SparkSession, path: str, days: Days = Days()) -> DataF
     return files.where((F.col("fetch_day") != "") & days.include(F.col("fetch_day")))
 
 
+def write_loose_files(snapshots: DataFrame, path: str) -> None:
+    """Write each snapshot's ``content`` as a UTF-8 file under its ``path``, in a new or empty folder.
+
+    Tasks write the files without a shuffle, and a repeated task writes the same ones again. Rows whose
+    path is not that of a snapshot are left out, so none can reach outside the folder. Null content
+    gives an empty file, and of rows with one path any one is kept.
+    """
+    spark = snapshots.sparkSession
+    files = snapshots.select("path", "content").where(F.col("path").rlike(_SNAPSHOT_PATH))
+    # The calendar bounds what is collected: one name per fetch day.
+    days = files.select(F.substring_index("path", "/", 1)).distinct().collect()
+    folder = task_files.new_folder(spark, path, *(name for (name,) in days))
+
+    def write(snapshot: Row) -> None:
+        with task_files.create(f"{folder}/{snapshot.path}") as stream:
+            stream.write((snapshot.content or "").encode())
+
+    supply_library(spark)
+    files.foreach(write)
+
+
 def _stored(spark: SparkSession, path: str, days: Days) -> DataFrame:
     rows = spark.read.schema(_STORED).option("pathGlobFilter", "*.parquet").parquet(str(path))
     return rows.where(days.include(F.col("fetch_day")))

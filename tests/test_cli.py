@@ -85,6 +85,8 @@ def test_snapshot_and_replay(run, fleet, tmp_path):
     run("snapshot", **fleet, snapshots=store)
     assert run("replay", snapshots=store, topic=topic, last_day="20000101") == {"published": 0}
     assert run("replay", snapshots=store, topic=topic) == {"published": 3}
+    run("export-snapshots", snapshots=store, output=tmp_path / "json")
+    assert run("replay", snapshots=tmp_path / "json", topic=topic) == {"published": 3}
 
 
 def test_chain(run, fleet, tmp_path):

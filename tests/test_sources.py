@@ -17,7 +17,7 @@ from fleettrail.sources.archive import Days, read_archive
 from fleettrail.sources.lines import read_lines
 from fleettrail.sources.roster import read_roster, roster_ids
 from fleettrail.sources.service import HttpService, RecordedService
-from fleettrail.sources.snapshots import read_snapshot_store, read_snapshots
+from fleettrail.sources.snapshots import read_snapshot_store, read_snapshots, write_loose_files
 from fleettrail.sources.topic import FolderTopic, kafka_messages
 from fleettrail.streaming.archiver import archive_messages
 from fleettrail.streaming.state import StreamState
@@ -162,6 +162,23 @@ def test_in_the_repeated_hour_the_later_fetch_wins_across_runs(spark, tmp_path,
     assert tuples(read_snapshots(spark, store), "path", "content") == [(path, "[9]")]
 
 
+def test_snapshots_are_exported_as_loose_files(spark, tmp_path):
+    saved = {
+        "breadcrumb_data_20250501/vehicle_1.json": '[{"stop": "Zürich"}]\r\n',
+        "breadcrumb_data_20250501/vehicle_a b%20#.json": '[{"a"',
+        "breadcrumb_data_20250502/vehicle_1.json": None,
+    }
+    strays = [("breadcrumb_data_20250501/vehicle_/../../../out.json", "[1]"), (None, "[2]")]
+    snapshots, output = frame(spark, schemas.SNAPSHOT_FILES, [*saved.items(), *strays] * 2), tmp_path / "json"
+    write_loose_files(snapshots, output)
+    written = {path: path.read_bytes() for path in tmp_path.rglob("*") if path.is_file()}
+    assert written == {output / name: (content or "").encode() for name, content in saved.items()}
+    with pytest.raises(FileExistsError):
+        write_loose_files(snapshots, output)
+    write_loose_files(snapshots.limit(0), tmp_path / "none")
+    assert not list((tmp_path / "none").iterdir())
+
+
 def test_loose_snapshot_files(spark, tmp_path):
     files = {
         "20250501/vehicle_1.json": json.dumps([{"a": 1}, {"a": 2}], indent=2),
