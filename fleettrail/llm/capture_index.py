@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from fleettrail.llm import files
 from fleettrail.llm.tasks import rows_of
+from fleettrail.runtime import task_files
 from fleettrail.runtime.files import Folder
 from fleettrail.runtime.library import supply_library
 
@@ -43,7 +44,7 @@ def write_index(entries: DataFrame, folder: str, block_entries: int = BLOCK_ENTR
             return
         name, offset = files.new_file_name("index", ""), 0
         address = f"{folder}/{name}"
-        with files.create(f"{address}.cdx.gz") as data, files.create(f"{address}.idx") as directory:
+        with task_files.create(f"{address}.cdx.gz") as data, task_files.create(f"{address}.idx") as directory:
             for block in chain([first_block], blocks):
                 length = data.write(gzip.compress(b"\n".join([*block, b""]), 6, mtime=0))
                 directory.write(b"%s %d %d\n" % (_key(block[0]), offset, length))

@@ -5,26 +5,11 @@ the attempts that succeeded. Readers go by that table, so a retry neither loses
 """
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
-from pyspark.sql import SparkSession
 
-from fleettrail.runtime.files import Folder
-
-
-def new_folder(spark: SparkSession, path: str, *subfolders: str) -> str:
-    """Make an output folder, which must be missing or empty, and return its full address."""
-    folder = Folder(spark, path)
-    if folder.paths():
-        raise FileExistsError(path)
-    for name in subfolders:
-        (folder / name).create()
-    return str(folder)
+from fleettrail.runtime.task_files import resolve
 
 
 def new_file_name(subfolder: str, suffix: str) -> str:
@@ -32,21 +17,7 @@ def new_file_name(subfolder: str, suffix: str) -> str:
     return f"{subfolder}/{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}{suffix}"
 
 
-@contextmanager
-def create(address: str) -> Iterator[pa.NativeFile]:
-    """A stream into a file that takes its name only once it is complete."""
-    system, path = _resolve(address)
-    with system.open_output_stream(f"{path}.open", compression=None, buffer_size=1 << 20) as stream:
-        yield stream
-    system.move(f"{path}.open", path)
-
-
 def open_ranges(address: str) -> pa.NativeFile:
     """A file opened for reads of byte ranges."""
-    system, path = _resolve(address)
+    system, path = resolve(address)
     return system.open_input_file(path)
-
-
-def _resolve(address: str) -> tuple[FileSystem, str]:
-    scheme, _, rest = address.partition(":")
-    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")

@@ -21,6 +21,7 @@ from fleettrail.llm.text import Texts
 from fleettrail.llm.token_file import TokenShard
 from fleettrail.llm.tokenizer import LibraryEncoder
 from fleettrail.llm.word_codes import ENCODING_BLOCK_BYTES, Vocabulary
+from fleettrail.runtime import task_files
 from fleettrail.runtime.files import Folder
 from fleettrail.runtime.library import supply_library
 
@@ -44,13 +45,13 @@ def write_token_shards(
     """
     spark = docs.sparkSession
     vocabulary = Vocabulary(spark, tokenizer_path, LibraryEncoder)
-    folder = files.new_folder(spark, path, "shards")
+    folder = task_files.new_folder(spark, path, "shards")
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before = 0
         for shard in _fill_shards(batches, vocabulary, end_id, shard_tokens):
             name = files.new_file_name("shards", ".tokens")
-            with files.create(f"{folder}/{name}") as stream:
+            with task_files.create(f"{folder}/{name}") as stream:
                 stream.write(shard.serialize())
             entry = [name, TaskContext.get().partitionId(), before, len(shard.matrix), len(shard.doc_ids)]
             yield pa.record_batch(

@@ -22,6 +22,7 @@ from fleettrail.llm.tasks import BLOCK_BYTES, rows_of, utf8
 from fleettrail.llm.urls import host_labels, url_key, without_white_space
 from fleettrail.llm.warc_records import NO_ADDRESS, capture_record, info_record, parse_capture, record_id
 from fleettrail.operators.frames import shuffle_width
+from fleettrail.runtime import task_files
 from fleettrail.runtime.files import Folder
 from fleettrail.runtime.library import supply_library
 
@@ -57,7 +58,7 @@ def write_archive(
     """
     spark = pages.sparkSession
     supply_library(spark)
-    folder = files.new_folder(spark, path, "records", "index")
+    folder = task_files.new_folder(spark, path, "records", "index")
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = rows_of(batches)
@@ -140,7 +141,7 @@ def _plan_records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
 def _write_file(folder: str, opening: dict, records: Iterator[dict], file_bytes: int) -> Iterator[dict]:
     """Write records until the file is full, and yield their index entries."""
     name = files.new_file_name("records", ".warc.gz")
-    with files.create(f"{folder}/{name}") as stream:
+    with task_files.create(f"{folder}/{name}") as stream:
         offset = stream.write(
             info_record(record_id(folder, name), _date(opening["page"]), name.partition("/")[2])
         )
