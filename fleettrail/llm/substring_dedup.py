@@ -87,7 +87,7 @@ def remove_repeated_passages(docs: DataFrame, settings: SubstringDedup = Substri
 def _repeats(shards: Shards, settings: SubstringDedup) -> DataFrame:
     """The place of every stretch that is not the earliest of its cluster."""
     common = shards.common_keys(partial(_describe_keys, settings), pool_sides)
-    colliding = shards.visit(common, partial(_colliding_stretches, settings), _STRETCHES)
+    colliding = store(shards.visit(common, partial(_colliding_stretches, settings), _STRETCHES))
     # Shards have folded their own copies, so a digest has at most one row per shard.
     copies = Window.partitionBy(F.coalesce("digest", F.col("row").cast("string").cast("binary")))
     in_order = copies.orderBy("row", "start")
