@@ -2,8 +2,11 @@
 
 import re
 from itertools import chain
+from operator import attrgetter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from fleettrail.llm.arrays import offsets_of
@@ -11,7 +14,9 @@ from fleettrail.llm.tasks import BLOCK_BYTES
 from fleettrail.llm.text import Texts
 from fleettrail.llm.word_codes import Ids, WordMemory
 
-# The commonest kind of word, in the groups into which the byte-level split pattern cuts it.
+# The commonest kind of word, which the byte-level split pattern leaves whole.
+_BARE_WORD = "^ ?[A-Za-z]+$"
+# Most other words, in the groups into which that pattern cuts them.
 _PLAIN_WORD = re.compile(r"(?:(\n)(?! ))?( ?[A-Za-zÀ-ÖØ-öø-ɏΑ-Ρά-ώЀ-џ]+)([.,;:!?]*)")
 # Byte-level vocabularies spell the unprintable bytes with the letters from U+0100 on.
 _UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
@@ -38,13 +43,30 @@ class LibraryEncoder:
         """The ids of each text, which must be valid UTF-8."""
         if self._memory:
             return self._memory.encode(texts)
-        lists = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in _strings(texts)]
+        strings = _strings(texts.to_arrow())
+        lists = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in strings]
         return np.fromiter(chain.from_iterable(lists), np.int32), offsets_of([len(ids) for ids in lists])
 
     def _encode_words(self, words: Texts) -> Ids:
-        strings = chain.from_iterable(_strings(block) for _, block in words.blocks(BLOCK_BYTES))
-        ids = np.fromiter(chain.from_iterable(map(self._encode_word, strings)), np.int32)
-        return ids, np.searchsorted(offsets_of(self._sizes[ids]), words.offsets)
+        blocks = (self._encode_block(block) for _, block in words.blocks(BLOCK_BYTES))
+        ids = np.concatenate([np.empty(0, np.int32), *blocks])
+        return ids, self._word_offsets(ids, words.offsets)
+
+    def _encode_block(self, words: Texts) -> np.ndarray:
+        """The ids of one word after another. Bare words reach the library's model without a Python step."""
+        column = words.to_arrow()
+        bare = pc.match_substring_regex(column, _BARE_WORD).to_numpy(zero_copy_only=False)
+        spelled = _strings(pc.replace_substring(column.filter(bare), " ", " ".translate(_SPELLING)))
+        bare_ids = map(attrgetter("id"), chain.from_iterable(map(self._tokenize, spelled)))
+        other_ids = chain.from_iterable(map(self._encode_word, _strings(column.filter(~bare))))
+        ids = np.fromiter(chain(bare_ids, other_ids), np.int32)
+        order = np.argsort(~bare, kind="stable")
+        counts = np.diff(self._word_offsets(ids, offsets_of(words.lengths[order])))
+        return ids[np.argsort(np.repeat(order, counts), kind="stable")]
+
+    def _word_offsets(self, ids: np.ndarray, byte_offsets: np.ndarray) -> np.ndarray:
+        """Where each word begins among the ids that spell out all words."""
+        return np.searchsorted(offsets_of(self._sizes[ids]), byte_offsets)
 
     def _encode_word(self, word: str) -> list[int]:
         """A plain word goes straight to the library's model, as its splitter takes most of the time."""
@@ -54,8 +76,8 @@ class LibraryEncoder:
         return [token.id for part in parts for token in self._tokenize(part)]
 
 
-def _strings(texts: Texts) -> list[str]:
-    return texts.to_arrow().cast("large_string").to_numpy(zero_copy_only=False).tolist()
+def _strings(column: pa.LargeBinaryArray) -> list[str]:
+    return column.cast("large_string").to_numpy(zero_copy_only=False).tolist()
 
 
 def _encodes_words_apart(tokenizer: Tokenizer) -> bool:
@@ -71,7 +93,8 @@ def _encodes_words_apart(tokenizer: Tokenizer) -> bool:
         and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
         and all(model.token_to_id(letter) is not None for letter in splitter.alphabet())
         and not any(_PLAIN_WORD.fullmatch(f"a{token.content}") for token in added)
-        and not any(token.lstrip or token.rstrip or any(map(str.isspace, token.content)) for token in added)
+        and not any(token.lstrip or token.rstrip or token.single_word for token in added)
+        and not any(re.search(r"\s|[A-Za-z][,.]", token.content) for token in added)
     )
 
 

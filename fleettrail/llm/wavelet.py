@@ -5,7 +5,7 @@ position is followed from plane to plane by rank, and back by select. So the pla
 which symbol stands somewhere, how often one occurs in a range, and where.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import cached_property
 
 import numpy as np
@@ -15,6 +15,8 @@ from fleettrail.llm.arrays import offsets_of, owner_of
 _BLOCK_BITS = 512
 _BLOCK_WORDS = _BLOCK_BITS // 64
 _SELECTS_AT_ONCE = 1 << 14
+# Few enough that their 64-bit positions stay in the processor's cache.
+_SORTED_AT_ONCE = 1 << 15
 
 
 class BitPlane:
@@ -82,7 +84,9 @@ class WaveletMatrix:
         for shift in reversed(range(int(symbols.max(initial=1)).bit_length())):
             bits = symbols & (1 << shift) != 0
             planes.append(BitPlane(np.packbits(bits, bitorder="little"), len(symbols)))
-            symbols = np.concatenate([symbols.compress(~bits), symbols.compress(bits)])
+            unsorted, symbols = symbols, np.empty_like(symbols)
+            for origin, places, target in _stable_sort(bits):
+                unsorted[origin:].take(places, out=symbols[target], mode="clip")
         return cls(planes)
 
     def __len__(self) -> int:
@@ -92,10 +96,10 @@ class WaveletMatrix:
         """The whole sequence, by undoing the sorts from the last plane to the first."""
         symbols = np.zeros(len(self), np.min_scalar_type((1 << len(self.planes)) - 1))
         for shift, plane in enumerate(reversed(self.planes)):
-            bits, unsorted = plane.bits(), np.empty_like(symbols)
-            zeros = np.flatnonzero(~bits)
-            unsorted[zeros] = symbols[: len(zeros)]
-            unsorted[np.flatnonzero(bits)] = symbols[len(zeros) :] | (1 << shift)
+            symbols[plane.zeros :] |= 1 << shift
+            unsorted = np.empty_like(symbols)
+            for origin, places, target in _stable_sort(plane.bits()):
+                unsorted[origin:][places] = symbols[target]
             symbols = unsorted
         return symbols
 
@@ -129,3 +133,13 @@ class WaveletMatrix:
             ones = plane.rank(bounds.ravel()).reshape(bounds.shape)
             bounds = np.where(symbols >> shift & 1, plane.zeros + ones, bounds - ones)
         return bounds
+
+
+def _stable_sort(bits: np.ndarray) -> Iterator[tuple[int, np.ndarray, slice]]:
+    """The moves that put zeros before ones: an origin, places counted from it, and where those go."""
+    done = 0
+    for chosen in (~bits, bits):
+        for origin in range(0, len(bits), _SORTED_AT_ONCE):
+            (places,) = chosen[origin : origin + _SORTED_AT_ONCE].nonzero()
+            yield origin, places, slice(done, done + len(places))
+            done += len(places)

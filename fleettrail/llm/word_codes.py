@@ -1,7 +1,8 @@
 """Tokenising many texts by tokenising each different word once.
 
-No match of the byte-level split pattern runs from another character on into white space. Texts can
-therefore be cut wherever white space begins, and the parts encoded apart, with the same result.
+No match of the byte-level split pattern runs from another character on into white space, from a letter
+into punctuation, or from a newline into a letter. Texts can therefore be cut at such places, and the
+parts encoded apart, with the same result.
 """
 
 import os
@@ -14,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
-from fleettrail.llm.text import Texts, is_continuation, is_space
+from fleettrail.llm.text import NEWLINE, Texts, is_continuation, is_space
 from fleettrail.runtime.library import supply_library
 
 # Flat int32 token ids, and the offsets of each text's ids among them.
@@ -92,11 +93,17 @@ class WordMemory:
 
 
 def _cuts(texts: Texts) -> np.ndarray:
-    """Where texts begin, and where ASCII white space follows what is surely no white space."""
+    """Where texts begin, and where ASCII white space follows what is surely no white space.
+
+    A lone newline before a word, and a comma or full stop after it, are cut off so that fewer words differ.
+    """
     space = is_space(texts.data)
     is_cut = np.zeros(len(space) + 1, bool)
     is_cut[1:-1] = space[1:] & ~space[:-1]
     after_wide = np.flatnonzero(is_cut[1:] & is_continuation(texts.data)) + 1
     is_cut[after_wide] = ~np.isin(texts.data[after_wide - 2], _WIDE_SPACE_BYTES)
+    letter = (texts.data | 0x20) - ord("a") < 26
+    is_cut[1:-1] |= is_cut[:-2] & (texts.data[:-1] == NEWLINE) & letter[1:]
+    is_cut[1:-1] |= letter[:-1] & ((texts.data[1:] == ord(",")) | (texts.data[1:] == ord(".")))
     is_cut[texts.offsets] = True
     return np.flatnonzero(is_cut)

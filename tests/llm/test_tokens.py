@@ -15,7 +15,7 @@ import tiktoken
 import zstandard
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from fleettrail.llm import queries, token_shards
 from fleettrail.llm.arrays import list_array
@@ -135,6 +135,21 @@ def test_words_encoded_apart_equal_the_library_on_whole_texts(library_encoder, l
     assert encoded(library_encoder, texts) == [library_ids(text) for text in texts]
 
 
+def test_no_cut_beside_a_newline_or_a_mark_changes_ids(codec, expected_ids, library_encoder, library_ids):
+    texts = ["".join(parts) for parts in product(["\n", " ", "\xa0", ".", ",", "'", "s", "é", "`"], repeat=5)]
+    assert encoded(codec, texts) == [expected_ids(text) for text in texts]
+    assert encoded(library_encoder, texts) == [library_ids(text) for text in texts]
+
+
+@pytest.mark.parametrize("token", ["<a.b>", "<x,y>", "word", AddedToken(".5", single_word=True)])
+def test_added_tokens_are_never_cut(token):
+    tokenizer = Tokenizer.from_file(vocabulary_path(queries.SHARD_TOKENIZER))
+    tokenizer.add_tokens([token])
+    text = "a <a.b> and<x,y>, words v.5 or .5"
+    expected = tokenizer.encode(text, add_special_tokens=False).ids
+    assert encoded(LibraryEncoder(tokenizer.to_str().encode()), [text]) == [expected]
+
+
 def test_another_kind_of_tokenizer_gets_whole_texts():
     path = vocabulary_path("word_bpe_49k.json")
     expected = Tokenizer.from_file(path).encode_batch(ODD_TEXTS[1:], add_special_tokens=False)
