@@ -54,14 +54,28 @@ def simplify_tracks(tracks: Tracks, tolerance_m: float = 10) -> DataFrame:
 
 def _thin_whole_trips(points: DataFrame, tolerance_m: float) -> DataFrame:
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            path, lengths = batch["path"].flatten(), batch["path"].value_lengths().to_numpy()
-            keep = _keep_mask(_on_plane(path), np.append(0, lengths.cumsum()), tolerance_m)
-            trip = pa.array(np.repeat(batch["trip_id"].to_numpy(), lengths))
-            yield pa.record_batch([trip, *path.flatten()], names=["trip_id", *_POINT]).filter(keep)
-
-    paths = points.groupBy("trip_id").agg(F.sort_array(F.collect_list(F.struct(*_POINT))).alias("path"))
-    return paths.mapInArrow(thin, f"trip_id bigint, {_POINT_TYPES}")
+        for batch in _whole_trips(batches):
+            bounds = np.r_[0, np.flatnonzero(np.diff(batch["trip_id"].to_numpy())) + 1, len(batch)]
+            yield batch.filter(_keep_mask(_on_plane(batch.to_struct_array()), bounds, tolerance_m))
+
+    # A row per point and not per trip, so that Spark's limit on the rows of a batch bounds its points.
+    by_trip = points.select("trip_id", *_POINT).repartition("trip_id")
+    in_order = by_trip.sortWithinPartitions("trip_id", "tstamp")
+    return in_order.mapInArrow(thin, f"trip_id bigint, {_POINT_TYPES}")
+
+
+def _whole_trips(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut points that are sorted by trip anew, between trips. Only a batch's last trip is held back."""
+    held = []
+    for batch in batches:
+        trips = batch["trip_id"]
+        last_begins = trips.index(trips[-1]).as_py()
+        if last_begins or (held and held[0]["trip_id"][0] != trips[0]):
+            yield pa.concat_batches([*held, batch[:last_begins]])
+            held = []
+        held.append(batch[last_begins:])
+    if held:
+        yield pa.concat_batches(held)
 
 
 def _thin_slices(points: DataFrame, tolerance_m: float) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from fleettrail import schemas
 from fleettrail.analytics.bunching import meetings
 from fleettrail.functions.clock import SECOND, to_micros
-from fleettrail.operators import ordered_groups
+from fleettrail.operators import ordered_groups, simplify
 from fleettrail.operators.ordered_groups import SLICE, OrderedGroups, Running
 from fleettrail.operators.points import Tracks
 from fleettrail.operators.responses import explode_records
@@ -193,6 +193,27 @@ def test_a_lapping_trip_takes_far_fewer_jobs_than_it_has_laps(spark, setting):
     assert kept == [(row["tstamp"],) for row in brute_force.douglas_peucker(track)]
 
 
+@pytest.mark.parametrize("lengths", [[20] * 30, [1, 2, 19, 20, 21, 70, 3, 40] * 4], ids=["even", "uneven"])
+def test_thinning_holds_one_batch_of_points_and_one_trip_at_most(spark, setting, monkeypatch, lengths):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", 20)
+    draw, keep_mask = random.Random(1), simplify._keep_mask
+    tracks = [
+        [point(trip, 5 * step, 30 * step, draw.uniform(0, 30)) for step in range(length)]
+        for trip, length in enumerate(lengths)
+    ]
+
+    def bounded_keep_mask(xy, *arguments):
+        if xy.shape[1] > 20 + max(lengths):
+            raise MemoryError(f"{xy.shape[1]} points at once")
+        return keep_mask(xy, *arguments)
+
+    monkeypatch.setattr(simplify, "_keep_mask", bounded_keep_mask)
+    rows = draw.sample([row for track in tracks for row in track], sum(lengths))
+    assert tuples(simplify_tracks(Tracks.of(history(spark, rows))), "trip_id", "tstamp") == [
+        (row["trip_id"], row["tstamp"]) for track in tracks for row in brute_force.douglas_peucker(track)
+    ]
+
+
 def test_a_leap_crosses_any_number_of_slices_in_a_few_sweeps(spark, setting, monkeypatch):
     setting(GROUP_ROWS_SETTING, 100)
     sweeps, advance = [], LoopState.advance
