@@ -1,5 +1,6 @@
 """Small general-purpose DataFrame helpers."""
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 from itertools import accumulate
@@ -9,6 +10,9 @@ from pyspark.sql import functions as F
 
 from fleettrail.runtime.scratch import materialize
 
+TASK_ROWS_SETTING = "spark.fleettrail.rowsPerTask"
+DEFAULT_TASK_ROWS = 250_000
+
 # monotonically_increasing_id keeps the row's number within its partition in this many low bits.
 _ROW_BITS = 33
 
@@ -71,6 +75,24 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def width_for(stored: DataFrame) -> int | None:
+    """How many tasks it takes to sort a stored frame in bounded memory; None if the session has enough.
+
+    Spark never widens a shuffle, and it merges partitions by their compressed size.
+    """
+    spark = stored.sparkSession
+    width = math.ceil(stored.count() / int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))))
+    return width if width > min(shuffle_width(spark), spark.sparkContext.defaultParallelism) else None
+
+
+def deal_out(frame: DataFrame, keys: Sequence[str], width: int | None) -> DataFrame:
+    """Give the next window or aggregation by ``keys`` so many tasks, or leave their number to Spark.
+
+    No key should be a floating-point number: Spark normalises those and then shuffles again.
+    """
+    return frame if width is None else frame.repartition(width, *keys)
+
+
 def with_position(ordered: DataFrame, name: str = "position") -> DataFrame:
     """Number the rows from 0 in the frame's own order, leaving them in their partitions.
 

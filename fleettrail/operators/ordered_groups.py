@@ -13,7 +13,7 @@ from enum import Enum
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from fleettrail.operators.frames import join_nulls_equal
+from fleettrail.operators.frames import deal_out, join_nulls_equal
 from fleettrail.operators.skew import SAMPLE_SEED, HotGroups, max_group_rows
 from fleettrail.runtime.scratch import materialize
 
@@ -64,7 +64,8 @@ class OrderedGroups:
 
     Build it directly if the groups are known to be small, and call :meth:`fitted_to` otherwise.
     Cuts are values of the order columns, so once fitted it serves any frame derived from the
-    same rows, and successive steps share one shuffle.
+    same rows, and successive steps share one shuffle. A ``width`` sets the number of tasks for
+    :meth:`colocate` and the steps that follow it.
     """
 
     keys: Sequence[str]
@@ -72,6 +73,7 @@ class OrderedGroups:
     nulls_last: bool = False
     hot: HotGroups | None = None
     cuts: DataFrame | None = None
+    width: int | None = None
 
     def fitted_to(self, frame: DataFrame) -> "OrderedGroups":
         """Choose cuts for the hot groups of ``frame``, which should be cheap to scan."""
@@ -92,9 +94,15 @@ class OrderedGroups:
         """The same order and cuts for groups that are split further by ``keys``."""
         return replace(self, keys=(*self.keys, *keys))
 
+    def across(self, width: int | None) -> "OrderedGroups":
+        """The same groups, shared among so many tasks."""
+        return replace(self, width=width)
+
     def colocate(self, frame: DataFrame) -> DataFrame:
-        """Partition by group ahead of a finer aggregation, so later windows need no shuffle."""
-        return frame.repartition(*self.keys) if self.hot is None else frame
+        """Partition by group, so later windows and finer aggregations need no shuffle."""
+        if self.hot is not None:
+            return frame
+        return frame.repartition(*self.keys) if self.width is None else deal_out(frame, self.keys, self.width)
 
     def sliced(self, frame: DataFrame) -> DataFrame:
         """Add ``SLICE``: 0 in a group that is not cut, else a number rising with the order."""
@@ -129,10 +137,11 @@ class OrderedGroups:
 
         # Rows at a seam miss some neighbours. All of those lie within twice the reach of a cut.
         marks = {"_at_seam": near_cut(reach), "_context": near_cut(2 * reach)}
-        rows = materialize(self.sliced(self.hot.inside(frame)).withColumns({**columns(piece), **marks}))
+        slices = deal_out(self.sliced(self.hot.inside(frame)), [*self.keys, SLICE], self.width)
+        rows = materialize(slices.withColumns({**columns(piece), **marks}))
         repaired = rows.where("_context").withColumns(columns(whole)).where("_at_seam")
         hot_rows = rows.where("NOT _at_seam").unionByName(repaired).drop(SLICE, *marks)
-        return self.hot.outside(frame).withColumns(columns(whole)).unionByName(hot_rows)
+        return self._uncut(frame).withColumns(columns(whole)).unionByName(hot_rows)
 
     def with_previous(self, frame: DataFrame, *columns: str) -> DataFrame:
         """Add ``previous_<column>`` from the row before; null on a group's first row."""
@@ -161,11 +170,14 @@ class OrderedGroups:
             return running.merge(F.col("_carried")[name], self._over_rows(running, piece))
 
         hot_rows = (
-            join_nulls_equal(rows, carried, piece, "left")
+            join_nulls_equal(deal_out(rows, piece, self.width), carried, piece, "left")
             .withColumns({name: merged(name, running) for name, running in columns.items()})
             .drop(SLICE, "_carried")
         )
-        return self.hot.outside(frame).withColumns(plain).unionByName(hot_rows)
+        return self._uncut(frame).withColumns(plain).unionByName(hot_rows)
+
+    def _uncut(self, frame: DataFrame) -> DataFrame:
+        return deal_out(self.hot.outside(frame), self.keys, self.width)
 
     def _over_rows(self, running: Running, partition: Sequence[str]) -> Column:
         # Spark re-scans a frame that ends at the last row for each row, so AFTER sorts backwards.

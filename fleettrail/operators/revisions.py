@@ -3,20 +3,27 @@
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from fleettrail.operators.frames import deal_out, width_for
 from fleettrail.operators.ordered_groups import OrderedGroups, Running, Span
 from fleettrail.operators.rules import RuleSet
-from fleettrail.operators.speed import TRIP_GROUP, add_speed, trips_of
+from fleettrail.operators.skew import HotGroups
+from fleettrail.operators.speed import TRIP_GROUP, add_speed, mark_strays, small_trips
 from fleettrail.operators.validate import DUPLICATE_GROUP, check_rows, give_verdict
 
 # The steps at which a trip changes are the bits of one bigint.
 MAX_STEPS = 62
 
+# Rows cannot be dealt out by a double, so the time takes part as text.
+_COPY_GROUP = tuple("_act_time" if key == "act_time" else key for key in DUPLICATE_GROUP)
+_READING = (*TRIP_GROUP, "seq")
+
 
 def revise(readings: DataFrame, steps: int, rules: RuleSet) -> DataFrame:
     """Judge whole trips again after each of several deliveries, all in two shuffles.
 
     ``readings`` carry the ``step``, from 1 to ``steps``, at which they arrive. Readings judged
-    earlier have step 0 and bring ``was_repeated``, ``was_kept`` and ``was_speed``.
+    earlier have step 0 and bring ``was_repeated``, ``was_kept`` and ``was_speed``. They should be cheap
+    to scan: they are counted first, so that more readings make more tasks and not larger ones.
 
     The result has a row for each reading and each step, ``as_of``, that touches its trip. It says
     whether the reading is ``kept`` then, its ``new_speed`` and ``old_speed`` (null while absent),
@@ -30,11 +37,16 @@ def revise(readings: DataFrame, steps: int, rules: RuleSet) -> DataFrame:
         not_first = F.col("was_repeated") | F.lag("seq").over(copies).isNotNull()
         return {"repeated_from": F.when(not_first, step).otherwise(F.lead(step).over(copies))}
 
-    copies = OrderedGroups(DUPLICATE_GROUP, ("step", "seq")).fitted_to(readings)
-    trips = trips_of(readings)
+    # Adding zero turns -0.0 into 0.0, which is the same time.
+    rows = mark_strays(readings).withColumn("_act_time", (F.col("act_time") + 0.0).cast("string"))
+    width = width_for(rows)
+    hot_trips, hot_copies = HotGroups.find_each(rows, TRIP_GROUP, _COPY_GROUP)
+    copies = OrderedGroups(_COPY_GROUP, ("step", "seq")).cut_in(rows, hot_copies).across(width)
+    trips = small_trips().cut_in(rows, hot_trips).across(width)
+    twinned = copies.with_neighbours(copies.colocate(check_rows(rows, rules)), first_twin)
     events = F.expr("shiftleft(1L, step) | shiftleft(1L, coalesce(repeated_from, 0))")
     touched = trips.with_running(
-        copies.with_neighbours(check_rows(readings, rules), first_twin),
+        trips.colocate(twinned.drop("_act_time")),
         touched_at=Running(F.bit_or, Column.bitwiseOR, events, Span.WHOLE),
     )
     versions = (
@@ -43,8 +55,10 @@ def revise(readings: DataFrame, steps: int, rules: RuleSet) -> DataFrame:
         .withColumn("repeated", F.coalesce(F.col("repeated_from") <= as_of, F.lit(False)))
     )
     judged = give_verdict(add_speed(versions, trips.subdivided("as_of")), rules)
+    if hot_trips is not None:
+        judged = deal_out(judged, _READING, width)
 
-    life = Window.partitionBy(*TRIP_GROUP, "seq").orderBy(as_of)
+    life = Window.partitionBy(*_READING).orderBy(as_of)
     state = F.struct("kept", F.col("new_speed").alias("speed"))
     stored = F.struct(F.col("was_kept").alias("kept"), F.col("was_speed").alias("speed"))
     before = F.coalesce(F.lag(state).over(life), stored)

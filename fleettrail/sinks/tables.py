@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleettrail.operators.frames import join_nulls_equal
+from fleettrail.operators.frames import deal_out, join_nulls_equal, width_for
 from fleettrail.runtime.files import Folder
 from fleettrail.runtime.scratch import materialize_table
 
@@ -233,6 +233,9 @@ class DailyTable(KeyedTable):
         """The current rows that match ``keys``, which should be cheap to compute and must hold the date."""
         return join_nulls_equal(self.beside(keys), keys.distinct(), keys.columns, "left_semi")
 
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        return super()._newest(deal_out(versions, self.key, width_for(versions)))
+
     def _days_of(self, rows: DataFrame) -> DataFrame:
         return rows.select(self._day)
 

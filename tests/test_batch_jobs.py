@@ -1,6 +1,7 @@
 """Loading, merging and refreshing: counts, repeats, and recovery from interruptions."""
 
 import json
+import re
 from collections import Counter
 from datetime import date, timedelta
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fleettrail import schemas
 from fleettrail.functions.clock import local_date
+from fleettrail.operators.frames import TASK_ROWS_SETTING
 from fleettrail.operators.rules import Bounds, RuleSet
 from fleettrail.plans import maintenance, merge
 from fleettrail.plans.chain import ChainReport, run_chain
@@ -23,7 +25,7 @@ from fleettrail.plans.load import (
 from fleettrail.plans.producer import Fetch
 from fleettrail.queries import inputs, loading, loading_sql
 from fleettrail.sinks.exports import write_bare_records
-from fleettrail.sinks.tables import AppendTable, KeyedTable
+from fleettrail.sinks.tables import AppendTable, DailyTable, KeyedTable
 from fleettrail.sources.archive import read_archive
 from fleettrail.sources.service import RecordedService
 from fleettrail.sources.topic import FolderTopic
@@ -35,6 +37,7 @@ from tests.support import (
     at,
     frame,
     history,
+    physical_plan,
     point,
     reading,
     record_json,
@@ -168,6 +171,45 @@ def test_daily_refresh_equals_cleaning_from_scratch(spark, refreshed, any_split,
     assert_refreshed(*refreshed, rows)
 
 
+def test_a_refresh_in_many_small_tasks_equals_cleaning_from_scratch(spark, refreshed, any_split, setting):
+    setting(TASK_ROWS_SETTING, 15)
+    rows = unruly_readings(5, 240, trips=16, days=3)
+    rows += [reading(1000, 0.0, vehicle_id=50), reading(1001, -0.0, vehicle_id=50, event_no_trip=2)]
+    refresh_by_day(typed(spark, rows), *refreshed, days_per_pass=2)
+    assert_refreshed(*refreshed, rows)
+
+
+@pytest.fixture
+def unstored_revisions(spark, refreshed, setting, monkeypatch):
+    """A function that plans the revisions of so many readings, with twenty to a task."""
+    setting(TASK_ROWS_SETTING, 20)
+    monkeypatch.setattr("fleettrail.plans.incremental.materialize_table", lambda rows, *_: rows)
+    table, _ = refreshed
+
+    def revisions(count):
+        return table.revisions(typed(spark, unruly_readings(7, count)).withColumn("step", F.lit(1)), steps=1)
+
+    return revisions
+
+
+def test_more_readings_are_revised_in_more_tasks(unstored_revisions, any_split):
+    assert [unstored_revisions(count).rdd.getNumPartitions() for count in (200, 400)] == [10, 20]
+
+
+def test_revising_in_more_tasks_widens_both_shuffles_and_adds_none(unstored_revisions):
+    plan = physical_plan(unstored_revisions(400))
+    assert re.findall(r"Exchange hashpartitioning\(.*, (\d+)\),", plan) == ["20", "20"]
+
+
+def test_more_stored_versions_are_merged_in_more_tasks(spark, tmp_path, setting):
+    setting(TASK_ROWS_SETTING, 100)
+    table = DailyTable(spark, tmp_path, "id bigint, version int, since date", ["id"], dated_by="since")
+    for version in (1, 2):
+        table.upsert(spark.range(1000).selectExpr("id", f"{version} AS version", "DATE'2025-05-01' AS since"))
+    assert tuples(table.read(), "id", "version") == [(number, 2) for number in range(1000)]
+    assert max(table.read().rdd.glom().map(len).collect()) <= 100
+
+
 def test_a_late_twin_on_another_trip_withdraws_a_reading_for_good(spark, refreshed):
     def on_day(day, row):
         return row | {"arrived_at": NOON_UTC + timedelta(days=day)}
