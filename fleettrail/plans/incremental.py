@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleettrail.functions.clock import SERVICE_ZONE, end_of_day, local_date
-from fleettrail.operators.frames import first_rows
+from fleettrail.operators.frames import first_rows, join_nulls_equal
 from fleettrail.operators.revisions import MAX_STEPS, revise
 from fleettrail.operators.rules import STANDARD_RULES, RuleSet
 from fleettrail.operators.speed import STRAY, mark_strays
@@ -106,11 +106,15 @@ class CleanedTable:
 
     def _touched_by(self, new: DataFrame) -> DataFrame:
         """All stored readings of the trips that gain a reading or whose reading gains a twin."""
-        twins = self._judged.lookup(new.select("service_day", *DUPLICATE_GROUP))
+        keys = new.select(*DUPLICATE_GROUP, "service_day")
+        same_days = self._judged.merge_beside(keys)
+        twins = join_nulls_equal(same_days.rows, keys.distinct(), keys.columns, "left_semi")
         # One stored copy marks the new ones. If there are more, they are duplicates already.
         first_copies = materialize(first_rows(twins, DUPLICATE_GROUP, ["seq"]).drop("place"))
         on_trip = new.drop("step").unionByName(first_copies).where(F.isnull(STRAY))
-        trips = self._judged.lookup(on_trip.select("trip_id", "vehicle_id"))
+        # Written out so that Spark knows their size, and broadcasts them only if they are few.
+        trip_keys = materialize_table(on_trip.select("trip_id", "vehicle_id").distinct())
+        trips = self._judged.lookup(trip_keys, same_days)
         return trips.unionByName(first_copies.where(F.isnotnull(STRAY)))
 
 

@@ -10,6 +10,7 @@ import re
 import uuid
 from collections import defaultdict
 from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 from itertools import takewhile
 from typing import Protocol
 
@@ -19,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from fleettrail.operators.frames import deal_out, join_nulls_equal, width_for
 from fleettrail.runtime.files import Folder
-from fleettrail.runtime.scratch import materialize_table
+from fleettrail.runtime.scratch import materialize, materialize_table
 
 _COMMIT = re.compile(r"commit=(?P<number>\d{10})-(?P<label>[\w.-]+)")
 _SNAPSHOT = "snapshot-"
@@ -186,6 +187,14 @@ class KeyedTable:
         return versions.groupBy(*self.key).agg(newest).select(*self.key, "newest.*")
 
 
+@dataclass(frozen=True)
+class MergedDays:
+    """The current ``rows`` of some ``days`` of a :class:`DailyTable`, until its next upsert."""
+
+    days: set[str]
+    rows: DataFrame
+
+
 class DailyTable(KeyedTable):
     """A keyed table that grows with history, and whose lookups and snapshots touch only some days.
 
@@ -224,18 +233,32 @@ class DailyTable(KeyedTable):
         versions = self._versions.read_folders([name for names in live for name in names])
         return self._current(versions, max(map(len, live), default=0))
 
-    def beside(self, rows: DataFrame) -> DataFrame:
-        """The current rows of the days on which ``rows`` could have a match."""
-        days = self._days_of(rows).distinct().collect() if self._versions.labels() else []
-        return self.read({day for (day,) in days})
+    def beside(self, rows: DataFrame, merged: MergedDays | None = None) -> DataFrame:
+        """The current rows of the days on which ``rows`` could have a match.
 
-    def lookup(self, keys: DataFrame) -> DataFrame:
+        Days that are ``merged`` already are included as they are, and not read again.
+        """
+        days = self._days_beside(rows)
+        return self.read(days) if merged is None else merged.rows.unionByName(self.read(days - merged.days))
+
+    def merge_beside(self, rows: DataFrame) -> MergedDays:
+        """:meth:`beside` for days that will be searched several times: their versions are merged once."""
+        days = self._days_beside(rows)
+        current = self.read(days)
+        needs_merge = any(len(names) > 1 for day, names in self._live_folders().items() if day in days)
+        return MergedDays(days, materialize(current) if needs_merge else current)
+
+    def lookup(self, keys: DataFrame, merged: MergedDays | None = None) -> DataFrame:
         """The current rows that match ``keys``, which should be cheap to compute and must hold the date."""
-        return join_nulls_equal(self.beside(keys), keys.distinct(), keys.columns, "left_semi")
+        return join_nulls_equal(self.beside(keys, merged), keys.distinct(), keys.columns, "left_semi")
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         return super()._newest(deal_out(versions, self.key, width_for(versions)))
 
+    def _days_beside(self, rows: DataFrame) -> set[str]:
+        days = self._days_of(rows).distinct().collect() if self._versions.labels() else []
+        return {day for (day,) in days}
+
     def _days_of(self, rows: DataFrame) -> DataFrame:
         return rows.select(self._day)
 

@@ -231,6 +231,40 @@ def test_a_delivery_revisits_only_the_trips_that_it_can_change(spark, refreshed)
     assert dict(tuples(revisions, "seq", "kept")) == {1: True} | dict.fromkeys([2, 6, 7, 8, 9], False)
 
 
+def test_a_delivery_reads_each_stored_folder_once(spark, refreshed, monkeypatch):
+    table, _ = refreshed
+    rows = [reading(1, 86_380), reading(2, 0, 300, opd_date=MAY_2), reading(3, 86_385, 50)]
+    late = reading(4, 86_390, 100)
+    table.add(typed(spark, rows[:2]), "first")
+    table.add(typed(spark, rows[2:]), "second")
+    reads, read_folders = Counter(), AppendTable.read_folders
+
+    def counting_read(table, names):
+        reads.update(name for name in names if "/day=" in name)
+        return read_folders(table, names)
+
+    monkeypatch.setattr(AppendTable, "read_folders", counting_read)
+    table.add(typed(spark, [late]), "third")
+    # Each of the two earlier deliveries has written to both days of the trip.
+    assert list(reads.values()) == [1, 1, 1, 1]
+    assert tuples(table.read(), "seq", "speed") == [(1, 10), (2, 20), (3, 10), (4, 10)]
+
+
+def test_deliveries_may_be_empty_lack_keys_or_repeat_an_id(spark, refreshed):
+    table, _ = refreshed
+    keyless = {"vehicle_id": None, "event_no_trip": None, "opd_date": None}
+    deliveries = [
+        [reading(1, 0), reading(2, 10, 100), reading(3, None, **keyless)],
+        [],
+        [reading(2, 50, event_no_trip=2), reading(4, None, **keyless)],
+        # Only the newer reading 2 is stored now, so this one follows reading 1.
+        [reading(5, 20, 400), reading(6, None, **keyless)],
+    ]
+    for number, rows in enumerate(deliveries):
+        table.add(typed(spark, rows), str(number))
+    assert tuples(table.read(), "seq", "trip_id", "speed") == [(1, 1, 20), (2, 2, None), (5, 1, 20)]
+
+
 @pytest.mark.parametrize("failing_write", [1, 2], ids=["target", "state"])
 def test_refresh_resumes_after_an_interruption(spark, refreshed, monkeypatch, failing_write):
     rows = unruly_readings(6, 120, days=4)
