@@ -292,9 +292,14 @@ class TripTable(DailyTable):
         self._dated_by = dated_by
         self._index = AppendTable(spark, f"{path}/_trip_days", "trip_id bigint, day string")
 
-    def upsert(self, rows: DataFrame, label: str | None = None) -> None:
-        """Store one row per key in one step. The rows are read twice."""
+    def index(self, rows: DataFrame, label: str | None = None) -> None:
+        """Note the trips and days of rows that one or several upserts are about to store."""
         self._index.append(rows.select("trip_id", self._day).distinct(), label)
+
+    def upsert(self, rows: DataFrame, label: str | None = None, indexed: bool = False) -> None:
+        """Store one row per key in one step. The rows are read twice, unless they are ``indexed`` already."""
+        if not indexed:
+            self.index(rows, label)
         super().upsert(rows, label)
 
     def _days_of(self, rows: DataFrame) -> DataFrame:

@@ -250,6 +250,16 @@ def test_a_delivery_reads_each_stored_folder_once(spark, refreshed, monkeypatch)
     assert tuples(table.read(), "seq", "speed") == [(1, 10), (2, 20), (3, 10), (4, 10)]
 
 
+def test_a_refresh_indexes_the_trips_of_all_its_days_at_once(spark, tmp_path, refreshed):
+    rows = [reading(1, 0), reading(2, 5), reading(2, 5), reading(3, 0, opd_date=MAY_2)]
+    rows += [reading(4, 9, event_no_trip=None, opd_date=None), reading(5, 20, event_no_trip=2)]
+    rows = [row | {"arrived_at": NOON_UTC + timedelta(days=row["seq"])} for row in rows]
+    assert refresh_by_day(typed(spark, []), *refreshed) == []
+    refresh_by_day(typed(spark, rows), *refreshed, through=date(2025, 5, 5), days_per_pass=3)
+    (index,) = tmp_path.glob("state/_trip_days/commit=*")
+    assert tuples(spark.read.parquet(str(index))) == [(1, "2025-05-01"), (1, "2025-05-02"), (None, "none")]
+
+
 def test_deliveries_may_be_empty_lack_keys_or_repeat_an_id(spark, refreshed):
     table, _ = refreshed
     keyless = {"vehicle_id": None, "event_no_trip": None, "opd_date": None}
