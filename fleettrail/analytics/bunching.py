@@ -1,22 +1,28 @@
 """Buses that run close together in space and time."""
 
 import math
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleettrail.functions.clock import SECOND, to_micros
 from fleettrail.functions.geo import EARTH_RADIUS_M, great_circle_m
 from fleettrail.functions.numbers import floor_div
-from fleettrail.operators.frames import with_pinned
-from fleettrail.operators.ordered_groups import SLICE
+from fleettrail.operators.frames import width_for, with_pinned
+from fleettrail.operators.ordered_groups import SLICE, OrderedGroups
 from fleettrail.operators.points import Tracks
-from fleettrail.operators.skew import salted_join
+from fleettrail.operators.skew import HotGroups, salted_join
 from fleettrail.runtime.scratch import materialize
 
 # How many tolerances a box measures along each axis.
 _BOX_SIZE = {"time": 8, "latitude": 4, "longitude": 4}
 _BOX = [f"box_{axis}" for axis in _BOX_SIZE]
+# How many boxes a region measures along each axis: enough that few points lie within reach of its border.
+_REGION_SIZE = 8
+_REGION = [f"region_{axis}" for axis in _BOX_SIZE]
 # The points of a stay are the bits of one bigint.
 _STAY_POINTS = 64
 # Keeps rounding from deciding anything that is judged by extents alone.
@@ -73,13 +79,14 @@ def meetings(points: DataFrame, max_metres: float, max_micros: int) -> DataFrame
 
         return F.shiftleft(bits, 1) + F.exists("pass.path", is_near).cast("int")
 
-    inside = around = points
-    for name, (axis, margin) in zip(_BOX, reach(F.col("latitude")).items()):
-        inside = inside.withColumn(name, box(axis, F.col(axis)))
-        touched = F.sequence(box(axis, F.col(axis) - margin), box(axis, F.col(axis) + margin))
-        around = around.withColumn(name, F.explode(touched))
+    spans = [
+        (box(axis, F.col(axis) - margin), box(axis, F.col(axis) + margin))
+        for axis, margin in reach(F.col("latitude")).items()
+    ]
+    inside = reduce(and_, [F.col(name) == box(axis, F.col(axis)) for name, axis in zip(_BOX, _BOX_SIZE)])
+    visits = materialize(_visits(_around_boxes(points, spans).withColumn("inside", inside)))
 
-    met = salted_join(materialize(_stays(inside)), _passes(around), _BOX, F.xxhash64("trip_id", "stay"))
+    met = salted_join(_stays(visits), _passes(visits), _BOX, F.xxhash64("trip_id", "stay"))
     met = met.where("trip_id != other")
     own, other = F.col("own"), F.col("pass")
     for axis, margin in reach(own["min_latitude"]).items():
@@ -91,31 +98,75 @@ def meetings(points: DataFrame, max_metres: float, max_micros: int) -> DataFrame
     return with_pinned(met, "near", near).where("near != 0").select("trip_id", "stay", "other", "near")
 
 
-def _visits(points: DataFrame) -> DataFrame:
-    """Each trip's ``path`` through each box, in order, and its extent."""
-    return points.groupBy(*_BOX, "trip_id", SLICE).agg(
-        F.struct(
-            F.sort_array(F.collect_list(F.struct(*_BOX_SIZE))).alias("path"),
-            *[F.min(axis).alias(f"min_{axis}") for axis in _BOX_SIZE],
-            *[F.max(axis).alias(f"max_{axis}") for axis in _BOX_SIZE],
-        ).alias("visit")
+def _copied(points: DataFrame, names: Sequence[str], spans: Sequence[tuple[Column, Column]]) -> DataFrame:
+    """A copy of each point for every cell from the first to the last of its span along each axis."""
+    for name, (first, last) in zip(names, spans):
+        points = points.withColumn(name, F.explode(F.sequence(first, last)))
+    return points
+
+
+def _around_boxes(points: DataFrame, spans: Sequence[tuple[Column, Column]]) -> DataFrame:
+    """A copy of each point for every box within its reach, partitioned by ``share``.
+
+    A point reaches several boxes but seldom more than one region, so it is shuffled first and copied
+    afterwards. A share is a whole region, or one trip's slice of a region that is ``crowded``.
+    """
+    region_spans = [(floor_div(first, _REGION_SIZE), floor_div(last, _REGION_SIZE)) for first, last in spans]
+    rows = _copied(points, _REGION, region_spans)
+    hot = HotGroups.find(rows, _REGION)
+    rows = rows.withColumn("crowded", F.lit(False)) if hot is None else hot.mark(rows, "crowded")
+    share = F.xxhash64(*_REGION, F.when(F.col("crowded"), F.struct("trip_id", SLICE)))
+    shares = OrderedGroups(["share"], order=[]).across(width_for(_copied(points, _BOX, spans)))
+    around = _copied(shares.colocate(rows.withColumn("share", share)), _BOX, spans)
+    for name, region in zip(_BOX, _REGION):
+        around = around.where(floor_div(F.col(name), _REGION_SIZE) == F.col(region))
+    return around
+
+
+def _visits(around: DataFrame) -> DataFrame:
+    """Each trip's way ``within`` each box and its way ``past`` it; null where it can meet no other trip."""
+    box = Window.partitionBy(*_BOX, "share")
+    trip, inside = F.col("trip_id"), F.col("inside")
+
+    def has_other(trips: Column) -> Column:
+        # The other trips of a crowded region lie in other shares.
+        return F.col("crowded") | (F.min(trips).over(box) != trip) | (F.max(trips).over(box) != trip)
+
+    roles = {"within": inside & has_other(trip), "past": has_other(F.when(inside, trip))}
+    return (
+        around.withColumns(roles)
+        .where(F.col("within") | F.col("past"))
+        .groupBy(*_BOX, "share", "trip_id", SLICE)
+        .agg(*[_visit(F.col(role)).alias(role) for role in roles])
+        .drop("share", SLICE)
+    )
+
+
+def _visit(chosen: Column) -> Column:
+    """An aggregate: the ``path`` of the chosen points, in order, and its extent; null if there are none."""
+    visit = F.struct(
+        F.sort_array(F.collect_list(F.when(chosen, F.struct(*_BOX_SIZE)))).alias("path"),
+        *[F.min(F.when(chosen, F.col(axis))).alias(f"min_{axis}") for axis in _BOX_SIZE],
+        *[F.max(F.when(chosen, F.col(axis))).alias(f"max_{axis}") for axis in _BOX_SIZE],
     )
+    return F.when(F.some(chosen), visit)
 
 
-def _stays(points: DataFrame) -> DataFrame:
+def _stays(visits: DataFrame) -> DataFrame:
     starts = F.sequence(F.lit(1), F.size("visit.path"), F.lit(_STAY_POINTS))
     parts = F.explode(F.transform(starts, lambda start: F.slice("visit.path", start, _STAY_POINTS)))
     part = F.col("part")
-    stays = _visits(points).withColumn("part", parts)
+    stays = visits.withColumnRenamed("within", "visit").where("visit IS NOT NULL").withColumn("part", parts)
     own = F.col("visit").withField("path", part).alias("own")
     return stays.select(*_BOX, "trip_id", part[0]["time"].alias("stay"), own)
 
 
-def _passes(points: DataFrame) -> DataFrame:
+def _passes(visits: DataFrame) -> DataFrame:
     times = F.col("visit.path.time")
     steps = F.zip_with(F.slice(times, 2, F.size(times)), times, lambda later, earlier: later - earlier)
     described = F.col("visit").withField("longest_step", F.zeroifnull(F.array_max(steps)))
-    return _visits(points).select(*_BOX, F.col("trip_id").alias("other"), described.alias("pass"))
+    passes = visits.withColumnRenamed("past", "visit").where("visit IS NOT NULL")
+    return passes.select(*_BOX, F.col("trip_id").alias("other"), described.alias("pass"))
 
 
 def _wholly_near(own: Column, other: Column, max_metres: float, max_micros: int) -> Column:

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from fleettrail.analytics import feed, quality, routes, stops, tracks, traffic, trips
 from fleettrail.analytics.bunching import bunched_trips
 from fleettrail.analytics.overlaps import overlapping_trips
-from fleettrail.functions.geo import cell_id, cell_of_id
+from fleettrail.functions.geo import cell_id, cell_of_id, great_circle_m
 from fleettrail.operators.components import label_components
+from fleettrail.operators.frames import TASK_ROWS_SETTING
 from fleettrail.operators.points import Tracks, compact
 from fleettrail.operators.shortest_paths import least_costs
 from fleettrail.operators.simplify import simplify_tracks
@@ -143,6 +144,31 @@ def test_nearness_includes_its_limits_and_crosses_midnight(spark, any_split):
     ]
 
 
+def test_nearness_is_found_across_the_borders_of_boxes_and_regions(spark, any_split, setting):
+    setting(TASK_ROWS_SETTING, 200)
+    rng = random.Random(3)
+    rows = [
+        point(trip, 20 * step + rng.randrange(20), 25 * step + rng.uniform(0, 90), 20 * step + 25 * trip)
+        for trip in range(3)
+        for step in range(300)
+    ]
+    own, other = history(spark, rows).alias("own"), history(spark, rows).alias("other")
+    metres = great_circle_m(own.latitude, own.longitude, other.latitude, other.longitude)
+    in_time = F.expr("own.trip_id != other.trip_id AND abs(own.tstamp - other.tstamp) <= INTERVAL 30 SECONDS")
+    expected = own.join(other, in_time & (metres <= 50)).groupBy("own.trip_id")
+    assert tuples(bunched_trips(tracks_of(spark, rows)), "trip_id", "near_points", "other_trips") == tuples(
+        expected.agg(F.count_distinct("own.tstamp"), F.count_distinct("other.trip_id"))
+    )
+
+
+def test_bunching_passes_over_repeats_and_points_that_cannot_be_placed(spark, any_split):
+    rows = [point(trip, second) for trip in (1, 2, 2, None) for second in range(10)] + [point(1, None)]
+    for second, value in enumerate([None, math.nan, math.inf, -math.inf], 10):
+        rows += [point(1, second) | {"latitude": value}, point(2, second) | {"longitude": value}]
+    assert tuples(bunched_trips(tracks_of(spark, rows))) == [(1, 14, 10, 1, 2, 10), (2, 14, 10, 1, 1, 10)]
+    assert tuples(bunched_trips(tracks_of(spark, []))) == []
+
+
 def test_simplification_equals_the_recursive_algorithm(spark, any_split):
     rng = random.Random(2)
     paths = [[(0, 0)], [(0, 0), (0, 0)], [(3 * i, 0) for i in range(40)]]

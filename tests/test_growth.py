@@ -16,6 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleettrail import schemas
+from fleettrail.analytics import bunching
 from fleettrail.analytics.bunching import meetings
 from fleettrail.functions.clock import SECOND, to_micros
 from fleettrail.operators import ordered_groups, simplify
@@ -183,6 +184,21 @@ def test_a_standing_crowd_makes_one_row_per_pair_of_trips(spark):
     assert tuples(meetings(points, 50, 30 * SECOND), "near") == [(2**24 - 1,)] * (40 * 39)
 
 
+def test_bunching_shuffles_points_before_copying_them_and_joins_no_lone_trip(spark, monkeypatch):
+    monkeypatch.setattr(bunching, "materialize", stored := Mock(wraps=materialize))
+    monkeypatch.setattr(bunching, "salted_join", join := Mock(wraps=bunching.salted_join))
+    lanes = {1: 0, 2: 10, 3: 5000}
+    rows = [point(trip, 5 * step, 40 * step, y) for trip, y in lanes.items() for step in range(50)]
+    bunched = bunching.bunched_trips(Tracks.of(history(spark, rows)))
+    assert tuples(bunched) == [(1, 50, 50, 1, 2, 50), (2, 50, 50, 1, 1, 50)]
+
+    stays, passes = join.call_args.args[:2]
+    assert set(tuples(stays, "trip_id")) == set(tuples(passes, "other")) == {(1,), (2,)}
+    plan = physical_plan(stored.call_args.args[0]).rpartition("== Initial Plan ==")[2]
+    after_shuffle, before_shuffle = plan.split("Exchange")
+    assert "box_time" in after_shuffle and "box_time" not in before_shuffle
+
+
 def test_a_lapping_trip_takes_far_fewer_jobs_than_it_has_laps(spark, setting):
     setting(GROUP_ROWS_SETTING, 2000)
     lap = [(300 * math.cos(step * math.pi / 6), 200 * math.sin(step * math.pi / 6)) for step in range(12)]
