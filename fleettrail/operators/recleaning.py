Find copies and duplicates in one shuffle in clean_after_dedup

Symptom: Cleaning without exact repeats shuffled nearly every reading three times.
Evidence: On 2,470,287 readings it wrote and read 340 MB: 129 to fold copies, 116 to find duplicates and 94 to follow trips.
Fix: Shuffle by vehicle and hour, which brings both copies and duplicates together, and find them in one sort. Cleaning takes over the duplicate marks. Hours too large for one task are still folded before their shuffle.
Effect: at 1 GB of input CPU 583 -> 585 s, shuffle 3.78 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.88 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 503 -> 268 MB; at 6 GB of input CPU 2544 -> 2221 s, shuffle 23.48 -> 12.35 GB, spill 0.30 -> 0.00 GB, read 2.50 -> 5.38 GB, longest task 20 -> 11 s, peak JVM execution memory of a task 906 -> 268 MB; with hot keys, at 1 GB of input CPU 751 -> 854 s, shuffle 5.29 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.93 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 503 -> 268 MB.

@@ -1,24 +1,36 @@
 """Other ways to clean a batch, which lose less good data, and a preview of changed rules."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleettrail.functions.numbers import parse_number
+from fleettrail.operators.frames import deal_out, full_width, shuffle_width
 from fleettrail.operators.readings import type_readings
 from fleettrail.operators.rules import FAULTS, STANDARD_RULES, RuleSet, Scope
+from fleettrail.operators.skew import HotGroups, mark_repeats
 from fleettrail.operators.speed import add_speed, trips_of
 from fleettrail.operators.validate import check_rows, clean, give_verdict, judge
 from fleettrail.runtime.scratch import materialize
 from fleettrail.schemas import RAW_FIELDS
 
+# A vehicle's hour holds all copies and all duplicates of its readings, so one shuffle serves to find both.
+# It also keeps successive readings side by side, where they compress well.
+_VEHICLE_HOUR = ("vehicle_id", "opd_date", "_hour")
+_DUPLICATES = (*_VEHICLE_HOUR, "_seconds")
+
 
 def clean_without_copies(raw: DataFrame, rules: RuleSet = STANDARD_RULES) -> DataFrame:
     """Keep the first of raw readings that are equal text for text, then clean.
 
     A re-sent reading then no longer destroys its original. ``copies`` says how many there were.
     """
-    firsts = raw.groupBy(*RAW_FIELDS).agg(F.min("seq").alias("seq"), F.count("*").alias("copies"))
-    # Typed right after the aggregation, they would share a method too large for the JVM to compile.
-    return clean(type_readings(materialize(firsts)), rules)
+    rows = raw.select(*RAW_FIELDS, "seq", F.floor(_seconds() / 3600).alias("_hour"))
+    hot = HotGroups.find(rows, _VEHICLE_HOUR)
+    if hot is None:
+        firsts = _first_copies(rows)
+    else:
+        firsts = _first_copies(hot.outside(rows)).unionByName(_hot_first_copies(hot.inside(rows)))
+    return clean(type_readings(firsts), rules, repeats_marked=True)
 
 
 def clean_faults_first(readings: DataFrame, rules: RuleSet = STANDARD_RULES) -> DataFrame:
@@ -47,3 +59,30 @@ def changed_verdicts(readings: DataFrame, old: RuleSet, new: RuleSet) -> DataFra
         "old_violations",
         new.violations().alias("new_violations"),
     )
+
+
+def _seconds() -> Column:
+    """A raw reading's time as a number, since duplicates may spell it differently."""
+    return parse_number(F.col("act_time"))
+
+
+def _first_copies(rows: DataFrame) -> DataFrame:
+    """The first of each set of ``copies``, and whether a reading with other texts has ``repeated`` it."""
+    # Two tasks for each split of the input leave room for hours of unequal size.
+    width = max(2 * full_width(rows), shuffle_width(rows.sparkSession))
+    same_text = Window.partitionBy(*dict.fromkeys(_DUPLICATES + RAW_FIELDS)).orderBy(F.asc_nulls_last("seq"))
+    whole_set = same_text.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    firsts = (
+        deal_out(rows, _VEHICLE_HOUR, width)
+        .withColumn("_seconds", _seconds())
+        .withColumns({"copies": F.count("*").over(whole_set), "_place": F.row_number().over(same_text)})
+        .where("_place = 1")
+    )
+    return materialize(mark_repeats(firsts, _DUPLICATES, hot=None).drop("_hour", "_seconds", "_place"))
+
+
+def _hot_first_copies(rows: DataFrame) -> DataFrame:
+    """:func:`_first_copies` for hours too large for one task: copies are folded before they are shuffled."""
+    firsts = rows.groupBy(*RAW_FIELDS, "_hour").agg(F.min("seq").alias("seq"), F.count("*").alias("copies"))
+    firsts = materialize(firsts).withColumn("_seconds", _seconds())
+    return mark_repeats(firsts, _DUPLICATES, HotGroups.find(firsts, _DUPLICATES)).drop("_hour", "_seconds")

@@ -13,7 +13,7 @@ from fleettrail.operators.frames import where_pinned, with_pinned
 from fleettrail.operators.ordered_groups import OrderedGroups
 from fleettrail.operators.rules import FAULTS, STANDARD_RULES, RuleSet, Scope
 from fleettrail.operators.skew import HotGroups, mark_repeats
-from fleettrail.operators.speed import add_speed, mark_strays, small_trips
+from fleettrail.operators.speed import add_speed, mark_strays, small_trips, trips_of
 
 # Readings are duplicates if they agree on these, the date as unparsed text. The most varied column
 # comes first because Spark sorts fastest when the first column decides.
@@ -25,13 +25,17 @@ def judge(
     rules: RuleSet = STANDARD_RULES,
     batch: Sequence[str] = (),
     trips: OrderedGroups | None = None,
+    repeats_marked: bool = False,
 ) -> DataFrame:
     """Add speeds, ``faults`` and ``kept`` to every reading, in two shuffles.
 
     Rows that differ in the ``batch`` columns never see each other. The key columns are scanned once
     beforehand for hot groups, so materialize readings that are costly to produce. Pass ``trips``
-    to share them with later steps along the same trips.
+    to share them with later steps along the same trips. With ``repeats_marked`` the readings bring
+    their own ``repeated``, as :func:`mark_duplicates` would set it, which saves the first shuffle.
     """
+    if repeats_marked:
+        return give_verdict(add_speed(check_rows(readings, rules), trips or trips_of(readings, batch)), rules)
     keys = [*DUPLICATE_GROUP, *batch]
     if trips is None:
         rows, uncut = mark_strays(readings), small_trips(batch)
@@ -50,13 +54,17 @@ def judge_small_batches(readings: DataFrame, rules: RuleSet, batch: Sequence[str
 
 
 def clean(
-    readings: DataFrame, rules: RuleSet = STANDARD_RULES, counts: Observation | None = None
+    readings: DataFrame,
+    rules: RuleSet = STANDARD_RULES,
+    counts: Observation | None = None,
+    repeats_marked: bool = False,
 ) -> DataFrame:
     """The valid readings of one batch, with their speeds.
 
     ``counts`` receives ``read``, ``rejected`` and ``loaded`` when the result is computed.
+    For ``repeats_marked``, see :func:`judge`.
     """
-    judged = judge(readings, rules)
+    judged = judge(readings, rules, repeats_marked=repeats_marked)
     if counts is not None:
         judged = judged.observe(counts, *verdict_counts())
     return judged.where("kept")

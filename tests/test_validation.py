@@ -1,18 +1,21 @@
 """Speeds and rules on hand-worked edge cases, and against a plain Python version."""
 
 from math import inf
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from fleettrail import schemas
-from fleettrail.operators.readings import decode_messages, encode_readings
+from fleettrail.operators.readings import decode_messages, encode_readings, type_readings
 from fleettrail.operators.recleaning import changed_verdicts, clean_faults_first, clean_without_copies
 from fleettrail.operators.rules import STANDARD_RULES, Bounds, Rule, RuleSet
 from fleettrail.operators.speed import enrich
 from fleettrail.operators.stable_cleaning import clean_to_fixpoint
 from fleettrail.operators.validate import breaking, clean, judge, rule_report
 from fleettrail.queries import cleaning, steps
+from fleettrail.runtime.scratch import materialize
 from tests import brute_force
 from tests.support import (
     MAY_2,
@@ -159,6 +162,36 @@ def test_an_exact_repeat_no_longer_destroys_its_original(spark):
     assert tuples(clean_without_copies(raw(spark, rows)), "seq", "speed", "copies") == [(1, 10, 2)]
 
 
+def test_copies_and_duplicates_are_found_in_one_shuffle_and_one_sort(spark, monkeypatch):
+    monkeypatch.setattr("fleettrail.operators.recleaning.materialize", stored := Mock(wraps=materialize))
+    cleaned = clean_without_copies(raw(spark, unruly_readings(1, 50)))
+    steps = [call.args[0] for call in stored.call_args_list] + [cleaned]
+    plans = [physical_plan(step).rpartition("== Initial Plan ==")[2] for step in steps]
+    assert [(plan.count("Exchange"), plan.count("Sort [")) for plan in plans] == [(1, 1), (1, 1)]
+
+
+@pytest.mark.parametrize("rules", [STANDARD_RULES, STANDARD_RULES.only("unique")], ids=["all", "unique"])
+def test_cleaning_without_copies_equals_cleaning_the_distinct_readings(spark, any_split, rules):
+    rows = unruly_readings(2, 100)
+    rows += rows[:10] + [row | {"seq": row["seq"] + 100} for row in rows[5:30]]
+    # These odd and unreadable times are made up for the test.
+    times = ["0", "-0.0", "3600", "3.6e3", "3599.5", "inf", "Infinity", "soon", None, *["7200"] * 20]
+    rows += [reading(200 + n, time, vehicle_id=7) for n, time in enumerate(times)]
+    rows += [reading(300 + n, 5, n, vehicle_id=8, event_no_trip=n) for n in range(20)]
+    rows += [reading(seq, 5, vehicle_id=9) for seq in (None, 400)]
+    rows += [reading(seq, None) | dict.fromkeys(schemas.RAW_FIELDS) for seq in (500, 501)]
+    readings, columns = raw(spark, rows), [*schemas.CLEAN_COLUMNS, "copies"]
+    sets = readings.groupBy(*schemas.RAW_FIELDS)
+    firsts = sets.agg(F.min("seq").alias("seq"), F.count("*").alias("copies"))
+    expected = tuples(clean(type_readings(materialize(firsts)), rules), *columns)
+    assert tuples(clean_without_copies(readings, rules), *columns) == expected
+    assert {row[-1] for row in expected} >= {1, 2, 3, 20}
+
+
+def test_no_readings_leave_nothing_after_copies_are_removed(spark):
+    assert tuples(clean_without_copies(raw(spark, []))) == []
+
+
 def test_a_faulty_odometer_no_longer_spoils_its_neighbour(spark):
     rows = [reading(1, 100, 1000), reading(2, 105, -5), reading(3, 110, 1100)]
     kept = clean_faults_first(typed(spark, rows))
